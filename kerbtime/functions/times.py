@@ -52,6 +52,22 @@ def timetable_origin(day: Column | str) -> Column:
     return F.timestamp_diff("SECOND", F.expr(_EPOCH), noon_in_utc) - half_day
 
 
+def nearest_scheduled(day: str, seconds: str, observed: str) -> Column:
+    """A timetable time on the service day, within one of ``day``, that is nearest an epoch.
+
+    The result has the fields ``service_date`` and ``epoch``; a tie goes to the earlier day.
+    """
+    options = []
+    for shift in (-1, 0, 1):
+        service_day = F.date_add(day, shift)
+        epoch = timetable_origin(service_day) + F.col(seconds)
+        miss = F.abs(epoch - F.col(observed))
+        options.append(
+            F.struct(miss.alias("miss"), service_day.alias("service_date"), epoch.alias("epoch"))
+        )
+    return F.least(*options)
+
+
 def month_label(day: Column | str) -> Column:
     """A day's month as ``yyyy-MM``."""
     return F.substring_index(_column(day).cast("string"), "-", 2)

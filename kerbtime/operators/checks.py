@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,11 @@ def unique_combination(*columns: str, severity: str = ERROR) -> Check:
     return Check("unique_combination", columns, severity)
 
 
+def any_offence(checks: Sequence[Check]) -> Column:
+    """Whether a row breaks any of some not-null or range checks."""
+    return reduce(or_, (check.offends() for check in checks))
+
+
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: check_name, column_names, severity, failures, rows_checked, status.
 

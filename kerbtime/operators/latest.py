@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """The keys and the given columns (default: all) of each key's greatest row.
 
     Rows compare column by column in their table order, nulls lowest; null keys group together.
     Where the first column is a time, the latest row wins and ties resolve the same way in every
     run. Columns after the last wanted one cannot change the answer, so they are never read.
+    ``count_as`` names an extra column for the number of the key's rows.
 
     This is an aggregate, not a window: each task reduces its rows before the shuffle, and a hot
     key costs one row per task.
@@ -21,5 +25,8 @@ def greatest_per_key(
     compared = [name for name in rows.columns if name not in keys]
     wanted = compared if columns is None else list(columns)
     compared = compared[: max(map(compared.index, wanted)) + 1]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("greatest"))
-    return greatest.select(*keys, *(f"greatest.{name}" for name in wanted))
+    counts = [count_as] if count_as else []
+    greatest = rows.groupBy(*keys).agg(
+        F.max(F.struct(*compared)).alias("greatest"), *(F.count("*").alias(name) for name in counts)
+    )
+    return greatest.select(*keys, *(f"greatest.{name}" for name in wanted), *counts)

@@ -32,6 +32,11 @@ def daily_otp(
     return summarize_days(routed_observations(trip_updates, route_mapping), stop_times)
 
 
+def route_days(mart: DataFrame) -> DataFrame:
+    """The mart rows that name both a day and a route, and so make up the routes' histories."""
+    return mart.dropna(subset=["dt", "route_id"])
+
+
 def filed_late() -> Column:
     """Whether a feed row was filed under a later day than the local day of its snapshot."""
     return F.coalesce(F.col("dt") > local_date("feed_timestamp"), F.lit(False))

@@ -46,8 +46,8 @@ def latest_trip_updates(trip_updates: DataFrame, route_mapping: DataFrame) -> Da
 
 
 def routed_observations(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
-    """The intermediate model cut down, before its shuffle, to the key, route and delay."""
-    latest = _last_with_delay(dated_forecasts(trip_updates), ["route_id"])
+    """The intermediate model cut down, before its shuffle, to the key, time, route and delay."""
+    latest = _last_with_delay(dated_forecasts(trip_updates), ["feed_timestamp", "route_id"])
     return align_route_ids(latest, route_mapping)
 
 

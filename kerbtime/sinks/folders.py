@@ -1,6 +1,6 @@
 """Looking at folders through Hadoop, so that every file system that Spark reads will do."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -18,7 +18,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host spelled out, meaning the same on every machine."""
     file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -28,3 +28,8 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return []
     matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
     return sorted(status.getPath().getName() for status in matching)
+
+
+def listed_file_count(files: DataFrame) -> int:
+    """How many files Spark listed for a scan, without fetching their names from the JVM."""
+    return len(files._jdf.inputFiles())
