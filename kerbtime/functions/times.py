@@ -68,6 +68,11 @@ def nearest_scheduled(day: str, seconds: str, observed: str) -> Column:
     return F.least(*options)
 
 
+def day_type(day: Column | str) -> Column:
+    """Whether a day is a 'weekday', a 'saturday' or a 'sunday'."""
+    return F.lit(["weekday"] * 5 + ["saturday", "sunday"])[F.weekday(day)]
+
+
 def month_label(day: Column | str) -> Column:
     """A day's month as ``yyyy-MM``."""
     return F.substring_index(_column(day).cast("string"), "-", 2)
