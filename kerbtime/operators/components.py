@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. Every node
-joins whichever of itself and its neighbours has the least hash. That shrinks any graph by a
-constant factor on average, so the steps are logarithmic in number however long its chains are,
-and all of them together cost a small multiple of the first.
+joins whichever of itself and its neighbours has the least hash, and follows that one a few links
+further. That shrinks any graph by a constant factor on average, so the steps are logarithmic in
+number however long its chains are, and all of them together cost a small multiple of the first.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kerbtime.operators.joins import splittable_join
 from kerbtime.sinks.scratch import Scratch, materialize
 
+LINKS_FOLLOWED = 4
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``, named by its least node, and ``component_size``.
@@ -22,7 +24,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         contractions = []
         remaining = scratch.save(_tidied(links))
         while remaining.row_count:
-            leaders = scratch.save(_leaders(remaining.rows, seed=len(contractions))).rows
+            nearest = scratch.save(_leaders(remaining.rows, seed=len(contractions))).rows
+            leaders = nearest
+            for _ in range(LINKS_FOLLOWED - 1):
+                leaders = _followed(leaders, "leader", nearest)
+            leaders = scratch.save(leaders).rows
             contractions.append(leaders)
             contracted = _followed(_followed(remaining.rows, "a", leaders), "b", leaders)
             remaining = scratch.save(_tidied(contracted))

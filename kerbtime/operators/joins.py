@@ -22,6 +22,9 @@ def splittable_join(
     the keys as well changes no result but restores both. A side that is measured to be small is
     still broadcast.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"The keys {unlike} must have the same type on both sides to hash alike.")
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     matches.append(F.hash(*twins) == F.hash(*twins.values()))

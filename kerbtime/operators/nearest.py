@@ -91,7 +91,9 @@ def _searches(gridded: DataFrame, wanted: int, radius: float, stretch: float) ->
         splittable_join(gridded.where(F.col("nth") == 1), full_cells, _CELL, "left")
         .where(enough | (F.col("grid") == 0))
         .groupBy(*_PLACE, "x", "y")
-        .agg(F.max("grid").alias("grid"), F.min("width").alias("width"), F.min(reach).alias("reach"))
+        .agg(
+            F.max("grid").alias("grid"), F.min("width").alias("width"), F.min(reach).alias("reach")
+        )
     )
 
 

@@ -1,61 +1,90 @@
 """Projecting points onto lines of straight pieces, in a plane.
 
-Runs of consecutive pieces are boxed, and the boxes are boxed again, up to one box per line. A
-point descends only into the boxes that could hold its nearest piece, so the answer is exact
-without the point ever meeting all pieces of a long line.
+Pieces that lie together are boxed, and the boxes are boxed again, up to one box per line. A point
+descends only into the boxes that could hold its nearest piece, so the answer is exact without the
+point ever meeting all pieces of a long line.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.ordered import OrderedGroups
-from kerbtime.sinks.scratch import new_folder, write_table
+from kerbtime.sinks.scratch import Written, new_folder, write_table
 
 BOX_CAPACITY = 16
+# On a long line, pieces are cut to about this length, so that none stretches its box across town.
+PART_LENGTH = 500
+MAX_PARTS = 64
 
 
 class Polylines:
     """The lines through ordered vertices that have ``x`` and ``y`` and are grouped by ``line``."""
 
     def __init__(self, vertices: OrderedGroups, line: str) -> None:
-        # The first vertex makes a piece of no length, so a single point is a line too.
-        starts = {f"{axis}0": F.coalesce(f"{axis}0", axis) for axis in "xy"}
-        length = _norm(F.col("x") - F.col("x0"), F.col("y") - F.col("y0"))
-        pieces = (
-            vertices.lag(x0=(F.col("x"), 1), y0=(F.col("y"), 1))
-            .transform(lambda rows: rows.withColumns(starts))
-            .over_earlier(piece=(F.sum, F.lit(1)), before=(F.sum, length))
-            .rows.fillna(0, ["piece", "before"])
-            .withColumn("length", length)
-            .selectExpr(line, "piece", "before", "length", "x0", "y0", "x AS x1", "y AS y1")
-        )
-        stored = write_table(pieces, new_folder(pieces.sparkSession, "lines"), last=F.max("piece"))
+        stored = _stored(_pieces(vertices, line))
+        if _levels(stored) > 1:
+            stored = _stored(_renumbered_by_place(stored.rows, line))
         self._line = line
         self._pieces = stored.rows
-        self._levels = 0
-        while BOX_CAPACITY ** (self._levels + 1) <= (stored.metrics["last"] or 0):
-            self._levels += 1
+        self._boxes = [self._boxes_of(level) for level in range(_levels(stored), 0, -1)]
 
     def lengths(self) -> DataFrame:
         """Each line with its ``line_length``."""
         return self._pieces.groupBy(self._line).agg(F.sum("length").alias("line_length"))
 
-    def project(self, points: DataFrame, slack: float = 0) -> DataFrame:
-        """Add ``offset`` from, and ``progress`` along, each point's line: a row per piece tried.
+    def project(self, points: DataFrame, slack: float, within: float) -> DataFrame:
+        """Add ``offset`` from, and ``progress`` along, each point's line: a row per near piece.
+
+        Among them is every piece ``within`` that distance which is at most ``slack`` farther away
+        than the nearest.
+        """
+        reach = F.least(F.col("_reach") + slack, F.lit(within))
+        bounded = self._bounded(points).withColumn("_reach", reach)
+        near = self._tried(bounded, slack).where(F.col("offset") <= within)
+        return near.select(*points.columns, "offset", "progress")
+
+    def strays(self, points: DataFrame, beyond: float) -> DataFrame:
+        """The distinct points that lie ``beyond`` a distance from their line, with that ``offset``.
 
-        Those tried include every piece that is at most ``slack`` farther away than the nearest.
         Points of unknown lines get no row.
         """
+        doubtful = self._bounded(points).where(F.col("_reach") > beyond)
+        least = self._tried(doubtful).groupBy(*points.columns).agg(F.min("offset").alias("offset"))
+        return least.where(F.col("offset") > beyond)
+
+    def _bounded(self, points: DataFrame) -> DataFrame:
+        """Add ``_reach``, a distance within which the line is sure to be found.
+
+        One dive into the nearest box of each level gives a tight one. On short lines there is
+        too little to rule out for that to pay.
+        """
+        rows = points.withColumns({"_box": F.lit(0).cast("long"), "_reach": F.lit(math.inf)})
+        if len(self._boxes) < 2:
+            return rows
+        for boxes in self._boxes:
+            ranked = F.transform("_inside", lambda box: F.struct(_to_vertex(box), box.number))
+            nearest = F.inline(F.array(F.array_min(ranked))).alias("_distance", "_box")
+            rows = (
+                splittable_join(rows, boxes, [self._line, "_box"])
+                .select(*points.columns, "_reach", nearest)
+                .withColumn("_reach", F.least("_reach", "_distance"))
+            )
+        return rows.drop("_distance").withColumn("_box", F.lit(0).cast("long"))
+
+    def _tried(self, rows: DataFrame, slack: float = 0) -> DataFrame:
+        """Each point beside the pieces of all boxes within its reach, measured against them."""
         key = [self._line, "_box"]
-        rows = points.withColumns({"_box": F.lit(0).cast("long"), "_reach": F.lit(float("inf"))})
-        for level in range(self._levels, 0, -1):
-            nearest_vertex = F.array_min(F.transform("_inside", _distance_to_vertex))
-            in_reach = F.filter("_inside", lambda box: _distance_to_box(box) <= F.col("_reach"))
+        carried = rows.drop("_box").columns
+        for boxes in self._boxes:
+            nearest_vertex = F.array_min(F.transform("_inside", _to_vertex))
+            in_reach = F.filter("_inside", lambda box: _to_box(box) <= F.col("_reach"))
             rows = (
-                splittable_join(rows, self._boxes(level), key)
+                splittable_join(rows, boxes, key)
                 .withColumn("_reach", F.least("_reach", nearest_vertex + slack))
-                .select(*points.columns, "_reach", F.explode(in_reach.number).alias("_box"))
+                .select(*carried, F.explode(in_reach.number).alias("_box"))
             )
 
         pieces = self._pieces.withColumn("_box", F.floor(F.col("piece") / BOX_CAPACITY))
@@ -63,34 +92,92 @@ class Polylines:
         to_x, to_y = F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
         foot = F.try_divide(to_x * run_x + to_y * run_y, run_x * run_x + run_y * run_y)
         along = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
-        return splittable_join(rows, pieces, key).select(
-            *points.columns,
-            _norm(to_x - along * run_x, to_y - along * run_y).alias("offset"),
-            (F.col("before") + along * F.col("length")).alias("progress"),
+        return splittable_join(rows, pieces, key).withColumns(
+            {
+                "offset": _norm(to_x - along * run_x, to_y - along * run_y),
+                "progress": F.col("before") + along * F.col("length"),
+            }
         )
 
-    def _boxes(self, level: int) -> DataFrame:
+    def _boxes_of(self, level: int) -> DataFrame:
         """A level's boxes, each with its extent and one of its vertices, listed by parent box."""
-        number = F.floor(F.col("piece") / BOX_CAPACITY**level).alias("number")
+        size = BOX_CAPACITY**level
+        from_middle = F.struct(F.abs(F.col("piece") % size - size // 2), "piece")
+        number = F.floor(F.col("piece") / size).alias("number")
         boxes = self._pieces.groupBy(self._line, number).agg(
             *(F.min(F.least(f"{axis}0", f"{axis}1")).alias(f"low_{axis}") for axis in "xy"),
             *(F.max(F.greatest(f"{axis}0", f"{axis}1")).alias(f"high_{axis}") for axis in "xy"),
-            *(F.max_by(f"{axis}1", "piece").alias(f"vertex_{axis}") for axis in "xy"),
+            *(F.min_by(f"{axis}1", from_middle).alias(f"vertex_{axis}") for axis in "xy"),
         )
         parent = F.floor(F.col("number") / BOX_CAPACITY).alias("_box")
         inside = F.collect_list(F.struct(*boxes.columns[1:])).alias("_inside")
         return boxes.groupBy(self._line, parent).agg(inside)
 
 
+def _pieces(vertices: OrderedGroups, line: str) -> DataFrame:
+    """The pieces, numbered along their lines, with the length of line ``before`` each."""
+    # The first vertex makes a piece of no length, so a single point is a line too.
+    starts = {f"{axis}0": F.coalesce(f"{axis}0", axis) for axis in "xy"}
+    length = _norm(F.col("x") - F.col("x0"), F.col("y") - F.col("y0"))
+    return (
+        vertices.lag(x0=(F.col("x"), 1), y0=(F.col("y"), 1))
+        .transform(lambda rows: rows.withColumns(starts))
+        .over_earlier(piece=(F.sum, F.lit(1)), before=(F.sum, length))
+        .rows.fillna(0, ["piece", "before"])
+        .withColumn("length", length)
+        .selectExpr(line, "piece", "before", "length", "x0", "y0", "x AS x1", "y AS y1")
+    )
+
+
+def _renumbered_by_place(pieces: DataFrame, line: str) -> DataFrame:
+    """Short pieces in Z-order, whose boxes stay apart even where a line crosses itself often."""
+    count = F.greatest(F.least(F.ceil(F.col("length") / PART_LENGTH), F.lit(MAX_PARTS)), F.lit(1))
+    shares = [(F.col("part") + end) / count for end in (0, 1)]
+    ends = {
+        f"{axis}{end}": F.col(f"{axis}0") + share * (F.col(f"{axis}1") - F.col(f"{axis}0"))
+        for axis in "xy"
+        for end, share in enumerate(shares)
+    }
+    extent = {
+        "before": F.col("before") + shares[0] * F.col("length"),
+        "length": F.col("length") / count,
+    }
+    # Reading a number's binary digits in base four leaves room between them for another's.
+    spread_x, spread_y = (
+        F.conv(F.bin(F.pmod(F.floor(f"{axis}1"), 2**24)), 4, 10).cast("long") for axis in "xy"
+    )
+    parts = (
+        pieces.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumns(ends | extent)
+        .withColumns({"place": 2 * spread_y + spread_x, "whole": F.col("piece")})
+        .drop("piece")
+    )
+    numbered = OrderedGroups.of(parts, [line], ["place", "whole", "part"]).numbered("piece")
+    return numbered.rows.select(*pieces.columns)
+
+
+def _stored(pieces: DataFrame) -> Written:
+    folder = new_folder(pieces.sparkSession, "lines")
+    return write_table(pieces, folder, last=F.zeroifnull(F.max("piece")))
+
+
+def _levels(pieces: Written) -> int:
+    """How many levels of boxes the longest line needs below the one box that holds all of it."""
+    levels = 0
+    while BOX_CAPACITY ** (levels + 1) <= pieces.metrics["last"]:
+        levels += 1
+    return levels
+
+
 def _norm(across: Column, up: Column) -> Column:
     return F.sqrt(across * across + up * up)
 
 
-def _distance_to_vertex(box: Column) -> Column:
+def _to_vertex(box: Column) -> Column:
     return _norm(*(F.col(axis) - box[f"vertex_{axis}"] for axis in "xy"))
 
 
-def _distance_to_box(box: Column) -> Column:
+def _to_box(box: Column) -> Column:
     outside = [
         F.greatest(box[f"low_{axis}"] - F.col(axis), F.col(axis) - box[f"high_{axis}"], F.lit(0.0))
         for axis in "xy"

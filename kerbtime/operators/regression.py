@@ -96,7 +96,8 @@ class EffectsModel:
         return cases, [F.zeroifnull(name).cast("double") for name in (*names, *self.numbers)]
 
     def _fit(self, rows: DataFrame, features: list[Column]) -> list[float]:
-        labelled = rows.select(F.array(*features).alias("values"), F.col(self.target).alias("label"))
+        label = F.col(self.target).alias("label")
+        labelled = rows.select(F.array(*features).alias("values"), label)
         estimator = LogisticRegression if self.logistic else LinearRegression
         with Scratch(rows.sparkSession, "training") as scratch:
             training = scratch.save(labelled).rows.withColumn("features", array_to_vector("values"))

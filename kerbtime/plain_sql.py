@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The self-contained SQL text of the statement called ``name``."""
     text = _FILES[name].read_text(encoding="utf-8")

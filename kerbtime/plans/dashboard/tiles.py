@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.percentages import round_half_even
 from kerbtime.functions.punctuality import on_time_pct, summed_tally
+from kerbtime.operators.sizes import broadcast_if_small
+
+# A route with fewer observations says too little to be ranked.
+MIN_OBSERVATIONS = 100
 
 _FIGURES = ("total_observations", "on_time_count", "otp_pct")
 
@@ -33,7 +37,7 @@ ALL_DAYS = DateRange()
 
 def with_route_labels(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Add each route's names and its display label: 'short — long', or else its id."""
-    names = routes.select("route_id", "route_short_name", "route_long_name")
+    names = broadcast_if_small(routes.select("route_id", "route_short_name", "route_long_name"))
     both_names = F.concat_ws(" — ", F.ifnull("route_short_name", F.lit("None")), "route_long_name")
     label = F.when(F.col("route_long_name") != "", both_names).otherwise(F.col("route_id"))
     return rows.join(names, "route_id", "left").withColumn("route_label", label)
@@ -54,7 +58,8 @@ def label_of(route_id: str, routes: DataFrame) -> str:
 
 def filter_options(data: DataFrame) -> DataFrame:
     """The route labels in menu order, with the first and last day that has any data."""
-    per_label = data.groupBy("route_label").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+    span = F.min("dt").alias("first"), F.max("dt").alias("last")
+    per_label = data.groupBy("route_label").agg(*span)
     # The menu has one row per label, so a single ordering of it is small at any feed size.
     menu = Window.orderBy(F.asc_nulls_last("route_label"))
     whole_menu = menu.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -108,7 +113,10 @@ def route_trend(data: DataFrame, route_label: str, days: DateRange = ALL_DAYS) -
 
 
 def worst_routes(
-    data: DataFrame, days: DateRange = ALL_DAYS, min_observations: int = 100, top: int = 10
+    data: DataFrame,
+    days: DateRange = ALL_DAYS,
+    min_observations: int = MIN_OBSERVATIONS,
+    top: int = 10,
 ) -> DataFrame:
     """The least punctual routes by the percentage as shown, with the captions of their bars."""
     ranking = ["otp_pct", "route_id", "route_label"]

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.geo import in_service_area, map_position
+from kerbtime.functions.geo import map_position
 from kerbtime.functions.times import nearest_scheduled, service_date, utc_timestamp
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.polylines import Polylines
 from kerbtime.plans.fleet.trails import FIX_KEY, MAX_SILENCE_SECONDS, fixes, trails
-from kerbtime.plans.timetable.entities import ordered_shape_points, stop_details, trip_details
+from kerbtime.plans.timetable.entities import ordered_shape_points, stop_places, trip_details
 from kerbtime.plans.timetable.schedule import interpolate_arrivals
 from kerbtime.policy import PLAUSIBLE_SPEED_KMH
 from kerbtime.sinks.scratch import materialize
@@ -32,12 +32,9 @@ def route_paths(shapes: DataFrame) -> Polylines:
 
 def off_route(positions: DataFrame, trips: DataFrame, paths: Polylines) -> DataFrame:
     """The fixes that lie far from every part of their trip's path."""
-    return (
-        paths.project(_shaped_fixes(positions, trips))
-        .groupBy(*FIX_KEY, "trip_id", "shape_id")
-        .agg(F.min("offset").alias("offset_metres"))
-        .where(F.col("offset_metres") > ON_ROUTE_METRES)
-    )
+    points = _shaped_fixes(positions, trips).select(*FIX_KEY, "trip_id", "shape_id", "x", "y")
+    strays = paths.strays(points, beyond=ON_ROUTE_METRES)
+    return strays.drop("x", "y").withColumnRenamed("offset", "offset_metres")
 
 
 def place_calls(
@@ -52,9 +49,9 @@ def place_calls(
         .agg(F.min("stop_sequence").alias("first"), F.max("stop_sequence").alias("last"))
         .join(trip_details(trips, "shape_id"), "trip_id")
     )
-    located = stop_details(stops.where(in_service_area("stop_lat", "stop_lon")), "stop_lat", "stop_lon")
-    calls = splittable_join(interpolate_arrivals(stop_times), located, ["stop_id"])
-    calls = splittable_join(calls, splittable_join(extents, paths.lengths(), ["shape_id"]), ["trip_id"])
+    measured_trips = splittable_join(extents, paths.lengths(), ["shape_id"])
+    calls = splittable_join(interpolate_arrivals(stop_times), stop_places(stops), ["stop_id"])
+    calls = splittable_join(calls, measured_trips, ["trip_id"])
     share = F.try_divide(F.col("stop_sequence") - F.col("first"), F.col("last") - F.col("first"))
     return _best_matches(
         paths,
@@ -132,16 +129,11 @@ def _matched_fixes(
 def _best_matches(
     paths: Polylines, points: DataFrame, keys: list[str], expected: Column
 ) -> DataFrame:
-    tried = paths.project(
-        points.select(*keys, "shape_id", "x", "y", expected.alias("expected")), AMBIGUITY_METRES
-    )
+    located = points.select(*keys, "shape_id", "x", "y", expected.alias("expected"))
+    tried = paths.project(located, slack=AMBIGUITY_METRES, within=ON_ROUTE_METRES)
     surprise = F.zeroifnull(EXPECTATION_WEIGHT * F.abs(F.col("progress") - F.col("expected")))
     cost = F.col("offset") + AMBIGUITY_METRES * surprise / (AMBIGUITY_METRES + surprise)
-    return (
-        tried.where(F.col("offset") <= ON_ROUTE_METRES)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(cost, "progress"))["progress"].alias("progress"))
-    )
+    return tried.groupBy(*keys).agg(F.min(F.struct(cost, "progress"))["progress"].alias("progress"))
 
 
 def _forward_legs(matched: DataFrame) -> DataFrame:

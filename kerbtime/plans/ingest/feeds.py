@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.times import month_label
 from kerbtime.operators.joins import union_all
+from kerbtime.outcomes import FAILED, LOADED, SKIPPED
 from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks import folders
 from kerbtime.sinks.partitioned import PartitionedTable
@@ -20,8 +21,6 @@ from kerbtime.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
-
 _LEDGER_SCHEMA = "feed string, month string, status string, file_count bigint, row_count bigint"
 
 
@@ -90,18 +89,22 @@ def ingest_months(
     return in_parallel(lake.spark, partial(ingest_month, landing, lake, feed), months)
 
 
-def backfill(landing: str, lake: Tables, first_month: str, last_month: str) -> DataFrame:
+def backfill(
+    landing: str, lake: Tables, first_month: str, last_month: str, redo: bool = False
+) -> DataFrame:
     """Convert both feeds month by month, oldest first, and return those months' outcomes.
 
     Each outcome is recorded in the lake once the month's rows are stored. A run that is stopped
-    can simply be started again: loaded months are left alone, and the others are tried anew.
+    can simply be started again: loaded months are left alone unless ``redo`` is set, and the
+    others are tried anew.
     """
     months = months_between(first_month, last_month)
 
     def backfill_feed(feed: str) -> DataFrame:
         path = f"{lake.folder}/ingest_ledger/{feed}"
         ledger = PartitionedTable(lake.spark, path, _LEDGER_SCHEMA, ["month"])
-        finished = ledger.partitions_of(ledger.read(months).where(F.col("status") == LOADED))
+        loaded = ledger.read(months).where(F.col("status") == LOADED)
+        finished = [] if redo else ledger.partitions_of(loaded)
         for month in months:
             if month not in finished:
                 outcome = ingest_month(landing, lake, feed, month)

@@ -3,11 +3,12 @@
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import month_label
 from kerbtime.operators.joins import union_all
+from kerbtime.outcomes import LOADED
 from kerbtime.plans.ingest import feeds, triage
 from kerbtime.plans.ingest.flow import snapshots_to_mart
 from kerbtime.plans.ingest.timetable import load_table, load_timetable
@@ -137,12 +138,12 @@ def _loaded(tables: Tables, name: str) -> DataFrame:
     csv_pattern = unpack_timetables(tables["static_files"].where(wanted), new_folder(spark, name))
     lake = _new_lake(spark)
     outcome = load_table(csv_pattern.format(year=year, table=name), lake, name)
-    if outcome.status != feeds.LOADED:
+    if outcome.status != LOADED:
         return literal_frame(spark, [], ddl(TABLES[name]))
     return lake[name]
 
 
-def _month_figures(feed: DataFrame, *labels) -> DataFrame:
+def _month_figures(feed: DataFrame, *labels: Column) -> DataFrame:
     figures = feed.groupBy("month").agg(
         F.count("*").alias("row_count"),
         F.min("feed_timestamp").alias("first_timestamp"),

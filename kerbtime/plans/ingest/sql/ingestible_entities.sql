@@ -1,5 +1,6 @@
 -- The entities of those reported months in which every file of the feed is readable.
-SELECT feed, dt, hour, snapshot.header.timestamp AS feed_timestamp, unnest(snapshot.entities) AS item
+SELECT feed, dt, hour, snapshot.header.timestamp AS feed_timestamp,
+       unnest(snapshot.entities) AS item
 FROM (
     SELECT *
     FROM {{parsed_files}}

@@ -13,7 +13,8 @@ WITH expected AS (
            CASE WHEN faults = 0 THEN 'loaded' WHEN faults > 0 THEN 'failed' ELSE 'skipped' END
                AS status
     FROM expected
-    LEFT JOIN files ON files.archive_year = expected.archive_year AND file_name = table_name || '.txt'
+    LEFT JOIN files
+        ON files.archive_year = expected.archive_year AND file_name = table_name || '.txt'
 )
 SELECT archive_year, table_name, status,
        last_value(loaded_rows IGNORE NULLS) OVER (PARTITION BY table_name ORDER BY archive_year)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from kerbtime.plans.ingest.feeds import FAILED, LOADED, SKIPPED
+from kerbtime.outcomes import FAILED, LOADED, SKIPPED
 from kerbtime.session import in_parallel
 from kerbtime.sinks import folders
 from kerbtime.sinks.scratch import Scratch, write_table
@@ -15,6 +15,8 @@ from kerbtime.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+DEFAULT_YEAR = 2025
+
 
 class TableOutcome(NamedTuple):
     """What became of one file, and the rows that its table holds now (None if it has none yet)."""
@@ -42,7 +44,7 @@ def load_table(csv_path: str, lake: Tables, name: str, by_header: bool = False)
 
 
 def load_timetable(
-    csv_pattern: str, lake: Tables, year: int, by_header: bool = False
+    csv_pattern: str, lake: Tables, year: int = DEFAULT_YEAR, by_header: bool = False
 ) -> list[TableOutcome]:
     """Load a year's eight files from a path such as ``archive/{year}/{table}.txt``."""
 

@@ -54,7 +54,7 @@ def classify_files(feed_files: DataFrame) -> DataFrame:
 
 def member_census(feed_files: DataFrame) -> DataFrame:
     """Every JSON member path as the files spell it: in how many, since when, and if it is read."""
-    known_paths = list(_schema_paths(DataType.fromDDL(SNAPSHOT_SCHEMA.lower())))
+    known_paths = list(_schema_paths(DataType.fromDDL(f"struct<{SNAPSHOT_SCHEMA.lower()}>")))
     return (
         feed_files.select("feed", "dt", F.explode(_member_paths("body")).alias("key_path"))
         .groupBy("feed", "key_path")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_late
@@ -54,7 +54,7 @@ def lookahead_cases(trip_updates: DataFrame, stops_ahead: int = 5) -> DataFrame:
         "known.route_id",
         day_type("dt").alias("day_type"),
         F.hour(local_timestamp("known.feed_timestamp")).alias("hour"),
-        *(F.when(F.abs(gain) <= MAX_GAIN_MINUTES, gain).alias(name) for name, gain in gains.items()),
+        *(_believable(gain).alias(name) for name, gain in gains.items()),
     )
 
 
@@ -80,11 +80,11 @@ def finish_cases(trip_updates: DataFrame, trips: DataFrame, stop_times: DataFram
         F.log(F.count("*")).alias("log_calls"),
         F.floor(F.avg(clock_seconds("arrival_time")) / 3600).alias("hour"),
     )
-    described = trip_details(trips, "route_id", "block_id", "shape_id").join(plans, "trip_id", "left")
+    listed = trip_details(trips, "route_id", "block_id", "shape_id")
     outcomes = run_facts(trip_updates).select(
         *RUN_KEY, is_late("last_delay").cast("int").alias("late"), day_type("dt").alias("day_type")
     )
-    return outcomes.join(described, "trip_id")
+    return outcomes.join(listed.join(plans, "trip_id", "left"), "trip_id")
 
 
 def predict_late_finishes(cases: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -94,3 +94,7 @@ def predict_late_finishes(cases: DataFrame, cutoff: date, model_path: str) -> Da
     LATE_FINISH_MODEL.train(cases.where(past), "dt", model_path)
     rated = LATE_FINISH_MODEL.score(cases.where(~past), model_path, "late_probability")
     return rated.select(*RUN_KEY, (F.col("late") == 1).alias("is_late"), "late_probability")
+
+
+def _believable(gain: Column) -> Column:
+    return F.when(F.abs(gain) <= MAX_GAIN_MINUTES, gain)

@@ -43,7 +43,7 @@ def earliest_arrivals(
     spark = stop_times.sparkSession
     usable = splittable_join(stop_times, running_trips.distinct(), ["trip_id"], "left_semi")
     with Scratch(spark, "arrivals") as scratch:
-        events = scratch.save(_events(usable)).rows
+        events = scratch.save(_events(usable).where(F.col("at") >= start_seconds)).rows
         trips = OrderedGroups.of(events, ["trip_id"], ["stop_sequence", "departs", "stop_id", "at"])
 
         def ride(reached: DataFrame) -> DataFrame:

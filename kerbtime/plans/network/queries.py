@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbtime.operators.joins import splittable_join
 from kerbtime.plans.network import journeys, structure
 from kerbtime.plans.timetable.service import running_services
 from kerbtime.sources.tables import Tables
@@ -37,8 +38,9 @@ def fewest_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each stop can be reached from the central station on a weekday morning."""
     tables = Tables(spark, data_dir)
-    services = running_services(tables["calendar"], tables["calendar_dates"], TRAVEL_DAY, TRAVEL_DAY)
-    running_trips = tables["trips"].join(services, "service_id", "left_semi").select("trip_id")
+    calendars = tables["calendar"], tables["calendar_dates"]
+    services = running_services(*calendars, TRAVEL_DAY, TRAVEL_DAY)
+    running = splittable_join(tables["trips"], services, ["service_id"], "left_semi")
     return journeys.earliest_arrivals(
-        tables["stop_times"], running_trips, CENTRAL_STATION, SETTING_OUT_SECONDS
+        tables["stop_times"], running.select("trip_id"), CENTRAL_STATION, SETTING_OUT_SECONDS
     )

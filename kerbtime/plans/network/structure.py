@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.geo import in_service_area
 from kerbtime.operators.components import connected_components
 from kerbtime.operators.joins import splittable_join, union_all
 from kerbtime.operators.nearest import nearest_neighbours
 from kerbtime.operators.pagerank import pagerank
-from kerbtime.plans.timetable.entities import ordered_calls, stop_details
+from kerbtime.plans.timetable.entities import ordered_calls, stop_places
 from kerbtime.policy import SERVICE_LATITUDES
 from kerbtime.sinks.scratch import materialize
 
@@ -43,7 +42,6 @@ def centrality(stop_times: DataFrame) -> DataFrame:
 
 def walking_links(stops: DataFrame, count: int = 3, radius_metres: float = 400) -> DataFrame:
     """Each stop's nearest other stops within walking distance."""
-    placed = stops.where(in_service_area("stop_lat", "stop_lon"))
-    points = stop_details(placed, "stop_lat", "stop_lon").toDF("id", "lat", "lon")
+    points = stop_places(stops).toDF("id", "lat", "lon")
     links = nearest_neighbours(points, count, radius_metres, SERVICE_LATITUDES)
     return links.withColumnRenamed("id", "stop_id")

@@ -41,7 +41,8 @@ class ReachSummaries:
         schema = (
             "route_id string, dt date, row_count bigint, trips binary, stops binary, month string"
         )
-        self._table = PartitionedTable(spark, path, schema, ["month"], ["route_id", "dt"])
+        order = ["route_id", "dt"]
+        self._table = PartitionedTable(spark, path, schema, ["month"], order, is_summary=True)
 
     def store(self, trip_updates: DataFrame, route_mapping: DataFrame) -> None:
         """Summarize whole UTC months of trip updates, replacing their earlier summaries."""

@@ -7,7 +7,8 @@ splits AS (
            sum(other.on_time) FILTER (other.dt >= split.dt) / b AS q
     FROM days AS split JOIN days AS other USING (route_id)
     GROUP BY route_id, split.dt
-    HAVING count(*) FILTER (other.dt < split.dt) >= 5 AND count(*) FILTER (other.dt >= split.dt) >= 5
+    HAVING count(*) FILTER (other.dt < split.dt) >= 5
+       AND count(*) FILTER (other.dt >= split.dt) >= 5
 )
 SELECT DISTINCT ON (route_id) route_id, change_dt, 100 * p AS before_pct, 100 * q AS after_pct
 FROM splits

@@ -12,4 +12,5 @@ SELECT strftime(league.first_day, '%Y-%m') AS month, league.* EXCLUDE (first_day
        earlier.month_rank AS previous_rank
 FROM league
 LEFT JOIN league AS earlier
-    ON earlier.route_id = league.route_id AND earlier.first_day + INTERVAL 1 MONTH = league.first_day
+    ON earlier.route_id = league.route_id
+    AND earlier.first_day + INTERVAL 1 MONTH = league.first_day

@@ -9,6 +9,7 @@ from kerbtime.functions.times import local_date, local_timestamp, utc_date, utc_
 from kerbtime.operators.joins import splittable_join, union_all
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.operators.spells import label_spells
 from kerbtime.plans.warehouse.observations import CALL_KEY, VISIT_KEY, call_weights, dated_forecasts
 from kerbtime.plans.warehouse.staging import align_route_ids
@@ -92,7 +93,7 @@ def unknown_routes(
     per_trip = (
         align_route_ids(feed_rows, route_mapping)
         .where(F.col("route_id").isNotNull())
-        .join(routes, "route_id", "left_anti")
+        .join(broadcast_if_small(routes.select("route_id")), "route_id", "left_anti")
         .groupBy("route_id", "trip_id")
         .count()
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions.geo import in_service_area
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
 
@@ -17,6 +18,12 @@ def stop_details(stops: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(stops.where(F.col("stop_id").isNotNull()), ["stop_id"], columns)
 
 
+def stop_places(stops: DataFrame) -> DataFrame:
+    """Each stop with ``stop_lat`` and ``stop_lon`` of its greatest row inside the service area."""
+    placed = stops.where(in_service_area("stop_lat", "stop_lon"))
+    return stop_details(placed, "stop_lat", "stop_lon")
+
+
 def ordered_calls(stop_times: DataFrame, *columns: str) -> OrderedGroups:
     """Each trip's calls in order, with the given columns of each call's greatest row."""
     key = ["trip_id", "stop_sequence"]

@@ -57,7 +57,9 @@ def _sequence_faults(calls: DataFrame) -> DataFrame:
     places = (
         calls.where(F.col("stop_sequence").isNotNull())
         .groupBy("trip_id", "stop_sequence")
-        .agg(F.count("*").alias("uses"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .agg(
+            F.count("*").alias("uses"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
     )
     in_order = OrderedGroups.of(places, ["trip_id"], ["stop_sequence"])
     return _breaches(

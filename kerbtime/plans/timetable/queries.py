@@ -10,7 +10,7 @@ from kerbtime.sources.csv_tables import archived_table
 from kerbtime.sources.tables import Tables
 
 SERVICE_PERIOD = (date(2025, 10, 1), date(2025, 12, 31))
-LOADED_YEAR = 2025
+LOADED_YEAR = SERVICE_PERIOD[0].year
 
 
 def timetable_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

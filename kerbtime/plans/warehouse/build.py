@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.operators import checks
+from kerbtime.outcomes import FAILED, PASSED, SKIPPED
 from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.plans.warehouse.models import LAYERS, OTP_MART, Model
 from kerbtime.session import in_parallel
@@ -14,8 +15,6 @@ from kerbtime.sinks.scratch import write_table
 
 log = logging.getLogger(__name__)
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
-
 
 class ModelOutcome(NamedTuple):
     """How a model fared; a skipped model was not built and so has no row count."""
@@ -35,12 +34,14 @@ def build_warehouse(
     sources: Mapping[str, DataFrame],
     warehouse: str,
     full_refresh: bool = False,
+    redo_days: int = 0,
 ) -> list[ModelOutcome]:
     """Load the route mapping, then build and check the models layer by layer.
 
     Every model becomes a session view of its name; the mart is also stored, gaining only new
-    days unless ``full_refresh`` is set. A failed error-level check skips all that depends on the
-    model, so bad input never reaches the stored mart. Warnings are logged and block nothing.
+    days and redoing its last ``redo_days``, unless ``full_refresh`` is set. A failed error-level
+    check skips all that depends on the model, so bad input never reaches the stored mart.
+    Warnings are logged and block nothing.
     """
     route_mapping = write_table(sources["route_id_mapping"], f"{warehouse}/route_id_mapping").rows
     tables = {**sources, "route_id_mapping": route_mapping}
@@ -48,8 +49,10 @@ def build_warehouse(
 
     def stored_mart() -> DataFrame:
         mart = OtpMart(mart_path(warehouse), tables["stop_times"], route_mapping)
-        update = mart.rebuild if full_refresh else mart.extend
-        update(tables["trip_updates"])
+        if full_refresh:
+            mart.rebuild(tables["trip_updates"])
+        else:
+            mart.extend(tables["trip_updates"], redo_days)
         return mart.table.read()
 
     def build(model: Model) -> ModelOutcome:

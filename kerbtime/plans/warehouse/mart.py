@@ -44,7 +44,7 @@ def filed_late() -> Column:
 
 def mart_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored mart: reports pick a range of days and then a route, and so does its layout."""
-    return PartitionedTable(spark, path, MART_SCHEMA, ["dt"], cluster_by=["route_id"])
+    return PartitionedTable(spark, path, MART_SCHEMA, ["dt"], ["route_id"], is_summary=True)
 
 
 class OtpMart:
@@ -66,17 +66,19 @@ class OtpMart:
                 return day
         return None
 
-    def extend(self, trip_updates: DataFrame) -> None:
+    def extend(self, trip_updates: DataFrame, redo_days: int = 0) -> None:
         """Add the days after the high-water mark, or everything if there is none.
 
-        Rows that arrive late for a stored day are passed over; ``repair`` takes them in.
+        Rows that arrive late for a stored day are passed over, unless it is among the last
+        ``redo_days`` up to the mark; ``repair`` takes them in however late they are.
         """
         latest = self.high_water_mark()
         if latest is None:
             self.rebuild(trip_updates)
             return
-        beyond = F.col("feed_timestamp") >= first_second(latest + timedelta(days=1))
-        self.table.replace_partitions(self._rows_for(trip_updates.where(beyond)))
+        redone = [latest - timedelta(days=back) for back in range(redo_days)]
+        beyond = F.col("feed_timestamp") >= first_second(latest + timedelta(days=1 - redo_days))
+        self.table.replace_partitions(self._rows_for(trip_updates.where(beyond)), covering=redone)
 
     def refresh_days(self, trip_updates: DataFrame, days: Collection[date]) -> None:
         """Compute some days anew; one that is left without observations loses its rows."""

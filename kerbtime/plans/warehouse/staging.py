@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import utc_timestamp
+from kerbtime.operators.sizes import broadcast_if_small
 
 
 def align_route_ids(rows: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """Replace the feed's spelling of ``route_id`` with the timetable's, where one is listed."""
-    mapped = rows.join(route_mapping, F.col("route_id") == F.col("route_id_rt"), "left")
+    listed = F.col("route_id") == F.col("route_id_rt")
+    mapped = rows.join(broadcast_if_small(route_mapping), listed, "left")
     aligned = mapped.withColumn("route_id", F.coalesce("route_id_static", "route_id"))
     return aligned.drop(*route_mapping.columns)
 

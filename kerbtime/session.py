@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Only ASCII member names are ever lower-cased, so the ICU tables need not be loaded.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_PARALLEL_JOBS = 8
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.operators.latest import greatest_per_key
+from kerbtime.sinks import folders
 from kerbtime.sinks.partitioned import PartitionedTable
 from kerbtime.sinks.scratch import Scratch
 
@@ -24,9 +25,12 @@ def merge_greatest(table: PartitionedTable, delivery: DataFrame, keys: Sequence[
     if not touched:
         return []
     backups = f"{table.path}/_backups"
+    candidates = delivery.select(*table.columns)
     with Scratch(table.spark, "merge", parent=backups) as scratch:
-        scratch.save(table.read(touched))
-        reader = table.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        stored = reader.parquet(backups).where(F.col(table.partition_by[0]).isin(touched))
-        candidates = stored.unionByName(delivery.select(*table.columns))
+        if not set(table.partitions()).isdisjoint(map(str, touched)):
+            scratch.save(table.read(touched))
+        if copies := folders.child_names(table.spark, backups, "*"):
+            reader = table.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+            stored = reader.parquet(*(f"{backups}/{copy}" for copy in copies))
+            candidates = candidates.union(stored.where(F.col(table.partition_by[0]).isin(touched)))
         return table.replace_partitions(greatest_per_key(candidates, keys))

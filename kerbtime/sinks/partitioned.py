@@ -2,13 +2,18 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbtime.operators.sizes import is_small
 from kerbtime.session import literal_frame
 from kerbtime.sinks import folders
+from kerbtime.sinks.scratch import Scratch
+
+MAX_SMALL_WRITE_TASKS = 64
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -18,7 +23,8 @@ class PartitionedTable:
     """A Parquet folder partitioned by ``partition_by``, its files sorted by ``cluster_by``.
 
     Partitions are addressed by the value of the first partition column. That is a day, a month
-    or a shard number, so lists of partitions stay short however many rows there are.
+    or a shard number, so lists of partitions stay short however many rows there are. A table
+    ``is_summary`` if its partitions stay small at any feed size, such as one row per route.
     """
 
     spark: SparkSession
@@ -26,8 +32,9 @@ class PartitionedTable:
     schema: str
     partition_by: Sequence[str]
     cluster_by: Sequence[str] = ()
+    is_summary: bool = False
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names in table order."""
         return StructType.fromDDL(self.schema).names
@@ -54,8 +61,15 @@ class PartitionedTable:
         return reader.parquet(*paths).select(*self.columns)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._write(self._arranged(rows), "static")
+        """Make the rows the table's whole content.
+
+        Spark clears a table before it overwrites it. So where there is one to lose, the new rows
+        are computed first, and a failure in that leaves the table as it was.
+        """
+        with Scratch(self.spark, "refresh") as scratch:
+            if folders.exists(self.spark, self.path):
+                rows = scratch.save(rows).rows
+            self._write(self._arranged(rows), "static")
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> list:
         """Replace the partitions in which the rows fall and return the non-null ones.
@@ -71,9 +85,17 @@ class PartitionedTable:
         return written
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = rows.select(*self.columns).hint("rebalance", self.partition_by[0])
-        return balanced.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        """Give a small partition one file, and spread a large one over many tasks.
+
+        Rebalancing does both, but would leave one task to open all the files of a small write.
+        """
+        rows = rows.select(*self.columns)
+        if self.is_summary or is_small(rows):
+            tasks = min(self.spark.sparkContext.defaultParallelism, MAX_SMALL_WRITE_TASKS)
+            spread = rows.repartition(tasks, self.partition_by[0])
+        else:
+            spread = rows.hint("rebalance", self.partition_by[0])
+        return spread.sortWithinPartitions(*self.partition_by, *self.cluster_by)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -22,7 +22,8 @@ class LatePositions(StreamJob):
         self._events = BatchTable(
             spark,
             f"{folder}/events",
-            f"trip_id string, feed_timestamp bigint, trip_delay bigint, {_POSITION_SCHEMA}, dt date",
+            "trip_id string, feed_timestamp bigint, trip_delay bigint, "
+            f"{_POSITION_SCHEMA}, dt date",
         )
         self._pairs = BatchTable(
             spark,

@@ -133,7 +133,8 @@ class FleetBoard(RunningAggregate):
         """Each bus's greatest row so far, which a late but older one does not replace."""
         shown = ["trip_id", "route_id", "latitude", "longitude", "stop_id", "current_status"]
         latest = greatest_per_key(believable(positions), ["vehicle_id"], ["feed_timestamp", *shown])
-        return latest.withColumns({"feed_at": utc_timestamp("feed_timestamp"), "shard": self._shard})
+        feed_at = utc_timestamp("feed_timestamp")
+        return latest.withColumns({"feed_at": feed_at, "shard": self._shard})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Look up the routes and stops of the buses that reported, and upsert them."""

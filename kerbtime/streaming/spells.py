@@ -115,7 +115,8 @@ class DelayAlerts(SpellTracker):
         series = OrderedGroups.of(reports, ["trip_id"], ["feed_timestamp"]).lag(
             counted_from=(F.col("feed_timestamp"), self.reports_to_raise - 1)
         )
-        raised = F.max(F.when(F.col("counted_from") == F.col("spell_start"), F.col("feed_timestamp")))
+        raises_alert = F.col("counted_from") == F.col("spell_start")
+        raised = F.max(F.when(raises_alert, F.col("feed_timestamp")))
         last = F.max("feed_timestamp")
         return (
             label_spells(series, "feed_timestamp", MAX_GAP_SECONDS, ["late"])

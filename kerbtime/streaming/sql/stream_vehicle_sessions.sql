@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-           feed_timestamp - lag(feed_timestamp) OVER (PARTITION BY vehicle_id ORDER BY feed_timestamp)
+           feed_timestamp - lag(feed_timestamp)
+               OVER (PARTITION BY vehicle_id ORDER BY feed_timestamp)
                AS gap
     FROM vehicle_position
     WHERE vehicle_id IS NOT NULL AND feed_timestamp IS NOT NULL
