@@ -1,11 +1,12 @@
 """Placing GPS fixes on the paths of their trips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import map_position
 from kerbtime.functions.times import nearest_scheduled, service_date, utc_timestamp
 from kerbtime.operators.joins import splittable_join
+from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.operators.polylines import Polylines
 from kerbtime.plans.fleet.trails import FIX_KEY, MAX_SILENCE_SECONDS, fixes, trails
 from kerbtime.plans.timetable.entities import ordered_shape_points, stop_places, trip_details
@@ -110,19 +111,30 @@ def _shaped_fixes(positions: DataFrame, trips: DataFrame, *columns: str) -> Data
 def _matched_fixes(
     positions: DataFrame, trips: DataFrame, calls: DataFrame, paths: Polylines
 ) -> DataFrame:
-    """The on-route fixes with their progress; each is expected near the stop it reports."""
-    reported_stops = calls.select(
-        "trip_id",
-        F.col("stop_sequence").cast("long").alias("current_stop_sequence"),
-        "stop_progress",
+    """The on-route fixes with their progress.
+
+    Over the time for which a bus reports the same next stop, it is expected to move from the stop
+    before up to that one. That tells the two sides of a street apart even where the path turns.
+    """
+    end = F.col("stop_progress")
+    approaches = (
+        OrderedGroups.of(calls, ["trip_id"], ["stop_sequence"])
+        .lag(left_at=(end, 1))
+        .rows.withColumn("current_stop_sequence", F.col("stop_sequence").cast("long"))
     )
+    approach = ["trip_id", "current_stop_sequence"]
     points = splittable_join(
         _shaped_fixes(positions, trips, "current_stop_sequence"),
-        reported_stops,
-        ["trip_id", "current_stop_sequence"],
+        approaches.select(*approach, "left_at", end),
+        approach,
         "left",
     )
-    matched = _best_matches(paths, points, [*FIX_KEY, "trip_id"], F.col("stop_progress"))
+    # A bus has one fix per second at most, so a day of them is small.
+    same_approach = Window.partitionBy("vehicle_id", service_date("feed_timestamp"), *approach)
+    first, last = (edge("feed_timestamp").over(same_approach) for edge in (F.min, F.max))
+    to_go = F.ifnull(F.try_divide(last - F.col("feed_timestamp"), last - first), F.lit(0.5))
+    expected = end - to_go * F.zeroifnull(end - F.col("left_at"))
+    matched = _best_matches(paths, points, [*FIX_KEY, "trip_id"], expected)
     return materialize(matched, "matched-fixes")
 
 

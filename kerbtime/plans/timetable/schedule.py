@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.times import clock_seconds, nearest_scheduled
 from kerbtime.plans.timetable.entities import ordered_calls
-from kerbtime.plans.warehouse.observations import CALL_KEY, VISIT_KEY, observations
+from kerbtime.plans.warehouse.observations import CALL_KEY, VISIT_KEY, observations, per_call
 
 
 def interpolate_arrivals(stop_times: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def recomputed_delays(
 ) -> DataFrame:
     """Each observed arrival less its scheduled time, and whether the reported delay disagrees."""
     scheduled = (
-        stop_times.groupBy(*CALL_KEY)
+        per_call(stop_times)
         .agg(F.min(clock_seconds("arrival_time")).alias("due_seconds"))
         .where(F.col("due_seconds").isNotNull())
     )

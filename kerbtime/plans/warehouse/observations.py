@@ -6,7 +6,7 @@ stands for what happened. Its day ``dt`` is the UTC date of the snapshot, not of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_on_time
@@ -51,10 +51,15 @@ def routed_observations(trip_updates: DataFrame, route_mapping: DataFrame) -> Da
     return align_route_ids(latest, route_mapping)
 
 
+def per_call(stop_times: DataFrame) -> GroupedData:
+    """The timetable rows of each call, keyed in the feed's types so joins reuse their shuffle."""
+    calls = stop_times.dropna(subset=list(CALL_KEY))
+    return calls.withColumn("stop_sequence", F.col("stop_sequence").cast("long")).groupBy(*CALL_KEY)
+
+
 def call_weights(stop_times: DataFrame) -> DataFrame:
     """Each scheduled call once, with the number of timetable rows for it as ``weight``."""
-    calls = stop_times.dropna(subset=list(CALL_KEY))
-    return calls.groupBy(*CALL_KEY).agg(F.count("*").alias("weight"))
+    return per_call(stop_times).agg(F.count("*").alias("weight"))
 
 
 def weigh_by_timetable(observed: DataFrame, stop_times: DataFrame) -> DataFrame:
