@@ -36,6 +36,11 @@ def local_date(epoch: Column | str) -> Column:
     return local_timestamp(epoch).cast("date")
 
 
+def local_hour(epoch: Column | str) -> Column:
+    """The hour, 0 to 23, that the operator's clocks show at epoch seconds."""
+    return F.hour(local_timestamp(epoch))
+
+
 def service_date(epoch: Column | str) -> Column:
     """The service day of epoch seconds; the small hours still belong to the day before."""
     return local_date(_column(epoch) - SERVICE_DAY_LAG_SECONDS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.plans.fleet import matching, speeds, trails, usage
+from kerbtime.plans.fleet import matching, speeds, trails, trust, usage
 from kerbtime.sources.tables import Tables
 
 
@@ -51,3 +51,15 @@ def gps_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = matching.route_paths(tables["shapes"])
     calls = matching.place_calls(tables["stop_times"], tables["trips"], tables["stops"], paths)
     return matching.stop_passings(tables["vehicle_position"], tables["trips"], calls, paths)
+
+
+def gps_delay_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each route's reported delays and on-time score agree with its GPS trails."""
+    tables = Tables(spark, data_dir)
+    passings = gps_map_matching(spark, data_dir)
+    return trust.delay_agreement(passings, tables["trip_updates"], tables["route_id_mapping"])
+
+
+def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's lost positions, impossible speeds, wrong clocks and frozen readings."""
+    return trust.tracker_faults(Tables(spark, data_dir)["vehicle_position"])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.times import local_timestamp
+from kerbtime.functions.times import local_hour
 from kerbtime.operators.components import connected_components
 from kerbtime.plans.fleet.trails import fixes
 from kerbtime.plans.warehouse.staging import align_route_ids
@@ -25,7 +25,7 @@ def speed_quantiles(positions: DataFrame, route_mapping: DataFrame) -> DataFrame
     moving = positions.where(_is_moving() & F.col("feed_timestamp").isNotNull())
     return (
         align_route_ids(moving, route_mapping)
-        .groupBy("route_id", F.hour(local_timestamp("feed_timestamp")).alias("local_hour"))
+        .groupBy("route_id", local_hour("feed_timestamp").alias("local_hour"))
         .agg(F.count("*").alias("readings"), sketch.alias("speeds"))
         .withColumns({f"p{p}": F.col("speeds")[place] for place, p in enumerate(percents)})
         .drop("speeds")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_late
-from kerbtime.functions.times import clock_seconds, day_type, local_timestamp
+from kerbtime.functions.times import clock_seconds, day_type, local_hour
 from kerbtime.operators.regression import EffectsModel
 from kerbtime.plans.operations.runs import RUN_KEY, ordered_runs, run_facts
 from kerbtime.plans.timetable.entities import trip_details
@@ -53,7 +53,7 @@ def lookahead_cases(trip_updates: DataFrame, stops_ahead: int = 5) -> DataFrame:
         delay.alias("actual_delay"),
         "known.route_id",
         day_type("dt").alias("day_type"),
-        F.hour(local_timestamp("known.feed_timestamp")).alias("hour"),
+        local_hour("known.feed_timestamp").alias("hour"),
         *(_believable(gain).alias(name) for name, gain in gains.items()),
     )
 

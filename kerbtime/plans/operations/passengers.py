@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbtime.functions.punctuality import is_plausible
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.time_joins import asof_join
 from kerbtime.plans.timetable.entities import trip_details
@@ -15,36 +16,56 @@ from kerbtime.sinks.scratch import materialize
 
 PLANNED_TRANSFER_SECONDS = Bounds(120, 1200)
 WALK_OVER_SECONDS = 60
+# A longer gap between two buses is a break in service, through which nobody waits.
+MAX_HEADWAY_SECONDS = 3600
 
+_LINE = ("route_id", "direction_id")
 
-def headways(
-    trip_updates: DataFrame, trips: DataFrame, bunched_seconds: int = 180, max_gap: int = 3600
-) -> DataFrame:
-    """The gaps between successive buses of a route and direction at each stop.
 
-    Buses arriving in the same second are counted together first, so a stop's day never holds
-    more rows than seconds. Gaps above ``max_gap`` are breaks in service and are left out.
-    """
-    line_stop = ["route_id", "direction_id", "stop_id"]
-    arrivals = observations(trip_updates, ["arrival_time"]).where(F.col("arrival_time") > 0)
-    moments = (
-        splittable_join(arrivals, trip_details(trips, "route_id", "direction_id"), ["trip_id"])
-        .groupBy(*line_stop, "dt", "arrival_time")
-        .count()
+def headways(trip_updates: DataFrame, trips: DataFrame, bunched_seconds: int = 180) -> DataFrame:
+    """The gaps between successive buses of a route and direction at each stop."""
+    line_stop = [*_LINE, "stop_id"]
+    seconds, times = F.col("seconds"), F.col("times")
+    return (
+        _gaps(_line_arrivals(trip_updates, trips), line_stop)
+        .groupBy(*line_stop)
+        .agg(
+            F.sum(times).alias("gap_count"),
+            F.sum(F.when(seconds <= bunched_seconds, times).otherwise(0)).alias("bunched_count"),
+            (F.sum(times * seconds) / F.sum(times)).alias("mean_gap_seconds"),
+            _expected_wait(times).alias("expected_wait_seconds"),
+        )
     )
-    in_order = Window.partitionBy(*line_stop, "dt").orderBy("arrival_time")
-    gaps = (
-        moments.withColumn("gap", F.col("arrival_time") - F.lag("arrival_time").over(in_order))
-        .selectExpr(*line_stop, "stack(2, gap, 1L, 0L, count - 1) AS (seconds, times)")
-        .where((F.col("times") > 0) & (F.col("seconds") <= max_gap))
+
+
+def excess_waits(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per route and direction, how much longer people wait than if every bus were on time.
+
+    Both waits are taken over the same observed buses, once as they came and once as they were
+    due, so a bus that the feed missed is not held against the route.
+    """
+    timings = (
+        _line_arrivals(trip_updates, trips)
+        .where(is_plausible())
+        .selectExpr(
+            *_LINE,
+            "stop_id",
+            "dt",
+            "stack(2, true, arrival_time, false, arrival_time - 60 * arrival_delay)"
+            " AS (is_actual, arrival_time)",
+        )
     )
-    seconds, times = F.col("seconds"), F.col("times")
-    total = F.sum(times * seconds)
-    return gaps.groupBy(*line_stop).agg(
-        F.sum(times).alias("gap_count"),
-        F.sum(F.when(seconds <= bunched_seconds, times).otherwise(0)).alias("bunched_count"),
-        (total / F.sum(times)).alias("mean_gap_seconds"),
-        F.try_divide(F.sum(times * seconds * seconds), 2 * total).alias("expected_wait_seconds"),
+    actual = F.when(F.col("is_actual"), F.col("times")).otherwise(0)
+    excess = F.col("actual_wait_seconds") - F.col("planned_wait_seconds")
+    return (
+        _gaps(timings, [*_LINE, "stop_id", "is_actual"])
+        .groupBy(*_LINE)
+        .agg(
+            F.sum(actual).alias("gap_count"),
+            _expected_wait(F.col("times") - actual).alias("planned_wait_seconds"),
+            _expected_wait(actual).alias("actual_wait_seconds"),
+        )
+        .withColumn("excess_wait_seconds", excess)
     )
 
 
@@ -120,3 +141,30 @@ def forecast_errors(
             F.avg(F.abs(error)).alias("mean_abs_error_seconds"),
         )
     )
+
+
+def _line_arrivals(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
+    arrivals = observations(trip_updates, ["arrival_time"]).where(F.col("arrival_time") > 0)
+    return splittable_join(arrivals, trip_details(trips, *_LINE), ["trip_id"])
+
+
+def _gaps(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The gaps between a group's arrivals of one day, as ``seconds`` and how many ``times``.
+
+    Buses arriving in the same second are counted together first, so a stop's day never holds
+    more rows than seconds.
+    """
+    in_order = Window.partitionBy(*keys, "dt").orderBy("arrival_time")
+    return (
+        arrivals.groupBy(*keys, "dt", "arrival_time")
+        .count()
+        .withColumn("gap", F.col("arrival_time") - F.lag("arrival_time").over(in_order))
+        .selectExpr(*keys, "stack(2, gap, 1L, 0L, count - 1) AS (seconds, times)")
+        .where((F.col("times") > 0) & (F.col("seconds") <= MAX_HEADWAY_SECONDS))
+    )
+
+
+def _expected_wait(times: Column) -> Column:
+    """Aggregate: the mean wait of people who turn up at random, more of them in longer gaps."""
+    seconds = F.col("seconds")
+    return F.try_divide(F.sum(times * seconds * seconds), 2 * F.sum(times * seconds))

@@ -12,6 +12,12 @@ def trip_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_summaries(tables["trip_updates"], tables["route_id_mapping"])
 
 
+def running_time_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each route's timetable lacks, or has to spare, by type of day and hour."""
+    tables = Tables(spark, data_dir)
+    return runs.extra_running_time(tables["trip_updates"], tables["route_id_mapping"])
+
+
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches between stops where buses lose time, and how long those really take."""
     return runs.segment_gains(Tables(spark, data_dir)["trip_updates"])
@@ -29,6 +35,12 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.headways(tables["trip_updates"], tables["trips"])
 
 
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting that irregular running adds to what the timetable asks of passengers."""
+    tables = Tables(spark, data_dir)
+    return passengers.excess_waits(tables["trip_updates"], tables["trips"])
+
+
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the planned connections between routes at a shared stop are really made."""
     tables = Tables(spark, data_dir)

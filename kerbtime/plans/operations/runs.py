@@ -1,9 +1,12 @@
 """Runs: one trip on one day, followed from stop to stop."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_late, is_on_time, is_plausible
+from kerbtime.functions.times import day_type, local_hour, service_date
 from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.operators.percentiles import percentile, with_places
 from kerbtime.plans.timetable.entities import trip_details
@@ -44,6 +47,33 @@ def run_summaries(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFram
     return align_route_ids(run_facts(trip_updates).drop("first_seen"), route_mapping)
 
 
+def extra_running_time(
+    trip_updates: DataFrame, route_mapping: DataFrame, percents: Sequence[int] = (50, 85, 95)
+) -> DataFrame:
+    """Per route, type of day and hour, percentiles of the minutes that runs lose on their way.
+
+    Planners add the median to the running time, and cover the rest up to the 95th percentile
+    with layover. A run counts from its first observed stop to its last, if they differ.
+    """
+    band = ["route_id", "day_type", "local_hour"]
+    measured = (
+        (F.col("observed_stops") > 1) & is_plausible("first_delay") & is_plausible("last_delay")
+    )
+    histogram = (
+        align_route_ids(run_facts(trip_updates).where(measured), route_mapping)
+        .withColumn("day_type", day_type(service_date("first_seen")))
+        .withColumn("local_hour", local_hour("first_seen"))
+        .groupBy(*band, (F.col("last_delay") - F.col("first_delay")).alias("lost"))
+        .count()
+    )
+    allowances = [percentile("lost", percent).alias(f"p{percent}_minutes") for percent in percents]
+    return (
+        with_places(histogram, band, "lost", "count")
+        .groupBy(*band)
+        .agg(F.sum("count").alias("runs"), *allowances)
+    )
+
+
 def segment_gains(trip_updates: DataFrame) -> DataFrame:
     """Per pair of successive stops, the minutes lost between them and the time to allow."""
     arrival = F.when(F.col("arrival_time") > 0, F.col("arrival_time"))

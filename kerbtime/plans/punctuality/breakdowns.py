@@ -15,7 +15,7 @@ from kerbtime.functions.punctuality import on_time_pct, on_time_tally, weight_if
 from kerbtime.functions.times import local_timestamp, month_label
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.percentiles import percentile, with_places
-from kerbtime.plans.timetable.entities import stop_details
+from kerbtime.plans.timetable.entities import is_timepoint, stop_details, takes_passengers
 from kerbtime.plans.warehouse.observations import (
     VISIT_KEY,
     identified_forecasts,
@@ -91,11 +91,6 @@ def counting_skipped_stops(
     trip_updates: DataFrame, stop_times: DataFrame, route_mapping: DataFrame
 ) -> DataFrame:
     """A daily score in which a skipped stop is a failure and every visit counts exactly once."""
-    visits = greatest_per_key(
-        identified_forecasts(trip_updates),
-        VISIT_KEY,
-        ["route_id", "arrival_delay", "schedule_relationship"],
-    )
     verdict = (
         F.when(F.col("schedule_relationship") == STOP_SKIPPED, "skipped")
         .when(F.col("arrival_delay").isNull(), "unknown")
@@ -105,13 +100,38 @@ def counting_skipped_stops(
     verdicts = ("skipped", "unknown", "on_time", "off_time")
     judged = F.col("skipped_count") + F.col("on_time_count") + F.col("off_time_count")
     return (
-        align_route_ids(weigh_by_timetable(visits, stop_times), route_mapping)
+        _scheduled_visits(trip_updates, stop_times, route_mapping, "arrival_delay")
         .groupBy("dt", "route_id")
         .agg(*(F.count_if(verdict == name).alias(f"{name}_count") for name in verdicts))
         .withColumn("strict_pct", percentage("on_time_count", judged))
     )
 
 
+def departures_at_timepoints(
+    trip_updates: DataFrame, stop_times: DataFrame, route_mapping: DataFrame
+) -> DataFrame:
+    """Per route and month, how buses leave the stops at which passengers are promised a time.
+
+    The mart faults a bus that arrives early and then waits, although it is one that leaves early
+    which strands people. Here each stop that was served counts once, by its departure.
+    """
+    promised = stop_times.where(is_timepoint() & takes_passengers())
+    delay = "departure_delay"
+    served = F.col(delay).isNotNull() & ~F.col("schedule_relationship").eqNullSafe(STOP_SKIPPED)
+    return (
+        _scheduled_visits(trip_updates, promised, route_mapping, delay)
+        .where(served)
+        .groupBy("route_id", month_label("dt").alias("month"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.count_if(punctuality.is_early(delay)).alias("early_count"),
+            F.count_if(punctuality.is_on_time(delay)).alias("on_time_count"),
+            F.count_if(punctuality.is_late(delay)).alias("late_count"),
+        )
+        .withColumn("otp_pct", percentage("on_time_count", "departures"))
+    )
+
+
 def delay_spread(counted: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Exact percentiles, mean and standard deviation of plausible delays per route and month."""
     group = ["route_id", "month"]
@@ -136,6 +156,15 @@ def delay_spread(counted: DataFrame, percents: Sequence[int] = (10, 50, 90, 99))
     )
 
 
+def _scheduled_visits(
+    trip_updates: DataFrame, stop_times: DataFrame, route_mapping: DataFrame, delay: str
+) -> DataFrame:
+    """The last forecast of each visit to a scheduled call, whether or not it gives the delay."""
+    details = ["route_id", delay, "schedule_relationship"]
+    visits = greatest_per_key(identified_forecasts(trip_updates), VISIT_KEY, details)
+    return align_route_ids(weigh_by_timetable(visits, stop_times), route_mapping)
+
+
 def _three_way_tallies() -> dict[str, Column]:
     return {
         "total_observations": F.sum("weight"),

@@ -1,9 +1,9 @@
-"""Approximate answers that cost a fraction of the exact ones."""
+"""Estimates from samples and sketches, and how far the feed's own sample can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.functions.punctuality import on_time_pct, on_time_tally
+from kerbtime.functions.punctuality import on_time_pct, on_time_tally, summed_tally
 from kerbtime.functions.times import month_label, utc_date
 from kerbtime.plans.warehouse.observations import CALL_KEY, counted_observations
 from kerbtime.plans.warehouse.staging import align_route_ids
@@ -11,6 +11,8 @@ from kerbtime.sinks.partitioned import PartitionedTable
 
 # 2^14 registers: 16 kB per sketch at most, and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
+# A 95 percent interval reaches this many standard errors to either side.
+STANDARD_ERRORS = 1.96
 
 
 def sampled_otp(
@@ -34,6 +36,34 @@ def sampled_otp(
     )
 
 
+def otp_margins(counted: DataFrame) -> DataFrame:
+    """Each route's on-time percentage with its 95 percent margin of error, in points.
+
+    The feed sees only some of the runs, and the stops of one run tend to be late together. So
+    runs, not stops, are taken as the independent draws (the variance of a ratio in cluster
+    sampling). A route seen on a single run has no margin.
+    """
+    total, on_time = F.col("total_observations").cast("double"), F.col("on_time_count")
+    runs, all_total, all_on_time = F.count("*"), F.sum(total), F.sum(on_time)
+    # The sum of (all_total * on_time - all_on_time * total) squared, multiplied out for one pass.
+    scatter = (
+        all_total**2 * F.sum(on_time**2)
+        - 2 * all_total * all_on_time * F.sum(on_time * total)
+        + all_on_time**2 * F.sum(total**2)
+    )
+    error = F.sqrt(F.greatest(scatter, F.lit(0.0)) * F.try_divide(runs, runs - 1)) / all_total**2
+    return (
+        counted.where(F.col("route_id").isNotNull())
+        .groupBy("route_id", "trip_id", "dt")
+        .agg(*on_time_tally())
+        .groupBy("route_id")
+        .agg(runs.alias("runs"), *summed_tally(), error.alias("error"))
+        .withColumn("otp_pct", on_time_pct())
+        .withColumn("margin_pct", 100 * STANDARD_ERRORS * F.col("error"))
+        .drop("error")
+    )
+
+
 class ReachSummaries:
     """HyperLogLog sketches of the trips and stops that the feed saw, one per route and day."""
 

@@ -35,6 +35,11 @@ def otp_with_skipped_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.counting_skipped_stops(*_mart_sources(spark, data_dir))
 
 
+def timepoint_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's monthly punctuality in leaving the stops whose times are promised."""
+    return breakdowns.departures_at_timepoints(*_mart_sources(spark, data_dir))
+
+
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spread of arrival delays per route and month."""
     return breakdowns.delay_spread(_counted(spark, data_dir))
@@ -60,6 +65,11 @@ def otp_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.change_points(_daily(spark, data_dir))
 
 
+def route_otp_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's score with its margin of error, to tell a poor route from an unlucky one."""
+    return estimates.otp_margins(_counted(spark, data_dir))
+
+
 def sampled_otp_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of each route's punctuality from a tenth of the stop visits."""
     return estimates.sampled_otp(*_mart_sources(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.times import local_date, local_timestamp, utc_date, utc_timestamp
+from kerbtime.functions.times import local_date, local_hour, service_date, utc_date, utc_timestamp
 from kerbtime.operators.joins import splittable_join, union_all
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
@@ -50,8 +50,8 @@ def row_funnel(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 def folder_inventory(feed_rows: DataFrame) -> DataFrame:
     """Rows and snapshots per feed and folder, and how many rows are filed out of place."""
-    local_hour = F.lpad(F.hour(local_timestamp("feed_timestamp")).cast("string"), 2, "0")
-    due_folder = F.struct(local_date("feed_timestamp").alias("dt"), local_hour.alias("hour"))
+    due_hour = F.lpad(local_hour("feed_timestamp").cast("string"), 2, "0")
+    due_folder = F.struct(local_date("feed_timestamp").alias("dt"), due_hour.alias("hour"))
     untimed = F.col("feed_timestamp").isNull()
     oddities = {
         "untimed_rows": untimed,
@@ -86,6 +86,25 @@ def collected_periods(feed_rows: DataFrame, max_gap_seconds: int = 300) -> DataF
     )
 
 
+def trips_by_feed(feed_rows: DataFrame) -> DataFrame:
+    """Per service day, how many trips both feeds saw, and how many only one of them."""
+    forecast, tracked = F.col("forecast"), F.col("tracked")
+    return (
+        feed_rows.dropna(subset=["feed_timestamp", "trip_id"])
+        .groupBy(service_date("feed_timestamp").alias("service_date"), "trip_id")
+        .agg(
+            F.bool_or(F.col("table_name") == "trip_updates").alias("forecast"),
+            F.bool_or(F.col("table_name") == "vehicle_position").alias("tracked"),
+        )
+        .groupBy("service_date")
+        .agg(
+            F.count_if(forecast & tracked).alias("in_both"),
+            F.count_if(~tracked).alias("only_forecast"),
+            F.count_if(~forecast).alias("only_tracked"),
+        )
+    )
+
+
 def unknown_routes(
     feed_rows: DataFrame, route_mapping: DataFrame, routes: DataFrame, trips: DataFrame
 ) -> DataFrame:

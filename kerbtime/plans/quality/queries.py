@@ -57,6 +57,11 @@ def collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.collected_periods(audits.stack_feeds(Tables(spark, data_dir).feeds()))
 
 
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips by the feeds that saw them; the mart misses those that are only tracked."""
+    return audits.trips_by_feed(audits.stack_feeds(Tables(spark, data_dir).feeds()))
+
+
 def route_id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed entries for the route mapping, for feed route ids that the timetable lacks."""
     tables = Tables(spark, data_dir)

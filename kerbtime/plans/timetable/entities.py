@@ -1,12 +1,26 @@
 """One description per trip, stop and call, since the timetable's files enforce no keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import in_service_area
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
 
+# The GTFS codes of a call whose time is only an estimate, and of one where nobody may board.
+UNTIMED = "0"
+NO_PICKUP = 1
+
+
+def is_timepoint() -> Column:
+    """Whether a call's published time is exact, as it is unless the timetable says otherwise."""
+    return ~F.col("timepoint").eqNullSafe(UNTIMED)
+
+
+def takes_passengers() -> Column:
+    """Whether one may board at a call, as one may unless the timetable says otherwise."""
+    return ~F.col("pickup_type").eqNullSafe(NO_PICKUP)
+
 
 def trip_details(trips: DataFrame, *columns: str) -> DataFrame:
     """Each trip with the given columns of its greatest row."""
@@ -24,11 +38,15 @@ def stop_places(stops: DataFrame) -> DataFrame:
     return stop_details(placed, "stop_lat", "stop_lon")
 
 
-def ordered_calls(stop_times: DataFrame, *columns: str) -> OrderedGroups:
-    """Each trip's calls in order, with the given columns of each call's greatest row."""
+def call_details(stop_times: DataFrame, *columns: str) -> DataFrame:
+    """Each trip and sequence number with the given columns of its greatest row."""
     key = ["trip_id", "stop_sequence"]
-    calls = greatest_per_key(stop_times.dropna(subset=key), key, columns)
-    return OrderedGroups.of(calls, ["trip_id"], ["stop_sequence"])
+    return greatest_per_key(stop_times.dropna(subset=key), key, columns)
+
+
+def ordered_calls(stop_times: DataFrame, *columns: str) -> OrderedGroups:
+    """Each trip's calls in driving order, with the given columns."""
+    return OrderedGroups.of(call_details(stop_times, *columns), ["trip_id"], ["stop_sequence"])
 
 
 def ordered_shape_points(shapes: DataFrame) -> OrderedGroups:

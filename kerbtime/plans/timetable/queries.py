@@ -50,6 +50,18 @@ def scheduled_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.planned_supply(tables["trips"], _services(tables), tables["shapes"])
 
 
+def stop_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departures, routes and hours of service planned for each stop on each day."""
+    tables = Tables(spark, data_dir)
+    return service.service_at_stops(tables["stop_times"], tables["trips"], _services(tables))
+
+
+def block_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest planned between a bus's trips, negative where its roster cannot be driven."""
+    tables = Tables(spark, data_dir)
+    return schedule.layovers(tables["trips"], tables["stop_times"])
+
+
 def stop_times_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's scheduled arrival in seconds, with the untimed calls filled in."""
     return schedule.interpolate_arrivals(Tables(spark, data_dir)["stop_times"])

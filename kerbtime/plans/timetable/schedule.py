@@ -1,11 +1,13 @@
-"""Scheduled times as numbers, and observed arrivals measured against them."""
+"""Scheduled times as numbers: along a trip, between trips, and against observed arrivals."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import clock_seconds, nearest_scheduled
-from kerbtime.plans.timetable.entities import ordered_calls
+from kerbtime.operators.ordered import OrderedGroups
+from kerbtime.plans.timetable.entities import ordered_calls, trip_details
 from kerbtime.plans.warehouse.observations import CALL_KEY, VISIT_KEY, observations, per_call
+from kerbtime.sinks.scratch import materialize
 
 
 def interpolate_arrivals(stop_times: DataFrame) -> DataFrame:
@@ -59,3 +61,29 @@ def recomputed_delays(
             (F.abs(deviation - 60 * F.col("arrival_delay")) > tolerance_seconds).alias("disagrees"),
         )
     )
+
+
+def layovers(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The planned rest before each trip but the first of a block, within one service.
+
+    It counts from the latest end among the trips that start earlier. A short one passes delays
+    on; a negative one means that the timetable wants one bus in two places at once.
+    """
+    times = [clock_seconds(name) for name in ("arrival_time", "departure_time")]
+    spans = stop_times.groupBy("trip_id").agg(
+        F.min(F.least(*times)).alias("start_seconds"), F.max(F.greatest(*times)).alias("end")
+    )
+    block = ["service_id", "block_id"]
+    rostered = materialize(trip_details(trips, *block).join(spans, "trip_id").dropna(), "roster")
+    duties = OrderedGroups.of(rostered, block, ["start_seconds", "trip_id"])
+    return (
+        duties.over_earlier(before=(F.max, F.struct("end", "trip_id")))
+        .rows.where(F.col("before").isNotNull())
+        .select(
+            *block,
+            "trip_id",
+            "start_seconds",
+            F.col("before.trip_id").alias("previous_trip_id"),
+            (F.col("start_seconds") - F.col("before.end")).alias("layover_seconds"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""The service calendar, and the trips and kilometres that it plans."""
+"""The service calendar, and the trips, kilometres and departures that it plans."""
 
 from datetime import date
 
@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import great_circle_metres
-from kerbtime.functions.times import service_date
+from kerbtime.functions.times import clock_seconds, service_date
 from kerbtime.operators.joins import splittable_join
-from kerbtime.plans.timetable.entities import ordered_shape_points, trip_details
+from kerbtime.plans.timetable.entities import (
+    call_details,
+    ordered_shape_points,
+    takes_passengers,
+    trip_details,
+)
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 # The GTFS exception types of calendar_dates.
@@ -107,6 +112,31 @@ def planned_supply(trips: DataFrame, services: DataFrame, shapes: DataFrame) ->
     )
 
 
+def service_at_stops(stop_times: DataFrame, trips: DataFrame, services: DataFrame) -> DataFrame:
+    """Per day and stop, the buses that one can board, their routes, and the first and the last.
+
+    Calls are summed up per service and route before the calendar multiplies them by its days.
+    """
+    calls = call_details(stop_times, "departure_time", "stop_id", "pickup_type")
+    boardings = calls.where(F.col("stop_id").isNotNull() & takes_passengers())
+    leaves = clock_seconds("departure_time")
+    per_service = (
+        splittable_join(boardings, trip_details(trips, "route_id", "service_id"), ["trip_id"])
+        .groupBy("service_id", "stop_id", "route_id")
+        .agg(F.count("*").alias("calls"), F.min(leaves).alias("first"), F.max(leaves).alias("last"))
+    )
+    return (
+        splittable_join(per_service, services, ["service_id"])
+        .groupBy("service_date", "stop_id")
+        .agg(
+            F.sum("calls").alias("departures"),
+            F.count_distinct("route_id").alias("route_count"),
+            F.min("first").alias("first_departure_seconds"),
+            F.max("last").alias("last_departure_seconds"),
+        )
+    )
+
+
 def _date_number(day: Column) -> Column:
     """A day in the timetable's notation, the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -1,8 +1,5 @@
 -- The greatest row of each call.
-SELECT *
+SELECT DISTINCT ON (trip_id, stop_sequence) *
 FROM {{timed_stop_times}}
 WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY trip_id, stop_sequence
-    ORDER BY arrival_time DESC NULLS LAST, departure_time DESC NULLS LAST, stop_id DESC NULLS LAST
-) = 1
+ORDER BY ALL DESC NULLS LAST

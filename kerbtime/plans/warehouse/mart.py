@@ -96,6 +96,10 @@ class OtpMart:
         self.refresh_days(trip_updates, days)
         return _corrections(before, self.table.read(days))
 
+    def drift(self, trip_updates: DataFrame) -> DataFrame:
+        """The counts that a full refresh would change; the stored mart is only read."""
+        return _corrections(self.table.read(), self._rows_for(trip_updates))
+
     def _rows_for(self, trip_updates: DataFrame) -> DataFrame:
         return daily_otp(trip_updates, self._stop_times, self._route_mapping)
 

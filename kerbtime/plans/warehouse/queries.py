@@ -65,13 +65,13 @@ def mart_otp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_otp_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as it stands when each monthly ingest adds only the days it did not yet hold."""
+    return _monthly_mart(Tables(spark, data_dir)).table.read()
+
+
+def mart_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mart extended month by month has missed, against a build from all the rows."""
     tables = Tables(spark, data_dir)
-    mart = _new_mart(tables)
-    trip_updates = tables["trip_updates"]
-    for month_end in MONTH_ENDS:
-        mart.extend(trip_updates.where(F.col("dt") <= month_end))
-    mart.extend(trip_updates)
-    return mart.table.read()
+    return _monthly_mart(tables).drift(tables["trip_updates"])
 
 
 def mart_late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +119,12 @@ def feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_mart(tables: Tables) -> OtpMart:
     path = new_folder(tables.spark, "mart")
     return OtpMart(path, tables["stop_times"], tables["route_id_mapping"])
+
+
+def _monthly_mart(tables: Tables) -> OtpMart:
+    mart = _new_mart(tables)
+    trip_updates = tables["trip_updates"]
+    for month_end in MONTH_ENDS:
+        mart.extend(trip_updates.where(F.col("dt") <= month_end))
+    mart.extend(trip_updates)
+    return mart

@@ -84,6 +84,14 @@ def test_extending_adds_only_days_after_the_mark(spark, mart, tmp_path):
     assert totals(mart) == {2: 2, 3: 1}
 
 
+def test_drift_shows_what_extending_passed_over_and_changes_nothing(spark, mart):
+    mart.extend(table(spark, "trip_updates", [on_day(2)]))
+    everything = table(spark, "trip_updates", [on_day(1, route_id=None), on_day(2), on_day(3)])
+    mart.extend(everything)
+    assert mart.drift(everything).collect() == [(october(1), None, 0, 1, 0, 1)]
+    assert totals(mart) == {2: 1, 3: 1}
+
+
 def test_a_rebuild_drops_days_that_are_gone(spark, mart):
     mart.rebuild(table(spark, "trip_updates", [on_day(1), on_day(2)]))
     mart.rebuild(table(spark, "trip_updates", [on_day(1)]))

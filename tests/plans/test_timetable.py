@@ -1,11 +1,13 @@
-"""The service calendar and the history of the stops."""
+"""The service calendar, what it plans for stops and buses, and the history of the stops."""
 
 import pytest
 
 from kerbtime.plans.timetable.editions import StopHistory
-from kerbtime.plans.timetable.service import running_services
+from kerbtime.plans.timetable.schedule import layovers
+from kerbtime.plans.timetable.service import running_services, service_at_stops
+from kerbtime.session import literal_frame
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import october, table
+from tests.support.rows import call, october, table
 
 
 def test_a_removal_beats_both_the_week_and_an_addition(spark):
@@ -22,6 +24,38 @@ def test_a_removal_beats_both_the_week_and_an_addition(spark):
     assert_same_rows(running.collect(), [("A", october(2)), ("A", october(9)), ("B", october(4))])
 
 
+def test_a_stop_counts_each_bus_that_can_be_boarded_on_the_days_it_runs(spark):
+    calls = [
+        call(trip_id="early", departure_time="6:00:00"),
+        call(trip_id="night", departure_time="25:00:00"),
+        call(trip_id="untimed"),
+        call(trip_id="sets down only", departure_time="5:00:00", pickup_type=1),
+    ]
+    trips = [{"trip_id": row["trip_id"], "route_id": "R", "service_id": "A"} for row in calls]
+    found = service_at_stops(
+        table(spark, "stop_times", [*calls, *calls, call(trip_id="unlisted")]),
+        table(spark, "trips", trips),
+        literal_frame(spark, [("A", october(1))], "service_id string, service_date date"),
+    )
+    assert found.collect() == [(october(1), "S", 3, 1, 6 * 3600, 25 * 3600)]
+
+
+def test_a_layover_counts_from_the_latest_end_and_is_negative_for_an_overlap(spark):
+    hours = {"long": (6, 9), "inside": (7, 8), "next": (10, 11), "other day": (5, 12)}
+    calls = [
+        call(trip_id=trip, arrival_time=f"{hour}:00:00") for trip in hours for hour in hours[trip]
+    ]
+    trips = [
+        {"trip_id": trip, "block_id": "1", "service_id": "B" if trip == "other day" else "A"}
+        for trip in [*hours, "T"]
+    ]
+    found = layovers(table(spark, "trips", trips), table(spark, "stop_times", [*calls, call()]))
+    assert_same_rows(
+        found.drop("service_id", "block_id").collect(),
+        [("inside", 7 * 3600, "long", -7200), ("next", 10 * 3600, "long", 3600)],
+    )
+
+
 def test_stop_versions_open_and_close_and_a_repeated_merge_changes_nothing(spark, tmp_path):
     def stops(**names):
         return table(spark, "stops", [{"stop_id": k, "stop_name": v} for k, v in names.items()])

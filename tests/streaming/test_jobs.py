@@ -10,9 +10,7 @@ from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
 from kerbtime.streaming.spells import DelayAlerts, DutySessions
 from tests.support.comparison import assert_same_rows
 from tests.support.raw_files import land, position_snapshot, trip_snapshot
-from tests.support.rows import DAY, MORNING, call, forecast, october, position, table, utc
-
-MIDNIGHT = MORNING + 16 * 3600
+from tests.support.rows import DAY, MIDNIGHT, MORNING, call, forecast, october, position, table, utc
 
 
 def deliver(job, **arrivals):

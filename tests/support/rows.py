@@ -10,8 +10,9 @@ from kerbtime.session import literal_frame
 from kerbtime.sources.schemas import TABLES, ddl
 
 DAY = 86_400
-# 2025-10-01 08:00:00 UTC, a Wednesday.
+# 2025-10-01 08:00:00 UTC, a Wednesday, and the end of that UTC day.
 MORNING = 1_759_305_600
+MIDNIGHT = MORNING + 16 * 3600
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
