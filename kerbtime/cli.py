@@ -18,11 +18,24 @@ from kerbtime.plans.warehouse.models import SOURCE_NAMES
 from kerbtime.session import start_session
 from kerbtime.sinks.catalog import register_external
 from kerbtime.sources.schemas import FEED_TABLES
-from kerbtime.sources.snapshots import stream_landing
+from kerbtime.sources.snapshots import stream_feed, stream_landing
 from kerbtime.sources.tables import Tables
-from kerbtime.streaming.ingest import SnapshotIngest
+from kerbtime.streaming.ingest import SnapshotIngest, UniqueReadings
+from kerbtime.streaming.job import StreamJob
+from kerbtime.streaming.late_positions import LatePositions
+from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
+from kerbtime.streaming.spells import DelayAlerts, DutySessions
 
 SHOWN_ROWS = 400
+LIVE_TABLES = {
+    "mart": LiveMart,
+    "delay-windows": DelayWindows,
+    "delay-alerts": DelayAlerts,
+    "late-positions": LatePositions,
+    "fleet-board": FleetBoard,
+    "duty-sessions": DutySessions,
+    "readings": UniqueReadings,
+}
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -62,11 +75,16 @@ def build(spark: SparkSession, options: Namespace) -> int:
     return _report(build_warehouse(spark, sources, options.warehouse, **settings))
 
 
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Show where the stored mart differs from a full build, without changing it."""
+    lake = Tables(spark, options.lake)
+    _show(_mart(lake, options).drift(lake["trip_updates"]).orderBy("dt", "route_id"))
+
+
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the mart days that late-filed snapshots belong to, and show what changed."""
     lake = Tables(spark, options.lake)
-    mart = OtpMart(mart_path(options.warehouse), lake["stop_times"], lake["route_id_mapping"])
-    _show(mart.repair(lake["trip_updates"]).orderBy("dt", "route_id"))
+    _show(_mart(lake, options).repair(lake["trip_updates"]).orderBy("dt", "route_id"))
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -85,8 +103,15 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Flatten snapshot files as they arrive, resuming where the last run stopped."""
     files = stream_landing(spark, options.landing, options.files_per_batch)
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    SnapshotIngest(spark, options.folder).start(files, **trigger).awaitTermination()
+    _keep_up(SnapshotIngest(spark, options.folder), [files], options.every)
+
+
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a live table current from snapshot files, resuming where the last run stopped."""
+    job = LIVE_TABLES[options.table].over(Tables(spark, options.lake), options.folder)
+    source = spark, options.landing, options.files_per_batch
+    _keep_up(job, [stream_feed(*source, feed) for feed in job.streams], options.every)
+    _show(job.result())
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -140,6 +165,7 @@ def _parser() -> ArgumentParser:
     option("--full-refresh", action="store_true", help="replace the whole mart")
     option("--redo-days", type=int, default=0, help="also redo this many of the last stored days")
 
+    command(audit, "lake", "warehouse")
     command(repair, "lake", "warehouse")
 
     option = command(dashboard, "lake", "warehouse")
@@ -148,9 +174,14 @@ def _parser() -> ArgumentParser:
     option("--route", metavar="LABEL", help="show this route's trend instead of the network's")
     option("--min-observations", type=int, default=tiles.MIN_OBSERVATIONS)
 
-    option = command(watch, "landing", "folder")
-    option("--every", help="an interval such as '30 seconds'; without it, catch up and stop")
-    option("--files-per-batch", type=int, default=10_000)
+    def streaming_command(job: Command, *folders: str) -> Callable:
+        option = command(job, "landing", "folder", *folders)
+        option("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
+        option("--files-per-batch", type=int, default=10_000)
+        return option
+
+    streaming_command(watch)
+    streaming_command(follow, "lake")("table", choices=LIVE_TABLES)
 
     option = command(run, "lake")
     option("query", choices=named_queries(), metavar="QUERY", help="see 'kerbtime list'")
@@ -164,6 +195,15 @@ def _month(text: str) -> str:
     return text
 
 
+def _mart(lake: Tables, options: Namespace) -> OtpMart:
+    return OtpMart(mart_path(options.warehouse), lake["stop_times"], lake["route_id_mapping"])
+
+
+def _keep_up(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> None:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    job.start(*streams, **trigger).awaitTermination()
+
+
 def _report(outcomes: Iterable[tuple]) -> int:
     statuses = set()
     for outcome in outcomes:

@@ -14,6 +14,11 @@ ERROR = "error"
 WARN = "warn"
 PASS = "pass"
 
+RESULT_SCHEMA = (
+    "check_name string, column_names string, severity string, failures bigint, "
+    "rows_checked bigint, status string"
+)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -61,7 +66,7 @@ def any_offence(checks: Sequence[Check]) -> Column:
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: check_name, column_names, severity, failures, rows_checked, status.
+    """One row of ``RESULT_SCHEMA`` per check; its status is 'pass' or else its severity.
 
     The row checks ride along with the first key check, so the usual model is read just once.
     """

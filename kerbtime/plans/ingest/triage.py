@@ -25,8 +25,8 @@ def classify_files(feed_files: DataFrame) -> DataFrame:
         "file_path",
         "feed",
         F.unhex(F.sha2("body", 256)).alias("digest"),
-        F.col("snapshot.header.timestamp").alias("feed_timestamp"),
-        F.when(readable, F.zeroifnull(F.array_size("snapshot.entities"))).alias("entity_count"),
+        F.col("snapshot.Header.Timestamp").alias("feed_timestamp"),
+        F.when(readable, F.zeroifnull(F.array_size("snapshot.Entities"))).alias("entity_count"),
     )
     facts = materialize(facts, "file-facts")
     copied = (

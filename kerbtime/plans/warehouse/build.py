@@ -4,13 +4,13 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from kerbtime.operators import checks
 from kerbtime.outcomes import FAILED, PASSED, SKIPPED
 from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.plans.warehouse.models import LAYERS, OTP_MART, Model
-from kerbtime.session import in_parallel
+from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks.scratch import write_table
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,12 @@ def build_warehouse(
     Every model becomes a session view of its name; the mart is also stored, gaining only new
     days and redoing its last ``redo_days``, unless ``full_refresh`` is set. A failed error-level
     check skips all that depends on the model, so bad input never reaches the stored mart.
-    Warnings are logged and block nothing.
+    Warnings block nothing. The outcome of every check that ran is stored as ``check_results``.
     """
     route_mapping = write_table(sources["route_id_mapping"], f"{warehouse}/route_id_mapping").rows
     tables = {**sources, "route_id_mapping": route_mapping}
     outcomes: dict[str, ModelOutcome] = {}
+    findings: list[tuple] = []
 
     def stored_mart() -> DataFrame:
         mart = OtpMart(mart_path(warehouse), tables["stop_times"], route_mapping)
@@ -60,15 +61,18 @@ def build_warehouse(
             return ModelOutcome(model.name, SKIPPED, None)
         rows = stored_mart() if model is OTP_MART else model.rows(tables)
         rows.createOrReplaceTempView(model.name)
-        return _checked(model, rows)
+        results = checks.evaluate(rows, model.checks).collect()
+        findings.extend([(model.name, *result) for result in results])
+        return _judged(model, results)
 
     for layer in LAYERS:
         outcomes.update({outcome.model: outcome for outcome in in_parallel(spark, build, layer)})
+    report = literal_frame(spark, findings, f"model string, {checks.RESULT_SCHEMA}")
+    write_table(report.coalesce(1), f"{warehouse}/check_results")
     return list(outcomes.values())
 
 
-def _checked(model: Model, rows: DataFrame) -> ModelOutcome:
-    results = checks.evaluate(rows, model.checks).collect()
+def _judged(model: Model, results: list[Row]) -> ModelOutcome:
     for result in results:
         if result.status != checks.PASS:
             level = logging.ERROR if result.status == checks.ERROR else logging.WARNING

@@ -16,6 +16,8 @@ _POSITION_SCHEMA = "vehicle_id string, latitude double, longitude double"
 class LatePositions(StreamJob):
     """Where buses are when their trips report running late; either feed may come first."""
 
+    streams = ("trip_updates", "vehicle_position")
+
     def __init__(self, spark: SparkSession, folder: str, max_apart_seconds: int = 45) -> None:
         super().__init__(spark, folder)
         self._max_apart_seconds = max_apart_seconds

@@ -21,6 +21,9 @@ from kerbtime.streaming.job import BatchTable, StreamJob, cached
 class LiveMart(StreamJob):
     """Keeps the on-time mart equal to a full build of all the trip updates so far."""
 
+    streams = ("trip_updates",)
+    lookups = ("stop_times", "route_id_mapping")
+
     def __init__(
         self, spark: SparkSession, folder: str, stop_times: DataFrame, route_mapping: DataFrame
     ) -> None:
@@ -71,7 +74,14 @@ class RunningAggregate(StreamJob):
 
 
 class DelayWindows(RunningAggregate):
-    """Forecast delays per route over sliding windows; the state is a row per route and window."""
+    """Forecast delays per route over sliding windows; the state is a row per route and window.
+
+    By default a window stays open to late rows for good. Given ``close_after``, such as '7 days',
+    older windows leave the state, keep their stored figures and take no more rows.
+    """
+
+    streams = ("trip_updates",)
+    lookups = ("route_id_mapping",)
 
     def __init__(
         self,
@@ -80,6 +90,7 @@ class DelayWindows(RunningAggregate):
         route_mapping: DataFrame,
         length: str = "15 minutes",
         slide: str = "5 minutes",
+        close_after: str | None = None,
     ) -> None:
         schema = (
             "batch bigint, route_id string, window_start timestamp_ntz, forecasts bigint, "
@@ -88,14 +99,18 @@ class DelayWindows(RunningAggregate):
         table = PartitionedTable(spark, f"{folder}/windows", schema, ["week"], ["window_start"])
         super().__init__(folder, table, ["route_id", "window_start"])
         self._route_mapping = route_mapping
-        self._window = F.window(utc_timestamp("feed_timestamp"), length, slide)
+        self._window = F.window("instant", length, slide)
+        self._close_after = close_after
 
     def prepare(self, trip_updates: DataFrame) -> DataFrame:
         """The figures of every window, over all plausible forecasts in it."""
         usable = trip_updates.where(F.col("feed_timestamp").isNotNull() & is_plausible())
-        start = F.col("window.start")
+        timed = usable.withColumn("instant", F.timestamp_seconds("feed_timestamp"))
+        if self._close_after:
+            timed = timed.withWatermark("instant", self._close_after)
+        start = utc_timestamp(F.unix_seconds("window.start"))
         return (
-            align_route_ids(usable, self._route_mapping)
+            align_route_ids(timed, self._route_mapping)
             .groupBy("route_id", self._window)
             .agg(
                 F.count("*").alias("forecasts"),
@@ -110,6 +125,9 @@ class DelayWindows(RunningAggregate):
 class FleetBoard(RunningAggregate):
     """Each bus's last believable position, for a live map; the state is a row per bus."""
 
+    streams = ("vehicle_position",)
+    lookups = ("route_id_mapping", "stops")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbtime.sinks.scratch import new_folder
 from kerbtime.sources.tables import Tables
 from kerbtime.streaming.ingest import SnapshotIngest, UniqueReadings
+from kerbtime.streaming.job import StreamJob
 from kerbtime.streaming.late_positions import LatePositions
 from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
 from kerbtime.streaming.replay import replay
@@ -13,53 +14,44 @@ from kerbtime.streaming.spells import DelayAlerts, DutySessions
 
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each snapshot file when they are flattened as they arrive."""
-    job = SnapshotIngest(spark, new_folder(spark, "snapshot-ingest"))
-    return replay(job, Tables(spark, data_dir)["feed_files"])
+    return _replayed(SnapshotIngest, Tables(spark, data_dir))
 
 
 def stream_otp_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily on-time mart, revised whenever a newer forecast replaces an older one."""
-    tables = Tables(spark, data_dir)
-    folder = new_folder(spark, "live-mart")
-    job = LiveMart(spark, folder, tables["stop_times"], tables["route_id_mapping"])
-    return replay(job, tables["trip_updates"])
+    return _replayed(LiveMart, Tables(spark, data_dir))
 
 
 def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each GPS reading once, although snapshots are stored twice and frozen units repeat."""
-    job = UniqueReadings(spark, new_folder(spark, "unique-readings"))
-    return replay(job, Tables(spark, data_dir)["vehicle_position"])
+    return _replayed(UniqueReadings, Tables(spark, data_dir))
 
 
 def stream_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's forecast delays over sliding quarter hours."""
-    tables = Tables(spark, data_dir)
-    job = DelayWindows(spark, new_folder(spark, "delay-windows"), tables["route_id_mapping"])
-    return replay(job, tables["trip_updates"])
+    return _replayed(DelayWindows, Tables(spark, data_dir))
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's spells on duty."""
-    job = DutySessions(spark, new_folder(spark, "duty-sessions"))
-    return replay(job, Tables(spark, data_dir)["vehicle_position"])
+    return _replayed(DutySessions, Tables(spark, data_dir))
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each spell in which a trip stays more than five minutes late."""
-    job = DelayAlerts(spark, new_folder(spark, "delay-alerts"))
-    return replay(job, Tables(spark, data_dir)["trip_updates"])
+    return _replayed(DelayAlerts, Tables(spark, data_dir))
 
 
 def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where buses were when they reported running late."""
-    tables = Tables(spark, data_dir)
-    job = LatePositions(spark, new_folder(spark, "late-positions"))
-    return replay(job, tables["trip_updates"], tables["vehicle_position"])
+    return _replayed(LatePositions, Tables(spark, data_dir))
 
 
 def stream_fleet_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's last believable position, with its route and stop."""
-    tables = Tables(spark, data_dir)
-    folder = new_folder(spark, "fleet-board")
-    job = FleetBoard(spark, folder, tables["route_id_mapping"], tables["stops"])
-    return replay(job, tables["vehicle_position"])
+    return _replayed(FleetBoard, Tables(spark, data_dir))
+
+
+def _replayed(kind: type[StreamJob], tables: Tables) -> DataFrame:
+    job = kind.over(tables, new_folder(tables.spark, kind.__name__))
+    return replay(job, *(tables[name] for name in job.streams))

@@ -67,6 +67,7 @@ class SpellTracker(StreamJob):
 class DutySessions(SpellTracker):
     """The spells in which a bus keeps reporting its position."""
 
+    streams = ("vehicle_position",)
     event_schema = "vehicle_id string, feed_timestamp bigint, trip_id string"
     spell_schema = (
         "vehicle_id string, started_at timestamp_ntz, ended_at timestamp_ntz, snapshots bigint, "
@@ -98,6 +99,7 @@ class DutySessions(SpellTracker):
 class DelayAlerts(SpellTracker):
     """One alert for each spell in which a trip is reported late three times or more in a row."""
 
+    streams = ("trip_updates",)
     event_schema = "trip_id string, feed_timestamp bigint, trip_delay bigint"
     spell_schema = (
         "trip_id string, started_at timestamp_ntz, raised_at timestamp_ntz, "

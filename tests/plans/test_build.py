@@ -31,11 +31,13 @@ def test_values_at_the_bounds_pass_all_26_checks(spark):
     assert [row.status for row in check_models(sources(spark)).collect()] == ["pass"] * 26
 
 
-def test_warnings_are_logged_and_block_nothing(spark, tmp_path, caplog):
+def test_warnings_are_logged_and_stored_and_block_nothing(spark, tmp_path, caplog):
     odd = sources(spark, trip_updates=[forecast(arrival_delay=121)])
     assert not_passed(build_warehouse(spark, odd, str(tmp_path))) == {}
     assert "accepted_range(arrival_delay) fails 1 times" in caplog.text
     assert "unique_combination(entity_id,feed_at) fails 1 times" in caplog.text
+    statuses = spark.read.parquet(f"{tmp_path}/check_results").groupBy("status").count()
+    assert dict(statuses.collect()) == {"pass": 24, "warn": 2}
     assert spark.table("mart_otp_summary").collect() == [(october(1), "R", 1, 0, 0.0)]
 
 

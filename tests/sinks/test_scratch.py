@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from kerbtime.sinks.scratch import Scratch, materialize, shared_root
 
 
 def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    assert all(root in file for file in materialize(spark.range(3), "numbers").inputFiles())
+    root = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    files = materialize(spark.range(3), "numbers").inputFiles()
+    assert files and all(urlparse(root).path in file for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -100,6 +100,14 @@ def test_a_late_forecast_joins_its_old_windows(spark, tmp_path):
     assert len(found) == 6
 
 
+def test_a_closed_window_keeps_its_figures_and_takes_no_more_rows(spark, tmp_path):
+    job = DelayWindows(spark, str(tmp_path), table(spark, "route_id_mapping"), close_after="7 days")
+    rows = [forecast(), forecast(feed_timestamp=MORNING + 40 * DAY)]
+    deliver(job, trip_updates=rows)
+    found = deliver(job, trip_updates=rows)
+    assert {(row.window_start.month, row.forecasts) for row in found} == {(10, 1), (11, 2)}
+
+
 def test_the_board_keeps_the_newest_believable_position(spark, tmp_path):
     stops = table(spark, "stops", [{"stop_id": "S", "stop_name": name} for name in "AB"])
     job = FleetBoard(spark, str(tmp_path), table(spark, "route_id_mapping"), stops)

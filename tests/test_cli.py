@@ -1,5 +1,7 @@
 """From raw files to the dashboard by command line. All files are made up for the tests."""
 
+import re
+
 import pytest
 
 from kerbtime.catalogue import named_queries
@@ -45,6 +47,7 @@ def test_from_raw_files_to_the_dashboard(spark, kerbtime, tmp_path):
     late = trip_snapshot(0, 1, timestamp=MORNING + 60)
     land(landing, "trip_updates", "2025-10-03", "late", late)
     kerbtime("ingest 2025-10 --landing ~/landing --lake ~/lake --redo")
+    assert "2025-10-01" in kerbtime(f"audit {folders}")[1]
     assert "2025-10-01" in kerbtime(f"repair {folders}")[1]
     assert "100.0% (2 obs)" in kerbtime(f"dashboard {folders} --min-observations 0")[1]
 
@@ -63,6 +66,15 @@ def test_watching_catches_up_and_resumes(spark, kerbtime, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/live/trip_updates.parquet").count() == day
 
 
+def test_a_live_table_follows_its_own_feed_and_passes_over_broken_files(kerbtime, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, "vehicle_position", "2025-10-01", "a", position_snapshot("bus-7"))
+    land(landing, "vehicle_position", "2025-10-01", "cut-off", position_snapshot("bus-8")[:-1])
+    land(landing, "trip_updates", "2025-10-01", "misfiled", position_snapshot("bus-9"))
+    status, shown = kerbtime("follow duty-sessions --landing ~/landing --lake ~ --folder ~/live")
+    assert (status, re.findall(r"bus-\d", shown)) == (0, ["bus-7"])
+
+
 def test_every_query_is_listed_with_its_purpose(kerbtime):
     lines = kerbtime("list")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
