@@ -39,6 +39,8 @@ LIVE_TABLES = {
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
     """Convert the raw snapshots of some months into the lake's two feed tables."""
@@ -71,8 +73,15 @@ def build(spark: SparkSession, options: Namespace) -> int:
     """Build and check the models, and extend the on-time mart if its inputs pass."""
     lake = Tables(spark, options.lake)
     sources = {name: lake[name] for name in SOURCE_NAMES}
-    settings = {"full_refresh": options.full_refresh, "redo_days": options.redo_days}
-    return _report(build_warehouse(spark, sources, options.warehouse, **settings))
+    outcomes = build_warehouse(
+        spark,
+        sources,
+        options.warehouse,
+        full_refresh=options.full_refresh,
+        redo_days=options.redo_days,
+        check_since=options.check_since,
+    )
+    return _report(outcomes)
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
@@ -84,7 +93,8 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the mart days that late-filed snapshots belong to, and show what changed."""
     lake = Tables(spark, options.lake)
-    _show(_mart(lake, options).repair(lake["trip_updates"]).orderBy("dt", "route_id"))
+    corrections = _mart(lake, options).repair(lake["trip_updates"], options.since)
+    _show(corrections.orderBy("dt", "route_id"))
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -164,13 +174,16 @@ def _parser() -> ArgumentParser:
     option = command(build, "lake", "warehouse")
     option("--full-refresh", action="store_true", help="replace the whole mart")
     option("--redo-days", type=int, default=0, help="also redo this many of the last stored days")
+    option("--check-since", **_DAY, help="check only the feed rows filed from this day on")
 
     command(audit, "lake", "warehouse")
-    command(repair, "lake", "warehouse")
+
+    option = command(repair, "lake", "warehouse")
+    option("--since", **_DAY, help="look for late rows only among those filed from this day on")
 
     option = command(dashboard, "lake", "warehouse")
-    option("--first", type=date.fromisoformat, metavar="DAY")
-    option("--last", type=date.fromisoformat, metavar="DAY")
+    option("--first", **_DAY)
+    option("--last", **_DAY)
     option("--route", metavar="LABEL", help="show this route's trend instead of the network's")
     option("--min-observations", type=int, default=tiles.MIN_OBSERVATIONS)
 

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +32,21 @@ class Check:
         """Whether the check counts repeated keys rather than offending rows."""
         return self.name in ("unique", "unique_combination")
 
+    @property
+    def offence(self) -> str:
+        """The SQL condition of a failure: on a row, or on a key that has ``_rows`` rows."""
+        column = f"`{self.columns[0]}`"
+        if self.bounds:
+            return f"{column} NOT BETWEEN {self.bounds[0]} AND {self.bounds[1]}"
+        return {
+            "not_null": f"{column} IS NULL",
+            "unique": f"_rows > 1 AND {column} IS NOT NULL",
+            "unique_combination": "_rows > 1",
+        }[self.name]
+
     def offends(self) -> Column:
         """Whether a row breaks this not-null or range check."""
-        value = F.col(self.columns[0])
-        return value.isNull() if self.bounds is None else ~value.between(*self.bounds)
+        return F.expr(self.offence)
 
 
 def not_null(*columns: str, severity: str = ERROR) -> list[Check]:
@@ -62,7 +71,7 @@ def unique_combination(*columns: str, severity: str = ERROR) -> Check:
 
 def any_offence(checks: Sequence[Check]) -> Column:
     """Whether a row breaks any of some not-null or range checks."""
-    return reduce(or_, (check.offends() for check in checks))
+    return F.expr(" OR ".join(check.offence for check in checks))
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -73,32 +82,24 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     on_rows = [check for check in checks if not check.is_on_keys]
     first, *others = [check for check in checks if check.is_on_keys] or [None]
     passes = [_failures(rows, on_rows, first), *(_failures(rows, [], key) for key in others)]
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return union_all(passes).withColumn("status", status)
+    return union_all(passes).selectExpr("*", f"if(failures = 0, '{PASS}', severity) AS status")
 
 
 def _failures(rows: DataFrame, on_rows: Sequence[Check], on_keys: Check | None) -> DataFrame:
     offences = {f"_offences_{number}": check for number, check in enumerate(on_rows)}
     per_key = rows.groupBy(*(on_keys.columns if on_keys else ())).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(check.offends()).alias(name) for name, check in offences.items()),
+        F.expr("count(*) AS _rows"),
+        *(F.expr(f"count_if({check.offence}) AS {name}") for name, check in offences.items()),
     )
-    results = [_result(check, F.sum(name)) for name, check in offences.items()]
+    results = [_result(check, f"sum({name})") for name, check in offences.items()]
     if on_keys:
-        repeated = F.col("_rows") > 1
-        if on_keys.name == "unique":
-            repeated &= F.col(on_keys.columns[0]).isNotNull()
-        results.append(_result(on_keys, F.count_if(repeated)))
-    summary = per_key.agg(
-        F.array(*results).alias("results"), F.zeroifnull(F.sum("_rows")).alias("rows_checked")
-    )
-    return summary.select(F.inline("results"), "rows_checked")
+        results.append(_result(on_keys, f"count_if({on_keys.offence})"))
+    summary = per_key.selectExpr(f"array({', '.join(results)}) AS results", "sum(_rows) AS _rows")
+    return summary.selectExpr("inline(results)", "zeroifnull(_rows) AS rows_checked")
 
 
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        F.lit(",".join(check.columns)).alias("column_names"),
-        F.lit(check.severity).alias("severity"),
-        F.zeroifnull(failures).alias("failures"),
+def _result(check: Check, failures: str) -> str:
+    return (
+        f"struct('{check.name}' AS check_name, '{','.join(check.columns)}' AS column_names, "
+        f"'{check.severity}' AS severity, zeroifnull({failures}) AS failures)"
     )

@@ -26,10 +26,11 @@ def splittable_join(
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"The keys {unlike} must have the same type on both sides to hash alike.")
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    matches.append(F.hash(*twins) == F.hash(*twins.values()))
+    same_keys = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
+    same_hash = f"hash({', '.join(twins)}) = hash({', '.join(twins.values())})"
+    matches = F.expr(f"{same_keys} AND {same_hash}")
     if condition is not None:
-        matches.append(condition)
+        matches &= condition
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

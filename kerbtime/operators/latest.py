@@ -27,6 +27,7 @@ def greatest_per_key(
     compared = compared[: max(map(compared.index, wanted)) + 1]
     counts = [count_as] if count_as else []
     greatest = rows.groupBy(*keys).agg(
-        F.max(F.struct(*compared)).alias("greatest"), *(F.count("*").alias(name) for name in counts)
+        F.expr(f"max(struct({', '.join(compared)})) AS greatest"),
+        *(F.count("*").alias(name) for name in counts),
     )
-    return greatest.select(*keys, *(f"greatest.{name}" for name in wanted), *counts)
+    return greatest.selectExpr(*keys, *(f"greatest.{name}" for name in wanted), *counts)

@@ -4,15 +4,26 @@ Scores are proportional to the solution of ``mass = 1 + damping * received mass`
 jump and the nodes without outgoing edges give every node the same share, so they only scale that
 solution, and no step needs a global sum. The largest change in a step bounds the relative error
 of every score.
+
+The equations are a table of terms: a node's mass is the sum of ``base + share * mass of source``
+over its rows. One of them has the node itself as its source, and only that one has a base. Most
+stops are reached from one or two others, and putting such short equations in place of their
+masses lets a step carry mass several stops further: the same solution takes far fewer steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import splittable_join
 from kerbtime.sinks.scratch import Scratch, materialize
 
-STEPS_PER_SAVE = 12
+STEPS_PER_SAVE = 10
+SUBSTITUTIONS = 3
+# Only equations up to this length are substituted, so a hub never pairs up its neighbours.
+SHORT_TERMS = 5
+
+# Aggregate: the factor by which a node's mass grows through the share that comes back to it.
+_ECHO = "1 / (1 - sum(share) FILTER (WHERE source = node))"
 
 
 def pagerank(
@@ -20,11 +31,13 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` with its ``score``, given edges of ``source``, ``target`` and ``weight``."""
     with Scratch(nodes.sparkSession, "pagerank") as scratch:
-        flows = scratch.save(_flows(nodes, edges, damping)).rows
-        masses = flows.where("is_own").select("node", F.lit(1 / (1 - damping)).alias("mass"))
+        terms = scratch.save(_equations(nodes, edges, damping)).rows
+        for _ in range(SUBSTITUTIONS):
+            terms = scratch.save(_substituted(terms)).rows
+        masses = terms.where("node = source").select("node", F.lit(1 / (1 - damping)).alias("mass"))
         while True:
             for _ in range(STEPS_PER_SAVE):
-                masses = _step(masses, flows)
+                masses = _step(masses, terms)
             saved = scratch.save(masses, change=F.max("change"), total=F.sum("mass"))
             masses = saved.rows
             if not saved.row_count or saved.metrics["change"] <= tolerance:
@@ -32,23 +45,49 @@ def pagerank(
                 return materialize(masses.select("node", score.alias("score")), "scores")
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share that each node passes to each target, and one row of its own that passes none."""
+def _equations(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    passed_on = splittable_join(edges, outgoing, ["source"]).select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        F.lit(False).alias("is_own"),
+    share = damping * F.col("weight") / F.col("outgoing")
+    own = nodes.selectExpr("node", "node AS source", "0D AS share", "1D AS base")
+    received = splittable_join(edges, outgoing, ["source"])
+    return _summed(own.union(received.select("target", "source", share, F.lit(0.0))))
+
+
+def _substituted(terms: DataFrame) -> DataFrame:
+    """The same equations, with each other node that has a short one replaced by its terms."""
+    nth = F.row_number().over(Window.partitionBy("node").orderBy("source"))
+    short = (
+        terms.withColumn("nth", nth)
+        .where(F.col("nth") <= SHORT_TERMS + 1)
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("source", "share", "base")).alias("terms"),
+            F.expr(_ECHO).alias("echo"),
+        )
+        .where(F.size("terms") <= SHORT_TERMS)
+        .withColumnRenamed("node", "source")
     )
-    return passed_on.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    paired = splittable_join(terms, short, ["source"], "left", F.expr("source != node"))
+    return _summed(
+        paired.withColumn("term", F.explode_outer("terms")).selectExpr(
+            "node",
+            "if(term.source = source, node, ifnull(term.source, source)) AS source",
+            "if(term.source = source, 0, share * ifnull(echo * term.share, 1)) AS share",
+            "ifnull(share * echo * term.base, base) AS base",
+        )
+    )
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("share", "base")]
+    return terms.groupBy("node", "source").agg(*totals)
 
 
-def _step(masses: DataFrame, flows: DataFrame) -> DataFrame:
-    new_mass = 1 + F.sum(F.col("share") * F.col("mass"))
-    old_mass = F.max(F.when(F.col("is_own"), F.col("mass")))
+def _step(masses: DataFrame, terms: DataFrame) -> DataFrame:
+    new_mass = f"{_ECHO} * sum(if(source = node, base, share * old))"
+    change = f"abs({new_mass} - max(old) FILTER (WHERE source = node))"
     return (
-        splittable_join(flows, masses.select("node", "mass"), ["node"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(new_mass.alias("mass"), F.abs(new_mass - old_mass).alias("change"))
+        splittable_join(terms, masses.selectExpr("node AS source", "mass AS old"), ["source"])
+        .groupBy("node")
+        .agg(F.expr(f"{new_mass} AS mass"), F.expr(f"{change} AS change"))
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,6 +13,8 @@ from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.plans.warehouse.models import LAYERS, OTP_MART, Model
 from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks.scratch import write_table
+from kerbtime.sources.schemas import FEED_TABLES
+from kerbtime.sources.tables import filed_since
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,7 @@ def build_warehouse(
     warehouse: str,
     full_refresh: bool = False,
     redo_days: int = 0,
+    check_since: date | None = None,
 ) -> list[ModelOutcome]:
     """Load the route mapping, then build and check the models layer by layer.
 
@@ -42,9 +46,13 @@ def build_warehouse(
     days and redoing its last ``redo_days``, unless ``full_refresh`` is set. A failed error-level
     check skips all that depends on the model, so bad input never reaches the stored mart.
     Warnings block nothing. The outcome of every check that ran is stored as ``check_results``.
+
+    Checking a long history costs far more than adding a month to the mart. With ``check_since``
+    the feeds' checks and row counts cover only what was filed from that day on.
     """
     route_mapping = write_table(sources["route_id_mapping"], f"{warehouse}/route_id_mapping").rows
     tables = {**sources, "route_id_mapping": route_mapping}
+    recent = tables | {feed: filed_since(tables[feed], check_since) for feed in FEED_TABLES}
     outcomes: dict[str, ModelOutcome] = {}
     findings: list[tuple] = []
 
@@ -61,6 +69,8 @@ def build_warehouse(
             return ModelOutcome(model.name, SKIPPED, None)
         rows = stored_mart() if model is OTP_MART else model.rows(tables)
         rows.createOrReplaceTempView(model.name)
+        if check_since and model is not OTP_MART:
+            rows = model.rows(recent)
         results = checks.evaluate(rows, model.checks).collect()
         findings.extend([(model.name, *result) for result in results])
         return _judged(model, results)

@@ -12,6 +12,7 @@ from kerbtime.functions.times import DAY_SECONDS, first_second, local_date, utc_
 from kerbtime.plans.warehouse.observations import routed_observations, weigh_by_timetable
 from kerbtime.sinks.partitioned import PartitionedTable
 from kerbtime.sinks.scratch import materialize
+from kerbtime.sources.tables import filed_since
 
 MART_SCHEMA = (
     "dt date, route_id string, total_observations bigint, on_time_count bigint, otp_pct double"
@@ -88,10 +89,13 @@ class OtpMart:
         on_days = F.col("feed_timestamp").between(*span) & utc_date("feed_timestamp").isin(*days)
         self.table.replace_partitions(self._rows_for(trip_updates.where(on_days)), covering=days)
 
-    def repair(self, trip_updates: DataFrame) -> DataFrame:
-        """Rewrite the days that late-filed rows belong to, and return the changed counts."""
-        late_days = trip_updates.where(filed_late()).select(utc_date("feed_timestamp").alias("dt"))
-        days = self.table.partitions_of(late_days)
+    def repair(self, trip_updates: DataFrame, since: date | None = None) -> DataFrame:
+        """Rewrite the days that late-filed rows belong to, and return the changed counts.
+
+        Given the day of the last repair as ``since``, rows filed before it set off no rewrite.
+        """
+        late = filed_since(trip_updates, since).where(filed_late())
+        days = self.table.partitions_of(late.select(utc_date("feed_timestamp").alias("dt")))
         before = materialize(self.table.read(days), "mart-before-repair")
         self.refresh_days(trip_updates, days)
         return _corrections(before, self.table.read(days))

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, a job that lists folders in parallel only takes longer.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
 MAX_PARALLEL_JOBS = 8
 
 
@@ -34,10 +36,15 @@ def start_session(
     """Start or join a session; without ``master`` it is the one that spark-submit names."""
     builder = SparkSession.builder.appName("kerbtime")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

@@ -7,7 +7,7 @@ number. An empty field is null; all other text stays exactly as written.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.sources.schemas import TIMETABLE_TABLES, ddl
@@ -36,7 +36,7 @@ def read_records(
         .csv(path)
         .withColumns({name: F.lit(None).cast("string") for name in columns if name not in names})
     )
-    return fields.select(*_typed(columns, F.col("_miscounted").isNotNull()))
+    return fields.selectExpr(*_typed(columns, "_miscounted IS NOT NULL"))
 
 
 def archived_records(static_files: DataFrame, table: str) -> DataFrame:
@@ -53,8 +53,8 @@ def archived_records(static_files: DataFrame, table: str) -> DataFrame:
         (F.regexp_count(unquoted, F.lit(",")) + 1).alias("field_count"),
         F.inline(F.array(parsed)),
     )
-    miscounted = F.col("field_count") != len(columns)
-    return fields.select(*origin, "field_count", *_typed(columns, miscounted))
+    miscounted = f"field_count != {len(columns)}"
+    return fields.selectExpr(*origin, "field_count", *_typed(columns, miscounted))
 
 
 def archived_table(static_files: DataFrame, table: str, year: int) -> DataFrame:
@@ -63,18 +63,21 @@ def archived_table(static_files: DataFrame, table: str, year: int) -> DataFrame:
     return records.where(~F.col("fault").eqNullSafe(FIELD_COUNT)).select(*TIMETABLE_TABLES[table])
 
 
-def _typed(columns: Mapping[str, str], miscounted: Column) -> list[Column]:
+def _typed(columns: Mapping[str, str], miscounted: str) -> list[str]:
+    """SQL for the text fields in their types, followed by ``fault`` and ``fault_column``."""
     numbers = {
-        name: F.when(F.col(name).rlike(_DECIMAL), F.col(name).try_cast(kind))
+        name: f"if({name} RLIKE r'{_DECIMAL}', try_cast({name} AS {kind}), NULL)"
         for name, kind in columns.items()
         if kind != "string"
     }
     misfits = [
-        F.when(F.col(name).isNotNull() & number.isNull(), name) for name, number in numbers.items()
+        f"if({name} IS NOT NULL AND {number} IS NULL, '{name}', NULL)"
+        for name, number in numbers.items()
     ]
-    first_misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
+    first_misfit = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
     return [
-        *(numbers.get(name, F.col(name)).alias(name) for name in columns),
-        F.when(miscounted, FIELD_COUNT).when(first_misfit.isNotNull(), BAD_NUMBER).alias("fault"),
-        F.when(~miscounted, first_misfit).alias("fault_column"),
+        *(f"{numbers.get(name, name)} AS {name}" for name in columns),
+        f"CASE WHEN {miscounted} THEN '{FIELD_COUNT}' "
+        f"WHEN {first_misfit} IS NOT NULL THEN '{BAD_NUMBER}' END AS fault",
+        f"if({miscounted}, NULL, {first_misfit}) AS fault_column",
     ]

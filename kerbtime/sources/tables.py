@@ -37,3 +37,8 @@ class Tables(Mapping[str, DataFrame]):
 def folder_days(feed: DataFrame) -> list[date]:
     """The days under which a feed's rows were filed, oldest first."""
     return sorted(day for (day,) in feed.select("dt").distinct().collect())
+
+
+def filed_since(feed: DataFrame, day: date | None) -> DataFrame:
+    """The rows of a feed that were filed on or after a day; without a day, all of them."""
+    return feed if day is None else feed.where(feed["dt"] >= day)

@@ -71,6 +71,14 @@ def test_an_error_in_a_model_that_the_mart_does_not_read_holds_nothing_up(spark,
     assert not_passed(outcomes) == {"stg_stops": "failed"}
 
 
+def test_checks_can_be_kept_to_recent_rows_while_the_models_hold_all(spark, tmp_path):
+    tables = sources(spark, trip_updates=[forecast(entity_id=None), NEXT_DAY])
+    outcomes = build_warehouse(spark, tables, str(tmp_path), check_since=october(2))
+    assert not_passed(outcomes) == {}
+    assert (outcomes[0].row_count, spark.table("stg_trip_updates").count()) == (1, 3)
+    assert outcomes[-1] == ("mart_otp_summary", "passed", 2)
+
+
 def test_quarantine_parts_the_rows_so_that_the_build_passes(spark, tmp_path):
     bad = [forecast(stop_id=None, feed_timestamp=None)] * 2
     tables = sources(spark, trip_updates=[*bad, forecast(entity_id="")])

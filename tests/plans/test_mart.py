@@ -108,6 +108,7 @@ def test_repair_touches_only_days_with_late_rows_and_may_empty_one(spark, mart,
     untouched = stored_files(tmp_path / "mart" / "dt=2025-10-01")
 
     corrections = [(october(2), "R", 1, 2, 1, 1), (october(3), "R", 1, 0, 1, 0)]
+    assert mart.repair(rows, since=october(6)).isEmpty()
     assert_same_rows(mart.repair(rows).collect(), corrections)
     assert (totals(mart), mart.high_water_mark()) == ({1: 1, 2: 2}, october(2))
     assert untouched < stored_files(tmp_path / "mart")
