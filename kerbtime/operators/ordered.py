@@ -15,6 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.sinks.scratch import materialize, new_folder, write_table
 
 BLOCK_ROWS = 100_000
@@ -152,7 +153,7 @@ def _cut_points(
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
     stored = write_table(cuts, new_folder(rows.sparkSession, "cuts"), most=F.max(F.size("_cuts")))
-    return stored.rows, stored.metrics["most"] or 0
+    return broadcast_if_small(stored.rows), stored.metrics["most"] or 0
 
 
 def _numbered_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

@@ -33,10 +33,14 @@ def asof_join(
     width = tolerance + 1
     same_slot = Window.partitionBy(*keys, *per, "_slot").orderBy(right_time)
     valid_until = F.least(F.lead(right_time).over(same_slot) - 1, right_time + tolerance)
-    offers = right.withColumn("_slot", _slots(right_time, right_time + tolerance, width))
+    offers = (
+        right.withColumn("_slot", _slots(right_time, right_time + tolerance, width))
+        .withColumn("_valid_until", valid_until)
+        .where(F.col("_valid_until") >= F.col("_slot") * width)
+    )
     return splittable_join(
         left.withColumn("_slot", F.floor(left_time / width)),
-        offers.withColumn("_valid_until", valid_until),
+        offers,
         [*keys, "_slot"],
         how,
         left_time.between(right_time, F.col("_valid_until")),

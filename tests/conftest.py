@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbtime.operators import ordered
 from kerbtime.session import start_session
+from tests.support.sessions import tiny_blocks
 from tests.support.spoiling import spoil
 
 pytest.register_assert_rewrite("tests.support.comparison")
@@ -48,6 +48,7 @@ def spoiled(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make ordered groups of a few dozen rows count as too large for one task."""
-    monkeypatch.setattr(ordered, "BLOCK_ROWS", 20)
+def small_blocks() -> Iterator[None]:
+    """Run a test with its ordered groups split."""
+    with tiny_blocks():
+        yield

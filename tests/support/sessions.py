@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbtime.operators import ordered
+
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -27,6 +30,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def tiny_blocks() -> Iterator[None]:
+    """Make ordered groups of a few dozen rows count as too large for one task."""
+    with patch.object(ordered, "BLOCK_ROWS", 20):
+        yield
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but every task that computes a row dies."""
     return rows.repartition(2).where(F.assert_true(F.rand() > 2, "made-up failure").isNull())

@@ -1,10 +1,14 @@
 """Every query that plain SQL can state gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from kerbtime.catalogue import named_queries
 from kerbtime.plain_sql import has_statement
 from tests.support.comparison import assert_matches_sql
+from tests.support.sessions import tiny_blocks
 
 QUERIES = {name: query for name, query in named_queries().items() if has_statement(name)}
 
@@ -23,12 +27,37 @@ READING_RAW_FILES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def compare_side_by_side(request, spark, data_dir):
+    """Start the comparisons of a class's selected tests; one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, samples):
+        yield from compare_side_by_side(request, spark, str(samples / "sf0.01"))
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_same_rows(self, comparisons, name):
+        comparisons[name].result()
+
 
+class TestOnSpoiledTablesWithHotGroupsSplit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, spoiled):
+        with tiny_blocks():
+            yield from compare_side_by_side(request, spark, spoiled)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in READING_RAW_FILES])
-def test_on_spoiled_tables_with_hot_groups_split(spark, spoiled, small_blocks, name):
-    assert_matches_sql(QUERIES[name](spark, spoiled), name, spoiled)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in READING_RAW_FILES])
+    def test_same_rows(self, comparisons, name):
+        comparisons[name].result()
