@@ -12,11 +12,13 @@ from kerbtime.catalogue import named_queries
 from kerbtime.outcomes import FAILED
 from kerbtime.plans.dashboard import tiles
 from kerbtime.plans.ingest import feeds, timetable
+from kerbtime.plans.quality.findings import split_incomplete
 from kerbtime.plans.warehouse.build import build_warehouse, mart_path
 from kerbtime.plans.warehouse.mart import OtpMart, mart_table
 from kerbtime.plans.warehouse.models import SOURCE_NAMES
 from kerbtime.session import start_session
 from kerbtime.sinks.catalog import register_external
+from kerbtime.sinks.scratch import write_table
 from kerbtime.sources.schemas import FEED_TABLES
 from kerbtime.sources.snapshots import stream_feed, stream_landing
 from kerbtime.sources.tables import Tables
@@ -26,6 +28,8 @@ from kerbtime.streaming.late_positions import LatePositions
 from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
 from kerbtime.streaming.spells import DelayAlerts, DutySessions
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 400
 LIVE_TABLES = {
     "mart": LiveMart,
@@ -73,6 +77,11 @@ def build(spark: SparkSession, options: Namespace) -> int:
     """Build and check the models, and extend the on-time mart if its inputs pass."""
     lake = Tables(spark, options.lake)
     sources = {name: lake[name] for name in SOURCE_NAMES}
+    if options.quarantine:
+        for feed in FEED_TABLES:
+            sources[feed], incomplete = split_incomplete(feed, sources[feed])
+            set_aside = write_table(incomplete, f"{options.warehouse}/quarantine/{feed}")
+            log.info("%s: set %d incomplete rows aside", feed, set_aside.row_count)
     outcomes = build_warehouse(
         spark,
         sources,
@@ -174,6 +183,7 @@ def _parser() -> ArgumentParser:
     option = command(build, "lake", "warehouse")
     option("--full-refresh", action="store_true", help="replace the whole mart")
     option("--redo-days", type=int, default=0, help="also redo this many of the last stored days")
+    option("--quarantine", action="store_true", help="first set aside feed rows that lack a key")
     option("--check-since", **_DAY, help="check only the feed rows filed from this day on")
 
     command(audit, "lake", "warehouse")

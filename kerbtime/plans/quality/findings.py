@@ -56,21 +56,28 @@ def range_violations(feed: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(feed: str, rows: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Store a feed's rows as clean or quarantined, and return the latter.
+def split_incomplete(feed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A feed's rows that have every column which staging requires, and those that do not.
 
-    A row is quarantined, whole, if a column that staging requires is null; ``missing`` lists
-    those columns. The stored clean table is checked again, since builds will rely on it.
+    The latter are kept whole, and ``missing`` lists the required columns that are null.
     """
     declared = [check.columns[0] for check in FEED_MODELS[feed].checks if check.name == "not_null"]
     required = checks.not_null(*sorted(_SOURCE_COLUMNS.get(name, name) for name in declared))
     incomplete = checks.any_offence(required)
     missing = F.concat_ws(",", *(F.when(check.offends(), check.columns[0]) for check in required))
+    return rows.where(~incomplete), rows.where(incomplete).withColumn("missing", missing)
+
 
-    clean = write_table(rows.where(~incomplete), clean_path).rows
-    if not clean.where(incomplete).isEmpty():
+def quarantine(feed: str, rows: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Store a feed's complete and incomplete rows apart, and return the latter.
+
+    The stored clean table is checked again, since builds will rely on it.
+    """
+    complete, incomplete = split_incomplete(feed, rows)
+    _, overlooked = split_incomplete(feed, write_table(complete, clean_path).rows)
+    if not overlooked.isEmpty():
         raise RuntimeError(f"{clean_path} does not pass its not-null checks.")
-    return write_table(rows.where(incomplete).withColumn("missing", missing), quarantine_path).rows
+    return write_table(incomplete, quarantine_path).rows
 
 
 def _repeated_keys(table_name: str, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ pytest.register_assert_rewrite("tests.support.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone is neither UTC nor the operator's, as no result may rely on it."""
+    """A session that tries a failed task again, as a cluster does.
+
+    Its time zone is neither UTC nor the operator's, as no result may rely on it.
+    """
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -27,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(folder / "shared"))

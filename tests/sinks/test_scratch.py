@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.sinks.scratch import Scratch, materialize, shared_root
+from tests.support.sessions import failing_once
 
 
 def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -30,3 +31,9 @@ def test_scratch_measures_its_tables_and_removes_only_its_own_folder(spark, tmp_
         written = scratch.save(spark.range(5), total=F.sum("id"))
         assert (written.row_count, written.metrics, written.rows.count()) == (5, {"total": 10}, 5)
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "neighbour")]
+
+
+def test_a_task_that_is_lost_and_run_again_counts_once(spark):
+    with Scratch(spark, "work") as scratch:
+        written = scratch.save(failing_once(spark.range(5, numPartitions=2)), total=F.sum("id"))
+        assert (written.row_count, written.metrics, written.rows.count()) == (5, {"total": 10}, 5)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +41,14 @@ def tiny_blocks() -> Iterator[None]:
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but every task that computes a row dies."""
     return rows.repartition(2).where(F.assert_true(F.rand() > 2, "made-up failure").isNull())
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task's first attempt dies after handing all of them on."""
+
+    def hand_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(hand_on_and_die, rows.schema)

@@ -58,6 +58,20 @@ def test_a_failed_load_sets_the_exit_status(kerbtime, tmp_path):
     assert (status, output.split()[:3]) == (1, ["trip_updates", "2025-10", "failed"])
 
 
+def test_rows_without_keys_block_the_mart_unless_they_are_set_aside(
+    spark, kerbtime, samples, tmp_path
+):
+    (tmp_path / "lake").symlink_to(samples / "sf0.001")
+    build = "build --lake ~/lake --warehouse ~/warehouse"
+    assert "mart_otp_summary\tskipped" in kerbtime(build)[1]
+    assert "int_trip_updates\tpassed" in kerbtime(f"{build} --quarantine")[1]
+    set_aside, source = (
+        spark.read.parquet(f"{tmp_path}/{path}").count()
+        for path in ("warehouse/quarantine/trip_updates", "lake/trip_updates.parquet")
+    )
+    assert 0 < set_aside == source - spark.table("stg_trip_updates").count()
+
+
 def test_watching_catches_up_and_resumes(spark, kerbtime, tmp_path):
     for day in (1, 2):
         body = trip_snapshot(0, timestamp=MORNING + day * DAY)
