@@ -21,6 +21,8 @@ from kerbtime.llm.words import TOKENS, Words
 
 # Every token gives three terms: itself, its shape, and whether it repeats what came before.
 TOKEN_TERMS = 512
+# What a text is about says less of its quality than how it is built.
+TOKEN_WEIGHT = 0.25
 _CHARACTER_CLASSES = [str.islower, str.isupper, str.isdigit, ".,;:".__contains__, "!?".__contains__]
 _SYMBOL, _BEYOND_ASCII = len(_CHARACTER_CLASSES), len(_CHARACTER_CLASSES) + 1
 _CLASS_OF_BYTE = np.array(
@@ -65,6 +67,7 @@ class QualityModel:
         are counted over all documents. Copies of an example vote once, with their mean label.
         """
         rarity = _inverse_frequencies(docs)
+        rarity[:TOKEN_TERMS] *= TOKEN_WEIGHT
         bag = column_function(docs.sparkSession, _packed_bags, "binary")
         sample = (
             labelled_sample(docs, labels, max_examples)
