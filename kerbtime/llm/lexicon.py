@@ -39,8 +39,10 @@ _LETTER_OF = {
     for letter, variants in table.items()
     for variant in variants
 }
-# Plain numbers, and signs that no letter follows or that open a sentence, disguise nothing.
-_UNDISGUISED = re.compile(r"[\d@$!](?:(?<=\d)(?<![\w@$]\d)\d*+(?![\w@$])|(?<=[@$!])[@$!]*+(?!\w))")
+# Plain numbers and prices disguise nothing, nor do signs that no letter follows.
+_UNDISGUISED = re.compile(
+    r"[\d@$!] (?: (?<=[\d$]) (?<![\w@$].) \d*+ (?![\w@$]) | (?<=[@$!]) [@$!]*+ (?!\w) )", re.VERBOSE
+)
 
 
 class _Skeleton(dict):

@@ -8,7 +8,9 @@ languages and slang.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +146,13 @@ def _candidates(sample: DataFrame, max_terms: int) -> list[str]:
         .where((toxic >= 2) & (2 * toxic > seen))
         .orderBy(F.desc(toxic * F.pow(toxic / seen, 4)), "term")
     )
-    return [row["term"] for row in ranked.take(max_terms)]
+    # A stem that was seen no more often than the next longer term that it begins adds nothing.
+    best = sorted(ranked.take(max_terms), key=lambda row: (row.term.rstrip("*"), "*" not in row.term))
+    return [
+        row.term
+        for row, longer in zip_longest(best, best[1:])
+        if not (longer and row[1:] == longer[1:] and fnmatchcase(longer.term, row.term))
+    ]
 
 
 def _term_rates(matcher: Matcher, portion: pa.RecordBatch) -> Columns:
