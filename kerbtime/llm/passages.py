@@ -167,7 +167,7 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """Per piece: the ``sources`` to compare it with, and the ``suspect`` runs that collide often."""
     collisions = collisions.repartition(*PIECE)
     sources = (
-        deep_overlaps(collisions, [*PIECE, "source"], search.enough)
+        deep_overlaps(collisions.where("source.doc_id < doc_id"), [*PIECE, "source"], search.enough)
         .groupBy(*PIECE)
         .agg(F.collect_set("source").alias("sources"))
     )
