@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import labelled_sample
-from kerbtime.llm.tasks import Columns, column_function, map_partitions, portions
+from kerbtime.llm.tasks import Columns, column_function, map_partitions, map_portions, portions
 from kerbtime.llm.words import TOKENS, Words
+from kerbtime.sinks.scratch import Scratch
 
 # Every token gives three terms: itself, its shape, and whether it repeats what came before.
 TOKEN_TERMS = 512
@@ -37,6 +38,8 @@ SHAPE_TERMS = int(np.prod(_SHAPES))
 REPEAT_TERMS = 3
 N_TERMS = TOKEN_TERMS + SHAPE_TERMS + REPEAT_TERMS
 
+# Each of these tasks returns a square matrix of all terms.
+FITTING_TASKS = 4
 COSINES_AT_ONCE = 1 << 20
 # Cosines this close count as equal, whatever order their products were added in.
 TIE = 1e-9
@@ -68,20 +71,17 @@ class QualityModel:
         """
         rarity = _inverse_frequencies(docs)
         rarity[:TOKEN_TERMS] *= TOKEN_WEIGHT
-        bag = column_function(docs.sparkSession, _packed_bags, "binary")
-        sample = (
-            labelled_sample(docs, labels, max_examples)
-            .select(bag("text").alias("bag"), "label")
-            .groupBy("bag")
-            .agg(F.avg("label"))
-        )
-        rows = sorted(sample.collect())
-        bags = np.frombuffer(b"".join(row[0] for row in rows), np.float32).reshape(-1, N_TERMS)
-        weighted = _unit(bags * rarity)
-        strengths, axes = np.linalg.eigh(weighted.T @ weighted)
-        leading = axes[:, strengths > TIE][:, -dimensions:]
-        votes = np.array([row[1] for row in rows])
-        return cls(rarity[:, None] * leading, _unit(weighted @ leading), votes, neighbours)
+        with Scratch(docs.sparkSession, "examples") as scratch:
+            bag = column_function(docs.sparkSession, _packed_bags, "binary")
+            sample = scratch.save(
+                labelled_sample(docs, labels, max_examples)
+                .select(bag("text").alias("bag"), "label")
+                .groupBy("bag")
+                .agg(F.avg("label").alias("label"))
+            ).rows.coalesce(FITTING_TASKS)
+            projection = rarity[:, None] * _leading_axes(sample, rarity, dimensions)
+            examples = _embedded(sample, projection)
+        return cls(projection, examples[:, :-1].copy(), examples[:, -1].copy(), neighbours)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The texts as unit vectors in the latent space; zero for a text without terms."""
@@ -156,6 +156,37 @@ def _packed_bags(texts: pa.Array) -> list[bytes]:
     return [bag.tobytes() for bag in term_bags(texts)]
 
 
+def _unpacked(bags: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bags.to_pylist()), np.float32).reshape(-1, N_TERMS)
+
+
+def _leading_axes(sample: DataFrame, rarity: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of the weighted bags, from their Gram matrix."""
+
+    def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = np.zeros((N_TERMS, N_TERMS))
+        for portion in portions(batches):
+            weighted = _unit(_unpacked(portion["bag"]) * rarity)
+            total += weighted.T @ weighted
+        yield {"part": [total.tobytes()]}
+
+    parts = map_partitions(sample, gram_matrix, "part binary").collect()
+    total = sum((np.frombuffer(part) for (part,) in parts), np.zeros(N_TERMS**2))
+    strengths, axes = np.linalg.eigh(total.reshape(N_TERMS, N_TERMS))
+    return axes[:, strengths > TIE][:, -dimensions:]
+
+
+def _embedded(sample: DataFrame, projection: np.ndarray) -> np.ndarray:
+    """Each example's unit vector followed by its label."""
+
+    def embed(portion: pa.RecordBatch) -> Columns:
+        vectors = _unit(_unpacked(portion["bag"]) @ projection)
+        return {"row": [row.tobytes() for row in np.column_stack([vectors, portion["label"]])]}
+
+    rows = sorted(row for (row,) in map_portions(sample, embed, "row binary").collect())
+    return np.frombuffer(b"".join(rows)).reshape(-1, projection.shape[1] + 1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), TIE)
 
