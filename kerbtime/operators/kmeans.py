@@ -16,32 +16,37 @@ ATTEMPTS = 20
 SEED = 7
 # Shares are added up as exact decimals, so that the order of the rows cannot matter.
 _EXACT = "decimal(18, 15)"
+_SAME_PLACE = 1e-14
 
 
 def kmeans(points: DataFrame, shares: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster``, from 0 and in ascending order of the clusters' mean of the last share.
 
-    The points are read once per step, so they should be a stored table.
+    Whenever fewer than ``k`` clusters have points, the point farthest from its centre starts
+    another. The points are read once per step, so they should be a stored table.
     """
     cell = F.array(*(F.floor(F.col(name) * CELLS_PER_AXIS) for name in shares))
     means, sizes = _group_means(points, shares, cell)
-    if len(means) >= k:
-        centres = _best_attempt(means, sizes, k)
-    else:
-        centres = np.array(points.select(*shares).distinct().orderBy(*shares).take(k))
-    if not len(centres):
+    if not len(means):
         return points.withColumn("cluster", F.lit(0))
 
-    tried = set()
+    centres, tried = _best_attempt(means, sizes, min(k, len(means))), set()
     while centres.tobytes() not in tried:
         tried.add(centres.tobytes())
-        moved, _ = _group_means(points, shares, _nearest(centres, shares))
-        if len(moved) == len(centres):
-            centres = moved
+        centres, _ = _group_means(points, shares, _nearest(centres, shares))
+        if len(centres) < k:
+            centres = _with_farthest(points, shares, centres)
     in_order = centres[np.argsort(centres[:, -1], kind="stable")]
     return points.withColumn("cluster", _nearest(in_order, shares))
 
 
+def _with_farthest(points: DataFrame, shares: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """The centres and the point farthest from them, unless every point lies on one."""
+    ranked = F.struct(F.array_min(_distances(centres, shares)), F.array(*shares))
+    distance, farthest = points.agg(F.max(ranked)).first()[0]
+    return np.vstack([centres, farthest]) if distance > _SAME_PLACE**2 else centres
+
+
 def _group_means(
     points: DataFrame, shares: Sequence[str], group: Column
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +55,17 @@ def _group_means(
     return np.array([mean for _, mean, _ in groups]), np.array([size for *_, size in groups])
 
 
-def _nearest(centres: np.ndarray, shares: Sequence[str]) -> Column:
-    distances = F.array(
+def _distances(centres: np.ndarray, shares: Sequence[str]) -> Column:
+    return F.array(
         *(
             sum((F.col(name) - value) ** 2 for name, value in zip(shares, centre, strict=True))
             for centre in centres.tolist()
         )
     )
+
+
+def _nearest(centres: np.ndarray, shares: Sequence[str]) -> Column:
+    distances = _distances(centres, shares)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

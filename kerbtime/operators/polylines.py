@@ -2,7 +2,7 @@
 
 Pieces that lie together are boxed, and the boxes are boxed again, up to one box per line. A point
 descends only into the boxes that could hold its nearest piece, so the answer is exact without the
-point ever meeting all pieces of a long line.
+point ever meeting all pieces of a long line. The boxes decide only the work, never the answer.
 """
 
 import math
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.ordered import OrderedGroups
-from kerbtime.sinks.scratch import Written, new_folder, write_table
+from kerbtime.sinks.scratch import Scratch, Written, new_folder, write_table
 
 BOX_CAPACITY = 16
-# On a long line, pieces are cut to about this length, so that none stretches its box across town.
+# A piece is boxed in parts of about this length, so that none stretches its box across town.
 PART_LENGTH = 500
 MAX_PARTS = 64
 
@@ -24,16 +24,17 @@ class Polylines:
     """The lines through ordered vertices that have ``x`` and ``y`` and are grouped by ``line``."""
 
     def __init__(self, vertices: OrderedGroups, line: str) -> None:
-        stored = _stored(_pieces(vertices, line))
-        if _levels(stored) > 1:
-            stored = _stored(_renumbered_by_place(stored.rows, line))
+        with Scratch(vertices.rows.sparkSession, "pieces") as scratch:
+            pieces = scratch.save(_pieces(vertices, line)).rows
+            stored = _stored(_parts_by_place(pieces, line))
         self._line = line
-        self._pieces = stored.rows
+        self._parts = stored.rows
         self._boxes = [self._boxes_of(level) for level in range(_levels(stored), 0, -1)]
 
     def lengths(self) -> DataFrame:
         """Each line with its ``line_length``."""
-        return self._pieces.groupBy(self._line).agg(F.sum("length").alias("line_length"))
+        pieces = self._parts.where(F.col("part") == 0)
+        return pieces.groupBy(self._line).agg(F.sum("length").alias("line_length"))
 
     def project(self, points: DataFrame, slack: float, within: float) -> DataFrame:
         """Add ``offset`` from, and ``progress`` along, each point's line: a row per near piece.
@@ -87,12 +88,14 @@ class Polylines:
                 .select(*carried, F.explode(in_reach.number).alias("_box"))
             )
 
-        pieces = self._pieces.withColumn("_box", F.floor(F.col("piece") / BOX_CAPACITY))
+        parts = self._parts.withColumn("_box", F.floor(F.col("slot") / BOX_CAPACITY))
         run_x, run_y = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
         to_x, to_y = F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
         foot = F.try_divide(to_x * run_x + to_y * run_y, run_x * run_x + run_y * run_y)
         along = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
-        return splittable_join(rows, pieces, key).withColumns(
+        # A point is measured against the whole piece, by the one part on which its foot falls.
+        holds_foot = F.least(F.floor(along * F.col("parts")), F.col("parts") - 1) == F.col("part")
+        return splittable_join(rows, parts, key, condition=holds_foot).withColumns(
             {
                 "offset": _norm(to_x - along * run_x, to_y - along * run_y),
                 "progress": F.col("before") + along * F.col("length"),
@@ -102,12 +105,13 @@ class Polylines:
     def _boxes_of(self, level: int) -> DataFrame:
         """A level's boxes, each with its extent and one of its vertices, listed by parent box."""
         size = BOX_CAPACITY**level
-        from_middle = F.struct(F.abs(F.col("piece") % size - size // 2), "piece")
-        number = F.floor(F.col("piece") / size).alias("number")
-        boxes = self._pieces.groupBy(self._line, number).agg(
-            *(F.min(F.least(f"{axis}0", f"{axis}1")).alias(f"low_{axis}") for axis in "xy"),
-            *(F.max(F.greatest(f"{axis}0", f"{axis}1")).alias(f"high_{axis}") for axis in "xy"),
-            *(F.min_by(f"{axis}1", from_middle).alias(f"vertex_{axis}") for axis in "xy"),
+        from_middle = F.struct(F.abs(F.col("slot") % size - size // 2), "slot")
+        number = F.floor(F.col("slot") / size).alias("number")
+        ends = {axis: (f"part_{axis}0", f"part_{axis}1") for axis in "xy"}
+        boxes = self._parts.groupBy(self._line, number).agg(
+            *(F.min(F.least(*ends[axis])).alias(f"low_{axis}") for axis in "xy"),
+            *(F.max(F.greatest(*ends[axis])).alias(f"high_{axis}") for axis in "xy"),
+            *(F.min_by(ends[axis][1], from_middle).alias(f"vertex_{axis}") for axis in "xy"),
         )
         parent = F.floor(F.col("number") / BOX_CAPACITY).alias("_box")
         inside = F.collect_list(F.struct(*boxes.columns[1:])).alias("_inside")
@@ -129,42 +133,38 @@ def _pieces(vertices: OrderedGroups, line: str) -> DataFrame:
     )
 
 
-def _renumbered_by_place(pieces: DataFrame, line: str) -> DataFrame:
-    """Short pieces in Z-order, whose boxes stay apart even where a line crosses itself often."""
+def _parts_by_place(pieces: DataFrame, line: str) -> DataFrame:
+    """Short parts in Z-order, whose boxes stay apart even where a line crosses itself often."""
     count = F.greatest(F.least(F.ceil(F.col("length") / PART_LENGTH), F.lit(MAX_PARTS)), F.lit(1))
     shares = [(F.col("part") + end) / count for end in (0, 1)]
     ends = {
-        f"{axis}{end}": F.col(f"{axis}0") + share * (F.col(f"{axis}1") - F.col(f"{axis}0"))
+        f"part_{axis}{end}": F.col(f"{axis}0") + share * (F.col(f"{axis}1") - F.col(f"{axis}0"))
         for axis in "xy"
         for end, share in enumerate(shares)
     }
-    extent = {
-        "before": F.col("before") + shares[0] * F.col("length"),
-        "length": F.col("length") / count,
-    }
     # Reading a number's binary digits in base four leaves room between them for another's.
     spread_x, spread_y = (
-        F.conv(F.bin(F.pmod(F.floor(f"{axis}1"), 2**24)), 4, 10).cast("long") for axis in "xy"
+        F.conv(F.bin(F.pmod(F.floor(f"part_{axis}1"), 2**24)), 4, 10).cast("long") for axis in "xy"
     )
     parts = (
-        pieces.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns(ends | extent)
-        .withColumns({"place": 2 * spread_y + spread_x, "whole": F.col("piece")})
-        .drop("piece")
+        pieces.select("*", count.alias("parts"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumns(ends)
+        .withColumn("place", 2 * spread_y + spread_x)
     )
-    numbered = OrderedGroups.of(parts, [line], ["place", "whole", "part"]).numbered("piece")
-    return numbered.rows.select(*pieces.columns)
+    numbered = OrderedGroups.of(parts, [line], ["place", "piece", "part"]).numbered("slot")
+    return numbered.rows.drop("place", "piece")
 
 
-def _stored(pieces: DataFrame) -> Written:
-    folder = new_folder(pieces.sparkSession, "lines")
-    return write_table(pieces, folder, last=F.zeroifnull(F.max("piece")))
+def _stored(parts: DataFrame) -> Written:
+    folder = new_folder(parts.sparkSession, "lines")
+    return write_table(parts, folder, last=F.zeroifnull(F.max("slot")))
 
 
-def _levels(pieces: Written) -> int:
+def _levels(parts: Written) -> int:
     """How many levels of boxes the longest line needs below the one box that holds all of it."""
     levels = 0
-    while BOX_CAPACITY ** (levels + 1) <= pieces.metrics["last"]:
+    while BOX_CAPACITY ** (levels + 1) <= parts.metrics["last"]:
         levels += 1
     return levels
 

@@ -23,6 +23,7 @@ FOLDS = 5
 # An effect is taken at half its size when this many cases show it.
 SHRINKAGE_CASES = 5
 PENALTY = 0.001
+ROBUST_ROUNDS = 4
 # Rounding the coefficients hides the order in which tasks happened to add up their sums.
 COEFFICIENT_DECIMALS = 5
 
@@ -33,13 +34,16 @@ _FORMULA_SCHEMA = "intercept double, weights array<double>"
 class EffectsModel:
     """Predicts a whole-numbered ``target``; with ``logistic``, the chance that it is 1, not 0.
 
-    Each of ``categories`` is a list of columns whose combined value has an effect.
+    Each of ``categories`` is a list of columns whose combined value has an effect. Given
+    ``max_pull``, a target that centres on zero is fitted under Huber's loss: every case counts, but
+    one that is further off than this pulls no harder for it.
     """
 
     target: str
     categories: Sequence[Sequence[str]]
     numbers: Sequence[str] = ()
     logistic: bool = False
+    max_pull: int | None = None
 
     def train(self, cases: DataFrame, fold_by: str, path: str) -> None:
         """Fit the model and save it at ``path``.
@@ -49,7 +53,7 @@ class EffectsModel:
         """
         spark = cases.sparkSession
         folded = cases.withColumn("_fold", F.pmod(F.hash(fold_by), FOLDS))
-        mean = cases.agg(F.avg(self.target)).first()[0]
+        mean = cases.agg(F.avg(self._limited(F.col(self.target)))).first()[0]
         effects = write_table(self._effects(folded, mean or 0.0), f"{path}/effects").rows
         formula = [0.0] * (1 + len(self.categories) + len(self.numbers))
         if mean is not None:
@@ -65,8 +69,7 @@ class EffectsModel:
         intercept, weights = spark.read.schema(_FORMULA_SCHEMA).parquet(f"{path}/formula").first()
         effects = spark.read.parquet(f"{path}/effects")
         rows, features = self._featured(cases, effects, F.col("effect"))
-        terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
-        linear = sum(terms, F.lit(intercept))
+        linear = _linear([intercept, *weights], features)
         prediction = 1 / (1 + F.exp(-linear)) if self.logistic else linear
         return rows.select(*cases.columns, prediction.alias(name))
 
@@ -76,7 +79,7 @@ class EffectsModel:
 
     def _effects(self, folded: DataFrame, mean: float) -> DataFrame:
         def effect(included: Column) -> Column:
-            total = F.sum(F.when(included, F.col(self.target)).otherwise(0))
+            total = F.sum(F.when(included, self._limited(F.col(self.target))).otherwise(0))
             return (total - mean * F.count_if(included)) / (F.count_if(included) + SHRINKAGE_CASES)
 
         without_fold = [effect(F.col("_fold") != fold) for fold in range(FOLDS)]
@@ -95,12 +98,29 @@ class EffectsModel:
             cases = joined.select(*cases.columns, effect.alias(name))
         return cases, [F.zeroifnull(name).cast("double") for name in (*names, *self.numbers)]
 
+    def _limited(self, deviation: Column) -> Column:
+        if self.max_pull is None:
+            return deviation
+        return F.greatest(F.least(deviation, F.lit(self.max_pull)), F.lit(-self.max_pull))
+
     def _fit(self, rows: DataFrame, features: list[Column]) -> list[float]:
-        label = F.col(self.target).alias("label")
-        labelled = rows.select(F.array(*features).alias("values"), label)
+        """Least squares on limited residuals, repeated, descends on Huber's loss."""
         estimator = LogisticRegression if self.logistic else LinearRegression
+        values = [F.col("values")[place] for place in range(len(features))]
+        formula = [0.0] * (1 + len(features))
         with Scratch(rows.sparkSession, "training") as scratch:
-            training = scratch.save(labelled).rows.withColumn("features", array_to_vector("values"))
-            fitted = estimator(regParam=PENALTY).fit(training)
-        formula = [fitted.intercept, *fitted.coefficients.toArray()]
-        return [round(float(number), COEFFICIENT_DECIMALS) for number in formula]
+            cases = scratch.save(rows.select(F.array(*features).alias("values"), self.target)).rows
+            for _ in range(1 if self.max_pull is None else ROBUST_ROUNDS):
+                expected = _linear(formula, values)
+                label = expected + self._limited(F.col(self.target) - expected)
+                training = cases.select(array_to_vector("values"), label).toDF("features", "label")
+                fitted = estimator(regParam=PENALTY).fit(training)
+                numbers = [fitted.intercept, *fitted.coefficients.toArray()]
+                formula = [round(float(number), COEFFICIENT_DECIMALS) for number in numbers]
+        return formula
+
+
+def _linear(formula: Sequence[float], features: Sequence[Column]) -> Column:
+    intercept, *weights = formula
+    terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
+    return sum(terms, F.lit(intercept))

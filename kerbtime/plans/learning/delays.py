@@ -12,13 +12,14 @@ from kerbtime.plans.operations.runs import RUN_KEY, ordered_runs, run_facts
 from kerbtime.plans.timetable.entities import trip_details
 from kerbtime.sinks.scratch import materialize
 
-# A larger change of delay within a few stops is a fault of the feed, not something to learn from.
-MAX_GAIN_MINUTES = 30
+# The feed now and then reports delays of hours. Such a case weighs as one this far off does.
+MAX_PULL_MINUTES = 10
 
 DELAY_GAIN_MODEL = EffectsModel(
     target="gain",
     categories=[["route_id"], ["stop_id"], ["stop_id", "target_stop_id"], ["day_type", "hour"]],
     numbers=["last_gain", "recent_gain", "gain_at_stop"],
+    max_pull=MAX_PULL_MINUTES,
 )
 LATE_FINISH_MODEL = EffectsModel(
     target="late",
@@ -38,8 +39,7 @@ def lookahead_cases(trip_updates: DataFrame, stops_ahead: int = 5) -> DataFrame:
         three_before=(delay, stops_ahead + 3),
     )
     known = F.col("known.arrival_delay")
-    gains = {
-        "gain": delay - known,
+    past_gains = {
         "last_gain": known - F.col("one_before"),
         "recent_gain": known - F.col("three_before"),
         "gain_at_stop": F.col("known.departure_delay") - known,
@@ -54,7 +54,8 @@ def lookahead_cases(trip_updates: DataFrame, stops_ahead: int = 5) -> DataFrame:
         "known.route_id",
         day_type("dt").alias("day_type"),
         local_hour("known.feed_timestamp").alias("hour"),
-        *(_believable(gain).alias(name) for name, gain in gains.items()),
+        (delay - known).alias("gain"),
+        *(_damped(gain).alias(name) for name, gain in past_gains.items()),
     )
 
 
@@ -62,7 +63,7 @@ def predict_delays(trip_updates: DataFrame, cutoff: date, model_path: str) -> Da
     """Learn from the days before ``cutoff``, save the model, and predict all later cases."""
     cases = materialize(lookahead_cases(trip_updates), "delay-cases")
     past = F.col("dt") < cutoff
-    DELAY_GAIN_MODEL.train(cases.where(past & F.col("gain").isNotNull()), "dt", model_path)
+    DELAY_GAIN_MODEL.train(cases.where(past), "dt", model_path)
     return DELAY_GAIN_MODEL.score(cases.where(~past), model_path, "predicted_gain").select(
         *RUN_KEY,
         "stop_id",
@@ -96,5 +97,6 @@ def predict_late_finishes(cases: DataFrame, cutoff: date, model_path: str) -> Da
     return rated.select(*RUN_KEY, (F.col("late") == 1).alias("is_late"), "late_probability")
 
 
-def _believable(gain: Column) -> Column:
-    return F.when(F.abs(gain) <= MAX_GAIN_MINUTES, gain)
+def _damped(gain: Column) -> Column:
+    """About the gain itself while it is small, and ever less the more it looks like a fault."""
+    return gain / (1 + (gain / MAX_PULL_MINUTES) ** 2)

@@ -87,3 +87,15 @@ def test_polylines_of_every_depth(spark, longest):
     assert_same_rows(best.collect(), [row for row in truth if row[3] <= 100])
     lengths = [(name, sum(map(math.dist, line, line[1:]), 0.0)) for name, line in lines.items()]
     assert_same_rows(polylines.lengths().collect(), lengths)
+
+
+@pytest.mark.parametrize("unused_points", [0, 300])
+def test_a_long_piece_gives_one_match_whatever_other_lines_there_are(spark, unused_points):
+    vertices = [("used", 0, 0.0, 0.0), ("used", 1, 2000.0, 0.0)]
+    vertices += [("unused", n, 10.0 * n, 0.0) for n in range(unused_points)]
+    frame = literal_frame(spark, vertices, "line string, n int, x double, y double")
+    polylines = Polylines(OrderedGroups.of(frame, ["line"], ["n"]), "line")
+    probes = [("used", 496.0, 60.0), ("used", 500.0, 60.0)]
+    points = literal_frame(spark, probes, "line string, x double, y double")
+    matches = polylines.project(points, slack=50, within=100).select("offset", "progress")
+    assert_same_rows(matches.collect(), [(60.0, 496.0), (60.0, 500.0)])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.operators.kmeans import kmeans
+from kerbtime.operators.regression import EffectsModel
 from kerbtime.plans.learning import delays, outlook, queries, stop_types
 from kerbtime.plans.warehouse.mart import MART_SCHEMA
 from kerbtime.session import literal_frame
@@ -152,6 +153,22 @@ def test_very_few_close_points_each_get_a_cluster(spark, distinct_points):
     assert [cluster for _, cluster in sorted(found.collect())] == list(range(distinct_points))
 
 
+def test_a_cluster_that_has_no_points_is_started_anew(spark, monkeypatch):
+    poor_start = np.array([[0.1], [0.7], [5.0]])
+    monkeypatch.setattr("kerbtime.operators.kmeans._best_attempt", lambda *_: poor_start)
+    rows = [(share,) for share in (0.1, 0.11, 0.5, 0.51, 0.9, 0.91)]
+    found = kmeans(literal_frame(spark, rows, "share double"), ["share"], 3)
+    assert [cluster for _, cluster in sorted(found.collect())] == [0, 0, 1, 1, 2, 2]
+
+
+def test_a_wild_case_counts_but_pulls_no_harder_than_the_limit(spark, tmp_path):
+    rows = [(number, "all", 0 if number else 900) for number in range(101)]
+    cases = literal_frame(spark, rows, "number int, kind string, gain bigint")
+    model = EffectsModel("gain", [["kind"]], max_pull=10)
+    model.train(cases, "kind", str(tmp_path))
+    assert model.score(cases, str(tmp_path), "guess").first().guess == pytest.approx(10 / 100)
+
+
 def test_accuracy_on_the_sample_tables(spark, samples):
     data_dir = str(samples / "sf0.1")
     cases = queries.arrival_delay_model(spark, data_dir).toPandas()
