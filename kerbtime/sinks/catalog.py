@@ -1,18 +1,29 @@
 """Giving stored files a table name in the session's catalog."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from kerbtime.sinks import folders
 from kerbtime.sinks.partitioned import PartitionedTable
 
 
 def register_external(name: str, table: PartitionedTable) -> None:
     """Make ``name`` show the table's current files and schema; no file is copied or deleted."""
-    spark = table.spark
+    register_files(table.spark, name, table.path, table.schema)
+
+
+def register_files(spark: SparkSession, name: str, path: str, schema: str) -> None:
+    """The same for any Parquet file or folder; ``schema`` serves only if it holds no file."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; dropping it would delete its files.")
+    location = folders.qualified(spark, path)
+    has_files = folders.exists(spark, path) and folders.listed_file_count(
+        spark.read.schema(schema).parquet(path)
+    )
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    if table.partitions():
-        spark.catalog.createTable(name, table.path, "parquet")
-        spark.catalog.recoverPartitions(name)
+    if has_files:
+        spark.catalog.createTable(name, location, "parquet")
+        if folders.child_names(spark, path, "*=*"):
+            spark.catalog.recoverPartitions(name)
     else:
-        spark.catalog.createTable(name, table.path, "parquet", StructType.fromDDL(table.schema))
+        spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(schema))

@@ -15,9 +15,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    file_system, location = locate(spark, path)
+    _, destination = locate(spark, new_path)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host spelled out, meaning the same on every machine."""
     file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The qualified path with blanks and the like escaped, as libraries beside Hadoop take it."""
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 

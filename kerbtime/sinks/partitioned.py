@@ -1,6 +1,7 @@
 """Parquet tables that are read and replaced one partition at a time."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from kerbtime.operators.sizes import is_small
 from kerbtime.session import literal_frame
 from kerbtime.sinks import folders
-from kerbtime.sinks.scratch import Scratch
+from kerbtime.sinks.drafts import Draft
 
 MAX_SMALL_WRITE_TASKS = 64
 
@@ -61,15 +62,27 @@ class PartitionedTable:
         return reader.parquet(*paths).select(*self.columns)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content.
-
-        Spark clears a table before it overwrites it. So where there is one to lose, the new rows
-        are computed first, and a failure in that leaves the table as it was.
+        """Make the rows the table's whole content; a failure leaves the table as it was."""
+        with Draft(self.spark, self.path) as draft:
+            self._arranged(rows).write.partitionBy(*self.partition_by).parquet(draft.path)
+            draft.publish()
+
+    @contextmanager
+    def drafted_partition(
+        self,
+        value: object,
+        rows: DataFrame,
+        last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Iterator[Draft]:
+        """Write the rows of one partition as a draft, for the caller to publish or not.
+
+        ``last_step`` runs in the writing tasks, where Spark counts each row once despite retries.
         """
-        with Scratch(self.spark, "refresh") as scratch:
-            if folders.exists(self.spark, self.path):
-                rows = scratch.save(rows).rows
-            self._write(self._arranged(rows), "static")
+        first, *inner = self.partition_by
+        with Draft(self.spark, f"{self.path}/{self._folder_name(value)}") as draft:
+            arranged = self._sorted(last_step(self._spread(rows)), inner)
+            arranged.drop(first).write.partitionBy(*inner).parquet(draft.path)
+            yield draft
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> list:
         """Replace the partitions in which the rows fall and return the non-null ones.
@@ -78,28 +91,32 @@ class PartitionedTable:
         the table as it was. Partitions named in ``covering`` are replaced even by no rows.
         """
         observation = Observation()
-        filled = F.collect_set(self.partition_by[0]).alias("filled")
-        self._write(self._arranged(rows).observe(observation, filled), "dynamic")
+        key = F.col(self.partition_by[0])
+        figures = F.collect_set(key).alias("filled"), F.count_if(key.isNull()).alias("nulls")
+        writer = self._arranged(rows).observe(observation, *figures).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, partitionBy=list(self.partition_by)
+        )
         written = sorted(observation.get["filled"])
-        self._empty({self._folder_name(value) for value in set(covering) - set(written)})
+        unwritten = set(covering) - {*written, *([None] if observation.get["nulls"] else [])}
+        self._empty({self._folder_name(value) for value in unwritten})
         return written
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._sorted(self._spread(rows.select(*self.columns)), self.partition_by)
+
+    def _sorted(self, rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+        return rows.select(*self.columns).sortWithinPartitions(*folder_columns, *self.cluster_by)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and spread a large one over many tasks.
 
         Rebalancing does both, but would leave one task to open all the files of a small write.
         """
-        rows = rows.select(*self.columns)
         if self.is_summary or is_small(rows):
             tasks = min(self.spark.sparkContext.defaultParallelism, MAX_SMALL_WRITE_TASKS)
-            spread = rows.repartition(tasks, self.partition_by[0])
-        else:
-            spread = rows.hint("rebalance", self.partition_by[0])
-        return spread.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+            return rows.repartition(tasks, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
     def _empty(self, folder_names: Iterable[str]) -> None:
         for name in folder_names:

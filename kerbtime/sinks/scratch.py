@@ -6,6 +6,9 @@ true size, so that it is broadcast only when it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from kerbtime.session import is_local
 from kerbtime.sinks import folders
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 class Written(NamedTuple):
     """A table as read back from storage, with the figures taken while it was written."""
@@ -37,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """A path that nothing has used yet, by default in the shared working folder."""
-    return f"{parent or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{parent or _temporary_root.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, **metrics: Column) -> Written:
@@ -61,16 +66,32 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, label, parent)
+        self.folder = new_folder(spark, label, parent)
 
     def save(self, rows: DataFrame, **metrics: Column) -> Written:
         """Store one more working table."""
-        return write_table(rows, new_folder(self._spark, "table", self._folder), **metrics)
+        return write_table(rows, new_folder(self._spark, "table", self.folder), **metrics)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            file_system, own_folder = folders.locate(self._spark, self._folder)
-            file_system.delete(own_folder, True)
+            _remove_own(self._spark, self.folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[None]:
+    """Put all working tables that a block makes in one fresh folder, and remove that after it."""
+    folder = new_folder(spark, label)
+    outer = _temporary_root.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(outer)
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = folders.locate(spark, folder)
+    file_system.delete(location, True)

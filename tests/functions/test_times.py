@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.functions import times
+from kerbtime.session import settings
 from tests.support.rows import october
-from tests.support.sessions import settings
 
 
 def epoch(*parts: int) -> int:

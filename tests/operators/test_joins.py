@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.sizes import broadcast_if_small
-from kerbtime.session import literal_frame
+from kerbtime.session import literal_frame, settings
 from tests.support.comparison import assert_same_rows
-from tests.support.sessions import NO_BROADCASTS, plan_of, settings
+from tests.support.sessions import NO_BROADCASTS, plan_of
 
 EAGER_SKEW_HANDLING = {
     **NO_BROADCASTS,

@@ -6,12 +6,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbtime.operators import sizes
-from kerbtime.session import literal_frame
+from kerbtime.session import literal_frame, settings
+from kerbtime.sinks import folders
 from kerbtime.sinks.catalog import register_external
 from kerbtime.sinks.partitioned import PartitionedTable
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import october, stored_files
-from tests.support.sessions import failing, settings
+from tests.support.sessions import failing
 
 SCHEMA = "dt date, name string"
 FIRST = [(october(1), "b"), (october(1), "a"), (october(2), "c"), (None, "d")]
@@ -67,6 +68,26 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert_same_rows(table.read().collect(), FIRST)
 
 
+def test_a_failed_swap_puts_the_earlier_table_back(spark, table, monkeypatch):
+    rename = folders.rename
+
+    def refusing_drafts(spark, path, new_path):
+        if "_draft" in path:
+            raise OSError("made-up failure")
+        rename(spark, path, new_path)
+
+    monkeypatch.setattr(folders, "rename", refusing_drafts)
+    with pytest.raises(OSError, match="made-up failure"):
+        table.replace_all(literal_frame(spark, [(october(1), "x")], SCHEMA))
+    assert_same_rows(table.read().collect(), FIRST)
+
+
+def test_a_replaced_table_is_kept(spark, table, tmp_path):
+    table.replace_all(literal_frame(spark, [], SCHEMA))
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert table.read().isEmpty() and spark.read.parquet(str(earlier)).count() == len(FIRST)
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(sizes, "SMALL_BYTES", 1000)
     columns = F.lit(october(5)).alias("dt"), F.md5(F.col("id").cast("string")).alias("name")

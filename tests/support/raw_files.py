@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+from kerbtime.sources.schemas import TABLES
 from tests.support.rows import MORNING
 
 
@@ -28,6 +29,11 @@ def land(landing: Path, feed: str, day: str, name: str, body: str) -> None:
     write(landing / feed / f"dt={day}" / "hour=07" / f"{name}.json", body)
 
 
+def header(table: str) -> str:
+    """The header line of a timetable file with the declared columns."""
+    return ",".join(TABLES[table])
+
+
 def write(path: Path, *lines: str) -> str:
     """Write lines of text to a file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

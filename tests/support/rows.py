@@ -4,6 +4,8 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.session import literal_frame
@@ -21,6 +23,17 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataF
     return literal_frame(spark, [tuple(map(row.get, columns)) for row in rows], ddl(columns))
 
 
+def write_lake(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Store some source tables in a folder, and all the others as empty ones."""
+    folder.mkdir(parents=True, exist_ok=True)
+    arrow_names = {"bigint": "int64", "int": "int32", "date": "date32"}
+    for name, columns in TABLES.items():
+        fields = [(column, arrow_names.get(kind, kind)) for column, kind in columns.items()]
+        rows = pa.Table.from_pylist([*tables.get(name, ())], pa.schema(fields))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def forecast(**values) -> dict:
     """A trip update about the default ``call``, filed under the UTC day of its snapshot."""
     ordinary = {"entity_id": "e1", "route_id": "R", "arrival_delay": 0}

@@ -1,11 +1,11 @@
-"""Looking into the session's plans, changing its settings for a while, and making jobs fail."""
+"""Looking into the session's plans, splitting small groups, and making jobs fail."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.operators import ordered
@@ -18,19 +18,6 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings within a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def tiny_blocks() -> Iterator[None]:
     """Make ordered groups of a few dozen rows count as too large for one task."""

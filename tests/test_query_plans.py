@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kerbtime.plans.dashboard import tiles
 from kerbtime.plans.warehouse.mart import OtpMart, daily_otp
 from kerbtime.plans.warehouse.models import OTP_MART, STAGED_TRIP_UPDATES
+from kerbtime.session import settings
 from kerbtime.sinks.partitioned import PartitionedTable
 from kerbtime.sources.tables import Tables
 from tests.support.rows import october
-from tests.support.sessions import NO_BROADCASTS, plan_of, settings
+from tests.support.sessions import NO_BROADCASTS, plan_of
 
 
 @pytest.fixture
