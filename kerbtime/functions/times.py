@@ -92,6 +92,12 @@ def clock_seconds(clock: Column | str) -> Column:
     return F.when(text.rlike(_CLOCK_PATTERN), hours * 3600 + minutes * 60 + seconds)
 
 
+def clock_text(seconds: Column) -> Column:
+    """Seconds, not negative, as a timetable time HH:MM:SS."""
+    parts = F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60
+    return F.format_string("%02d:%02d:%02d", *parts)
+
+
 def first_second(day: date) -> int:
     """The epoch at which a UTC day begins; comparing with it lets Parquet skip row groups."""
     return (day - date(1970, 1, 1)).days * DAY_SECONDS

@@ -8,15 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbtime.functions.times import month_label
+from kerbtime.functions.times import month_label, utc_date
 from kerbtime.operators.joins import union_all
 from kerbtime.outcomes import FAILED, LOADED, SKIPPED
 from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks import folders
 from kerbtime.sinks.partitioned import PartitionedTable
-from kerbtime.sinks.scratch import Scratch
 from kerbtime.sources import snapshots
-from kerbtime.sources.schemas import FEED_TABLES, FOLDER_COLUMNS, ddl
+from kerbtime.sources.schemas import FEED_PARTITIONS, FEED_TABLES, FOLDER_COLUMNS, ddl
 from kerbtime.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -41,26 +40,29 @@ def months_between(first: str, last: str) -> list[str]:
 
 
 def feed_table(lake: Tables, feed: str) -> PartitionedTable:
-    """A flat feed table, by folder month and in the order filed.
+    """A flat feed table, by folder month and UTC day of the snapshot, and in the order filed.
 
-    That order lets time filters skip row groups, and keeps the forecasts of one visit together,
-    so that most of them are reduced before any shuffle.
+    A month is replaced as one, and a day is found by its folder names however late it was filed.
+    The order keeps the forecasts of one visit together, so most are reduced before any shuffle.
     """
-    schema = f"{ddl(FEED_TABLES[feed])}, month string"
+    schema = ddl(FEED_TABLES[feed] | FEED_PARTITIONS)
     filing_order = [*FOLDER_COLUMNS, "feed_timestamp"]
-    return PartitionedTable(lake.spark, lake.path(feed), schema, ["month"], filing_order)
+    return PartitionedTable(lake.spark, lake.path(feed), schema, [*FEED_PARTITIONS], filing_order)
 
 
-def store_months(lake: Tables, feed: str, rows: DataFrame, covering: Sequence[str] = ()) -> None:
-    """Replace the months in which the flat rows were filed, and those named in ``covering``."""
-    feed_table(lake, feed).replace_partitions(rows.withColumn("month", month_label("dt")), covering)
+def store_months(lake: Tables, feed: str, rows: DataFrame) -> None:
+    """Replace the months in which some flat rows were filed."""
+    table, rows = feed_table(lake, feed), _partitioned(rows)
+    for month in table.partitions_of(rows):
+        with table.drafted_partition(month, rows.where(F.col("month") == month)) as draft:
+            draft.publish()
 
 
 def ingest_month(landing: str, lake: Tables, feed: str, month: str) -> MonthOutcome:
     """Convert one feed's files of one month (yyyy-MM), replacing that month and no other.
 
     A month without files is skipped. One unreadable file fails the month, and nothing of it is
-    published: the JSON is parsed once into a working table, which is checked first.
+    published: the JSON is parsed and written once, as a draft that is then swapped in or dropped.
     """
     files = snapshots.read_month(lake.spark, landing, feed, month)
     file_count = 0 if files is None else folders.listed_file_count(files)
@@ -68,18 +70,22 @@ def ingest_month(landing: str, lake: Tables, feed: str, month: str) -> MonthOutc
         log.info("%s %s: no files, skipped", feed, month)
         return MonthOutcome(feed, month, SKIPPED)
 
-    parsing = Observation()
-    parsed = snapshots.parse_bodies(files).observe(parsing, F.count("snapshot").alias("readable"))
-    with Scratch(lake.spark, "ingest") as scratch:
-        flat = scratch.save(snapshots.flatten(parsed, feed))
+    tally = Observation()
+
+    def counted(rows: DataFrame) -> DataFrame:
+        marks = {"files": "opens_readable_file", "rows": "is_row"}
+        figures = [F.count_if(mark).alias(name) for name, mark in marks.items()]
+        return rows.observe(tally, *figures).where("is_row")
+
+    flat = _partitioned(snapshots.unnest(snapshots.parse_bodies(files), feed))
+    with feed_table(lake, feed).drafted_partition(month, flat, counted) as draft:
         # Spark lists a file of no bytes but gives no row for it, so it too is missed here.
-        unreadable = file_count - parsing.get["readable"]
-        if unreadable:
+        if unreadable := file_count - tally.get["files"]:
             log.error("%s %s: %d of %d files are unreadable", feed, month, unreadable, file_count)
             return MonthOutcome(feed, month, FAILED, file_count)
-        store_months(lake, feed, flat.rows, covering=[month])
-    log.info("%s %s: wrote %d rows from %d files", feed, month, flat.row_count, file_count)
-    return MonthOutcome(feed, month, LOADED, file_count, flat.row_count)
+        draft.publish()
+    log.info("%s %s: wrote %d rows from %d files", feed, month, tally.get["rows"], file_count)
+    return MonthOutcome(feed, month, LOADED, file_count, tally.get["rows"])
 
 
 def ingest_months(
@@ -112,3 +118,7 @@ def backfill(
         return ledger.read(months)
 
     return union_all(in_parallel(lake.spark, backfill_feed, FEED_TABLES))
+
+
+def _partitioned(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"month": month_label("dt"), "feed_date": utc_date("feed_timestamp")})

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from kerbtime.plans.ingest.feeds import feed_table, ingest_months
+from kerbtime.plans.ingest.feeds import MonthOutcome, feed_table, ingest_months
 from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.sources.tables import Tables
 
 
 def snapshots_to_mart(
     landing: str, lake: Tables, mart: OtpMart, months: Sequence[str]
-) -> DataFrame:
-    """Convert some months of trip updates, rebuild the mart from the lake and return it."""
-    ingest_months(landing, lake, "trip_updates", months)
+) -> list[MonthOutcome]:
+    """Convert some months of trip updates, rebuild the mart from the lake, and report the months.
+
+    The mart holds nothing new of a month that failed.
+    """
+    outcomes = ingest_months(landing, lake, "trip_updates", months)
     mart.rebuild(feed_table(lake, "trip_updates").read())
-    return mart.table.read()
+    return outcomes

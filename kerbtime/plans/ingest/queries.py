@@ -18,7 +18,7 @@ from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks.catalog import register_external
 from kerbtime.sinks.scratch import materialize, new_folder
 from kerbtime.sources.archives import unpack_snapshots, unpack_timetables
-from kerbtime.sources.schemas import FEED_TABLES, TABLES, ddl
+from kerbtime.sources.schemas import FEED_PARTITIONS, FEED_TABLES, TABLES, ddl
 from kerbtime.sources.tables import Tables
 
 REPORTED_MONTHS = feeds.months_between("2025-10", "2025-12")
@@ -51,7 +51,8 @@ def feed_to_otp_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(tables, ["trip_updates"], REPORTED_MONTHS)
     lake = _new_lake(spark)
     mart = OtpMart(mart_path(lake.folder), tables["stop_times"], tables["route_id_mapping"])
-    return snapshots_to_mart(landing, lake, mart, REPORTED_MONTHS)
+    snapshots_to_mart(landing, lake, mart, REPORTED_MONTHS)
+    return mart.table.read()
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def load_static_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = [
         (year, *outcome)
         for year in ARCHIVED_YEARS
-        for outcome in load_timetable(csv_pattern, lake, year)
+        for outcome in load_timetable(csv_pattern, lake, year, by_header=False)
     ]
     schema = "archive_year int, table_name string, status string, table_rows bigint"
     return literal_frame(spark, outcomes, schema)
@@ -129,7 +130,7 @@ def _landing(tables: Tables, feed_names: list[str], months: list[str]) -> str:
 def _ingested(tables: Tables, feed: str) -> DataFrame:
     lake = _new_lake(tables.spark)
     feeds.ingest_months(_landing(tables, [feed], REPORTED_MONTHS), lake, feed, REPORTED_MONTHS)
-    return feeds.feed_table(lake, feed).read().drop("month")
+    return feeds.feed_table(lake, feed).read().drop(*FEED_PARTITIONS)
 
 
 def _loaded(tables: Tables, name: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _loaded(tables: Tables, name: str) -> DataFrame:
     wanted = (F.col("archive_year") == year) & (F.col("file_name") == f"{name}.txt")
     csv_pattern = unpack_timetables(tables["static_files"].where(wanted), new_folder(spark, name))
     lake = _new_lake(spark)
-    outcome = load_table(csv_pattern.format(year=year, table=name), lake, name)
+    outcome = load_table(csv_pattern.format(year=year, table=name), lake, name, by_header=False)
     if outcome.status != LOADED:
         return literal_frame(spark, [], ddl(TABLES[name]))
     return lake[name]

@@ -1,21 +1,29 @@
 """The yearly load of the timetable's CSV files."""
 
 import logging
+from itertools import starmap
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbtime.outcomes import FAILED, LOADED, SKIPPED
-from kerbtime.session import in_parallel
+from kerbtime.session import in_parallel, literal_frame
 from kerbtime.sinks import folders
-from kerbtime.sinks.scratch import Scratch, write_table
-from kerbtime.sources.csv_tables import read_records
-from kerbtime.sources.schemas import TABLES, TIMETABLE_TABLES
+from kerbtime.sinks.drafts import Draft
+from kerbtime.sources.csv_tables import header_columns, read_header, read_records
+from kerbtime.sources.schemas import TABLES, TIMETABLE_TABLES, quoted
 from kerbtime.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 DEFAULT_YEAR = 2025
+FIGURES_SCHEMA = (
+    "table_name string, column_name string, filled_rows bigint, distinct_values bigint, "
+    "greatest_text string, greatest_number double"
+)
+_CELL = "struct<column: string, text: string, number: double>"
 
 
 class TableOutcome(NamedTuple):
@@ -26,25 +34,40 @@ class TableOutcome(NamedTuple):
     table_rows: int | None
 
 
-def load_table(csv_path: str, lake: Tables, name: str, by_header: bool = False) -> TableOutcome:
-    """Replace a table with a CSV file; a missing file or a single bad record changes nothing."""
-    if not folders.exists(lake.spark, csv_path):
+def load_table(csv_path: str, lake: Tables, name: str, by_header: bool = True) -> TableOutcome:
+    """Replace a table with a CSV file; a missing file, a bad record or a crash changes nothing.
+
+    The table gets the columns that the file's header names, in any order. Without ``by_header``
+    the header is passed over, and the fields must be the table's declared columns in their order.
+    """
+    spark = lake.spark
+    if not folders.exists(spark, csv_path):
         log.info("%s: no file at %s, skipped", name, csv_path)
         return TableOutcome(name, SKIPPED, _stored_rows(lake, name))
-
-    records = read_records(lake.spark, csv_path, TABLES[name], by_header)
-    with Scratch(lake.spark, "load") as scratch:
-        parsed = scratch.save(records, faults=F.count("fault"))
-        if faults := parsed.metrics["faults"]:
+    header = read_header(spark, csv_path) if by_header else []
+    columns = header_columns(header, TABLES[name]) if by_header else TABLES[name]
+    if not columns:
+        log.error("%s: %s does not begin with a header, not loaded", name, csv_path)
+        return TableOutcome(name, FAILED, _stored_rows(lake, name))
+
+    # A publisher's own columns may have any name, so they go by their places until they are stored.
+    places = [f"field_{place}" for place in range(len(columns))]
+    records = read_records(spark, csv_path, columns, header).toDF(*places, "fault", "fault_column")
+    parsing = Observation()
+    rows = records.observe(parsing, F.count("fault").alias("faults")).select(places).toDF(*columns)
+    with Draft(spark, lake.path(name)) as draft:
+        rows.write.parquet(draft.path)
+        if faults := parsing.get["faults"]:
             log.error("%s: %d bad records in %s, not loaded", name, faults, csv_path)
             return TableOutcome(name, FAILED, _stored_rows(lake, name))
-        written = write_table(parsed.rows.select(*TABLES[name]), lake.path(name))
-    log.info("%s: loaded %d rows", name, written.row_count)
-    return TableOutcome(name, LOADED, written.rows.count())
+        draft.publish()
+    outcome = TableOutcome(name, LOADED, _stored_rows(lake, name))
+    log.info("%s: loaded %d rows", name, outcome.table_rows)
+    return outcome
 
 
 def load_timetable(
-    csv_pattern: str, lake: Tables, year: int = DEFAULT_YEAR, by_header: bool = False
+    csv_pattern: str, lake: Tables, year: int = DEFAULT_YEAR, by_header: bool = True
 ) -> list[TableOutcome]:
     """Load a year's eight files from a path such as ``archive/{year}/{table}.txt``."""
 
@@ -54,5 +77,26 @@ def load_timetable(
     return in_parallel(lake.spark, load, TIMETABLE_TABLES)
 
 
+def column_figures(lake: Tables, name: str) -> DataFrame:
+    """What each stored column of a table holds, so that a swapped or an empty one stands out."""
+    stored = lake.spark.read.parquet(lake.path(name))
+
+    def cell(column: str, kind: str) -> Column:
+        value, none = F.col(quoted(column)), F.lit(None)
+        text, number = (value, none) if kind == "string" else (none, value)
+        return F.struct(F.lit(column), text, number).cast(_CELL)
+
+    value = F.coalesce("text", (F.col("number") + 0.0).cast("string"))
+    # A null cell for each column gives it a row even if the table is empty.
+    named = literal_frame(lake.spark, [(column, None, None) for column in stored.columns], _CELL)
+    return (
+        stored.select(F.inline(F.array(*starmap(cell, stored.dtypes))))
+        .union(named)
+        .groupBy(F.lit(name), "column")
+        .agg(F.count(value), F.count_distinct(value), F.max("text"), F.max("number"))
+        .toDF(*StructType.fromDDL(FIGURES_SCHEMA).names)
+    )
+
+
 def _stored_rows(lake: Tables, name: str) -> int | None:
     return lake[name].count() if folders.exists(lake.spark, lake.path(name)) else None

@@ -1,19 +1,22 @@
 """Looking raw files over before they are loaded."""
 
-import json
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from kerbtime.operators.joins import splittable_join, union_all
-from kerbtime.sinks.scratch import materialize
+from kerbtime.session import settings
+from kerbtime.sinks.scratch import Scratch, materialize
 from kerbtime.sources.csv_tables import archived_records
 from kerbtime.sources.schemas import TIMETABLE_TABLES
 from kerbtime.sources.snapshots import SNAPSHOT_SCHEMA, parse_bodies
 
+# One pass goes down this many levels of objects and lists, which covers the snapshot schema.
+LEVELS_PER_PASS = 8
+_FILE = ("file_path", "feed", "dt")
+
 
 def classify_files(feed_files: DataFrame) -> DataFrame:
     """Mark each snapshot file as unreadable, a copy, without a timestamp, empty or ok.
@@ -55,16 +58,26 @@ def classify_files(feed_files: DataFrame) -> DataFrame:
 def member_census(feed_files: DataFrame) -> DataFrame:
     """Every JSON member path as the files spell it: in how many, since when, and if it is read."""
     known_paths = list(_schema_paths(DataType.fromDDL(f"struct<{SNAPSHOT_SCHEMA.lower()}>")))
-    return (
-        feed_files.select("feed", "dt", F.explode(_member_paths("body")).alias("key_path"))
-        .groupBy("feed", "key_path")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
+    spark, found = feed_files.sparkSession, []
+    lenient = {"spark.sql.variant.allowDuplicateKeys": "true"}
+    with settings(spark, lenient), Scratch(spark, "members") as scratch:
+        values = _whole_objects(feed_files)
+        while not found or found[-1].metrics["unopened"]:
+            found.append(scratch.save(_descended(values), unopened=F.count("rest")))
+            values = found[-1].rows.dropna(subset="rest").withColumn("value", F.parse_json("rest"))
+        paths = F.transform("names", lambda _, end: F.array_join(F.slice("names", 1, end + 1), "."))
+        census = (
+            union_all(level.rows for level in found)
+            .select(*_FILE, F.explode(paths).alias("key_path"))
+            .groupBy("feed", "key_path")
+            .agg(
+                F.count_distinct("file_path").alias("file_count"),
+                F.min("dt").alias("first_dt"),
+                F.max("dt").alias("last_dt"),
+            )
+            .withColumn("known", F.lower("key_path").isin(known_paths))
         )
-        .withColumn("known", F.lower("key_path").isin(known_paths))
-    )
+        return materialize(census, "member-census")
 
 
 def bad_timetable_lines(static_files: DataFrame) -> DataFrame:
@@ -93,32 +106,32 @@ def _schema_paths(kind: DataType, prefix: str = "") -> Iterator[str]:
             yield from _schema_paths(field.dataType, f"{prefix}{field.name}.")
 
 
-def _member_paths(body: str) -> Column:
-    """The distinct member paths of a JSON object; Spark cannot walk a tree of unknown shape."""
-
-    def reject_constant(word):
-        raise ValueError(f"{word} is not JSON")
-
-    def paths_of(text):
-        try:
-            document = json.loads(text, parse_constant=reject_constant)
-        except (ValueError, RecursionError):
-            return []
-        paths = set()
-        pending = [("", document)] if isinstance(document, dict) else []
-        while pending:
-            prefix, value = pending.pop()
-            if isinstance(value, list):
-                pending.extend((prefix, element) for element in value)
-            elif isinstance(value, dict):
-                for name, member in value.items():
-                    paths.add(prefix + name)
-                    if isinstance(member, (dict, list)):
-                        pending.append((f"{prefix}{name}.", member))
-        return list(paths)
-
-    @F.arrow_udf("array<string>")
-    def member_paths(bodies: pa.Array) -> pa.Array:
-        return pa.array(map(paths_of, bodies.to_pylist()), pa.list_(pa.string()))
-
-    return member_paths(body)
+def _whole_objects(feed_files: DataFrame) -> DataFrame:
+    """The files whose body is one JSON object, with it as ``value`` and no ``names`` yet.
+
+    The parser overlooks what follows a value. So the body goes in a list ahead of its own digest,
+    which only one whole value leaves in second place.
+    """
+    listed = F.try_parse_json(F.format_string('[%s,"%s"]', "body", F.md5("body")))
+    return (
+        feed_files.where(F.col("body").rlike(r"\A\s*\{"))
+        .select(*_FILE, F.md5("body").alias("digest"), F.explode(F.array(listed)).alias("listed"))
+        .where(F.try_variant_get("listed", "$[1]", "string") == F.col("digest"))
+        .withColumn("value", F.variant_get("listed", "$[0]", "variant"))
+        .withColumn("names", F.array().cast("array<string>"))
+    )
+
+
+def _descended(values: DataFrame) -> DataFrame:
+    """Each file's distinct ways down from the values, with the ``rest`` where one goes on."""
+    members_of = values.sparkSession.tvf.variant_explode_outer
+    rows, levels = values.select(*_FILE, "names", "value"), []
+    for level in range(LEVELS_PER_PASS):
+        rows = rows.withColumnRenamed("value", "parent")
+        rows = rows.lateralJoin(members_of(F.col("parent").outer())).select(
+            *_FILE, "names", *levels, F.col("key").alias(f"name_{level}"), "value"
+        )
+        levels.append(f"name_{level}")
+    names, text = F.concat("names", F.array_compact(F.array(*levels))), F.to_json("value")
+    rest = F.when(text.rlike(r"\A[\[{]"), text)
+    return rows.select(*_FILE, names.alias("names"), rest.alias("rest")).distinct()

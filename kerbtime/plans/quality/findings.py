@@ -10,7 +10,8 @@ from kerbtime.operators.joins import union_all
 from kerbtime.plans.warehouse import models
 from kerbtime.plans.warehouse.mart import summarize_days
 from kerbtime.plans.warehouse.observations import routed_observations
-from kerbtime.sinks.scratch import materialize, write_table
+from kerbtime.session import literal_frame
+from kerbtime.sinks.scratch import Scratch, write_table
 from kerbtime.sources.schemas import FOLDER_COLUMNS
 
 FEED_MODELS = {
@@ -24,16 +25,18 @@ _SOURCE_COLUMNS = {"feed_at": "feed_timestamp"}
 def check_models(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The outcome of every check on every model; unlike a build, nothing is skipped."""
     observed = routed_observations(tables["trip_updates"], tables["route_id_mapping"])
-    observed = materialize(observed, "observations")
-    built = [
-        *((model, model.rows(tables)) for model in models.STAGING),
-        (models.LATEST_TRIP_UPDATES, observed),
-        (models.OTP_MART, summarize_days(observed, tables["stop_times"])),
-    ]
-    return union_all(
-        checks.evaluate(rows, model.checks).select(F.lit(model.name).alias("model"), "*")
-        for model, rows in built
-    ).drop("rows_checked")
+    with Scratch(observed.sparkSession, "observations") as scratch:
+        observed = scratch.save(observed).rows
+        built = [
+            *((model, model.rows(tables)) for model in models.STAGING),
+            (models.LATEST_TRIP_UPDATES, observed),
+            (models.OTP_MART, summarize_days(observed, tables["stop_times"])),
+        ]
+        report = union_all(
+            checks.evaluate(rows, model.checks).select(F.lit(model.name).alias("model"), "*")
+            for model, rows in built
+        ).drop("rows_checked")
+        return literal_frame(report.sparkSession, report.collect(), report.schema)
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

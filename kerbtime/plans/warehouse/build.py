@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from kerbtime.operators import checks
 from kerbtime.outcomes import FAILED, PASSED, SKIPPED
 from kerbtime.plans.warehouse.mart import OtpMart
-from kerbtime.plans.warehouse.models import LAYERS, OTP_MART, Model
+from kerbtime.plans.warehouse.models import LATEST_TRIP_UPDATES, LAYERS, OTP_MART, Model
+from kerbtime.plans.warehouse.observations import routed_observations
 from kerbtime.session import in_parallel, literal_frame
-from kerbtime.sinks.scratch import write_table
-from kerbtime.sources.schemas import FEED_TABLES
-from kerbtime.sources.tables import filed_since
+from kerbtime.sinks.drafts import replace_table
+from kerbtime.sinks.scratch import Scratch, write_table
+from kerbtime.sources.tables import filed_since, no_route_mapping, taken_since
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,11 @@ def mart_path(warehouse: str) -> str:
     return f"{warehouse}/{OTP_MART.name}"
 
 
+def mapping_path(warehouse: str) -> str:
+    """Where a warehouse folder keeps the route mapping of its last build."""
+    return f"{warehouse}/route_id_mapping"
+
+
 def build_warehouse(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -48,40 +55,59 @@ def build_warehouse(
     Warnings block nothing. The outcome of every check that ran is stored as ``check_results``.
 
     Checking a long history costs far more than adding a month to the mart. With ``check_since``
-    the feeds' checks and row counts cover only what was filed from that day on.
+    the feeds' checks and row counts cover only what was filed from that day on, and besides every
+    trip update that this build counts into the mart. Forecasts are reduced once, for both purposes.
     """
-    route_mapping = write_table(sources["route_id_mapping"], f"{warehouse}/route_id_mapping").rows
+    route_mapping = sources.get("route_id_mapping", no_route_mapping(spark))
+    route_mapping = replace_table(route_mapping, mapping_path(warehouse))
     tables = {**sources, "route_id_mapping": route_mapping}
-    recent = tables | {feed: filed_since(tables[feed], check_since) for feed in FEED_TABLES}
+    mart = OtpMart(mart_path(warehouse), tables["stop_times"], route_mapping)
+    first_day = None if full_refresh else mart.first_open_day(redo_days)
+    checked = tables | _recent_feeds(tables, check_since, first_day)
     outcomes: dict[str, ModelOutcome] = {}
     findings: list[tuple] = []
+    scratch = Scratch(spark, "build")
 
-    def stored_mart() -> DataFrame:
-        mart = OtpMart(mart_path(warehouse), tables["stop_times"], route_mapping)
-        if full_refresh:
-            mart.rebuild(tables["trip_updates"])
-        else:
-            mart.extend(tables["trip_updates"], redo_days)
-        return mart.table.read()
+    @cache
+    def observed() -> DataFrame:
+        return scratch.save(routed_observations(checked["trip_updates"], route_mapping)).rows
 
     def build(model: Model) -> ModelOutcome:
         if any(outcomes[parent.name].status != PASSED for parent in model.after):
             return ModelOutcome(model.name, SKIPPED, None)
-        rows = stored_mart() if model is OTP_MART else model.rows(tables)
-        rows.createOrReplaceTempView(model.name)
-        if check_since and model is not OTP_MART:
-            rows = model.rows(recent)
+        if model is OTP_MART:
+            mart.store(observed(), first_day)
+            view = rows = mart.table.read()
+        else:
+            view = model.rows(tables)
+            rows = observed() if model is LATEST_TRIP_UPDATES else model.rows(checked)
+        view.createOrReplaceTempView(model.name)
         results = checks.evaluate(rows, model.checks).collect()
         findings.extend([(model.name, *result) for result in results])
         return _judged(model, results)
 
-    for layer in LAYERS:
-        outcomes.update({outcome.model: outcome for outcome in in_parallel(spark, build, layer)})
+    with scratch:
+        for layer in LAYERS:
+            outcomes |= {outcome.model: outcome for outcome in in_parallel(spark, build, layer)}
     report = literal_frame(spark, findings, f"model string, {checks.RESULT_SCHEMA}")
     write_table(report.coalesce(1), f"{warehouse}/check_results")
     return list(outcomes.values())
 
 
+def _recent_feeds(
+    tables: Mapping[str, DataFrame], since: date | None, first_counted: date | None
+) -> dict[str, DataFrame]:
+    """The feeds of which a part is enough to check, cut down to that part."""
+    if since is None:
+        return {}
+    updates, positions = tables["trip_updates"], tables["vehicle_position"]
+    recent = {"vehicle_position": positions.where(filed_since(positions, since))}
+    if first_counted:
+        needed = filed_since(updates, since) | taken_since(updates, first_counted)
+        recent["trip_updates"] = updates.where(needed)
+    return recent
+
+
 def _judged(model: Model, results: list[Row]) -> ModelOutcome:
     for result in results:
         if result.status != checks.PASS:

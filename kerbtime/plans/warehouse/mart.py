@@ -1,18 +1,18 @@
 """The on-time mart: per day and route, the share of observed stops that were served on time."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.percentages import round_half_up
 from kerbtime.functions.punctuality import on_time_pct, on_time_tally
-from kerbtime.functions.times import DAY_SECONDS, first_second, local_date, utc_date
+from kerbtime.functions.times import local_date, utc_date
 from kerbtime.plans.warehouse.observations import routed_observations, weigh_by_timetable
 from kerbtime.sinks.partitioned import PartitionedTable
-from kerbtime.sinks.scratch import materialize
-from kerbtime.sources.tables import filed_since
+from kerbtime.sinks.scratch import Scratch, new_folder, write_table
+from kerbtime.sources.tables import filed_since, no_route_mapping, taken_on, taken_since
 
 MART_SCHEMA = (
     "dt date, route_id string, total_observations bigint, on_time_count bigint, otp_pct double"
@@ -22,7 +22,11 @@ MART_SCHEMA = (
 def summarize_days(observed: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The mart rows for some observations; those of unscheduled calls do not count."""
     counted = weigh_by_timetable(observed, stop_times)
-    tallies = counted.groupBy("dt", "route_id").agg(*on_time_tally())
+    return with_otp_pct(counted.groupBy("dt", "route_id").agg(*on_time_tally()))
+
+
+def with_otp_pct(tallies: DataFrame) -> DataFrame:
+    """Add the percentage, rounded as the mart stores it."""
     return tallies.withColumn("otp_pct", round_half_up(on_time_pct(), 2))
 
 
@@ -49,12 +53,18 @@ def mart_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 class OtpMart:
-    """Builds, extends and repairs the mart at ``path``; the stored table is its only state."""
+    """Builds, extends and repairs the mart at ``path``; the stored table is its only state.
+
+    Given a lake's ``history`` as the trip updates, it reads only the folders that it needs.
+    """
 
-    def __init__(self, path: str, stop_times: DataFrame, route_mapping: DataFrame) -> None:
-        self.table = mart_table(stop_times.sparkSession, path)
+    def __init__(
+        self, path: str, stop_times: DataFrame, route_mapping: DataFrame | None = None
+    ) -> None:
+        spark = stop_times.sparkSession
+        self.table = mart_table(spark, path)
         self._stop_times = stop_times
-        self._route_mapping = route_mapping
+        self._route_mapping = no_route_mapping(spark) if route_mapping is None else route_mapping
 
     def rebuild(self, trip_updates: DataFrame) -> None:
         """Replace all earlier content with the mart of these trip updates."""
@@ -67,43 +77,77 @@ class OtpMart:
                 return day
         return None
 
+    def first_open_day(self, redo_days: int = 0) -> date | None:
+        """The day from which an extension counts; None if it must count everything."""
+        latest = self.high_water_mark()
+        return latest and latest + timedelta(days=1 - redo_days)
+
+    def store(self, observed: DataFrame, first_day: date | None) -> None:
+        """Replace the days from ``first_day`` on, or else all rows, from some observations."""
+        if first_day is None:
+            self.table.replace_all(summarize_days(observed, self._stop_times))
+            return
+        rows = summarize_days(observed.where(F.col("dt") >= first_day), self._stop_times)
+        stored = map(date.fromisoformat, self.table.partitions())
+        self.table.replace_partitions(rows, covering=[day for day in stored if day >= first_day])
+
     def extend(self, trip_updates: DataFrame, redo_days: int = 0) -> None:
         """Add the days after the high-water mark, or everything if there is none.
 
         Rows that arrive late for a stored day are passed over, unless it is among the last
         ``redo_days`` up to the mark; ``repair`` takes them in however late they are.
         """
-        latest = self.high_water_mark()
-        if latest is None:
-            self.rebuild(trip_updates)
-            return
-        redone = [latest - timedelta(days=back) for back in range(redo_days)]
-        beyond = F.col("feed_timestamp") >= first_second(latest + timedelta(days=1 - redo_days))
-        self.table.replace_partitions(self._rows_for(trip_updates.where(beyond)), covering=redone)
+        if first_day := self.first_open_day(redo_days):
+            trip_updates = trip_updates.where(taken_since(trip_updates, first_day))
+        self.store(routed_observations(trip_updates, self._route_mapping), first_day)
 
-    def refresh_days(self, trip_updates: DataFrame, days: Collection[date]) -> None:
+    def refresh_days(self, trip_updates: DataFrame, days: Collection[date | None]) -> None:
         """Compute some days anew; one that is left without observations loses its rows."""
-        if not days:
-            return
-        span = first_second(min(days)), first_second(max(days)) + DAY_SECONDS - 1
-        on_days = F.col("feed_timestamp").between(*span) & utc_date("feed_timestamp").isin(*days)
-        self.table.replace_partitions(self._rows_for(trip_updates.where(on_days)), covering=days)
+        if days:
+            rows = self._rows_for(trip_updates.where(taken_on(trip_updates, days)))
+            self.table.replace_partitions(rows, covering=days)
 
     def repair(self, trip_updates: DataFrame, since: date | None = None) -> DataFrame:
         """Rewrite the days that late-filed rows belong to, and return the changed counts.
 
         Given the day of the last repair as ``since``, rows filed before it set off no rewrite.
         """
-        late = filed_since(trip_updates, since).where(filed_late())
+        late = trip_updates.where(filed_late())
+        if since:
+            late = late.where(filed_since(trip_updates, since))
         days = self.table.partitions_of(late.select(utc_date("feed_timestamp").alias("dt")))
-        before = materialize(self.table.read(days), "mart-before-repair")
-        self.refresh_days(trip_updates, days)
-        return _corrections(before, self.table.read(days))
+        return self._corrected(trip_updates, days)
+
+    def restate(self, trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
+        """Go over to another route mapping, for the stored days too, and return the changed counts.
+
+        Only the days that hold a route under a name which no longer applies are computed anew.
+        """
+        old, new = (
+            mapping.toDF("alias", name)
+            for mapping, name in ((self._route_mapping, "old"), (route_mapping, "new"))
+        )
+        old_name, new_name = F.coalesce("old", "alias"), F.coalesce("new", "alias")
+        outdated = old.join(new, "alias", "full").where(old_name != new_name)
+        stale = self.table.read().join(outdated, F.col("route_id") == old_name, "left_semi")
+        restated = OtpMart(self.table.path, self._stop_times, route_mapping)
+        corrections = restated._corrected(trip_updates, self.table.partitions_of(stale))
+        self._route_mapping = route_mapping
+        return corrections
 
     def drift(self, trip_updates: DataFrame) -> DataFrame:
         """The counts that a full refresh would change; the stored mart is only read."""
         return _corrections(self.table.read(), self._rows_for(trip_updates))
 
+    def _corrected(self, trip_updates: DataFrame, days: Collection[date | None]) -> DataFrame:
+        """Refresh some days, and keep all that changed in a new folder of ``_corrections``."""
+        with Scratch(self.table.spark, "mart-before") as scratch:
+            before = scratch.save(self.table.read(days)).rows
+            self.refresh_days(trip_updates, days)
+            now = f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
+            folder = new_folder(self.table.spark, now, f"{self.table.path}/_corrections")
+            return write_table(_corrections(before, self.table.read(days)), folder).rows
+
     def _rows_for(self, trip_updates: DataFrame) -> DataFrame:
         return daily_otp(trip_updates, self._stop_times, self._route_mapping)
 

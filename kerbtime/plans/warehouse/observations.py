@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_on_time
-from kerbtime.functions.times import utc_date
+from kerbtime.functions.times import service_date, utc_date
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.plans.warehouse.staging import align_route_ids, stage_stop_times, stage_trip_updates
 from kerbtime.sources.schemas import content_columns
@@ -35,6 +35,12 @@ def observations(trip_updates: DataFrame, columns: Sequence[str] = ()) -> DataFr
     return _last_with_delay(identified_forecasts(trip_updates), columns)
 
 
+def service_day_observations(trip_updates: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The same with ``dt`` as the service day, so midnight cuts no run and doubles no visit."""
+    forecasts = identified_forecasts(trip_updates).withColumn("dt", service_date("feed_timestamp"))
+    return _last_with_delay(forecasts, columns)
+
+
 def latest_trip_updates(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """The intermediate model: every observation in staged form, those with null keys included.
 

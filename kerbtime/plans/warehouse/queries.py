@@ -1,15 +1,18 @@
 """The warehouse's models and maintenance jobs, run over the tables of a data folder."""
 
+import uuid
 from datetime import date
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbtime.functions.percentages import percentage, round_half_up
 from kerbtime.plans.warehouse import models, upkeep
 from kerbtime.plans.warehouse.build import build_warehouse
 from kerbtime.plans.warehouse.mart import OtpMart, filed_late
 from kerbtime.plans.warehouse.observations import VISIT_KEY, routed_observations, with_schedule
+from kerbtime.plans.warehouse.publish import inventory, publish
 from kerbtime.session import literal_frame
 from kerbtime.sinks.scratch import new_folder
 from kerbtime.sources.tables import Tables, folder_days
@@ -79,7 +82,28 @@ def mart_late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     mart = _new_mart(tables)
     mart.rebuild(tables["trip_updates"].where(~filed_late()))
-    return mart.repair(tables["trip_updates"])
+    return mart.repair(tables.history("trip_updates"))
+
+
+def mart_route_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections to a mart stored under the feed's route ids, once they are mapped."""
+    tables = Tables(spark, data_dir)
+    mart = OtpMart(new_folder(spark, "mart"), tables["stop_times"])
+    mart.rebuild(tables["trip_updates"])
+    corrections = mart.restate(tables.history("trip_updates"), tables["route_id_mapping"])
+    new_pct = round_half_up(percentage("new_on_time", "new_total"), 2)
+    return corrections.withColumn("new_pct", new_pct)
+
+
+def publish_named_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds under each name of a freshly published dataset."""
+    dataset = f"kerbtime_{uuid.uuid4().hex}"
+    try:
+        publish(Tables(spark, data_dir), new_folder(spark, "warehouse"), dataset)
+        figures = inventory(spark.newSession(), dataset)
+        return literal_frame(spark, figures.collect(), figures.schema)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {dataset} CASCADE")
 
 
 def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +147,7 @@ def _new_mart(tables: Tables) -> OtpMart:
 
 def _monthly_mart(tables: Tables) -> OtpMart:
     mart = _new_mart(tables)
-    trip_updates = tables["trip_updates"]
+    trip_updates = tables.history("trip_updates")
     for month_end in MONTH_ENDS:
         mart.extend(trip_updates.where(F.col("dt") <= month_end))
     mart.extend(trip_updates)

@@ -5,12 +5,13 @@ it: ``fault`` is 'field_count', 'bad_number' or null, and ``fault_column`` names
 number. An empty field is null; all other text stays exactly as written.
 """
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.sources.schemas import TIMETABLE_TABLES, ddl
+from kerbtime.sources.schemas import TIMETABLE_TABLES, ddl, quoted
 
 FIELD_COUNT, BAD_NUMBER = "field_count", "bad_number"
 
@@ -20,25 +21,48 @@ _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?'
 _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The fields of a CSV file's first line, as written; none if the file is empty."""
+    first = spark.read.text(path, recursiveFileLookup=True).first()
+    return next(csv.reader([first.value.removeprefix("\ufeff")])) if first else []
+
+
+def header_columns(header: Sequence[str], known: Mapping[str, str]) -> dict[str, str] | None:
+    """The columns that a header names, typed as the known ones or else as text.
+
+    It is None for a line that is no header: one with no known name, or a blank or repeated one.
+    """
+    names = [name.lower() if name.lower() in known else name for name in map(str.strip, header)]
+    distinct = {name.lower() for name in names if name}
+    if len(distinct) < len(names) or distinct.isdisjoint(known):
+        return None
+    return {name: known.get(name, "string") for name in names}
+
+
 def read_records(
-    spark: SparkSession, path: str, columns: Mapping[str, str], by_header: bool = False
+    spark: SparkSession, path: str, columns: Mapping[str, str], header: Sequence[str] = ()
 ) -> DataFrame:
     """The typed records of a CSV file, or of a folder of its parts, each with a header line.
 
-    Fields are bound by position. With ``by_header`` they are bound by name instead, for
-    publishers who order them differently: unknown ones are ignored and missing ones are null.
+    The fields are the ``columns``, in their order. Given the ``header`` that these came from, a
+    part that begins with another one stops the read.
     """
     reader = spark.read.options(**_DIALECT, header=True, recursiveFileLookup=True)
-    names = [name.strip() for name in reader.csv(path).columns] if by_header else list(columns)
     fields = (
         reader.options(columnNameOfCorruptRecord="_miscounted", columnPruning=False)
-        .schema(ddl(dict.fromkeys([*names, "_miscounted"], "string")))
-        .csv(path)
-        .withColumns({name: F.lit(None).cast("string") for name in columns if name not in names})
+        .schema(ddl(dict.fromkeys([*(header or columns), "_miscounted"], "string")))
+        .csv(path, enforceSchema=not header)
+        .toDF(*columns, "_miscounted")
     )
     return fields.selectExpr(*_typed(columns, "_miscounted IS NOT NULL"))
 
 
+def write_records(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV parts that ``read_records`` reads back."""
+    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(path, header=True, **_DIALECT, **keep_blanks)
+
+
 def archived_records(static_files: DataFrame, table: str) -> DataFrame:
     """A table's typed records in an archive of lines, with their origin and ``field_count``."""
     columns = TIMETABLE_TABLES[table]
@@ -76,7 +100,7 @@ def _typed(columns: Mapping[str, str], miscounted: str) -> list[str]:
     ]
     first_misfit = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
     return [
-        *(f"{numbers.get(name, name)} AS {name}" for name in columns),
+        *(f"{numbers.get(name, quoted(name))} AS {quoted(name)}" for name in columns),
         f"CASE WHEN {miscounted} THEN '{FIELD_COUNT}' "
         f"WHEN {first_misfit} IS NOT NULL THEN '{BAD_NUMBER}' END AS fault",
         f"if({miscounted}, NULL, {first_misfit}) AS fault_column",

@@ -137,11 +137,18 @@ TABLES = {
 }
 
 FOLDER_COLUMNS = ("dt", "hour")
+# The ingest stores a feed by the month in which a snapshot was filed and the UTC day it was taken.
+FEED_PARTITIONS = {"month": "string", "feed_date": "date"}
+
+
+def quoted(name: str) -> str:
+    """Any name as an identifier in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def content_columns(feed: str) -> list[str]:

@@ -1,11 +1,15 @@
 """The source tables of one data folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbtime.sources.schemas import FEED_TABLES, TABLES, ddl
+from kerbtime.functions.times import DAY_SECONDS, first_second, utc_date
+from kerbtime.session import literal_frame
+from kerbtime.sinks import folders
+from kerbtime.sources.schemas import FEED_PARTITIONS, FEED_TABLES, TABLES, ddl
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -23,8 +27,22 @@ class Tables(Mapping[str, DataFrame]):
         """Both realtime feeds by name."""
         return {name: self[name] for name in FEED_TABLES}
 
+    def history(self, feed: str) -> DataFrame:
+        """A feed with its partition columns, if the ingest stored it, for the filters below."""
+        if not folders.child_names(self.spark, self.path(feed), "month=*"):
+            return self[feed]
+        return self._read(feed, FEED_TABLES[feed] | FEED_PARTITIONS)
+
+    def or_empty(self, name: str) -> DataFrame:
+        """The table, with no rows if it was never loaded; the route mapping is always read so."""
+        if folders.exists(self.spark, self.path(name)):
+            return self._read(name, TABLES[name])
+        return literal_frame(self.spark, [], ddl(TABLES[name]))
+
     def __getitem__(self, name: str) -> DataFrame:
-        columns = TABLES[name]
+        return self.or_empty(name) if name == "route_id_mapping" else self._read(name, TABLES[name])
+
+    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(self.path(name)).selectExpr(*columns)
 
     def __iter__(self) -> Iterator[str]:
@@ -34,11 +52,37 @@ class Tables(Mapping[str, DataFrame]):
         return len(TABLES)
 
 
+def no_route_mapping(spark: SparkSession) -> DataFrame:
+    """The mapping of an operator whose feed has no other names for routes."""
+    return literal_frame(spark, [], ddl(TABLES["route_id_mapping"]))
+
+
 def folder_days(feed: DataFrame) -> list[date]:
     """The days under which a feed's rows were filed, oldest first."""
     return sorted(day for (day,) in feed.select("dt").distinct().collect())
 
 
-def filed_since(feed: DataFrame, day: date | None) -> DataFrame:
-    """The rows of a feed that were filed on or after a day; without a day, all of them."""
-    return feed if day is None else feed.where(feed["dt"] >= day)
+def filed_since(feed: DataFrame, day: date) -> Column:
+    """Whether a row was filed on or after a day; on a ``history`` this prunes earlier months."""
+    recent = F.col("dt") >= day
+    return recent & (F.col("month") >= f"{day:%Y-%m}") if "month" in feed.columns else recent
+
+
+def taken_since(feed: DataFrame, day: date) -> Column:
+    """Whether a row's snapshot is of a UTC day or a later one, wherever it was filed."""
+    if "feed_date" in feed.columns:
+        return F.col("feed_date") >= day
+    return F.col("feed_timestamp") >= first_second(day)
+
+
+def taken_on(feed: DataFrame, days: Collection[date | None]) -> Column:
+    """Whether a row's snapshot is of one of some UTC days; None stands for those without a time."""
+    dated = [day for day in days if day]
+    if "feed_date" in feed.columns:
+        time = F.col("feed_date")
+        chosen = time.isin(dated)
+    else:
+        time, seconds = F.col("feed_timestamp"), [first_second(day) for day in dated] or [0]
+        in_span = time.between(min(seconds), max(seconds) + DAY_SECONDS - 1)
+        chosen = in_span & utc_date(time).isin(dated)
+    return chosen | time.isNull() if None in days else chosen

@@ -71,10 +71,18 @@ def test_an_error_in_a_model_that_the_mart_does_not_read_holds_nothing_up(spark,
     assert not_passed(outcomes) == {"stg_stops": "failed"}
 
 
-def test_checks_can_be_kept_to_recent_rows_while_the_models_hold_all(spark, tmp_path):
-    tables = sources(spark, trip_updates=[forecast(entity_id=None), NEXT_DAY])
-    outcomes = build_warehouse(spark, tables, str(tmp_path), check_since=october(2))
-    assert not_passed(outcomes) == {}
+def test_checks_can_be_kept_to_recent_rows_but_cover_all_that_enters_the_mart(spark, tmp_path):
+    def build(added, **options):
+        tables = sources(spark, trip_updates=added)
+        return build_warehouse(spark, tables, str(tmp_path), check_since=october(2), **options)
+
+    old_and_bad = forecast(entity_id=None)
+    assert "mart_otp_summary" in not_passed(build([old_and_bad]))
+    assert not_passed(build([])) == {}
+    assert "mart_otp_summary" in not_passed(build([old_and_bad], full_refresh=True))
+    assert "mart_otp_summary" in not_passed(build([old_and_bad], redo_days=1))
+
+    outcomes = build([old_and_bad, NEXT_DAY])
     assert (outcomes[0].row_count, spark.table("stg_trip_updates").count()) == (1, 3)
     assert outcomes[-1] == ("mart_otp_summary", "passed", 2)
 

@@ -8,7 +8,8 @@ from kerbtime.plans.ingest.timetable import load_table, load_timetable
 from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.sources.tables import Tables
 from tests.support.comparison import assert_same_rows
-from tests.support.raw_files import land, position_snapshot, trip_snapshot, write
+from tests.support.executions import recorded
+from tests.support.raw_files import header, land, position_snapshot, trip_snapshot, write
 from tests.support.rows import call, october, stored_files, table
 
 FEED = "trip_updates"
@@ -95,9 +96,11 @@ def test_a_restarted_backfill_keeps_loaded_months_and_retries_the_rest(landing,
 def test_the_whole_flow_run_twice_counts_copied_files_once(spark, landing, lake, tmp_path):
     stop_times = table(spark, "stop_times", [call(stop_id="S1"), call(stop_id="S1", trip_id="U")])
     mart = OtpMart(str(tmp_path / "mart"), stop_times, table(spark, "route_id_mapping"))
+    land(landing, FEED, "2025-12-01", "cut-off", "{")
     for _ in range(2):
-        rows = snapshots_to_mart(str(landing), lake, mart, ["2025-10", "2025-11"])
-        assert_same_rows(rows.collect(), [(october(1), "R", 2, 1, 50.0)])
+        months = snapshots_to_mart(str(landing), lake, mart, ["2025-10", "2025-11", "2025-12"])
+        assert [month.status for month in months] == ["loaded", "loaded", "failed"]
+        assert_same_rows(mart.table.read().collect(), [(october(1), "R", 2, 1, 50.0)])
         assert stored_delays(lake) == [1, 1, 2, 2, 7]
 
 
@@ -111,7 +114,7 @@ def test_a_timetable_load_replaces_good_tables_and_leaves_the_others(lake, tmp_p
         "2025/trips": [],
     }
     for name, lines in files.items():
-        write(tmp_path / f"{name}.txt", "header", *lines)
+        write(tmp_path / f"{name}.txt", header(name.partition("/")[2]), *lines)
     pattern = f"{tmp_path}/{{year}}/{{table}}.txt"
     load_timetable(pattern, lake, 2024)
     outcomes = {name: tuple(rest) for name, *rest in load_timetable(pattern, lake, 2025)}
@@ -123,8 +126,27 @@ def test_a_timetable_load_replaces_good_tables_and_leaves_the_others(lake, tmp_p
     assert lake["stops"].first().stop_name == "Old"
 
 
-def test_a_file_without_a_single_line_loads_as_an_empty_table(lake, tmp_path):
-    assert load_table(write(tmp_path / "stops.txt"), lake, "stops") == ("stops", "loaded", 0)
+def test_by_position_a_file_without_a_single_line_loads_as_an_empty_table(lake, tmp_path):
+    outcome = load_table(write(tmp_path / "stops.txt"), lake, "stops", by_header=False)
+    assert outcome == ("stops", "loaded", 0)
+
+
+def test_columns_go_by_their_header_with_no_option_set(spark, lake, tmp_path):
+    lines = '\ufeffroute_id, Service_ID,"trip_id",my.own `note`,fault,direction_id', "R,W,007,,, 1"
+    assert load_table(write(tmp_path / "trips.txt", *lines), lake, "trips").status == "loaded"
+    assert lake["trips"].collect() == [("007", "R", "W", None, 1, None, None)]
+    assert spark.read.parquet(lake.path("trips")).columns[3:5] == ["my.own `note`", "fault"]
+
+
+@pytest.mark.parametrize("lines", [[], ["007,R,W"], ["trip_id,trip_id"], ["trip_id,", "1,2"]])
+def test_a_file_without_a_usable_header_is_not_loaded(lake, tmp_path, lines):
+    assert load_table(write(tmp_path / "trips.txt", *lines), lake, "trips").status == "failed"
+
+
+def test_a_month_is_written_once(spark, landing, lake):
+    with recorded(spark) as executions:
+        feeds.ingest_month(str(landing), lake, FEED, "2025-10")
+    assert len(executions.plans) == 1
 
 
 def archive(spark, bodies):
@@ -167,3 +189,15 @@ def test_the_member_census_tells_spellings_apart_and_looks_through_lists(spark):
             ("Entities.Alert", 1, october(1), october(1), False),
         ],
     )
+
+
+def test_the_member_census_has_no_limit_of_depth_and_needs_no_python(spark):
+    bodies = {
+        "x/1": '{"a":' * 20 + '"{}"' + "}" * 20,
+        "x/2": '{"twice": 1, "twice": 2}',
+        "x/3": '{"followed": 1}, "by more"]',
+    }
+    with recorded(spark) as executions:
+        paths = {row.key_path for row in triage.member_census(archive(spark, bodies)).collect()}
+    assert paths == {"twice", *(".".join("a" * depth) for depth in range(1, 21))}
+    assert not any("Python" in plan for plan in executions.plans)

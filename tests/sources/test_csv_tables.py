@@ -1,7 +1,9 @@
 """Reading timetable CSV. All lines, the broken ones too, are made up for the tests."""
 
+import pytest
+
 from kerbtime.sources.archives import unpack_timetables
-from kerbtime.sources.csv_tables import archived_records, read_records
+from kerbtime.sources.csv_tables import archived_records, header_columns, read_header, read_records
 from kerbtime.sources.schemas import TABLES
 from tests.support.comparison import assert_same_rows
 from tests.support.raw_files import write
@@ -63,7 +65,11 @@ def test_times_stay_text_and_whole_numbers_must_be_whole(spark, tmp_path):
     assert_same_rows(records.select(*shown).collect(), expected)
 
 
-def test_fields_can_be_bound_by_header(spark, tmp_path):
-    path = write(tmp_path / "stops.txt", "\ufeffstop_lon,zone_id, stop_id", "16.8,A,007")
-    records = read_records(spark, path, TABLES["stops"], by_header=True)
-    assert_same_rows(records.collect(), [("007", None, None, None, 16.8, None, None)])
+def test_a_part_with_another_header_stops_the_read(spark, tmp_path):
+    write(tmp_path / "stops/1.csv", "stop_id,stop_name", "1,Port")
+    write(tmp_path / "stops/2.csv", "stop_name,stop_id", "Park,2")
+    header = read_header(spark, f"{tmp_path}/stops")
+    columns = header_columns(header, TABLES["stops"])
+    records = read_records(spark, f"{tmp_path}/stops", columns, header)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        records.collect()
