@@ -5,22 +5,26 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbtime.catalogue import named_queries
 from kerbtime.outcomes import FAILED
 from kerbtime.plans.dashboard import tiles
 from kerbtime.plans.ingest import feeds, timetable
 from kerbtime.plans.quality.findings import split_incomplete
-from kerbtime.plans.warehouse.build import build_warehouse, mart_path
+from kerbtime.plans.warehouse import publish as publishing
+from kerbtime.plans.warehouse.build import build_warehouse, mapping_path, mart_path
 from kerbtime.plans.warehouse.mart import OtpMart, mart_table
 from kerbtime.plans.warehouse.models import SOURCE_NAMES
 from kerbtime.session import start_session
 from kerbtime.sinks.catalog import register_external
+from kerbtime.sinks.drafts import replace_table
 from kerbtime.sinks.scratch import write_table
 from kerbtime.sources.schemas import FEED_TABLES
-from kerbtime.sources.snapshots import stream_feed, stream_landing
+from kerbtime.sources.snapshots import FILES_PER_BATCH, stream_feed, stream_landing
 from kerbtime.sources.tables import Tables
 from kerbtime.streaming.ingest import SnapshotIngest, UniqueReadings
 from kerbtime.streaming.job import StreamJob
@@ -30,7 +34,6 @@ from kerbtime.streaming.spells import DelayAlerts, DutySessions
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 400
 LIVE_TABLES = {
     "mart": LiveMart,
     "delay-windows": DelayWindows,
@@ -44,6 +47,7 @@ LIVE_TABLES = {
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+_OUTPUT = {"metavar": "FOLDER", "help": "store the result in a new folder, as Parquet"}
 
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
@@ -76,7 +80,8 @@ def register(spark: SparkSession, options: Namespace) -> None:
 def build(spark: SparkSession, options: Namespace) -> int:
     """Build and check the models, and extend the on-time mart if its inputs pass."""
     lake = Tables(spark, options.lake)
-    sources = {name: lake[name] for name in SOURCE_NAMES}
+    sources = {name: lake[name] for name in SOURCE_NAMES if name not in FEED_TABLES}
+    sources |= {feed: lake.history(feed) for feed in FEED_TABLES}
     if options.quarantine:
         for feed in FEED_TABLES:
             sources[feed], incomplete = split_incomplete(feed, sources[feed])
@@ -96,14 +101,28 @@ def build(spark: SparkSession, options: Namespace) -> int:
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Show where the stored mart differs from a full build, without changing it."""
     lake = Tables(spark, options.lake)
-    _show(_mart(lake, options).drift(lake["trip_updates"]).orderBy("dt", "route_id"))
+    _deliver(_mart(lake, options).drift(lake["trip_updates"]).orderBy("dt", "route_id"), options)
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the mart days that late-filed snapshots belong to, and show what changed."""
     lake = Tables(spark, options.lake)
-    corrections = _mart(lake, options).repair(lake["trip_updates"], options.since)
-    _show(corrections.orderBy("dt", "route_id"))
+    corrections = _mart(lake, options).repair(lake.history("trip_updates"), options.since)
+    _deliver(corrections.orderBy("dt", "route_id"), options)
+
+
+def restate(spark: SparkSession, options: Namespace) -> None:
+    """Apply a newly loaded route mapping to the stored days; run it before the next build."""
+    lake, stored = Tables(spark, options.lake), mapping_path(options.warehouse)
+    mart = OtpMart(mart_path(options.warehouse), lake["stop_times"], spark.read.parquet(stored))
+    corrections = mart.restate(lake.history("trip_updates"), lake["route_id_mapping"])
+    replace_table(lake["route_id_mapping"], stored)
+    _deliver(corrections.orderBy("dt", "route_id"), options)
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Name the feeds, the timetable, the models and the mart in the catalog, or name them anew."""
+    publishing.publish(Tables(spark, options.lake), options.warehouse, options.dataset)
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -122,24 +141,27 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Flatten snapshot files as they arrive, resuming where the last run stopped."""
     files = stream_landing(spark, options.landing, options.files_per_batch)
-    _keep_up(SnapshotIngest(spark, options.folder), [files], options.every)
+    _keep_up(SnapshotIngest(spark, options.folder), [files], options.every).awaitTermination()
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
-    """Keep a live table current from snapshot files, resuming where the last run stopped."""
+    """Keep a live table current from snapshot files, with a record of the unreadable ones."""
     job = LIVE_TABLES[options.table].over(Tables(spark, options.lake), options.folder)
     source = spark, options.landing, options.files_per_batch
-    _keep_up(job, [stream_feed(*source, feed) for feed in job.streams], options.every)
+    screen = SnapshotIngest(spark, f"{options.folder}/files", feeds=())
+    own_files = stream_landing(*source, "{" + ",".join(job.streams) + "}")
+    running = [
+        _keep_up(job, [stream_feed(*source, feed) for feed in job.streams], options.every),
+        _keep_up(screen, [own_files], options.every),
+    ]
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
     _show(job.result())
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show or store its result."""
-    result = named_queries()[options.query](spark, options.lake)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[options.query](spark, options.lake), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -175,7 +197,7 @@ def _parser() -> ArgumentParser:
     option = command(load_timetable, "lake")
     option("files", help="a path with {table} and perhaps {year} in it")
     option("--year", type=int, default=timetable.DEFAULT_YEAR)
-    option("--by-header", action="store_true", help="bind fields by name, not by position")
+    option("--by-position", dest="by_header", action="store_false", help="ignore the headers")
 
     command(load_mapping, "lake")("file", help="columns route_id_rt and route_id_static")
     command(register, "lake")("--database", default="default")
@@ -184,11 +206,14 @@ def _parser() -> ArgumentParser:
     option("--full-refresh", action="store_true", help="replace the whole mart")
     option("--redo-days", type=int, default=0, help="also redo this many of the last stored days")
     option("--quarantine", action="store_true", help="first set aside feed rows that lack a key")
-    option("--check-since", **_DAY, help="check only the feed rows filed from this day on")
+    option("--check-since", **_DAY, help="of rows filed earlier, check only those to be counted")
 
-    command(audit, "lake", "warehouse")
+    command(publish, "lake", "warehouse")("dataset", help="the database that holds the names")
+    command(audit, "lake", "warehouse")("--output", **_OUTPUT)
+    command(restate, "lake", "warehouse")("--output", **_OUTPUT)
 
     option = command(repair, "lake", "warehouse")
+    option("--output", **_OUTPUT)
     option("--since", **_DAY, help="look for late rows only among those filed from this day on")
 
     option = command(dashboard, "lake", "warehouse")
@@ -200,7 +225,7 @@ def _parser() -> ArgumentParser:
     def streaming_command(job: Command, *folders: str) -> Callable:
         option = command(job, "landing", "folder", *folders)
         option("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
-        option("--files-per-batch", type=int, default=10_000)
+        option("--files-per-batch", type=int, default=FILES_PER_BATCH)
         return option
 
     streaming_command(watch)
@@ -208,7 +233,7 @@ def _parser() -> ArgumentParser:
 
     option = command(run, "lake")
     option("query", choices=named_queries(), metavar="QUERY", help="see 'kerbtime list'")
-    option("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
+    option("--output", **_OUTPUT)
     return parser
 
 
@@ -222,9 +247,9 @@ def _mart(lake: Tables, options: Namespace) -> OtpMart:
     return OtpMart(mart_path(options.warehouse), lake["stop_times"], lake["route_id_mapping"])
 
 
-def _keep_up(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> None:
+def _keep_up(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    job.start(*streams, **trigger).awaitTermination()
+    return job.start(*streams, **trigger)
 
 
 def _report(outcomes: Iterable[tuple]) -> int:
@@ -235,5 +260,15 @@ def _report(outcomes: Iterable[tuple]) -> int:
     return int(FAILED in statuses)
 
 
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print every row, holding one partition at a time."""
+    for values in chain([rows.columns], rows.toLocalIterator()):
+        print("", *("NULL" if value is None else value for value in values), "", sep="|")
+    print()

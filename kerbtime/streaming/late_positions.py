@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from kerbtime.functions.geo import in_service_area
 from kerbtime.functions.punctuality import is_late
 from kerbtime.functions.times import utc_date
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.operators.time_joins import band_join
-from kerbtime.streaming.job import BatchTable, StreamJob, days_around
+from kerbtime.streaming.job import Arrivals, BatchTable, StreamJob
 
 _POSITION = ("vehicle_id", "latitude", "longitude")
 _POSITION_SCHEMA = "vehicle_id string, latitude double, longitude double"
@@ -26,6 +27,7 @@ class LatePositions(StreamJob):
             f"{folder}/events",
             "trip_id string, feed_timestamp bigint, trip_delay bigint, "
             f"{_POSITION_SCHEMA}, dt date",
+            "feed_timestamp",
         )
         self._pairs = BatchTable(
             spark,
@@ -44,10 +46,13 @@ class LatePositions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that this batch completes, so that each is found exactly once."""
-        days = self._events.append_unseen(batch, batch_id)
-        nearby = self._events.read(days_around(days, 1, 1))
-        new, old = nearby.where(F.col("batch") == batch_id), nearby.where(F.col("batch") < batch_id)
-        self._pairs.append(self._paired(new, nearby).union(self._paired(old, new)), batch_id)
+        if not (arrivals := Arrivals.of(batch.distinct())):
+            return
+        new, reach = self._events.append_unseen(arrivals, batch_id), self._max_apart_seconds
+        nearby = self._events.earlier(batch_id, arrivals.first - reach, arrivals.last + reach)
+        old = nearby.join(broadcast_if_small(new), "trip_id", "left_semi")
+        pairs = self._paired(new, old.unionByName(new)).union(self._paired(old, new))
+        self._pairs.append(pairs, batch_id)
 
     def result(self) -> DataFrame:
         """Every late report beside each position of its trip from about the same time."""

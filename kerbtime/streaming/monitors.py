@@ -1,25 +1,39 @@
 """Live views of the service: the on-time mart, delays by quarter hour and the fleet's map."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.functions.punctuality import is_late, is_plausible
-from kerbtime.functions.times import utc_timestamp
+from kerbtime.functions.punctuality import is_late, is_plausible, on_time_tally, summed_tally
+from kerbtime.functions.times import DAY_SECONDS, utc_timestamp
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.latest import greatest_per_key
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.plans.fleet.trails import believable
 from kerbtime.plans.timetable.entities import stop_details
 from kerbtime.plans.warehouse.build import mart_path
-from kerbtime.plans.warehouse.mart import OtpMart
-from kerbtime.plans.warehouse.observations import VISIT_KEY, identified_forecasts
+from kerbtime.plans.warehouse.mart import mart_table, with_otp_pct
+from kerbtime.plans.warehouse.observations import (
+    CALL_KEY,
+    VISIT_KEY,
+    call_weights,
+    identified_forecasts,
+)
 from kerbtime.plans.warehouse.staging import align_route_ids
 from kerbtime.sinks.merge import merge_greatest
 from kerbtime.sinks.partitioned import PartitionedTable
-from kerbtime.streaming.job import BatchTable, StreamJob, cached
+from kerbtime.sinks.scratch import materialize, write_table
+from kerbtime.streaming.job import Arrivals, BatchTable, StreamJob, cached
 
 
 class LiveMart(StreamJob):
-    """Keeps the on-time mart equal to a full build of all the trip updates so far."""
+    """Keeps the on-time mart equal to a full build of all the trip updates so far.
+
+    A batch looks up only its own visits. Where it changes what one counts for, it records the
+    difference, and a day's figures are the sum of its differences. Each forecast is stored with the
+    route and weight that it had, so it can be taken back exactly even under a later timetable.
+    """
 
     streams = ("trip_updates",)
     lookups = ("stop_times", "route_id_mapping")
@@ -30,10 +44,14 @@ class LiveMart(StreamJob):
         super().__init__(spark, folder)
         schema = (
             "feed_timestamp bigint, entity_id string, trip_id string, route_id string, "
-            "stop_sequence bigint, stop_id string, arrival_delay bigint, dt date"
+            "stop_sequence bigint, stop_id string, arrival_delay bigint, listed_route_id string, "
+            "weight bigint, dt date"
         )
-        self._forecasts = BatchTable(spark, f"{folder}/forecasts", schema)
-        self._mart = OtpMart(mart_path(folder), stop_times, route_mapping)
+        self._forecasts = BatchTable(spark, f"{folder}/forecasts", schema, "feed_timestamp")
+        counts = "route_id string, total_observations bigint, on_time_count bigint, dt date"
+        self._differences = BatchTable(spark, f"{folder}/differences", counts)
+        self._mart = mart_table(spark, mart_path(folder))
+        self._stop_times, self._route_mapping = stop_times, route_mapping
 
     def prepare(self, trip_updates: DataFrame) -> DataFrame:
         """The forecasts of fully named visits, in the columns that decide the mart."""
@@ -41,13 +59,39 @@ class LiveMart(StreamJob):
         return identified_forecasts(trip_updates).select(*VISIT_KEY, *deciding)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's last forecast of each visit, and count the days concerned anew."""
-        days = self._forecasts.append(greatest_per_key(batch, VISIT_KEY), batch_id)
-        self._mart.refresh_days(self._forecasts.read(days), days)
+        """Keep the batch's last forecast of each scheduled visit, and revise the counts by it."""
+        if not (arrivals := Arrivals.of(greatest_per_key(batch, VISIT_KEY))):
+            return
+        weighed = self._weights.join(broadcast_if_small(arrivals.rows), list(CALL_KEY))
+        # Ties between forecasts go by the route as the feed spells it, so both names are kept.
+        spelled = weighed.withColumn("spelled", F.col("route_id"))
+        both_names = {"listed_route_id": F.col("route_id"), "route_id": F.col("spelled")}
+        routed = align_route_ids(spelled, self._route_mapping).withColumns(both_names)
+
+        first, last = (epoch - epoch % DAY_SECONDS for epoch in (arrivals.first, arrivals.last))
+        earlier = self._forecasts.earlier(batch_id, first, last + DAY_SECONDS - 1)
+        new = materialize(routed.select(*earlier.columns), "forecasts")
+        old = earlier.join(broadcast_if_small(new), list(VISIT_KEY), "left_semi")
+        old = materialize(greatest_per_key(old, VISIT_KEY), "prevailing")
+        changes = (
+            greatest_per_key(old.unionByName(new), VISIT_KEY)
+            .unionByName(old.withColumn("weight", -F.col("weight")))
+            .where(F.col("arrival_delay").isNotNull())
+            .groupBy("dt", F.col("listed_route_id").alias("route_id"))
+            .agg(*on_time_tally())
+        )
+        self._forecasts.append(new, batch_id)
+        days = self._differences.append(changes, batch_id)
+        tallies = self._differences.read(days).groupBy("dt", "route_id").agg(*summed_tally())
+        self._mart.replace_partitions(with_otp_pct(tallies.where("total_observations > 0")), days)
 
     def result(self) -> DataFrame:
         """The stored mart."""
-        return self._mart.table.read()
+        return self._mart.read()
+
+    @cached_property
+    def _weights(self) -> DataFrame:
+        return write_table(call_weights(self._stop_times), f"{self.folder}/call_weights").rows
 
 
 class RunningAggregate(StreamJob):

@@ -8,13 +8,14 @@ from kerbtime.streaming.ingest import SnapshotIngest, UniqueReadings
 from kerbtime.streaming.job import StreamJob
 from kerbtime.streaming.late_positions import LatePositions
 from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
-from kerbtime.streaming.replay import replay
+from kerbtime.streaming.replay import replay, replay_files
 from kerbtime.streaming.spells import DelayAlerts, DutySessions
 
 
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each snapshot file when they are flattened as they arrive."""
-    return _replayed(SnapshotIngest, Tables(spark, data_dir))
+    job = SnapshotIngest(spark, new_folder(spark, "SnapshotIngest"))
+    return replay_files(job, Tables(spark, data_dir)["feed_files"])
 
 
 def stream_otp_mart(spark: SparkSession, data_dir: str) -> DataFrame:

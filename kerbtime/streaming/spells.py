@@ -7,67 +7,90 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_late
 from kerbtime.functions.times import utc_date, utc_timestamp
+from kerbtime.operators.joins import splittable_join, union_all
+from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.operators.spells import label_spells
-from kerbtime.plans.fleet.trails import delay_reports
-from kerbtime.sinks.partitioned import PartitionedTable
-from kerbtime.sinks.scratch import Scratch
-from kerbtime.streaming.job import BatchTable, StreamJob, days_around
+from kerbtime.sinks.scratch import materialize
+from kerbtime.streaming.job import Arrivals, BatchTable, StreamJob
 
 MAX_GAP_SECONDS = 600
+# How far before and after a key's new events its spells are first looked for, and then wider.
+FIRST_REACH_SECONDS = 4 * 3600
+WIDENING = 8
 
 
 class SpellTracker(StreamJob):
-    """Keeps the events by day, and after each batch cuts the days around it into spells again."""
+    """Keeps the events by day, and a record of the spells that each batch added and withdrew.
 
+    A batch cuts its own keys' events around its own times into spells twice, without and with its
+    rows, and records the difference. Only a key whose changed spell reaches the edge of what was
+    read is read again, further. So a spell that never ends costs no other key anything.
+    """
+
+    key: str
     event_schema: str
     spell_schema: str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = BatchTable(spark, f"{folder}/events", f"{self.event_schema}, dt date")
-        self._spells = PartitionedTable(
-            spark, f"{folder}/spells", f"{self.spell_schema}, first_day date", ["first_day"]
-        )
+        events, changes = f"{self.event_schema}, dt date", f"{self.spell_schema}, sign int, dt date"
+        self._events = BatchTable(spark, f"{folder}/events", events, "feed_timestamp")
+        self._changes = BatchTable(spark, f"{folder}/spells", changes)
 
     @abstractmethod
     def cut(self, events: DataFrame) -> DataFrame:
-        """All spells of some events, with ``last_day`` and whether each ``is_shown``."""
+        """The spells of each key and ``sign``, with ``first``, ``last`` and ``is_shown``."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the spells that begin on any day which the batch can have affected.
-
-        A row affects only spells that touch its day or a neighbouring one. If no spell crosses
-        more than ``span`` midnights, those lie within ``span + 1`` days of it, and one more day
-        on each side shows that they end there. Finding a longer spell widens the search.
-        """
-        events = batch.distinct().withColumn("dt", utc_date("feed_timestamp"))
-        days = self._events.append(events, batch_id)
-        if not days:
+        """Append the batch's events, and the spells that they withdraw (-1) and add (+1)."""
+        arrivals = Arrivals.of(batch.distinct().withColumn("dt", utc_date("feed_timestamp")))
+        if not arrivals:
             return
-        midnights = F.zeroifnull(F.max(F.date_diff("last_day", "first_day")))
-        with Scratch(self.spark, "spells") as scratch:
-            span = 1
-            while True:
-                spells = self.cut(self._events.read(days_around(days, span + 2, span + 2)))
-                dated = spells.withColumn("first_day", F.col("started_at").cast("date"))
-                found = scratch.save(dated, midnights=midnights)
-                if found.metrics["midnights"] <= span:
-                    break
-                span = 2 * found.metrics["midnights"]
-            affected = days_around(days, span + 1, 1)
-            shown = found.rows.where(F.col("is_shown") & F.col("first_day").isin(affected))
-            self._spells.replace_partitions(shown, covering=affected)
+        self._events.append(arrivals.rows, batch_id)
+        settled, reach = [], FIRST_REACH_SECONDS
+        while arrivals:
+            changes = materialize(self._changes_within(reach, arrivals, batch_id), "changes")
+            cut_off = changes.where("at_edge").select(self.key)
+            settled.append(changes.join(cut_off, self.key, "left_anti"))
+            arrivals = Arrivals.of(arrivals.rows.join(cut_off, self.key, "left_semi"))
+            reach *= WIDENING
+        shown = union_all(settled).where("is_shown")
+        self._changes.append(shown.withColumn("dt", utc_date("first")), batch_id)
 
     def result(self) -> DataFrame:
-        """The stored spells, those still open included."""
-        return self._spells.read().drop("first_day")
+        """The spells that stand, those still open included."""
+        changes = self._changes.read().drop("dt", "batch")
+        balance = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return balance.where("sign > 0").drop("sign")
+
+    def _changes_within(self, reach: int, arrivals: Arrivals, batch_id: int) -> DataFrame:
+        time, since, until = F.col("feed_timestamp"), F.col("since"), F.col("until")
+        spans = arrivals.rows.groupBy(self.key).agg(
+            (F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until")
+        )
+        spans = broadcast_if_small(materialize(spans, "spans"))
+        nearby = self._events.earlier(batch_id, arrivals.first - reach, arrivals.last + reach)
+        old = splittable_join(nearby, spans, [self.key], "left_semi", time.between(since, until))
+        both_ways = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+            arrivals.rows.withColumn("sign", F.lit(1))
+        )
+        spells = self.cut(both_ways.drop("dt"))
+        changes = (
+            spells.groupBy(*spells.drop("sign").columns)
+            .agg(F.sum("sign").cast("int").alias("sign"))
+            .where("sign != 0")
+        )
+        margin = F.least(F.col("first") - since, until - F.col("last"))
+        return changes.join(spans, self.key).withColumn("at_edge", margin < MAX_GAP_SECONDS)
 
 
 class DutySessions(SpellTracker):
     """The spells in which a bus keeps reporting its position."""
 
     streams = ("vehicle_position",)
+    key = "vehicle_id"
     event_schema = "vehicle_id string, feed_timestamp bigint, trip_id string"
     spell_schema = (
         "vehicle_id string, started_at timestamp_ntz, ended_at timestamp_ntz, snapshots bigint, "
@@ -81,16 +104,18 @@ class DutySessions(SpellTracker):
 
     def cut(self, events: DataFrame) -> DataFrame:
         """The sessions, each with its numbers of snapshots and trips."""
-        series = OrderedGroups.of(events, ["vehicle_id"], ["feed_timestamp", "trip_id", "batch"])
+        order = ["feed_timestamp", "trip_id"]
+        series = OrderedGroups.of(events.distinct(), [self.key, "sign"], order)
         last = F.max("feed_timestamp")
         return (
             label_spells(series, "feed_timestamp", MAX_GAP_SECONDS)
-            .rows.groupBy("vehicle_id", utc_timestamp("spell_start").alias("started_at"))
+            .rows.groupBy(self.key, "sign", F.col("spell_start").alias("first"))
             .agg(
+                utc_timestamp(F.min("spell_start")).alias("started_at"),
                 utc_timestamp(last).alias("ended_at"),
                 F.count_if(~F.col("gap").eqNullSafe(0)).alias("snapshots"),
                 F.count_distinct("trip_id").alias("trip_count"),
-                utc_date(last).alias("last_day"),
+                last.alias("last"),
                 F.lit(True).alias("is_shown"),
             )
         )
@@ -100,6 +125,7 @@ class DelayAlerts(SpellTracker):
     """One alert for each spell in which a trip is reported late three times or more in a row."""
 
     streams = ("trip_updates",)
+    key = "trip_id"
     event_schema = "trip_id string, feed_timestamp bigint, trip_delay bigint"
     spell_schema = (
         "trip_id string, started_at timestamp_ntz, raised_at timestamp_ntz, "
@@ -113,8 +139,9 @@ class DelayAlerts(SpellTracker):
 
     def cut(self, events: DataFrame) -> DataFrame:
         """The late spells; one is shown from the report that raises its alert."""
-        reports = delay_reports(events).withColumn("late", is_late("trip_delay"))
-        series = OrderedGroups.of(reports, ["trip_id"], ["feed_timestamp"]).lag(
+        reports = greatest_per_key(events, [self.key, "sign", "feed_timestamp"])
+        reports = reports.withColumn("late", is_late("trip_delay"))
+        series = OrderedGroups.of(reports, [self.key, "sign"], ["feed_timestamp"]).lag(
             counted_from=(F.col("feed_timestamp"), self.reports_to_raise - 1)
         )
         raises_alert = F.col("counted_from") == F.col("spell_start")
@@ -123,13 +150,14 @@ class DelayAlerts(SpellTracker):
         return (
             label_spells(series, "feed_timestamp", MAX_GAP_SECONDS, ["late"])
             .rows.where("late")
-            .groupBy("trip_id", utc_timestamp("spell_start").alias("started_at"))
+            .groupBy(self.key, "sign", F.col("spell_start").alias("first"))
             .agg(
+                utc_timestamp(F.min("spell_start")).alias("started_at"),
                 utc_timestamp(raised).alias("raised_at"),
                 utc_timestamp(last).alias("last_at"),
                 F.count("*").alias("reports"),
                 F.max("trip_delay").alias("peak_delay"),
-                utc_date(last).alias("last_day"),
+                last.alias("last"),
                 raised.isNotNull().alias("is_shown"),
             )
         )

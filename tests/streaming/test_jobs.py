@@ -3,24 +3,34 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbtime.session import settings
+from kerbtime.sinks.folders import child_names
+from kerbtime.sinks.scratch import shared_root
 from kerbtime.sources.snapshots import stream_landing
 from kerbtime.streaming.ingest import SnapshotIngest, UniqueReadings
 from kerbtime.streaming.late_positions import LatePositions
 from kerbtime.streaming.monitors import DelayWindows, FleetBoard, LiveMart
 from kerbtime.streaming.spells import DelayAlerts, DutySessions
 from tests.support.comparison import assert_same_rows
+from tests.support.executions import recorded
 from tests.support.raw_files import land, position_snapshot, trip_snapshot
 from tests.support.rows import DAY, MIDNIGHT, MORNING, call, forecast, october, position, table, utc
+from tests.support.sessions import NO_BROADCASTS
 
 
-def deliver(job, **arrivals):
-    """Add rows to the job's inbox of each feed, let it catch up, and return its result."""
+def feed_in(job, **arrivals):
+    """Add rows to the job's inbox of each feed, and let it catch up."""
     streams = []
     for feed, rows in arrivals.items():
         delivery, inbox = table(job.spark, feed, rows), f"{job.folder}/inbox/{feed}"
         delivery.coalesce(1).write.mode("append").parquet(inbox)
         streams.append(job.spark.readStream.schema(delivery.schema).parquet(inbox))
     job.catch_up(*streams)
+
+
+def deliver(job, **arrivals):
+    """The same, returning the job's result."""
+    feed_in(job, **arrivals)
     return job.result().collect()
 
 
@@ -44,7 +54,9 @@ def test_files_are_flattened_once_and_broken_ones_set_aside(spark, tmp_path):
     land(landing, "trip_updates", "2025-10-02", "a", trip_snapshot(1, 2))
     # A made-up error page in place of a snapshot.
     land(landing, "trip_updates", "2025-10-02", "b", "<html>")
-    job.catch_up(stream_landing(spark, str(landing), files_per_batch=1))
+    land(landing, "trip_updates", "2025-10-02", "no bytes", "")
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        job.catch_up(stream_landing(spark, str(landing), files_per_batch=1))
     land(landing, "trip_updates", "2025-10-01", "late-copy", trip_snapshot(1, 2))
     land(landing, "vehicle_position", "2025-10-02", "c", position_snapshot("V"))
     land(landing, "vehicle_position", "2025-10-02", "other-feed", trip_snapshot(1))
@@ -54,11 +66,20 @@ def test_files_are_flattened_once_and_broken_ones_set_aside(spark, tmp_path):
     assert fates == {
         "a.json": ("loaded", 2),
         "b.json": ("quarantined", 0),
+        "no bytes.json": ("quarantined", 0),
         "late-copy.json": ("loaded", 2),
         "c.json": ("loaded", 1),
         "other-feed.json": ("loaded", 0),
     }
-    assert [row.body for row in job.quarantine.read().collect()] == ["<html>"]
+    assert sorted(row.body for row in job.quarantine.read().collect()) == ["", "<html>"]
+
+    paths = [file.relative_to(landing) for file in landing.rglob("*.json")]
+    archive = [
+        {"file_path": str(path), "feed": path.parts[0], "body": (landing / path).read_text()}
+        for path in paths
+    ]
+    from_archive = deliver(SnapshotIngest(spark, str(tmp_path / "twin")), feed_files=archive)
+    assert_same_rows(from_archive, job.result().collect())
 
 
 def test_archived_files_count_once_after_a_crash(spark, tmp_path):
@@ -160,3 +181,29 @@ def test_either_feed_may_come_first(spark, tmp_path):
     found = deliver_with_crash(job, trip_updates=reports, vehicle_position=places)
     pairs = [(row.report_timestamp, row.position_timestamp) for row in found]
     assert_same_rows(pairs, [(MORNING, MORNING - 45), (MIDNIGHT - 5, MIDNIGHT + 40)])
+
+
+@pytest.mark.parametrize(
+    "kind", [LiveMart, UniqueReadings, LatePositions, DutySessions, DelayAlerts]
+)
+def test_one_row_shuffles_only_its_own_key_and_leaves_no_working_table(spark, tmp_path, kind):
+    def rows(key, *times):
+        feeds = {"trip_updates": [], "vehicle_position": []}
+        for place, when in enumerate(times):
+            shared = {"trip_id": key, "feed_timestamp": when}
+            feeds["trip_updates"] += [forecast(**shared, trip_delay=9, stop_sequence=place)]
+            reading = position(**shared, vehicle_id=key, vehicle_timestamp=when)
+            feeds["vehicle_position"] += [reading]
+        return {feed: feeds[feed] for feed in kind.streams}
+
+    never_ending = range(MORNING - 2 * DAY, MORNING + DAY, 120)
+    calls = [call(trip_id=key, stop_sequence=n) for key in "T?" for n in range(len(never_ending))]
+    lookups = {"stop_times": calls, "route_id_mapping": []}
+    job = kind(spark, str(tmp_path), *(table(spark, name, lookups[name]) for name in kind.lookups))
+    own, other = rows("T", MORNING - 60, MORNING - 30), rows("?", *never_ending)
+    working_tables = child_names(spark, shared_root(spark), "*")
+    feed_in(job, **{feed: own[feed] + other[feed] for feed in kind.streams})
+    with settings(spark, NO_BROADCASTS), recorded(spark) as executions:
+        feed_in(job, **rows("T", MORNING))
+    assert 0 < executions.shuffled_rows < 100
+    assert child_names(spark, shared_root(spark), "*") == working_tables

@@ -6,8 +6,8 @@ import pytest
 
 from kerbtime.catalogue import named_queries
 from kerbtime.cli import main
-from tests.support.raw_files import land, position_snapshot, trip_snapshot, write
-from tests.support.rows import DAY, MORNING
+from tests.support.raw_files import header, land, position_snapshot, trip_snapshot, write
+from tests.support.rows import DAY, MORNING, call, forecast, october, write_lake
 
 
 @pytest.fixture
@@ -26,21 +26,24 @@ def test_from_raw_files_to_the_dashboard(spark, kerbtime, tmp_path):
     landing = tmp_path / "landing"
     land(landing, "trip_updates", "2025-10-01", "a", trip_snapshot(0, 9, route="alias"))
     land(landing, "vehicle_position", "2025-10-01", "a", position_snapshot("V"))
-    write(tmp_path / "2025/routes.txt", "header", "R,,7,Harbour,3,")
-    write(tmp_path / "2025/stops.txt", "header", "S1,Port,,41.1,16.8")
-    write(tmp_path / "2025/stop_times.txt", "header", "T,,,S1,1,,,,,", "T,,,S2,2,,,,,")
+    write(tmp_path / "2025/routes.txt", header("routes"), "R,,7,Harbour,3,")
+    write(tmp_path / "2025/stops.txt", header("stops"), "S1,Port,,41.1,16.8")
+    write(tmp_path / "2025/stop_times.txt", "stop_id,trip_id,stop_sequence", "S1,T,1", "S2,T,2")
     write(tmp_path / "aliases.csv", "route_id_rt,route_id_static", "alias,R")
     folders = "--lake ~/lake --warehouse ~/warehouse"
     for line in (
         "ingest 2025-10 2025-11 --landing ~/landing --lake ~/lake",
         "load-timetable ~/{year}/{table}.txt --lake ~/lake",
+        f"build {folders}",
         "load-mapping ~/aliases.csv --lake ~/lake",
+        f"restate {folders}",
         "register --lake ~/lake",
-        f"build {folders}",
+        f"publish transit {folders}",
         "run match_schedule --lake ~/lake --output ~/detail",
     ):
         assert kerbtime(line)[0] == 0
     assert spark.table("default.trip_updates").count() == 2
+    assert spark.newSession().table("transit.mart_otp_summary").first().route_id == "R"
     assert spark.read.parquet(f"{tmp_path}/detail").count() == 2
     assert "|7 — Harbour|" in kerbtime(f"dashboard {folders} --min-observations 0")[1]
 
@@ -80,13 +83,24 @@ def test_watching_catches_up_and_resumes(spark, kerbtime, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/live/trip_updates.parquet").count() == day
 
 
-def test_a_live_table_follows_its_own_feed_and_passes_over_broken_files(kerbtime, tmp_path):
+def test_a_live_table_follows_its_own_feed_and_records_broken_files(spark, kerbtime, tmp_path):
     landing = tmp_path / "landing"
     land(landing, "vehicle_position", "2025-10-01", "a", position_snapshot("bus-7"))
     land(landing, "vehicle_position", "2025-10-01", "cut-off", position_snapshot("bus-8")[:-1])
+    land(landing, "vehicle_position", "2025-10-01", "empty", "")
     land(landing, "trip_updates", "2025-10-01", "misfiled", position_snapshot("bus-9"))
     status, shown = kerbtime("follow duty-sessions --landing ~/landing --lake ~ --folder ~/live")
     assert (status, re.findall(r"bus-\d", shown)) == (0, ["bus-7"])
+    assert spark.read.parquet(f"{tmp_path}/live/files/quarantine").count() == 2
+
+
+def test_audit_and_repair_deliver_every_one_of_many_corrections(spark, kerbtime, tmp_path):
+    late = [forecast(stop_sequence=n, route_id=f"R{n}", dt=october(3)) for n in range(450)]
+    write_lake(tmp_path / "lake", trip_updates=late, stop_times=[call(**row) for row in late])
+    folders = "--lake ~/lake --warehouse ~/warehouse"
+    assert kerbtime(f"audit {folders}")[1].count("|2025-10-01|") == 450
+    kerbtime(f"repair {folders} --output ~/corrections")
+    assert spark.read.parquet(f"{tmp_path}/corrections").count() == 450
 
 
 def test_every_query_is_listed_with_its_purpose(kerbtime):
