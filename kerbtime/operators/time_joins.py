@@ -1,7 +1,7 @@
 """Joins on nearness in time.
 
 Both joins cut time into slots and match on the slot as well as the keys. A hot key is thereby
-spread over all its slots, and a row is compared only with the rows of its own slot.
+spread over all its slots, and a row meets only the rows of its own slot.
 """
 
 from collections.abc import Sequence
@@ -27,24 +27,39 @@ def asof_join(
 
     With ``forward`` it is the earliest at or after its time instead. With ``per`` there is one
     match for each value of those right columns. Right rows must be unique in the keys, ``per``
-    and their time, a whole number, which bounds a slot at ``tolerance + 1`` of them.
+    and their time, a whole number.
+
+    The distinct times asked for are sorted in among the right rows of their slot, and each takes
+    the one before it. So no pairs are formed, and a slot holds a few rows per unit of time at most.
     """
     left_time, right_time = (-time if forward else time for time in times)
-    width = tolerance + 1
-    same_slot = Window.partitionBy(*keys, *per, "_slot").orderBy(right_time)
-    valid_until = F.least(F.lead(right_time).over(same_slot) - 1, right_time + tolerance)
-    offers = (
-        right.withColumn("_slot", _slots(right_time, right_time + tolerance, width))
-        .withColumn("_valid_until", valid_until)
-        .where(F.col("_valid_until") >= F.col("_slot") * width)
+    width, now = tolerance + 1, F.col("_time")
+    timed = left.withColumn("_time", left_time.cast("long"))
+    asked = timed.select(*keys, now, F.floor(now / width).alias("_slot")).dropna().distinct()
+    offers = right.select(
+        *keys,
+        *per,
+        right_time.cast("long").alias("_time"),
+        F.struct(right_time.alias("_time"), *right.drop(*keys).columns).alias("_offer"),
+        _slots(right_time, right_time + tolerance, width).alias("_slot"),
     )
-    return splittable_join(
-        left.withColumn("_slot", F.floor(left_time / width)),
-        offers,
-        [*keys, "_slot"],
-        how,
-        left_time.between(right_time, F.col("_valid_until")),
-    ).drop("_slot", "_valid_until")
+    if per:
+        kinds = offers.select(*keys, "_slot", *per).distinct()
+        asked = splittable_join(asked, kinds, [*keys, "_slot"])
+
+    is_asked = F.col("_offer").isNull()
+    so_far = (
+        Window.partitionBy(*keys, *per, "_slot")
+        .orderBy(now, is_asked)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    answers = (
+        offers.unionByName(asked, allowMissingColumns=True)
+        .withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
+        .where(is_asked & (now - F.col("_match._time") <= tolerance))
+        .select(*keys, now, F.col("_match").dropFields("_time").alias("_match"))
+    )
+    return splittable_join(timed, answers, [*keys, "_time"], how).select(*left.columns, "_match.*")
 
 
 def band_join(

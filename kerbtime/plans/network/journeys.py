@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions.times import clock_seconds
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.ordered import OrderedGroups
+from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.session import literal_frame
 from kerbtime.sinks.scratch import Scratch, materialize
 
@@ -39,7 +40,10 @@ def least_boardings(stop_times: DataFrame, origin: str) -> DataFrame:
 def earliest_arrivals(
     stop_times: DataFrame, running_trips: DataFrame, origin: str, start_seconds: int
 ) -> DataFrame:
-    """Each reachable stop with the earliest timetable second at which one can be there."""
+    """Each reachable stop with the earliest timetable second at which one can be there.
+
+    A step sorts only the trips that can be caught at a stop which the step before it improved.
+    """
     spark = stop_times.sparkSession
     usable = splittable_join(stop_times, running_trips.distinct(), ["trip_id"], "left_semi")
     with Scratch(spark, "arrivals") as scratch:
@@ -48,9 +52,14 @@ def earliest_arrivals(
 
         def ride(reached: DataFrame) -> DataFrame:
             caught = F.when(F.col("departs") & (F.col("at") >= F.col("cost")), F.col("at"))
-            aboard = trips.transform(
-                lambda rows: splittable_join(rows, reached, ["stop_id"], "left")
-            ).over_earlier(boarded=(F.min, caught))
+            reached = broadcast_if_small(reached)
+            boardings = splittable_join(events, reached, ["stop_id"]).where(caught.isNotNull())
+            touched = broadcast_if_small(scratch.save(boardings.select("trip_id").distinct()).rows)
+            aboard = (
+                trips.transform(lambda rows: splittable_join(rows, touched, ["trip_id"], "semi"))
+                .transform(lambda rows: splittable_join(rows, reached, ["stop_id"], "left"))
+                .over_earlier(boarded=(F.min, caught))
+            )
             alighting = aboard.rows.where(~F.col("departs") & (F.col("at") >= F.col("boarded")))
             return alighting.select("stop_id", F.col("at").alias("cost"))
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.operators.time_joins import asof_join, band_join
-from kerbtime.session import literal_frame
+from kerbtime.session import literal_frame, settings
 from tests.support.comparison import assert_same_rows
+from tests.support.sessions import NO_BROADCASTS, plan_of
 
 TOLERANCE = 7
 
@@ -48,6 +49,13 @@ def test_asof_join_matches_once_per_kind(spark):
     assert_same_rows(found.collect(), [("a", 10, "x", 9), ("a", 10, "y", 3)])
 
 
+def test_asof_join_pairs_no_rows_that_it_would_only_compare_and_drop(sides):
+    with settings(sides[0].sparkSession, NO_BROADCASTS):
+        plan = plan_of(asof_join(*sides, ["key"], times(), TOLERANCE))
+    (join,) = [line for line in plan.splitlines() if "Join" in line]
+    assert "_time" in join and join.endswith("LeftOuter")
+
+
 def test_band_join(sides):
     expected = [
         (key, asked, told)
