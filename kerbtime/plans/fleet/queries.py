@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.plans.fleet import matching, speeds, trails, trust, usage
+from kerbtime.plans.fleet import matching, speeds, stop_places, trails, trust, usage
 from kerbtime.sources.tables import Tables
 
 
@@ -22,6 +22,12 @@ def stop_visits_from_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trails.stop_visits(Tables(spark, data_dir)["vehicle_position"])
 
 
+def stop_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where buses really stand at each stop, and whether its listed coordinates agree."""
+    tables = Tables(spark, data_dir)
+    return stop_places.audit_stop_places(tables["vehicle_position"], tables["stops"])
+
+
 def peak_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most buses in service at one moment on each day."""
     return usage.peak_vehicles(Tables(spark, data_dir)["vehicle_position"])

@@ -12,6 +12,7 @@ from kerbtime.functions.punctuality import is_on_time, is_plausible
 from kerbtime.functions.times import service_date
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.latest import greatest_per_key
+from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.plans.fleet.trails import FIX_KEY
 from kerbtime.plans.warehouse.observations import CALL_KEY
 from kerbtime.plans.warehouse.staging import align_route_ids
@@ -24,18 +25,24 @@ CLOCK_TOLERANCE_SECONDS = 90
 def tracker_faults(positions: DataFrame) -> DataFrame:
     """Per bus, in how many of its snapshots its unit showed each kind of fault, or any of them.
 
-    A reading is stale if its time lags behind the snapshot's, as when a frozen unit repeats it.
-    Of several rows for one bus and snapshot, the greatest is judged.
+    A reading is frozen if it repeats the bus's previous one in place, speed and time; a bus that
+    merely stands still has a clock that goes on, and without a clock the two cannot be told apart.
+    A clock is slow if a fresh reading lags behind its snapshot. Of several rows for one bus and
+    snapshot, the greatest is judged.
     """
     details = ["latitude", "longitude", "speed", "vehicle_timestamp"]
     readings = greatest_per_key(positions.dropna(subset=list(FIX_KEY)), FIX_KEY, details)
+    series = OrderedGroups.of(readings, ["vehicle_id"], ["feed_timestamp"])
+    readings = series.lag(previous=(F.struct(*details), 1)).rows
     clock, now = F.zeroifnull("vehicle_timestamp"), F.col("feed_timestamp")
+    repeated = F.struct(*details).eqNullSafe(F.col("previous"))
     faults = {
         "unplaced": ~in_service_area("latitude", "longitude").eqNullSafe(True),
         "bad_speed": ~F.col("speed").between(*PLAUSIBLE_SPEED_KMH),
         "clock_unset": clock <= 0,
         "clock_fast": clock > now + CLOCK_TOLERANCE_SECONDS,
-        "stale": (clock > 0) & (clock < now - CLOCK_TOLERANCE_SECONDS),
+        "clock_slow": (clock > 0) & (clock < now - CLOCK_TOLERANCE_SECONDS) & ~repeated,
+        "frozen": (clock > 0) & repeated,
     }
     return readings.groupBy("vehicle_id").agg(
         F.count("*").alias("snapshots"),

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_plausible
+from kerbtime.functions.times import service_date
 from kerbtime.operators.joins import splittable_join
+from kerbtime.operators.percentiles import percentile, with_places
 from kerbtime.operators.time_joins import asof_join
+from kerbtime.plans.punctuality.breakdowns import STOP_SKIPPED
 from kerbtime.plans.timetable.entities import trip_details
-from kerbtime.plans.warehouse.observations import VISIT_KEY, identified_forecasts, observations
+from kerbtime.plans.warehouse.observations import (
+    VISIT_KEY,
+    identified_forecasts,
+    observations,
+    service_day_observations,
+)
 from kerbtime.plans.warehouse.staging import align_route_ids
 from kerbtime.policy import Bounds
 from kerbtime.sinks.scratch import materialize
@@ -27,7 +35,8 @@ def headways(trip_updates: DataFrame, trips: DataFrame, bunched_seconds: int = 1
     line_stop = [*_LINE, "stop_id"]
     seconds, times = F.col("seconds"), F.col("times")
     return (
-        _gaps(_line_arrivals(trip_updates, trips), line_stop)
+        _gaps(_line_arrivals(observations(trip_updates, ["arrival_time"]), trips), line_stop)
+        .where(seconds <= MAX_HEADWAY_SECONDS)
         .groupBy(*line_stop)
         .agg(
             F.sum(times).alias("gap_count"),
@@ -42,23 +51,29 @@ def excess_waits(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route and direction, how much longer people wait than if every bus were on time.
 
     Both waits are taken over the same observed buses, once as they came and once as they were
-    due, so a bus that the feed missed is not held against the route.
+    due, so a bus that the feed missed is not held against the route. Breaks in service are found on
+    the due times alone. Between two of them every gap counts, however long lateness has made it.
     """
+    stop_day = [*_LINE, "stop_id", "dt"]
+    as_due = Window.partitionBy(*stop_day).orderBy("due")
     timings = (
-        _line_arrivals(trip_updates, trips)
+        _line_arrivals(service_day_observations(trip_updates, ["arrival_time"]), trips)
         .where(is_plausible())
+        .groupBy(*stop_day, "arrival_time", F.expr("arrival_time - 60 * arrival_delay AS due"))
+        .agg(F.sum("buses").alias("buses"))
+        .withColumn("resumes", F.col("due") - F.lag("due").over(as_due) > MAX_HEADWAY_SECONDS)
+        .withColumn("stretch", F.count_if("resumes").over(as_due))
         .selectExpr(
-            *_LINE,
-            "stop_id",
-            "dt",
-            "stack(2, true, arrival_time, false, arrival_time - 60 * arrival_delay)"
-            " AS (is_actual, arrival_time)",
+            *stop_day,
+            "stretch",
+            "buses",
+            "stack(2, true, arrival_time, false, due) AS (is_actual, arrival_time)",
         )
     )
     actual = F.when(F.col("is_actual"), F.col("times")).otherwise(0)
     excess = F.col("actual_wait_seconds") - F.col("planned_wait_seconds")
     return (
-        _gaps(timings, [*_LINE, "stop_id", "is_actual"])
+        _gaps(timings, [*_LINE, "stop_id", "stretch", "is_actual"])
         .groupBy(*_LINE)
         .agg(
             F.sum(actual).alias("gap_count"),
@@ -107,6 +122,40 @@ def transfers(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     )
 
 
+def ride_times(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
+    """Per route and pair of stops, the usual ride and the buffer that covers 19 rides in 20.
+
+    Any two stops of a run make a ride, so a run costs the square of its stops. The rides are
+    counted by their duration before they are shuffled, and a long run's join is split over tasks.
+    """
+    details = ["feed_timestamp", "route_id", "arrival_time", "schedule_relationship"]
+    served = (F.col("arrival_time") > 0) & ~F.col("schedule_relationship").eqNullSafe(STOP_SKIPPED)
+    stops = materialize(
+        align_route_ids(observations(trip_updates, details).where(served), route_mapping).select(
+            *("trip_id", service_date("feed_timestamp").alias("day"), "route_id"),
+            F.struct("stop_id", "stop_sequence", "arrival_time").alias("origin"),
+        ),
+        "served-stops",
+    )
+    ends = stops.select("trip_id", "day", F.col("origin").alias("end"))
+    seconds = F.col("end.arrival_time") - F.col("origin.arrival_time")
+    onward = F.expr("end.stop_sequence > origin.stop_sequence AND end.stop_id != origin.stop_id")
+    link = ["route_id", "from_stop_id", "to_stop_id"]
+    histogram = (
+        splittable_join(stops, ends, ["trip_id", "day"], condition=onward & (seconds > 0))
+        .withColumns({"from_stop_id": F.col("origin.stop_id"), "to_stop_id": F.col("end.stop_id")})
+        .groupBy(*link, seconds.alias("seconds"))
+        .count()
+    )
+    spread = [percentile("seconds", percent).alias(f"p{percent}_seconds") for percent in (50, 95)]
+    return (
+        with_places(histogram, link, "seconds", "count")
+        .groupBy(*link)
+        .agg(F.sum("count").alias("rides"), *spread)
+        .withColumn("buffer_seconds", F.col("p95_seconds") - F.col("p50_seconds"))
+    )
+
+
 def forecast_errors(
     trip_updates: DataFrame,
     route_mapping: DataFrame,
@@ -143,8 +192,8 @@ def forecast_errors(
     )
 
 
-def _line_arrivals(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
-    arrivals = observations(trip_updates, ["arrival_time"]).where(F.col("arrival_time") > 0)
+def _line_arrivals(observed: DataFrame, trips: DataFrame) -> DataFrame:
+    arrivals = observed.where(F.col("arrival_time") > 0).withColumn("buses", F.lit(1))
     return splittable_join(arrivals, trip_details(trips, *_LINE), ["trip_id"])
 
 
@@ -157,10 +206,10 @@ def _gaps(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys, "dt").orderBy("arrival_time")
     return (
         arrivals.groupBy(*keys, "dt", "arrival_time")
-        .count()
+        .agg(F.sum("buses").alias("buses"))
         .withColumn("gap", F.col("arrival_time") - F.lag("arrival_time").over(in_order))
-        .selectExpr(*keys, "stack(2, gap, 1L, 0L, count - 1) AS (seconds, times)")
-        .where((F.col("times") > 0) & (F.col("seconds") <= MAX_HEADWAY_SECONDS))
+        .selectExpr(*keys, "stack(2, gap, 1L, 0L, buses - 1) AS (seconds, times)")
+        .where((F.col("times") > 0) & F.col("seconds").isNotNull())
     )
 
 

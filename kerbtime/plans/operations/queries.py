@@ -47,6 +47,12 @@ def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.transfers(tables["trip_updates"], tables["route_id_mapping"])
 
 
+def ride_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual ride between any two stops of a route, and the extra time to allow for it."""
+    tables = Tables(spark, data_dir)
+    return passengers.ride_times(tables["trip_updates"], tables["route_id_mapping"])
+
+
 def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the feed's arrival forecasts, by route and by how far ahead they look."""
     tables = Tables(spark, data_dir)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_late, is_on_time, is_plausible
-from kerbtime.functions.times import day_type, local_hour, service_date
+from kerbtime.functions.times import day_type, local_hour
 from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.operators.percentiles import percentile, with_places
 from kerbtime.plans.timetable.entities import trip_details
-from kerbtime.plans.warehouse.observations import observations
+from kerbtime.plans.warehouse.observations import observations, service_day_observations
 from kerbtime.plans.warehouse.staging import align_route_ids
 from kerbtime.sinks.scratch import materialize
 
@@ -23,11 +23,12 @@ def ordered_runs(trip_updates: DataFrame, *columns: str) -> OrderedGroups:
     return OrderedGroups.of(observations(trip_updates, columns), RUN_KEY, RUN_ORDER)
 
 
-def run_facts(trip_updates: DataFrame) -> DataFrame:
+def run_facts(trip_updates: DataFrame, by_service_day: bool = False) -> DataFrame:
     """One row per run; Spark computes only those of its figures that the caller goes on to use."""
     late_call = F.when(is_late(), F.struct(*RUN_ORDER))
+    observe = service_day_observations if by_service_day else observations
     return (
-        observations(trip_updates, ["feed_timestamp", "route_id"])
+        observe(trip_updates, ["feed_timestamp", "route_id"])
         .groupBy(*RUN_KEY)
         .agg(
             _at_first_stop("route_id").alias("route_id"),
@@ -53,15 +54,16 @@ def extra_running_time(
     """Per route, type of day and hour, percentiles of the minutes that runs lose on their way.
 
     Planners add the median to the running time, and cover the rest up to the 95th percentile
-    with layover. A run counts from its first observed stop to its last, if they differ.
+    with layover. A run counts from its first observed stop to its last, if they differ, and
+    may go on past midnight.
     """
     band = ["route_id", "day_type", "local_hour"]
     measured = (
         (F.col("observed_stops") > 1) & is_plausible("first_delay") & is_plausible("last_delay")
     )
     histogram = (
-        align_route_ids(run_facts(trip_updates).where(measured), route_mapping)
-        .withColumn("day_type", day_type(service_date("first_seen")))
+        align_route_ids(run_facts(trip_updates, by_service_day=True).where(measured), route_mapping)
+        .withColumn("day_type", day_type("dt"))
         .withColumn("local_hour", local_hour("first_seen"))
         .groupBy(*band, (F.col("last_delay") - F.col("first_delay")).alias("lost"))
         .count()

@@ -3,7 +3,7 @@ WITH runs AS (
            first(arrival_delay ORDER BY stop_sequence, stop_id) AS first_delay,
            last(arrival_delay ORDER BY stop_sequence, stop_id) AS last_delay,
            min(feed_timestamp) AS first_seen
-    FROM {{observations}}
+    FROM {{service_day_observations}}
     GROUP BY trip_id, dt
     HAVING count(*) > 1
 ), bands AS (

@@ -15,7 +15,12 @@ from kerbtime.functions.punctuality import on_time_pct, on_time_tally, weight_if
 from kerbtime.functions.times import local_timestamp, month_label
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.percentiles import percentile, with_places
-from kerbtime.plans.timetable.entities import is_timepoint, stop_details, takes_passengers
+from kerbtime.plans.timetable.entities import (
+    before_last_call,
+    is_timepoint,
+    stop_details,
+    takes_passengers,
+)
 from kerbtime.plans.warehouse.observations import (
     VISIT_KEY,
     identified_forecasts,
@@ -115,7 +120,7 @@ def departures_at_timepoints(
     The mart faults a bus that arrives early and then waits, although it is one that leaves early
     which strands people. Here each stop that was served counts once, by its departure.
     """
-    promised = stop_times.where(is_timepoint() & takes_passengers())
+    promised = before_last_call(stop_times.where(is_timepoint() & takes_passengers()), stop_times)
     delay = "departure_delay"
     served = F.col(delay).isNotNull() & ~F.col("schedule_relationship").eqNullSafe(STOP_SKIPPED)
     return (

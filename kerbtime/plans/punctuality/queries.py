@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.plans.punctuality import breakdowns, estimates, trends
+from kerbtime.plans.punctuality import adjustment, breakdowns, estimates, trends
 from kerbtime.plans.warehouse.mart import route_days
 from kerbtime.plans.warehouse.models import OTP_MART
 from kerbtime.plans.warehouse.observations import counted_observations
@@ -70,6 +70,11 @@ def route_otp_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.otp_margins(_counted(spark, data_dir))
 
 
+def route_otp_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punctuality of each route, day and hour with the other two held equal."""
+    return adjustment.adjusted_otp(_counted(spark, data_dir))
+
+
 def sampled_otp_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of each route's punctuality from a tenth of the stop visits."""
     return estimates.sampled_otp(*_mart_sources(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import union_all
 from kerbtime.plans.quality import audits, findings
+from kerbtime.plans.quality.profile import column_profile
 from kerbtime.session import in_parallel
 from kerbtime.sinks.scratch import new_folder
 from kerbtime.sources.schemas import FEED_TABLES
@@ -52,6 +53,14 @@ def feed_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.folder_inventory(audits.stack_feeds(Tables(spark, data_dir).feeds()))
 
 
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of both feeds by month: its nulls, its distinct and new values, its extremes."""
+    return union_all(
+        column_profile(rows).select(F.lit(feed).alias("table_name"), "*")
+        for feed, rows in Tables(spark, data_dir).feeds().items()
+    )
+
+
 def collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed was really being collected, and the gaps in between."""
     return audits.collected_periods(audits.stack_feeds(Tables(spark, data_dir).feeds()))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import in_service_area
+from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
 
@@ -22,6 +23,13 @@ def takes_passengers() -> Column:
     return ~F.col("pickup_type").eqNullSafe(NO_PICKUP)
 
 
+def before_last_call(calls: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The calls after which their trip goes on; whatever its codes, no bus leaves its last."""
+    ends = stop_times.groupBy("trip_id").agg(F.max("stop_sequence").alias("last_sequence"))
+    goes_on = F.col("stop_sequence") < F.col("last_sequence")
+    return splittable_join(calls, ends, ["trip_id"], "left_semi", goes_on)
+
+
 def trip_details(trips: DataFrame, *columns: str) -> DataFrame:
     """Each trip with the given columns of its greatest row."""
     return greatest_per_key(trips.where(F.col("trip_id").isNotNull()), ["trip_id"], columns)

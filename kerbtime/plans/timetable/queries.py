@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.plans.timetable import editions, integrity, schedule, service
-from kerbtime.sinks.scratch import new_folder
+from kerbtime.plans.timetable import editions, integrity, retiming, schedule, service
+from kerbtime.plans.timetable.rollover import Rollover
+from kerbtime.plans.timetable.unknown_trips import match_unknown_trips
+from kerbtime.sinks.scratch import Scratch, new_folder, write_table
+from kerbtime.sources import snapshots
 from kerbtime.sources.csv_tables import archived_table
 from kerbtime.sources.tables import Tables
 
@@ -73,5 +76,37 @@ def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.recomputed_delays(tables["trip_updates"], tables["stop_times"])
 
 
+def timetable_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily on-time counts of the raw snapshots, each day by the timetable then in force."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "rollover")
+    rollover = Rollover(spark, folder)
+    rollover.load(LOADED_YEAR, tables["stop_times"])
+    coming = archived_table(tables["static_files"], "stop_times", LOADED_YEAR + 1)
+    rollover.load(LOADED_YEAR + 1, coming)
+    files = snapshots.parse_bodies(tables["feed_files"].where("feed = 'trip_updates'"))
+    with Scratch(spark, "snapshots") as scratch:
+        parsed = scratch.save(files.drop("body")).rows
+        write_table(parsed.where("snapshot IS NULL").drop("snapshot"), f"{folder}/unreadable")
+        rollover.rebuild(snapshots.flatten(parsed, "trip_updates"), tables["route_id_mapping"])
+    return rollover.daily.read()
+
+
+def retimed_timetable_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A timetable moved by the usual delays, also written as a CSV file that can be loaded."""
+    tables = Tables(spark, data_dir)
+    calls = retiming.retime(tables["stop_times"], tables["trips"], tables["trip_updates"])
+    retiming.export(calls, f"{new_folder(spark, 'retimed')}/stop_times.txt")
+    return calls.select(
+        "trip_id", "stop_sequence", "stop_id", "shift_minutes", "arrival_time", "departure_time"
+    )
+
+
+def unknown_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled trip that each run with an unknown trip id most likely was."""
+    tables = Tables(spark, data_dir)
+    sources = ("trip_updates", "stop_times", "trips", "calendar", "calendar_dates")
+    return match_unknown_trips(*(tables[name] for name in sources))
+
+
 def _services(tables: Tables) -> DataFrame:
     return service.running_services(tables["calendar"], tables["calendar_dates"], *SERVICE_PERIOD)

@@ -9,6 +9,7 @@ from kerbtime.functions.geo import great_circle_metres
 from kerbtime.functions.times import clock_seconds, service_date
 from kerbtime.operators.joins import splittable_join
 from kerbtime.plans.timetable.entities import (
+    before_last_call,
     call_details,
     ordered_shape_points,
     takes_passengers,
@@ -118,6 +119,7 @@ def service_at_stops(stop_times: DataFrame, trips: DataFrame, services: DataFram
     Calls are summed up per service and route before the calendar multiplies them by its days.
     """
     calls = call_details(stop_times, "departure_time", "stop_id", "pickup_type")
+    calls = before_last_call(calls, stop_times)
     boardings = calls.where(F.col("stop_id").isNotNull() & takes_passengers())
     leaves = clock_seconds("departure_time")
     per_service = (

@@ -6,9 +6,10 @@ from kerbtime.plans.operations.passengers import excess_waits
 from kerbtime.plans.operations.runs import extra_running_time
 from kerbtime.plans.punctuality.breakdowns import departures_at_timepoints
 from kerbtime.plans.punctuality.estimates import otp_margins
+from kerbtime.plans.timetable.service import service_at_stops
 from kerbtime.session import literal_frame
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import DAY, MORNING, call, forecast, october, table
+from tests.support.rows import DAY, MIDNIGHT, MORNING, call, forecast, october, table
 
 
 def test_only_served_departures_from_promised_stops_are_judged(spark):
@@ -19,6 +20,7 @@ def test_only_served_departures_from_promised_stops_are_judged(spark):
         "no boarding": ({"pickup_type": 1}, {}),
         "skipped": ({}, {"schedule_relationship": 1}),
         "no departure": ({}, {"departure_delay": None}),
+        "end of the trip": ({"stop_sequence": 2}, {"stop_sequence": 2}),
     }
     calls = [call(stop_id=stop, **planned) for stop, (planned, _) in cases.items()]
     seen = [forecast(stop_id=stop, departure_delay=0) | said for stop, (_, said) in cases.items()]
@@ -80,3 +82,34 @@ def test_bunching_adds_to_the_wait_but_even_lateness_does_not(spark, delays, wai
     trips = table(spark, "trips", every_ten_minutes)
     found = excess_waits(table(spark, "trip_updates", every_ten_minutes * 2), trips)
     assert found.collect() == [("R", None, 2, 300.0, wait, wait - 300)]
+
+
+def test_a_late_hourly_bus_adds_to_the_wait_and_a_planned_break_does_not(spark):
+    delays = {0: 0, 3600: 20, 7200: 0, 7200 + 3601: -30}
+    arrivals = [
+        forecast(trip_id=f"T{due}", arrival_delay=delay, arrival_time=MORNING + due + 60 * delay)
+        for due, delay in delays.items()
+    ]
+    found = excess_waits(table(spark, "trip_updates", arrivals), table(spark, "trips", arrivals))
+    assert found.collect() == [("R", None, 2, 1800.0, 2000.0, 200.0)]
+
+
+def test_night_runs_are_neither_cut_at_midnight_nor_joined_with_the_next(spark):
+    seen = [
+        forecast(feed_timestamp=night + 600 * n - 900, stop_sequence=n, arrival_delay=4 * n)
+        for night in (MIDNIGHT, MIDNIGHT + DAY)
+        for n in range(4)
+    ]
+    found = extra_running_time(table(spark, "trip_updates", seen), table(spark, "route_id_mapping"))
+    assert found.collect() == [("R", "weekday", 1, 2, 12, 12, 12)]
+
+
+def test_no_bus_departs_from_the_end_of_its_trip(spark):
+    calls = [
+        call(stop_id="A", departure_time="06:30:00"),
+        call(stop_id="END", stop_sequence=2, departure_time="07:00:00"),
+    ]
+    trips = table(spark, "trips", [{"trip_id": "T", "route_id": "R", "service_id": "daily"}])
+    services = literal_frame(spark, [("daily", october(1))], "service_id string, service_date date")
+    found = service_at_stops(table(spark, "stop_times", calls), trips, services)
+    assert found.collect() == [(october(1), "A", 1, 1, 23_400, 23_400)]

@@ -23,7 +23,16 @@ def test_each_fault_is_counted_and_a_snapshot_with_several_is_faulty_once(spark)
         reading(5, vehicle_id=None),
     ]
     found = tracker_faults(table(spark, "vehicle_position", rows * 2))
-    assert found.collect() == [("V", 5, 2, 1, 1, 1, 1, 60.0)]
+    assert found.collect() == [("V", 5, 2, 1, 1, 1, 1, 0, 60.0)]
+
+
+def test_a_repeated_reading_is_frozen_at_once_but_a_standing_bus_is_not(spark):
+    times = [MORNING + 30 * step for step in range(4)]
+    rows = [position(feed_timestamp=when, vehicle_timestamp=MORNING, speed=None) for when in times]
+    rows += [position(feed_timestamp=at, vehicle_timestamp=at, vehicle_id="W") for at in times]
+    found = tracker_faults(table(spark, "vehicle_position", rows * 2))
+    shown = found.select("vehicle_id", "frozen", "clock_slow", "faulty_pct")
+    assert_same_rows(shown.collect(), [("V", 3, 0, 75.0), ("W", 0, 0, 0.0)])
 
 
 def test_each_passing_meets_the_last_report_of_its_service_day(spark):
