@@ -25,7 +25,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_size: float, branching: int) -> Self:
-        """Split the sample again and again, until a node has ``leaf_size`` vectors or equal ones."""
+        """Split the sample until each node has at most ``leaf_size`` vectors, or equal ones."""
         random = np.random.default_rng(0)
         centres, luck, children = [sample.mean(axis=0)], [0.0], [range(0)]
         unsplit = [(0, sample)]
@@ -52,8 +52,8 @@ class KMeansTree:
         while moving:
             node, rows = moving.pop()
             if below := self.children[node]:
-                leaves[rows] = below.start + _nearest(vectors[rows], self.centres[below])
-                moving += [(child, rows[leaves[rows] == child]) for child in np.unique(leaves[rows])]
+                leaves[rows] = reached = below.start + _nearest(vectors[rows], self.centres[below])
+                moving += [(child, rows[reached == child]) for child in np.unique(reached)]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:

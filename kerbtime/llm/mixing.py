@@ -39,7 +39,7 @@ class Turn(NamedTuple):
 
 
 def pfair_period(weights: Mapping[Source, int]) -> list[Turn]:
-    """One period of the schedule, by slot. Of equal deadlines, the source named first goes first."""
+    """One period of the schedule, by slot. Equal deadlines go in the order of the sources."""
     period = sum(weights.values())
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("Weights must be whole numbers, such as percentages, and not negative.")

@@ -150,9 +150,8 @@ def _promising_pairs(members: DataFrame, profiles: DataFrame, sketch: OrderMinHa
     Every bucket is cut into blocks in another way, so the pairs reach all over a large class.
     """
     block = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n_members") / SCOUTED_MEMBERS))
-    scouted = members.join(profiles.drop("text"), "doc_id").withColumns(
-        {"tile": block, "class_id": F.col("doc_id"), "side": F.col("doc_id"), "shared": F.col("size")}
-    )
+    scouted = members.join(profiles.drop("text"), "doc_id").withColumn("tile", block)
+    scouted = scouted.selectExpr("*", "doc_id AS class_id", "doc_id AS side", "size AS shared")
     partners = F.array(F.max(F.struct("bound", "b"))["b"], F.min("b"))
     return (
         _pairs_in_tiles(scouted, sketch.threshold, _likeliest_and_earliest)
@@ -178,9 +177,8 @@ def _linkable(profiles: DataFrame, sketch: OrderMinHash) -> DataFrame:
 
     This empties the buckets of texts that have nothing in common but a passage of boilerplate.
     """
-    holders = map_portions(
-        profiles.select("doc_id", "text"), partial(_held_shingles, sketch), "shingle long, doc_id long"
-    )
+    texts = profiles.select("doc_id", "text")
+    holders = map_portions(texts, partial(_held_shingles, sketch), "shingle long, doc_id long")
     unshared = (
         holders.groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.llm.arrays import bounds_of, ranges
+from kerbtime.llm.arrays import bounds_of
 from kerbtime.llm.corpus import one_per_id
 from kerbtime.llm.kmeans_tree import KMeansTree
 from kerbtime.llm.tasks import Columns, column_function, map_partitions
@@ -61,10 +61,11 @@ class VectorIndex:
         branching: int = 16,
         sample_values: int = 1 << 22,
     ) -> Self:
-        """Index every row. The tree is fitted on a sample of ``sample_values`` components in all."""
+        """Index every row. The tree is fitted on a sample of ``sample_values`` components."""
         spark, usable = vectors.sparkSession, _usable(vectors)
         n_rows, size = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_values // (size or 1) + 1)
+        n_drawn = max(sample_values // (size or 1), 1)
+        drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_drawn)
         sample = _matrix(drawn.toArrow()["embedding"], size) if n_rows else np.zeros((1, 1))
         leaf_samples = max(leaf_rows * len(sample) / max(n_rows, 1), MIN_LEAF_SAMPLES)
         fitted = KMeansTree.fit(sample, leaf_samples, branching)
@@ -78,7 +79,7 @@ class VectorIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, max_queries: int = 256
     ) -> Calibration:
-        """Widen the visits until a sample of the queries beats ``recall`` by two standard errors."""
+        """Widen the visits until some of the queries beat ``recall`` by two standard errors."""
         tree = self.tree.value
         drawn = _usable(queries).orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id")
         sample = drawn.limit(max_queries).toArrow()
@@ -98,18 +99,18 @@ class VectorIndex:
             visits = math.ceil(visits * 1.1)
 
     def search(self, queries: DataFrame, k: int, visits: int, block_rows: int = 8192) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` nearest found.
+        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` nearest found.
 
         A query never finds the row with its own id, and ties go to the smaller id. It visits more
         leaves if these hold too few rows, so it returns fewer than ``k`` only if there are no more.
         """
         size = self.tree.value.centres.shape[1]
-        sizes, firsts = (F.lit(numbers) for numbers in (self.leaf_sizes, bounds_of(self.leaf_sizes)))
+        sizes, firsts = F.lit(self.leaf_sizes), F.lit(bounds_of(self.leaf_sizes))
         place = firsts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf")])
         # Of equal vectors, only the first few can be among anyone's nearest.
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         rows = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        rows = rows.select("vec_id", "embedding", "leaf", F.floor(place / block_rows).alias("block"))
+        rows = rows.drop("copy").withColumn("block", F.floor(place / block_rows))
 
         def search_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
             return pa.table(_nearest(visitors, block, _visited_leaves(visitors, block), size, k))
@@ -123,7 +124,8 @@ class VectorIndex:
             copies = splittable_join(rows, crowds, ["block"]).withColumn(
                 "crowd", F.explode(F.sequence(F.lit(0), F.col("crowds") - 1))
             )
-            left, right = (side.drop("crowds").groupBy("block", "crowd") for side in (visitors, copies))
+            task = ["block", "crowd"]
+            left, right = (side.drop("crowds").groupBy(task) for side in (visitors, copies))
             found = _best(left.cogroup(right).applyInArrow(search_block, _FOUND), k)
             return materialize(found.select("query_id", "rank", "vec_id", "score"), "neighbours")
 
@@ -139,7 +141,8 @@ class VectorIndex:
 
     def _routed(self, queries: DataFrame, k: int, visits: int, block_rows: int) -> DataFrame:
         """Each query once for every ``block`` that holds any of its ``leaves``."""
-        tree, sizes, firsts = self.tree, self.leaf_sizes.tolist(), bounds_of(self.leaf_sizes).tolist()
+        tree, sizes = self.tree, self.leaf_sizes.tolist()
+        firsts = bounds_of(self.leaf_sizes).tolist()
 
         def route(query: np.ndarray) -> list[tuple[int, list[int]]]:
             blocks, n_seen = {}, 0

@@ -36,7 +36,7 @@ class OrderMinHash:
     bands: int = 32
 
     def shingles(self, texts: pa.Array) -> list[np.ndarray]:
-        """Per text, the hashes of its shingles in order; case and ASCII punctuation do not count."""
+        """Per text, its shingles' hashes in order; case and ASCII punctuation do not count."""
         return Words.of(pc.utf8_lower(texts)).shingles(self.shingle_words)
 
     def band_keys(self, shingles: list[np.ndarray]) -> list[np.ndarray]:

@@ -123,15 +123,16 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
 
 
 def term_bags(texts: pa.Array) -> np.ndarray:
-    """For each text and term, the root of its count; that keeps a text's length out of its angle."""
+    """For each text and term, the root of its count, which keeps length out of the angles."""
     tokens = Words.of(texts, TOKENS)
     data = np.frombuffer(tokens.data, np.uint8)
     owner = np.repeat(np.arange(len(texts)), tokens.counts)
     size_class = np.minimum(np.frexp(tokens.stops - tokens.starts)[1], _SHAPES[2]) - 1
     ends = _CLASS_OF_BYTE[data[tokens.starts]], _CLASS_OF_BYTE[data[tokens.stops - 1]]
+    shapes = np.ravel_multi_index((*ends, size_class), _SHAPES)
     counts = [
         _counted(owner, (tokens.hashes % TOKEN_TERMS).astype(np.int64), len(texts), TOKEN_TERMS),
-        _counted(owner, np.ravel_multi_index((*ends, size_class), _SHAPES), len(texts), SHAPE_TERMS),
+        _counted(owner, shapes, len(texts), SHAPE_TERMS),
         _repeats(tokens, owner),
     ]
     return np.sqrt(np.hstack(counts), dtype=np.float32)
@@ -142,7 +143,7 @@ def _counted(owner: np.ndarray, terms: np.ndarray, n_texts: int, n_terms: int) -
 
 
 def _repeats(tokens: Words, owner: np.ndarray) -> np.ndarray:
-    """Per text: its distinct triples of tokens, its repeated ones, and tokens said twice running."""
+    """Per text: its distinct triples of tokens, its repeated ones, and its doubled tokens."""
     triples = tokens.shingles(3)
     repeated = np.array([np.count_nonzero(np.diff(np.sort(own)) == 0) for own in triples])
     stutters = (tokens.hashes[1:] == tokens.hashes[:-1]) & (owner[1:] == owner[:-1])

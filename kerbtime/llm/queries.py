@@ -94,7 +94,8 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest embeddings of every twentieth one, by inner product."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asked, NEIGHBOURS)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def balanced_mixture(docs: DataFrame) -> DataFrame:
-    """Places in a mixture of ``MIXTURE_SHARE`` of the text, for which the largest sources give way."""
+    """Places in a mixture of ``MIXTURE_SHARE`` of the text; the largest sources give way."""
     sizes = mixing.source_sizes(docs)
     budget = MIXTURE_SHARE * sum(sizes.values())
     return mixing.interleave(docs, mixing.balanced_weights(sizes, budget), budget=budget)
@@ -133,5 +134,5 @@ def _quality_held_out() -> Column:
 
 
 def _verdict(held_out: Column, threshold: float) -> list[Column]:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")]
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted]

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import lru_cache
 from pathlib import Path
 from typing import Any
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from kerbtime.llm.arrays import bounds_of, chunks
+from kerbtime.session import settings
 from kerbtime.sinks import folders
 from kerbtime.sinks.scratch import new_folder
 
@@ -25,8 +26,6 @@ PORTION_BYTES = 1 << 19
 # What a row counts for besides its text, so that a portion of empty texts is bounded too.
 ROW_BYTES = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Columns = Mapping[str, Any]
 
 
@@ -50,15 +49,9 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folders.full_uri(spark, path))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark frees a query's shuffle files when it ends, not some time later."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

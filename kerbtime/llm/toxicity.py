@@ -86,11 +86,11 @@ def learn_lexicon(
     max_examples: int = 40_000,
     max_terms: int = 2_000,
 ) -> dict[str, float]:
-    """Extend ``base`` by the words and stems that explain ``labels`` (``doc_id``, ``label`` 0 or 1).
+    """Extend ``base`` by the words and stems that explain ``labels``, as in ``labelled_sample``.
 
-    At most ``max_examples`` labelled documents are drawn and ``max_terms`` candidates weighed, which
-    bounds the fit. Copies of a text count once. Weights of ``base`` may rise but never fall, and
-    without toxic examples they are all that is returned. The terms come in their folded spelling.
+    At most ``max_examples`` labelled documents are drawn and ``max_terms`` candidates weighed,
+    which bounds the fit. Copies of a text count once. Weights of ``base`` may rise but never fall,
+    and without toxic examples they are all that is returned. Terms come in their folded spelling.
     """
     least = {folded_term(term): weight for term, weight in base.items()}
     with Scratch(docs.sparkSession, "lexicon") as scratch:
@@ -147,7 +147,7 @@ def _candidates(sample: DataFrame, max_terms: int) -> list[str]:
         .orderBy(F.desc(toxic * F.pow(toxic / seen, 4)), "term")
     )
     # A stem that was seen no more often than the next longer term that it begins adds nothing.
-    best = sorted(ranked.take(max_terms), key=lambda row: (row.term.rstrip("*"), "*" not in row.term))
+    best = sorted(ranked.take(max_terms), key=lambda row: (row.term.rstrip("*"), -len(row.term)))
     return [
         row.term
         for row, longer in zip_longest(best, best[1:])
