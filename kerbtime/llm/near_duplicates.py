@@ -32,7 +32,7 @@ from kerbtime.llm.tasks import Columns, map_partitions, map_portions, releasing_
 from kerbtime.operators.components import connected_components
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.sizes import broadcast_if_small
-from kerbtime.sinks.scratch import Scratch, materialize
+from kerbtime.sinks.scratch import materialize, new_folder, temporary_tables, write_table
 
 # A task sees about this many members of a bucket at a time: while looking for promising partners,
 # and from each of two blocks while looking for the remaining ones.
@@ -53,13 +53,11 @@ def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash | None = None)
     """
     spark, sketch = docs.sparkSession, sketch or OrderMinHash()
     texts = texts_by_id(docs)
-    with releasing_shuffles(spark), Scratch(spark, "near-duplicates") as scratch:
-        sketches = scratch.save(
-            map_portions(
-                texts, partial(_sketched, sketch), "doc_id long, digest binary, keys array<long>"
-            )
-        ).rows
-        classes = _linked_classes(texts, sketches, sketch, scratch)
+    folder = new_folder(spark, "classes")
+    with releasing_shuffles(spark), temporary_tables(spark, "near-duplicates"):
+        schema = "doc_id long, digest binary, keys array<long>"
+        sketches = materialize(map_portions(texts, partial(_sketched, sketch), schema), "sketches")
+        classes = _linked_classes(texts, sketches, sketch)
         originals = sketches.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
@@ -69,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash | None = None)
         sizes = classed.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
         sized = splittable_join(classed, sizes, ["class_id"])
         result = splittable_join(sketches.select("doc_id", "digest"), sized, ["digest"])
-        return materialize(result.select("doc_id", "class_id", "class_size"), "classes")
+        return write_table(result.select("doc_id", "class_id", "class_size"), folder).rows
 
 
 def drop_near_duplicates(docs: DataFrame, sketch: OrderMinHash | None = None) -> DataFrame:
@@ -78,28 +76,22 @@ def drop_near_duplicates(docs: DataFrame, sketch: OrderMinHash | None = None) ->
     return without_ids(docs, near_duplicate_classes(docs, sketch).where("doc_id != class_id"))
 
 
-def _linked_classes(
-    texts: DataFrame, sketches: DataFrame, sketch: OrderMinHash, scratch: Scratch
-) -> DataFrame:
+def _linked_classes(texts: DataFrame, sketches: DataFrame, sketch: OrderMinHash) -> DataFrame:
     """``doc_id`` and ``class_id`` of the distinct texts that share a bucket with another."""
-
-    def save(rows: DataFrame) -> DataFrame:
-        return scratch.save(rows).rows
-
-    members = save(_shared_buckets(sketches))
-    ids = save(members.select("doc_id").distinct())
-    profiles = save(
-        map_portions(
-            texts.join(broadcast_if_small(ids), "doc_id"),
-            partial(_profiled, sketch),
-            "doc_id long, text string, size long, bitmap binary",
-        )
+    members = materialize(_shared_buckets(sketches), "members")
+    ids = materialize(members.select("doc_id").distinct(), "ids")
+    profiles = map_portions(
+        texts.join(broadcast_if_small(ids), "doc_id"),
+        partial(_profiled, sketch),
+        "doc_id long, text string, size long, bitmap binary",
     )
-    first_links = save(_verified(_promising_pairs(members, profiles, sketch), profiles, sketch))
-    classes = save(_components(ids, first_links))
+    profiles = materialize(profiles, "profiles")
+    first_links = _verified(_promising_pairs(members, profiles, sketch), profiles, sketch)
+    classes = materialize(_components(ids, first_links), "classes")
 
-    contested = save(_contested(members.join(classes, "doc_id")))
-    linkable = save(_linkable(profiles.join(contested, "doc_id", "left_semi"), sketch))
+    contested = materialize(_contested(members.join(classes, "doc_id")), "contested")
+    linkable = _linkable(profiles.join(contested, "doc_id", "left_semi"), sketch)
+    linkable = materialize(linkable, "linkable")
     last_links = _verified(_remaining_pairs(contested, linkable, sketch), profiles, sketch)
     for end in "ab":
         named = classes.select(F.col("doc_id").alias(end), "class_id")

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 from kerbtime.llm.arrays import bounds_of, chunks
 from kerbtime.session import settings
 from kerbtime.sinks import folders
-from kerbtime.sinks.scratch import new_folder
+from kerbtime.sinks.scratch import new_folder, shared_root
 
 # The arrays derived from this much text still fit a processor's cache.
 PORTION_BYTES = 1 << 19
@@ -39,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, package.name)}.zip"
+    path = f"{new_folder(spark, package.name, shared_root(spark))}.zip"
     file_system, location = folders.locate(spark, path)
     stream = file_system.create(location)
     try:
