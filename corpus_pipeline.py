@@ -14,7 +14,7 @@ from kerbtime.llm.mixing import keep_selected
 from kerbtime.llm.near_duplicates import drop_near_duplicates
 from kerbtime.llm.quality import keep_good
 from kerbtime.llm.queries import GOOD_QUALITY, balanced_mixture, quality_model, written_tokens
-from kerbtime.sinks.scratch import Scratch, materialize, new_folder
+from kerbtime.sinks.scratch import Scratch, materialize, new_folder, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus") as scratch:
-        for _, stage in earlier:
-            docs = scratch.save(stage(spark, docs, sf_dir)).rows
+        for name, stage in earlier:
+            with temporary_tables(spark, name):
+                docs = scratch.save(stage(spark, docs, sf_dir)).rows
         return materialize(last_stage(spark, docs, sf_dir), last_name)
