@@ -5,8 +5,9 @@ tables ``labels`` and ``benchmark``. All but the last return those documents' ow
 columns pass through and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import read_table
 from kerbtime.llm.decontamination import drop_contaminated
@@ -14,6 +15,7 @@ from kerbtime.llm.mixing import keep_selected
 from kerbtime.llm.near_duplicates import drop_near_duplicates
 from kerbtime.llm.quality import keep_good
 from kerbtime.llm.queries import GOOD_QUALITY, balanced_mixture, quality_model, written_tokens
+from kerbtime.session import start_session
 from kerbtime.sinks.scratch import Scratch, materialize, new_folder, temporary_tables
 
 
@@ -37,10 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_selected(docs, balanced_mixture(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files; return each id's place and checksum in them, and their ``folder``."""
-    folder = new_folder(spark, "tokens")
-    return written_tokens(docs, folder).withColumn("folder", F.lit(folder))
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
+) -> DataFrame:
+    """Write the token files, and return each id's place and checksum in them; null is empty."""
+    return written_tokens(docs, token_folder or new_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -52,12 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result in the shared folder for the next.
+
+    The token files go to ``token_folder``, which must be new; by default also to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus") as scratch:
         for name, stage in earlier:
             with temporary_tables(spark, name):
                 docs = scratch.save(stage(spark, docs, sf_dir)).rows
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(last_stage(spark, docs, sf_dir, token_folder), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    options = parser.parse_args()
+    print(run(start_session(), options.tables, options.tokens).count(), "documents written")
