@@ -53,9 +53,9 @@ def test_stage_by_stage(spark, folder, tmp_path):
     assert sorted(kept["tokens"]) == sorted(kept["mixing"])
 
 
-def test_a_run_leaves_token_files_of_most_of_the_sample_corpus(spark, samples):
-    index = corpus_pipeline.run(spark, str(samples / "sf0.001"))
-    stored = by_id(read_tokens(spark, index.first().folder))
+def test_a_run_leaves_token_files_of_most_of_the_sample_corpus(spark, samples, tmp_path):
+    index = corpus_pipeline.run(spark, str(samples / "sf0.001"), f"{tmp_path}/tokens")
+    stored = by_id(read_tokens(spark, f"{tmp_path}/tokens"))
     assert by_id(index).keys() == stored.keys() and 100 < len(stored) < 170
 
 
