@@ -1,4 +1,6 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing, tokens.
 
-The rest of the library does not depend on this subpackage.
+Every operator reads whole texts, however long, gives no rows for an empty table, and looks only at
+the columns that it names, so others may be called anything. What it makes of nulls, ties and
+repeated rows is stated with it. The rest of the library does not depend on this subpackage.
 """

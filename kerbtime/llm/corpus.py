@@ -1,6 +1,6 @@
 """The tables of a corpus, and the handling of ids that all its operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.operators.joins import splittable_join
@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def valid_text() -> Column:
+    """The ``text`` column, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Drop the rows without an id; of those that share one, keep that of the greatest content.
 
@@ -28,7 +33,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """One ``text`` for each integer ``doc_id``, chosen as by ``one_per_id``."""
-    return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    return one_per_id(docs.select(F.col("doc_id").cast("long"), valid_text()))
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max("label").cast("int").alias("label"))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     present = splittable_join(known, texts.select("doc_id").distinct(), ["doc_id"], "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     examples = texts.join(F.broadcast(drawn), "doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.arrays import ranges
-from kerbtime.llm.corpus import one_per_id, texts_by_id, without_ids
+from kerbtime.llm.corpus import one_per_id, texts_by_id, valid_text, without_ids
 from kerbtime.llm.spans import merge_spans
 from kerbtime.llm.tasks import column_function
 from kerbtime.llm.words import Words, run_hashes
@@ -85,11 +85,13 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     ``benchmark`` has ``item_id`` and ``text``. ``gram`` changes the work, never the result. A null
     text has no words. Items may repeat, and one without an id hits words but is not listed.
     Documents without an id are left out, and of those that share one the greatest text counts.
+    Texts are read whole, other columns are ignored, and an empty benchmark hits nothing.
     """
     spark = docs.sparkSession
 
     def winnowed(rows: DataFrame, key: str, work: Callable[[pa.Array], list]) -> DataFrame:
-        seeded = rows.select(key, column_function(spark, work, _WINNOWED)("text").alias("found"))
+        found = column_function(spark, work, _WINNOWED)(valid_text())
+        seeded = rows.select(key, found.alias("found"))
         return materialize(seeded.select(key, "found.*"), "winnowed")
 
     items = winnowed(benchmark, "item_id", lambda texts: _item_seeds(texts, window, gram))

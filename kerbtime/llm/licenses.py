@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     - ``licenses``: the sorted ids of all licences found, in the entire text or in a part;
     - ``kind``: the strictest of their kinds, or ``unknown``.
 
-    Rows that share an id, or have none, are one document with the least of their digests.
+    Rows that share an id, or have none, are one document with the least of their digests. Other
+    columns are ignored, an empty table gives no rows, and an empty catalogue no findings.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = (

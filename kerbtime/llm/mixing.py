@@ -100,7 +100,9 @@ def interleave(
     out leaves its slots empty; without a budget the mixture ends at the first such slot.
 
     A null source is a source like any other. Rows of a source without weight have no slot and are
-    not selected. Null and negative sizes count as 0, and repeated rows each get a place.
+    not selected. Null and negative sizes count as 0, and repeated rows each get a place. A text
+    longer than a block fills its source's next blocks too. Other columns are ignored, and an empty
+    table gives no rows.
     """
     turns = pfair_period(weights)
     if budget is None:

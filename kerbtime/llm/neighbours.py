@@ -45,7 +45,8 @@ class VectorIndex:
 
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or
     non-finite component. Of rows that share an id the greatest vector counts. A shorter vector is
-    filled up with zeros. All of this holds for queries too.
+    filled up with zeros, and other columns are ignored. All of this holds for queries too. An empty
+    index, or no queries, give no rows.
     """
 
     rows: DataFrame

@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add each row's ``score``, from 0 to 1, which depends on its whole ``text`` and nothing else.
 
     A text that resembles no example scores 0: one that is null or blank, or any text if there were
-    no examples. Repeated rows stay, and a column called ``score`` is replaced.
+    no examples. Repeated rows stay, an empty table stays empty, and any ``score`` is replaced.
     """
     return docs.withColumn("score", _score(docs, model))
 

@@ -60,7 +60,8 @@ def write_tokens(
 
     ``folder`` must be new, and reachable from every executor. ``by_word`` is for tokenizers that
     drop white space; see ``WordEncoder``. A null or empty text is its end id alone. Rows without
-    an id are left out, and of rows that share one the greatest text is written.
+    an id are left out, and of rows that share one the greatest text is written. No text is cut
+    short, other columns are ignored, and an empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     if folders.exists(spark, folder):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.llm.corpus import labelled_sample
+from kerbtime.llm.corpus import labelled_sample, valid_text
 from kerbtime.llm.lexicon import Matcher, folded_term, folded_words
 from kerbtime.llm.tasks import Columns, column_function, map_partitions, map_portions, portions
 from kerbtime.sinks.scratch import Scratch
@@ -56,7 +56,7 @@ def score_toxicity(
     """Add each row's ``score``, from 0 to 1, and the sorted ``terms`` found in its whole ``text``.
 
     Terms and exceptions are written as ``Matcher`` takes them. A null or empty text scores 0.
-    Repeated rows stay, and columns of the added names are replaced.
+    Repeated rows stay, an empty table stays empty, and columns of the added names are replaced.
     """
     if any(weight < 0 for weight in lexicon.values()):
         raise ValueError("Weights must not be negative; name harmless phrases as exceptions.")
@@ -73,7 +73,7 @@ def score_toxicity(
         docs.sparkSession,
         lambda texts: [judged(text) for text in texts.to_pylist()],
         "struct<score: double, terms: array<string>>",
-    )("text")
+    )(valid_text())
     return docs.withColumns({"score": verdict["score"], "terms": verdict["terms"]})
 
 

@@ -32,11 +32,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` has a ``rule`` such as ``example.com/en/`` and a ``verdict``, allow or block; other
     rows are ignored. A rule fits its host and all subdomains if the URL's path starts with its own.
     The longest wins, then the one with the longer host, then block. Where none fits, ``rule`` is
-    null and the verdict is ``default``. Repeated rows stay; columns of these names are replaced.
+    null and the verdict is ``default``. Repeated rows stay, an empty table stays empty, and
+    columns of the added names are replaced.
     """
     rules = _parsed(rules)
     depths = sorted(depth for (depth,) in rules.select("depth").distinct().collect())
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    url = F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     located = pages.drop("rule", "verdict").withColumns(
         {
             "host": _lower(F.regexp_extract(url, "://([^/?#]*)", 1)),
