@@ -17,7 +17,7 @@ from kerbtime.llm.token_files import read_tokens, write_tokens
 from kerbtime.llm.toxicity import learn_lexicon, score_toxicity
 from kerbtime.llm.url_filter import ALLOW, BLOCK, judge_urls
 from kerbtime.session import literal_frame
-from kerbtime.sinks.scratch import new_folder
+from kerbtime.sinks.scratch import materialize, new_folder
 
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
@@ -111,9 +111,11 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def balanced_mixture(docs: DataFrame) -> DataFrame:
     """Places in a mixture of ``MIXTURE_SHARE`` of the text; the largest sources give way."""
-    sizes = mixing.source_sizes(docs)
+    measured = materialize(docs.select("doc_id", "source", F.length("text").alias("size")), "sizes")
+    sizes = mixing.source_sizes(measured, F.col("size"))
     budget = MIXTURE_SHARE * sum(sizes.values())
-    return mixing.interleave(docs, mixing.balanced_weights(sizes, budget), budget=budget)
+    weights = mixing.balanced_weights(sizes, budget)
+    return mixing.interleave(measured, weights, budget=budget, size=F.col("size"))
 
 
 def written_tokens(docs: DataFrame, folder: str) -> DataFrame:
