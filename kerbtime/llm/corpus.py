@@ -46,6 +46,16 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.join(ids, kept["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def draw(rows: DataFrame, lot: Column, count: int, n_rows: int | None = None) -> DataFrame:
+    """A repeatable sample: the ``count`` rows of the least ``lot``, a 64-bit hash of their key.
+
+    Only about twice as many pass a first filter, so that not every task sends in that many.
+    """
+    share = (2 * count + 100) / max(rows.count() if n_rows is None else n_rows, 1)
+    cutoff = min(int(2**64 * share), 2**64 - 1) - 2**63
+    return rows.where(lot <= cutoff).orderBy(lot).limit(count)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, drawn by a hash of id.
 
@@ -59,6 +69,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     )
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     present = splittable_join(known, texts.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = draw(present, F.xxhash64("doc_id"), max_rows)
     examples = texts.join(F.broadcast(drawn), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.llm.arrays import bounds_of
-from kerbtime.llm.corpus import one_per_id
+from kerbtime.llm.corpus import draw, one_per_id
 from kerbtime.llm.kmeans_tree import KMeansTree
 from kerbtime.llm.tasks import Columns, column_function, map_partitions
 from kerbtime.operators.joins import splittable_join
@@ -66,7 +66,7 @@ class VectorIndex:
         spark, usable = vectors.sparkSession, _usable(vectors)
         n_rows, size = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         n_drawn = max(sample_values // (size or 1), 1)
-        drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_drawn)
+        drawn = draw(usable, F.xxhash64("vec_id"), n_drawn, n_rows)
         sample = _matrix(drawn.toArrow()["embedding"], size) if n_rows else np.zeros((1, 1))
         leaf_samples = max(leaf_rows * len(sample) / max(n_rows, 1), MIN_LEAF_SAMPLES)
         fitted = KMeansTree.fit(sample, leaf_samples, branching)
@@ -82,8 +82,7 @@ class VectorIndex:
     ) -> Calibration:
         """Widen the visits until some of the queries beat ``recall`` by two standard errors."""
         tree = self.tree.value
-        drawn = _usable(queries).orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id")
-        sample = drawn.limit(max_queries).toArrow()
+        sample = draw(_usable(queries), F.xxhash64("vec_id", F.lit(1)), max_queries).toArrow()
         truth = self._brute_force(sample, k).groupBy("query_id").agg(F.collect_list("leaf"))
         true_leaves = dict(truth.collect())
         vectors = _matrix(sample["embedding"], tree.centres.shape[1])

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.llm.corpus import draw
 from kerbtime.llm.tasks import Columns, column_function, map_partitions
 from kerbtime.operators.joins import splittable_join
+from kerbtime.sinks.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLES_PER_RANGE = 32
@@ -44,11 +46,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             "path": F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1),
         }
     )
-    fitting = _range_join(_probes(located.select("host", "path").distinct(), depths), rules)
+    probes = _probes(located.select("host", "path").distinct(), depths)
     strength = F.struct(
         F.length("rule"), F.length(F.substring_index("rule", "/", 1)), "rule", "verdict"
     )
-    winners = fitting.groupBy("host", "path").agg(F.max(strength).alias("winner"))
+    with Scratch(pages.sparkSession, "url-keys") as scratch:
+        entries = scratch.save(probes.unionByName(rules.drop("depth"), allowMissingColumns=True))
+        fitting = _range_join(entries.rows, entries.row_count).groupBy("host", "path")
+        winners = materialize(fitting.agg(F.max(strength).alias("winner")), "url-rules")
     packed = located.select("host", "path", F.struct("*").alias("page"))
     return splittable_join(packed, winners, ["host", "path"], "left").select(
         "page.*", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
@@ -96,12 +101,12 @@ def _probes(places: DataFrame, depths: list[int]) -> DataFrame:
     )
 
 
-def _range_join(probes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The innermost rule around each probe that has any."""
-    spark = probes.sparkSession
+def _range_join(entries: DataFrame, n_entries: int) -> DataFrame:
+    """The innermost rule around each probe that has any; the entries are both of them."""
+    spark = entries.sparkSession
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = probes.unionByName(rules.drop("depth"), allowMissingColumns=True)
-    sample = entries.select("key").orderBy(F.xxhash64("key")).take(n_ranges * SAMPLES_PER_RANGE)
+    n_drawn = n_ranges * SAMPLES_PER_RANGE
+    sample = draw(entries.select("key"), F.xxhash64("key"), n_drawn, n_entries).collect()
     cuts = sorted(key for (key,) in sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
     overlapped = column_function(spark, partial(_overlapped_ranges, cuts), "array<int>")
     merged = (

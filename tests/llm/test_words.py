@@ -3,8 +3,9 @@
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from kerbtime.llm.corpus import labelled_sample, one_per_id
+from kerbtime.llm.corpus import draw, labelled_sample, one_per_id
 from kerbtime.llm.tasks import portions
 from kerbtime.llm.words import Words
 from kerbtime.session import literal_frame
@@ -44,6 +45,11 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(1, "b"), (2, None)]
 
 
+def test_the_first_filter_of_a_draw_changes_nothing(spark):
+    rows, lot = spark.range(50_000), F.xxhash64("id")
+    assert draw(rows, lot, 300).collect() == rows.orderBy(lot).take(300)
+
+
 def test_the_labelled_sample_is_bounded_and_takes_only_documents_that_are_there(spark):
     docs = documents(spark, [(number, "text") for number in range(20)] * 2)
     labels = [(number, 1) for number in range(10, 500)] + [(1, None), (2, 7), (None, 1)]
