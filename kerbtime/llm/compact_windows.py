@@ -43,20 +43,33 @@ def compact_windows(
     return tuple(np.hstack(nodes))
 
 
+def contained(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each value is among the others; on short arrays this is much faster than ``isin``."""
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
+def full_windows(found: np.ndarray, width: int, needed: int) -> np.ndarray:
+    """Whether the window that begins at each place holds ``needed`` found tokens."""
+    passed = bounds_of(found)
+    return passed[width:] - passed[:-width] >= needed
+
+
 def similar_stretches(
     own: np.ndarray, source: np.ndarray, verbatim: np.ndarray, width: int, needed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the stretches of ``own``, ``width`` or longer, that a source repeats.
 
-    A stretch is a union of windows. Each is ``verbatim``, as flagged by its start, or has ``needed``
-    tokens that the source has at one offset, give or take the few that may be missing. A window
-    counts from its first such token to its last.
+    A stretch is a union of windows. Each is ``verbatim``, as flagged by its start, or has
+    ``needed`` tokens that the source has at one offset, give or take the few that may be missing.
+    A window counts from its first such token to its last.
     """
+    if verbatim.all():
+        return np.array([0]), np.array([len(own)])
     distinct, first_place = np.unique(source, return_index=True)
     at = np.minimum(distinct.searchsorted(own), len(distinct) - 1)
     found = distinct[at] == own
-    passed = bounds_of(found)
-    doubtful = np.flatnonzero((passed[width:] - passed[:-width] >= needed) & ~verbatim)
+    doubtful = np.flatnonzero(full_windows(found, width, needed) & ~verbatim)
 
     offsets = np.where(found, first_place[at] - np.arange(len(own)), 2 * MAX_TOKENS)
     offsets = sliding_window_view(offsets.astype(np.int32), width)[doubtful]
@@ -67,6 +80,6 @@ def similar_stretches(
 
     opened = np.concatenate([exact, near + matched.argmax(axis=1)])
     closed = np.concatenate([exact, near - matched[:, ::-1].argmax(axis=1)]) + width
-    steps = np.bincount(opened, minlength=len(own) + 1) - np.bincount(closed, minlength=len(own) + 1)
+    steps = np.subtract(*(np.bincount(ends, minlength=len(own) + 1) for ends in (opened, closed)))
     starts, stops = true_runs(np.cumsum(steps) > 0)
     return starts[stops - starts >= width], stops[stops - starts >= width]

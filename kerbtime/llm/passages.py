@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from kerbtime.llm.alignment import matches_needed
 from kerbtime.llm.arrays import bounds_of, odd_factors, ranges
-from kerbtime.llm.compact_windows import MAX_TOKENS, compact_windows, similar_stretches
+from kerbtime.llm.compact_windows import (
+    MAX_TOKENS,
+    compact_windows,
+    contained,
+    full_windows,
+    similar_stretches,
+)
 from kerbtime.llm.corpus import texts_by_id
 from kerbtime.llm.spans import deep_overlaps, merge_spans
 from kerbtime.llm.tasks import Columns, map_portions, releasing_shuffles
@@ -67,7 +73,8 @@ def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFr
 
     Case and ASCII punctuation do not count, nor does what a document repeats of itself. Null and
     short texts have no passages. Rows without an id are left out, and of those that share one the
-    greatest text counts.
+    greatest text counts. Texts are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     spark, search = docs.sparkSession, search or PassageSearch()
     texts = texts_by_id(docs)
@@ -82,10 +89,10 @@ def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFr
 
 
 def remove_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:
-    """Every document of ``find_repeats`` with its ``text`` less the passages; their first copy stays.
+    """Every document with its ``text`` less the passages of ``find_repeats``.
 
-    Also returns ``doc_id``, ``n_words``, ``n_removed``, the united ``passages``, and ``shares_passage``,
-    which is true for the holder of the first copy as well. A null text stays null.
+    Also returns ``doc_id``, ``n_words``, ``n_removed``, the united ``passages``, and
+    ``shares_passage``, which is true as well where a first copy stays. A null text stays null.
     """
     texts = texts_by_id(docs)
     repeats = find_repeats(texts, search)
@@ -164,7 +171,7 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per piece: the ``sources`` to compare it with, and the ``suspect`` runs that collide often."""
+    """Per piece: the ``sources`` to compare it with, and ``suspect`` runs that collide often."""
     collisions = collisions.repartition(*PIECE)
     sources = (
         deep_overlaps(collisions.where("source.doc_id < doc_id"), [*PIECE, "source"], search.enough)
@@ -189,7 +196,7 @@ def _piece_texts(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
 def _compared(
     candidates: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
-    """Per piece: the ``passages`` that its sources repeat, and the suspect runs left ``unsettled``."""
+    """Per piece: the ``passages`` that its sources have, and suspect runs left ``unsettled``."""
     pairs = candidates.select(F.struct(*PIECE).alias("own"), F.inline("sources"))
     involved = scratch.save(candidates.select("doc_id").union(pairs.select("doc_id")).distinct())
     pieces = scratch.save(
@@ -217,18 +224,22 @@ def _compare(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     sources = portion["sources"].flatten()
     source_ids = sources.field("doc_id").to_pylist()
     source_shingles = Words.of(sources.field("text")).shingles(search.shingle_words)
-    source_bounds = bounds_of(portion["sources"].value_lengths().fill_null(0).to_numpy())
+    source_bounds = _list_bounds(portion["sources"])
+    starts, stops = (end.to_numpy() for end in portion["suspect"].flatten().flatten())
+    cuts = bounds_of(stops - starts)[_list_bounds(portion["suspect"])[1:]]
+    suspect_runs = np.split(ranges(starts, stops - starts), cuts)
 
     passages, run_starts, run_contents = [], [], []
     for row, own in enumerate(Words.of(portion["text"]).shingles(search.shingle_words)):
         origin = portion["piece"][row].as_py() * search.piece_runs
         runs = run_hashes(own, width)
         unsettled = np.zeros(len(runs), bool)
-        for suspect in portion["suspect"][row].as_py() or ():
-            unsettled[suspect["start"] - origin : suspect["stop"] - origin] = True
+        unsettled[suspect_runs[row] - origin] = True
         passages.append([])
         for source in range(source_bounds[row], source_bounds[row + 1]):
-            verbatim = np.isin(runs, run_hashes(source_shingles[source], width))
+            if not _may_repeat(own, source_shingles[source], width, needed):
+                continue
+            verbatim = contained(runs, run_hashes(source_shingles[source], width))
             unsettled &= ~verbatim
             stretches = similar_stretches(own, source_shingles[source], verbatim, width, needed)
             passages[-1] += [
@@ -247,6 +258,17 @@ def _compare(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     }
 
 
+def _list_bounds(lists: pa.ListArray) -> np.ndarray:
+    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _may_repeat(own: np.ndarray, source: np.ndarray, width: int, needed: int) -> bool:
+    """A quick test on the shingles' leading bits, which fails only if no window can be similar."""
+    present = np.zeros(1 << 14, bool)
+    present[(source >> 50).view(np.int64)] = True
+    return full_windows(present[(own >> 50).view(np.int64)], width, needed).any()
+
+
 def _verbatim_repeats(runs: DataFrame, search: PassageSearch) -> DataFrame:
     firsts = (
         runs.groupBy("content")
@@ -261,13 +283,13 @@ def _verbatim_repeats(runs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _cut(portion: pa.RecordBatch) -> Columns:
-    """A passage goes from its first word up to the next word, so its closing punctuation goes too."""
+    """A passage goes from its first word up to the next word, so with its closing punctuation."""
     words = Words.of(portion["text"])
     texts = portion["text"].cast(pa.large_binary()).to_pylist()
     passages = [found or [] for found in portion["passages"].to_pylist()]
     for row in (row for row, found in enumerate(passages) if found):
-        own_starts = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row]
-        edges = np.append(own_starts, len(texts[row]))
+        own_starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
+        edges = np.append(own_starts - words.text_starts[row], len(texts[row]))
         resumed = [0, *(edges[passage["stop"]] for passage in passages[row])]
         paused = [*(edges[passage["start"]] for passage in passages[row]), None]
         texts[row] = b"".join(texts[row][a:b] for a, b in zip(resumed, paused, strict=True))
