@@ -44,7 +44,7 @@ MIN_WEIGHT = 0.05
 STEM_LENGTHS = (5, 6, 7, 8)
 # Every term is taken to have been seen this often more in clean text, which keeps chance terms out.
 PENALTY = 0.5
-FIT_ROUNDS = 200
+FIT_STEPS = 200
 COUNTED_BYTES_AT_ONCE = 1 << 23
 
 
@@ -181,7 +181,7 @@ def _fit_weights(found: pa.Table, least: np.ndarray) -> np.ndarray:
     text, term, rate = text[toxic], term[toxic], rate[toxic]
 
     weights = np.maximum(least, MIN_WEIGHT)
-    for _ in range(FIT_ROUNDS):
+    for _ in range(FIT_STEPS):
         missed = 2.0 ** -(np.bincount(text, weights[term] * rate) + MIN_WEIGHT)
         support = np.bincount(term, rate * (missed / (1 - missed))[text], len(least))
         weights = np.maximum(np.minimum(weights * (support / against) ** 0.2, MAX_WEIGHT), least)
