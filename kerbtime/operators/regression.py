@@ -23,7 +23,7 @@ FOLDS = 5
 # An effect is taken at half its size when this many cases show it.
 SHRINKAGE_CASES = 5
 PENALTY = 0.001
-ROBUST_ROUNDS = 4
+ROBUST_STEPS = 4
 # Rounding the coefficients hides the order in which tasks happened to add up their sums.
 COEFFICIENT_DECIMALS = 5
 
@@ -110,7 +110,7 @@ class EffectsModel:
         formula = [0.0] * (1 + len(features))
         with Scratch(rows.sparkSession, "training") as scratch:
             cases = scratch.save(rows.select(F.array(*features).alias("values"), self.target)).rows
-            for _ in range(1 if self.max_pull is None else ROBUST_ROUNDS):
+            for _ in range(1 if self.max_pull is None else ROBUST_STEPS):
                 expected = _linear(formula, values)
                 label = expected + self._limited(F.col(self.target) - expected)
                 training = cases.select(array_to_vector("values"), label).toDF("features", "label")

@@ -12,7 +12,7 @@ from kerbtime.plans.fleet.trails import FIX_KEY, MAX_SILENCE_SECONDS, fixes, tra
 from kerbtime.plans.timetable.entities import ordered_shape_points, stop_places, trip_details
 from kerbtime.plans.timetable.schedule import interpolate_arrivals
 from kerbtime.policy import PLAUSIBLE_SPEED_KMH
-from kerbtime.sinks.scratch import materialize
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 ON_ROUTE_METRES = 100
 # A bus has reached a stop once it is this close, which is beyond the jitter of a standing bus.
@@ -62,6 +62,7 @@ def place_calls(
     )
 
 
+@keeping_only_result
 def stop_passings(
     positions: DataFrame, trips: DataFrame, placed_calls: DataFrame, paths: Polylines
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.plans.fleet.trails import fixes
 from kerbtime.plans.timetable.entities import stop_details
-from kerbtime.sinks.scratch import materialize
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 
+@keeping_only_result
 def audit_stop_places(
     positions: DataFrame, stops: DataFrame, min_fixes: int = 5, max_metres: float = 20
 ) -> DataFrame:

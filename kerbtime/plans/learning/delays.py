@@ -10,7 +10,7 @@ from kerbtime.functions.times import clock_seconds, day_type, local_hour
 from kerbtime.operators.regression import EffectsModel
 from kerbtime.plans.operations.runs import RUN_KEY, ordered_runs, run_facts
 from kerbtime.plans.timetable.entities import trip_details
-from kerbtime.sinks.scratch import materialize
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 # The feed now and then reports delays of hours. Such a case weighs as one this far off does.
 MAX_PULL_MINUTES = 10
@@ -59,6 +59,7 @@ def lookahead_cases(trip_updates: DataFrame, stops_ahead: int = 5) -> DataFrame:
     )
 
 
+@keeping_only_result
 def predict_delays(trip_updates: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the days before ``cutoff``, save the model, and predict all later cases."""
     cases = materialize(lookahead_cases(trip_updates), "delay-cases")

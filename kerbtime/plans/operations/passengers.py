@@ -20,7 +20,7 @@ from kerbtime.plans.warehouse.observations import (
 )
 from kerbtime.plans.warehouse.staging import align_route_ids
 from kerbtime.policy import Bounds
-from kerbtime.sinks.scratch import materialize
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 PLANNED_TRANSFER_SECONDS = Bounds(120, 1200)
 WALK_OVER_SECONDS = 60
@@ -84,6 +84,7 @@ def excess_waits(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_result
 def transfers(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """Per stop and pair of routes, the planned connections and how many of them were made.
 
@@ -122,6 +123,7 @@ def transfers(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_result
 def ride_times(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """Per route and pair of stops, the usual ride and the buffer that covers 19 rides in 20.
 

@@ -12,7 +12,7 @@ from kerbtime.operators.percentiles import percentile, with_places
 from kerbtime.plans.timetable.entities import trip_details
 from kerbtime.plans.warehouse.observations import observations, service_day_observations
 from kerbtime.plans.warehouse.staging import align_route_ids
-from kerbtime.sinks.scratch import materialize
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 RUN_KEY = ("trip_id", "dt")
 RUN_ORDER = ("stop_sequence", "stop_id")
@@ -109,6 +109,7 @@ def segment_gains(trip_updates: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_result
 def handovers(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, how often a bus starts a trip late, and how often after finishing one late."""
     rostered = trip_details(trips, "route_id", "block_id").where(F.col("block_id").isNotNull())

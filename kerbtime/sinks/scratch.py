@@ -6,9 +6,10 @@ true size, so that it is broadcast only when it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -92,6 +93,20 @@ def temporary_tables(spark: SparkSession, label: str) -> Iterator[None]:
         _remove_own(spark, folder)
 
 
+def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of DataFrames store its result and nothing else."""
+
+    @wraps(job)
+    def tidily(*arguments, **options) -> DataFrame:
+        given = (*arguments, *options.values())
+        spark = next(rows.sparkSession for rows in given if isinstance(rows, DataFrame))
+        folder = new_folder(spark, job.__name__)
+        with temporary_tables(spark, f"{job.__name__}-work"):
+            return write_table(job(*arguments, **options), folder).rows
+
+    return tidily
+
+
 def _remove_own(spark: SparkSession, folder: str) -> None:
     file_system, location = folders.locate(spark, folder)
     file_system.delete(location, True)

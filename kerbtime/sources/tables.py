@@ -29,9 +29,10 @@ class Tables(Mapping[str, DataFrame]):
 
     def history(self, feed: str) -> DataFrame:
         """A feed with its partition columns, if the ingest stored it, for the filters below."""
-        if not folders.child_names(self.spark, self.path(feed), "month=*"):
-            return self[feed]
-        return self._read(feed, FEED_TABLES[feed] | FEED_PARTITIONS)
+        for month in folders.child_names(self.spark, self.path(feed), "month=*"):
+            if folders.child_names(self.spark, f"{self.path(feed)}/{month}", "feed_date=*"):
+                return self._read(feed, FEED_TABLES[feed] | FEED_PARTITIONS)
+        return self[feed]
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, with no rows if it was never loaded; the route mapping is always read so."""

@@ -11,6 +11,7 @@ import pytest
 from kerbtime.plans.network import journeys, structure
 from kerbtime.session import literal_frame
 from tests.support.comparison import assert_same_rows
+from tests.support.executions import recorded
 from tests.support.rows import call, table
 
 ORIGIN, START = "s00", 6 * 3600
@@ -135,3 +136,15 @@ def test_centrality_solves_the_pagerank_equations(spark, calls, small_blocks):
 
     found = dict(structure.centrality(table(spark, "stop_times", calls)).collect())
     assert found == pytest.approx(dict(zip(stops, expected, strict=True)), rel=1e-8)
+
+
+def test_trips_that_no_step_can_catch_are_shuffled_once_and_not_in_every_step(spark):
+    def ride(trip, *stops):
+        times = {"trip_id": trip, "arrival_time": "7:00:00", "departure_time": "7:00:00"}
+        return [call(stop_id=stop, stop_sequence=n, **times) for n, stop in enumerate(stops)]
+
+    chain = [row for step in range(3) for row in ride(f"T{step}", f"s0{step}", f"s0{step + 1}")]
+    stop_times = table(spark, "stop_times", chain + ride("far away", *map(str, range(500))))
+    with recorded(spark) as executions:
+        found = journeys.earliest_arrivals(stop_times, stop_times.select("trip_id"), ORIGIN, START)
+    assert found.count() == 4 and 1000 < executions.shuffled_rows < 1200

@@ -32,8 +32,10 @@ def test_a_stop_counts_each_bus_that_can_be_boarded_on_the_days_it_runs(spark):
         call(trip_id="sets down only", departure_time="5:00:00", pickup_type=1),
     ]
     trips = [{"trip_id": row["trip_id"], "route_id": "R", "service_id": "A"} for row in calls]
+    calls.append(call(trip_id="unlisted"))
+    ends = [call(trip_id=row["trip_id"], stop_id="end", stop_sequence=2) for row in calls]
     found = service_at_stops(
-        table(spark, "stop_times", [*calls, *calls, call(trip_id="unlisted")]),
+        table(spark, "stop_times", [*calls, *calls, *ends]),
         table(spark, "trips", trips),
         literal_frame(spark, [("A", october(1))], "service_id string, service_date date"),
     )

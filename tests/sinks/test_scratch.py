@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from kerbtime.sinks.scratch import Scratch, materialize, shared_root
+from kerbtime.sinks.folders import child_names
+from kerbtime.sinks.scratch import Scratch, keeping_only_result, materialize, shared_root
 from tests.support.sessions import failing_once
 
 
@@ -33,6 +34,16 @@ def test_scratch_measures_its_tables_and_removes_only_its_own_folder(spark, tmp_
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "neighbour")]
 
 
+def test_a_job_can_keep_its_result_and_drop_its_working_tables(spark):
+    @keeping_only_result
+    def doubled(rows):
+        return materialize(rows, "working").selectExpr("2 * id AS id")
+
+    before = set(child_names(spark, shared_root(spark), "*"))
+    assert doubled(spark.range(3, 4)).collect() == [(6,)]
+    assert len(set(child_names(spark, shared_root(spark), "*")) - before) == 1
+
+
 def test_a_task_that_is_lost_and_run_again_counts_once(spark):
     with Scratch(spark, "work") as scratch:
         written = scratch.save(failing_once(spark.range(5, numPartitions=2)), total=F.sum("id"))

@@ -1,9 +1,12 @@
-"""What the queries of a block really did, from the session's own record of them."""
+"""What the queries of a block really did, from an event log kept for that block."""
 
+import json
 import re
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +15,11 @@ from kerbtime.session import settings
 
 @dataclass
 class Executions:
-    """The plan of each query as text, and the rows that all of them wrote to shuffles."""
+    """The plan of each query as text, and what all of them wrote to shuffles."""
 
     plans: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
     def partition_filters(self, table: str) -> list[str]:
         """The partition filters of every scan of a table."""
@@ -26,23 +30,36 @@ class Executions:
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Executions]:
     """The record is filled in when the block ends."""
-    context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+    executions = Executions()
+    in_full = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}
+    with tempfile.TemporaryDirectory() as folder:
+        with settings(spark, in_full), _event_log(spark, Path(folder)):
+            yield executions
+        (log,) = Path(folder).glob("events*")
+        events = [json.loads(line) for line in log.read_bytes().splitlines()]
+    for event in events:
+        if event["Event"].endswith("SQLExecutionStart"):
+            executions.plans.append(event["physicalPlanDescription"])
+        elif written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            executions.shuffled_rows += written["Shuffle Records Written"]
+            executions.shuffled_bytes += written["Shuffle Bytes Written"]
 
-    def listed(sequence):
-        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence)
 
-    def last_execution() -> int:
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{feature}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield
+    finally:
         context.listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId() if store.executionsCount() else -1
-
-    executions, before = Executions(), last_execution()
-    in_full = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}
-    with settings(spark, in_full):
-        yield executions
-    stages = set()
-    for number in range(before + 1, last_execution() + 1):
-        execution = store.execution(number).get()
-        executions.plans.append(execution.physicalPlanDescription())
-        stages.update(listed(execution.stages()))
-    attempts = (context.statusStore().lastStageAttempt(stage) for stage in stages)
-    executions.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+        context.removeSparkListener(listener)
+        listener.stop()
