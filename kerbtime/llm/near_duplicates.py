@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from kerbtime.llm.alignment import aligns, matches_needed
 from kerbtime.llm.arrays import bounds_of, chunks, ranges
 from kerbtime.llm.corpus import one_per_id, texts_by_id, without_ids
+from kerbtime.llm.linking import least_linked, renamed
 from kerbtime.llm.order_minhash import (
     OrderMinHash,
     label_occurrences,
@@ -29,7 +30,6 @@ from kerbtime.llm.order_minhash import (
     parity_bitmap,
 )
 from kerbtime.llm.tasks import Columns, map_partitions, map_portions, releasing_shuffles
-from kerbtime.operators.components import connected_components
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.sinks.scratch import materialize, new_folder, temporary_tables, write_table
@@ -49,7 +49,8 @@ def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash | None = None)
 
     A text shorter than a shingle matches only the same words, and one without words only the same
     text; null counts as empty. Rows without an id are left out, and of those that share one the
-    greatest text counts.
+    greatest text counts. Texts are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     spark, sketch = docs.sparkSession, sketch or OrderMinHash()
     texts = texts_by_id(docs)
@@ -57,13 +58,10 @@ def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash | None = None)
     with releasing_shuffles(spark), temporary_tables(spark, "near-duplicates"):
         schema = "doc_id long, digest binary, keys array<long>"
         sketches = materialize(map_portions(texts, partial(_sketched, sketch), schema), "sketches")
-        classes = _linked_classes(texts, sketches, sketch)
         originals = sketches.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
-        classed = originals.join(classes, "doc_id", "left").select(
-            "digest", "copies", F.coalesce("class_id", "doc_id").alias("class_id")
+            F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
         )
+        classed = renamed(originals, ["class_id"], _linked_texts(texts, sketches, sketch))
         sizes = classed.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
         sized = splittable_join(classed, sizes, ["class_id"])
         result = splittable_join(sketches.select("doc_id", "digest"), sized, ["digest"])
@@ -76,8 +74,8 @@ def drop_near_duplicates(docs: DataFrame, sketch: OrderMinHash | None = None) ->
     return without_ids(docs, near_duplicate_classes(docs, sketch).where("doc_id != class_id"))
 
 
-def _linked_classes(texts: DataFrame, sketches: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """``doc_id`` and ``class_id`` of the distinct texts that share a bucket with another."""
+def _linked_texts(texts: DataFrame, sketches: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """The first id of each text that has any link as ``node``, with its class as ``leader``."""
     members = materialize(_shared_buckets(sketches), "members")
     ids = materialize(members.select("doc_id").distinct(), "ids")
     profiles = map_portions(
@@ -87,23 +85,14 @@ def _linked_classes(texts: DataFrame, sketches: DataFrame, sketch: OrderMinHash)
     )
     profiles = materialize(profiles, "profiles")
     first_links = _verified(_promising_pairs(members, profiles, sketch), profiles, sketch)
-    classes = materialize(_components(ids, first_links), "classes")
+    leaders = least_linked(first_links)
 
-    contested = materialize(_contested(members.join(classes, "doc_id")), "contested")
+    classed = renamed(members.withColumn("class_id", F.col("doc_id")), ["class_id"], leaders)
+    contested = materialize(_contested(classed), "contested")
     linkable = _linkable(profiles.join(contested, "doc_id", "left_semi"), sketch)
-    linkable = materialize(linkable, "linkable")
+    linkable = broadcast_if_small(materialize(linkable, "linkable"))
     last_links = _verified(_remaining_pairs(contested, linkable, sketch), profiles, sketch)
-    for end in "ab":
-        named = classes.select(F.col("doc_id").alias(end), "class_id")
-        last_links = splittable_join(last_links, named, [end]).drop(end)
-        last_links = last_links.withColumnRenamed("class_id", end)
-    merged = _components(classes.select("class_id").distinct(), last_links).toDF("class_id", "root")
-    return splittable_join(classes, merged, ["class_id"]).selectExpr("doc_id", "root AS class_id")
-
-
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(nodes.toDF("node"), links)
-    return components.selectExpr("node AS doc_id", "component AS class_id")
+    return least_linked(last_links.union(leaders))
 
 
 def _sketched(sketch: OrderMinHash, portion: pa.RecordBatch) -> Columns:
@@ -256,7 +245,7 @@ def _likeliest_and_earliest(pairs: Pairs) -> Pairs:
     a, b, bound = pairs
     a, b, bound = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(bound, 2)
     orders = np.lexsort((-b, -bound, a)), np.lexsort((b, a))
-    kept = np.concatenate([order[np.unique(a[order], return_index=True)[1]] for order in orders])
+    kept = np.union1d(*(order[np.unique(a[order], return_index=True)[1]] for order in orders))
     return a[kept], b[kept], bound[kept]
 
 
