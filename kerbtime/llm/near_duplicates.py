@@ -188,15 +188,19 @@ def _held_shingles(sketch: OrderMinHash, portion: pa.RecordBatch) -> Columns:
 def _remaining_pairs(contested: DataFrame, linkable: DataFrame, sketch: OrderMinHash) -> DataFrame:
     """All pairs of a bucket that lie in two classes and that no bound rules out.
 
-    The members outside the largest class fill the first blocks and those inside it the later ones.
-    A tile is two blocks, of which at least one is among the first.
+    A member that shares too little to match even the bucket's shortest is left out. Of the rest,
+    those outside the largest class fill the first blocks and those inside it the later ones. A tile
+    is two blocks, of which at least one is among the first.
     """
+    members = contested.join(linkable, "doc_id")
+    shortest = members.groupBy("bucket").agg(F.min("size").alias("shortest"))
+    within_reach = F.col("shared") >= matches_needed(F.expr("size + shortest"), sketch.threshold)
     outer, inner = (F.ceil(F.col(count) / BLOCK_MEMBERS) for count in ("n_others", "n_main"))
     is_main, draw = F.col("class_id") == F.col("main_class"), F.xxhash64("doc_id")
     block = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
     tiled = (
-        _contested(contested.join(linkable, "doc_id", "left_semi"))
+        _contested(splittable_join(members, shortest, ["bucket"], condition=within_reach))
         .join(linkable, "doc_id")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))

@@ -125,6 +125,19 @@ def test_hot_groups_cost_a_few_alignments_for_each_text(spark, monkeypatch):
     assert sum(tried) <= 2 * 601
 
 
+def test_texts_that_just_miss_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(174, 'boilerplate')} {prose(26, seed)}" for seed in range(300)]
+    n_members, pairs_in_tiles = [], near_duplicates._pairs_in_tiles
+
+    def counting(members, *arguments):
+        n_members.append(members.count())
+        return pairs_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_in_tiles", counting)
+    assert found_classes(documents(spark, enumerate(texts))) == list(range(300))
+    assert n_members[0] > 300 and n_members[1] == 0
+
+
 def test_odd_rows(spark):
     long = invented(150_000, "long")
     rows = [
