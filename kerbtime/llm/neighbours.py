@@ -98,30 +98,27 @@ class VectorIndex:
                 return Calibration(visits, float(found.mean()))
             visits = math.ceil(visits * 1.1)
 
-    def search(self, queries: DataFrame, k: int, visits: int, block_rows: int = 8192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, visits: int, task_rows: int = 8192) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` nearest found.
 
         A query never finds the row with its own id, and ties go to the smaller id. It visits more
         leaves if these hold too few rows, so it returns fewer than ``k`` only if there are no more.
         """
         size = self.tree.value.centres.shape[1]
-        sizes, firsts = F.lit(self.leaf_sizes), F.lit(bounds_of(self.leaf_sizes))
-        place = firsts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf")])
-        # Of equal vectors, only the first few can be among anyone's nearest.
-        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        rows = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        rows = rows.drop("copy").withColumn("block", F.floor(place / block_rows))
+        n_rows = max(int(self.leaf_sizes.sum()), 1)
+        # Rounded to an even share, so that the last block is as full as the others.
+        block_rows = math.ceil(n_rows / math.ceil(n_rows / task_rows))
 
         def search_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
             return pa.table(_nearest(visitors, block, _visited_leaves(visitors, block), size, k))
 
-        with Scratch(rows.sparkSession, "visits") as scratch:
+        with Scratch(queries.sparkSession, "visits") as scratch:
             routed = scratch.save(self._routed(_usable(queries), k, visits, block_rows)).rows
-            crowds = routed.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("crowds"))
+            crowds = routed.groupBy("block").agg(F.ceil(F.count("*") / task_rows).alias("crowds"))
             visitors = splittable_join(routed, crowds, ["block"]).withColumn(
                 "crowd", F.pmod(F.xxhash64("vec_id"), "crowds")
             )
-            copies = splittable_join(rows, crowds, ["block"]).withColumn(
+            copies = splittable_join(self._blocks(k, block_rows), crowds, ["block"]).withColumn(
                 "crowd", F.explode(F.sequence(F.lit(0), F.col("crowds") - 1))
             )
             task = ["block", "crowd"]
@@ -129,6 +126,14 @@ class VectorIndex:
             found = _best(left.cogroup(right).applyInArrow(search_block, _FOUND), k)
             return materialize(found.select("query_id", "rank", "vec_id", "score"), "neighbours")
 
+    def _blocks(self, k: int, block_rows: int) -> DataFrame:
+        """The rows with their ``block``; of equal vectors only as many as anyone can find."""
+        sizes, firsts = F.lit(self.leaf_sizes), F.lit(bounds_of(self.leaf_sizes))
+        place = firsts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf")])
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        rows = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        return rows.drop("copy").withColumn("block", F.floor(place / block_rows))
+
     def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         size = self.tree.value.centres.shape[1]
 

@@ -48,7 +48,7 @@ def test_all_leaves_in_tiny_blocks_give_the_exact_answer_with_ties_and_a_hot_vec
     vectors[::3] = vectors[0]
     rows = cluttered(table(spark, enumerate(vectors.tolist())))
     index = VectorIndex.build(rows, leaf_rows=20, branching=3)
-    found = index.search(rows.where("vec_id % 5 = 0"), 7, visits=450, block_rows=40)
+    found = index.search(rows.where("vec_id % 5 = 0"), 7, visits=450, task_rows=40)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(0, 450, 5), 7)
     one_leaf = index.search(rows.where("vec_id = 1"), 100, visits=1)
     assert one_leaf.count() == 100
