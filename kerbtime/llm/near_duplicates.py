@@ -29,7 +29,7 @@ from kerbtime.llm.order_minhash import (
     least_differences,
     parity_bitmap,
 )
-from kerbtime.llm.tasks import Columns, map_partitions, map_portions, releasing_shuffles
+from kerbtime.llm.tasks import Columns, lean_execution, map_partitions, map_portions
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.sinks.scratch import materialize, new_folder, temporary_tables, write_table
@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash | None = None)
     spark, sketch = docs.sparkSession, sketch or OrderMinHash()
     texts = texts_by_id(docs)
     folder = new_folder(spark, "classes")
-    with releasing_shuffles(spark), temporary_tables(spark, "near-duplicates"):
+    with lean_execution(spark), temporary_tables(spark, "near-duplicates"):
         schema = "doc_id long, digest binary, keys array<long>"
         sketches = materialize(map_portions(texts, partial(_sketched, sketch), schema), "sketches")
         originals = sketches.groupBy("digest").agg(

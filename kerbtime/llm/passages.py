@@ -31,7 +31,7 @@ from kerbtime.llm.compact_windows import (
 )
 from kerbtime.llm.corpus import texts_by_id
 from kerbtime.llm.spans import deep_overlaps, merge_spans
-from kerbtime.llm.tasks import Columns, map_portions, releasing_shuffles
+from kerbtime.llm.tasks import Columns, lean_execution, map_portions
 from kerbtime.llm.words import Words, run_hashes
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.sizes import broadcast_if_small
@@ -78,7 +78,7 @@ def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFr
     """
     spark, search = docs.sparkSession, search or PassageSearch()
     texts = texts_by_id(docs)
-    with releasing_shuffles(spark), Scratch(spark, "passages") as scratch:
+    with lean_execution(spark), Scratch(spark, "passages") as scratch:
         collisions = scratch.save(_collisions(texts, search)).rows
         candidates = scratch.save(_candidates(collisions, search)).rows
         compared = scratch.save(_compared(candidates, texts, search, scratch)).rows

@@ -49,9 +49,13 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folders.full_uri(spark, path))
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark frees a query's shuffle files when it ends, not some time later."""
-    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def lean_execution(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, tasks get small batches and a query's shuffle files go when it ends."""
+    lean = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return settings(spark, lean)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

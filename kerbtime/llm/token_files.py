@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kerbtime.llm import pfor
 from kerbtime.llm.arrays import bounds_of, chunks
 from kerbtime.llm.corpus import texts_by_id
-from kerbtime.llm.tasks import Columns, map_partitions, portions, releasing_shuffles
+from kerbtime.llm.tasks import Columns, lean_execution, map_partitions, portions
 from kerbtime.llm.tokenizing import TextEncoder, encoder_for
 from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.sinks import folders
@@ -78,7 +78,7 @@ def write_tokens(
     shards = map_partitions(
         ordered, write_shards, "file string, first_doc_id long, n_docs long, n_tokens long"
     )
-    with releasing_shuffles(spark), Scratch(spark, "shards") as scratch:
+    with lean_execution(spark), Scratch(spark, "shards") as scratch:
         written = scratch.save(shards.withColumn("stream", F.lit(0))).rows
         in_order = OrderedGroups.of(written, ["stream"], ["first_doc_id"])
         manifest = in_order.over_earlier(start=(F.sum, F.col("n_tokens"))).rows
