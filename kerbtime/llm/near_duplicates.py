@@ -195,12 +195,14 @@ def _remaining_pairs(contested: DataFrame, linkable: DataFrame, sketch: OrderMin
     members = contested.join(linkable, "doc_id")
     shortest = members.groupBy("bucket").agg(F.min("size").alias("shortest"))
     within_reach = F.col("shared") >= matches_needed(F.expr("size + shortest"), sketch.threshold)
+    members = splittable_join(members, shortest, ["bucket"], condition=within_reach)
+
     outer, inner = (F.ceil(F.col(count) / BLOCK_MEMBERS) for count in ("n_others", "n_main"))
     is_main, draw = F.col("class_id") == F.col("main_class"), F.xxhash64("doc_id")
     block = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
     tiled = (
-        _contested(splittable_join(members, shortest, ["bucket"], condition=within_reach))
+        _contested(materialize(members.select("bucket", "doc_id", "class_id"), "reachable"))
         .join(linkable, "doc_id")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
