@@ -74,6 +74,8 @@ def portions(
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for rows in chunks(bounds_of(sizes), size):
             yield batch[rows]
+        # Workers live on between tasks, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(

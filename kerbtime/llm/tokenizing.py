@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from kerbtime.llm.arrays import bounds_of
 
-# About 40 MB for each worker.
-REMEMBERED_WORDS = 1_000_000
+# About 40 MB for each worker. Beyond 2 ** 20 words, Arrow's hash table would grow fourfold.
+REMEMBERED_WORDS = 900_000
 WORDS_PER_CALL = 2_000
 _IDS = pa.large_list(pa.uint32())
 _PROBE = " It's  12 o'clock,\tnaïve\nfriend ! "
@@ -57,6 +57,7 @@ class WordEncoder(TextEncoder):
         # Frequent words come early, so it is the later half that makes room.
         n_kept = len(word_ids) if len(word_ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
         self._words, self._word_ids = numbered.dictionary[:n_kept], word_ids[:n_kept]
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _learn(self, words: pa.Array) -> list[pa.Array]:
