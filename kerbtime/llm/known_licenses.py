@@ -3,6 +3,7 @@
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbtime.session import literal_frame
 
@@ -18,7 +19,12 @@ NAMES = {
         "ISC": ["ISC"],
         "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
         "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD"],
-        "Apache-2.0": ["Apache 2.0", "Apache License 2.0", "Apache License, Version 2.0"],
+        "Apache-2.0": [
+            "Apache 2.0",
+            "Apache License 2.0",
+            "Apache License, Version 2.0",
+            "Apache Software License 2.0",
+        ],
         "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     },
     "copyleft": {
@@ -26,6 +32,7 @@ NAMES = {
         "LGPL-3.0-only": ["LGPLv3", "LGPL 3.0", "GNU Lesser General Public License, version 3"],
         "GPL-2.0-only": ["GPLv2", "GPL 2.0", "GNU General Public License, version 2"],
         "GPL-3.0-only": ["GPLv3", "GPL 3.0", "GNU General Public License, version 3"],
+        "GPL-3.0-or-later": ["GPLv3 or later", "GPL 3.0 or later"],
         "AGPL-3.0-only": ["AGPLv3", "AGPL 3.0", "GNU Affero General Public License, version 3"],
         "CC-BY-SA-4.0": [
             "CC BY-SA 4.0",
@@ -52,7 +59,16 @@ NOTICE_PARTS = [
     ["{}", "the {}", "the {} License", "a {} License", "the terms of the {} License"],
 ]
 
-# The published wording of short licences, without their copyright lines.
+# The titles that may stand above a licence's text.
+TITLES = [
+    "{name}",
+    "{name} License",
+    "{name} License ({id})",
+    "The {name} License",
+    "The {name} License ({id})",
+]
+
+# The published wording of short licences and of the notices of long ones, less copyright lines.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -106,11 +122,41 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
+_APACHE_NOTICE = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+_MPL_NOTICE = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+_GPL_NOTICE = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program. If not,
+see <https://www.gnu.org/licenses/>.
+"""
 TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER,
+    "Apache-2.0": _APACHE_NOTICE,
+    "MPL-2.0": _MPL_NOTICE,
+    "GPL-3.0-or-later": _GPL_NOTICE,
     "LicenseRef-Reserved": "All rights reserved.",
 }
 
@@ -126,9 +172,24 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, rows, "license string, kind string, text string")
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known wordings and those of a folder of whole texts, each named ``<id>.txt`` or ``<id>``.
+
+    This is how long licences get into a catalogue. One that ``NAMES`` lacks has no kind.
+    """
+    known = known_licenses(spark)
+    files = spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"),
+        F.col("value").alias("text"),
+    )
+    kinds = known.select("license", "kind").distinct()
+    return known.unionByName(files.join(kinds, "license", "left"))
+
+
 def _wordings(license_id: str, names: list[str]) -> list[str]:
     wordings = [" ".join(parts).format(name) for name, *parts in product(names, *NOTICE_PARTS)]
     wordings.append(f"SPDX-License-Identifier: {license_id}")
     if text := TEXTS.get(license_id):
-        wordings += [text, *(f"{name} License\n{text}" for name in names)]
+        titles = (title.format(name=name, id=license_id) for name, title in product(names, TITLES))
+        wordings += [text, *(f"{title}\n{text}" for title in titles)]
     return wordings

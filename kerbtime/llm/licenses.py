@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical text.
 
 The canonical form follows the SPDX matching guidelines: case, punctuation, white space, copyright
-lines and equivalent spellings make no difference, and any other change of wording does. Texts are
-compared whole and never searched, so a sentence that merely mentions a licence is no finding.
+lines, the numbering of clauses, the holder's name and equivalent spellings make no difference, and
+any other change of wording does. Texts are compared whole and never searched, so a sentence that
+merely mentions a licence is no finding.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,14 @@ _NO_WORDS = r"[^\p{L}\p{N}\n]*"
 # A line that names who holds the rights, with the reservation that may close it on the next line.
 _COPYRIGHT_LINE = (
     rf"(?md)^[^\p{{L}}\p{{N}}\n©]*+(?:copyright[ \t:]*(?:\(c\)|[©<\[]|\d{{4}})|©|\(c\) *\d{{4}}).*"
-    rf"(?:\n{_NO_WORDS}all rights reserved{_NO_WORDS}$)?"
+    rf"(?:\n{_NO_WORDS}(?:(?:all )?rights )?reserved{_NO_WORDS}$)?"
 )
+# The number or letter of a clause. It follows the end of a sentence, however the lines are wrapped.
+_CLAUSE_NUMBER = (
+    r"([.:;](?<=\p{L}{2}.)\s[^\p{L}\p{N}]{0,80}+)(?:\d\d?|[a-z]|[ivx]{2,4})[.)](?=\s)"
+)
+# Where a licence names the holder whose name must not be used for advertising.
+_NAMED_HOLDER = r"(?s)(neither\n?the\n?name\n?of).{1,80}?(nor\n?the\n?names)"
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -74,9 +81,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _canonical_lines(text: Column) -> Column:
     """The canonical text with its line ends still in it."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, _CLAUSE_NUMBER, "$1")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(text, _NAMED_HOLDER, "$1thecopyrightholder$2")
     return F.regexp_replace(text, r"copyright(\n?)owner", "copyright$1holder")
 
 

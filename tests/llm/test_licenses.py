@@ -1,5 +1,6 @@
 """A licence is recognised in any layout, and never after its wording has changed."""
 
+import re
 import textwrap
 from hashlib import sha256
 
@@ -7,7 +8,7 @@ import pytest
 
 from kerbtime.llm import queries
 from kerbtime.llm.corpus import read_table
-from kerbtime.llm.known_licenses import TEXTS
+from kerbtime.llm.known_licenses import TEXTS, read_licenses
 from kerbtime.llm.licenses import scan_licenses
 from kerbtime.session import literal_frame
 from tests.llm.support import by_id, cluttered, documents, prose
@@ -23,6 +24,22 @@ CASES = {
         "BSD-3-Clause",
         ["BSD-3-Clause"],
     ),
+    "titled with its id": (f"The MIT License (MIT)\n\n© 2020 X\n{MIT}", "MIT", ["MIT"]),
+    "bulleted": (re.sub(r"\d\. ", "  * ", BSD), "BSD-3-Clause", ["BSD-3-Clause"]),
+    "lettered and run together": (
+        textwrap.fill(BSD.replace("1.", "(a)").replace("2.", "b)").replace("3.", "iii."), 40),
+        "BSD-3-Clause",
+        ["BSD-3-Clause"],
+    ),
+    "holder named": (
+        f"Copyright 2001 X. All\nrights reserved.\n{BSD.replace('the copyright holder', 'X Ltd.')}",
+        "BSD-3-Clause",
+        ["BSD-3-Clause"],
+    ),
+    "clause added": (BSD.replace("\nTHIS SOFT", "\n4. Not for resale.\n\nTHIS SOFT"), None, []),
+    "standard notice": (f"Copyright 2020 X\n{TEXTS['Apache-2.0']}", "Apache-2.0", ["Apache-2.0"]),
+    "version after a stop": ("Licensed under GPL v. 2.\n", "GPL-2.0-only", ["GPL-2.0-only"]),
+    "only stops": ("So" + ". " * 200_000, None, []),
     "reworded": (MIT.replace("free of charge", "for a fee"), None, []),
     "extended": (f"{MIT}\nNot for resale.", None, []),
     "mentioned": ("It was never released under the MIT License.", None, []),
@@ -65,6 +82,19 @@ def test_an_own_catalogue_with_ties_and_blanks(spark):
     assert scan_licenses(documents(spark, [(1, "ours")]), catalogue.limit(0)).first().licenses == []
 
 
+def test_a_folder_of_whole_texts_extends_the_catalogue(spark, tmp_path):
+    # Both wordings are made up for the test.
+    (tmp_path / "GPL-2.0-only.txt").write_text("Share it.\n\nShare it alike.\n")
+    (tmp_path / "House-1.0").write_text("Ask us first.")
+    docs = documents(spark, [(1, "Share it; share it alike"), (2, "ASK US FIRST"), (3, MIT)])
+    found = by_id(scan_licenses(docs, read_licenses(spark, str(tmp_path))))
+    assert {doc_id: (row.license, row.kind) for doc_id, row in found.items()} == {
+        1: ("GPL-2.0-only", "copyleft"),
+        2: ("House-1.0", "unknown"),
+        3: ("MIT", "permissive"),
+    }
+
+
 def test_every_notice_in_the_sample_corpus_is_found(spark, samples):
     folder = str(samples / "sf0.01")
     noticed = read_table(spark, folder, "documents").where("text RLIKE 'icense|rights reserved'")
