@@ -1,5 +1,6 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -7,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbtime.llm.arrays import bounds_of
-
-# About 40 MB for each worker. Beyond 2 ** 20 words, Arrow's hash table would grow fourfold.
+# About 40 MB for each worker.
 REMEMBERED_WORDS = 900_000
-WORDS_PER_CALL = 2_000
+WORDS_AT_ONCE = 2_000
 _IDS = pa.large_list(pa.uint32())
 _PROBE = " It's  12 o'clock,\tnaïve\nfriend ! "
+# Latin, Greek and Cyrillic letters, no two of which combine, and the signs that often end a word.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_CLOSING_SIGNS = ".,;:!?"
 
 
 class TextEncoder:
@@ -33,6 +35,42 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class PlainWords:
+    """Hands words of letters straight to a tokenizer's model, past its slower first steps.
+
+    Those steps only respell such a word letter by letter and split off the signs that close it.
+    They are tried once on each letter and sign, and one that they treat otherwise is not plain.
+    If an added token could lie within a plain word, no word is.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]]) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._encode, self._encode_signs = encode, lru_cache(maxsize=1024)(encode)
+        self._signs = "".join(s for s in _CLOSING_SIGNS if self._pieces(f"a{s}") == ["a", s])
+        self._spellings = {}
+        for letter in _LETTERS:
+            spelling = "".join(self._pieces(letter))
+            if spelling and self._pieces(f"{letter}a{letter}") == [f"{spelling}a{spelling}"]:
+                self._spellings[ord(letter)] = spelling
+        self._letters = set(map(chr, self._spellings))
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(self._letters.issuperset(token.content.rstrip(self._signs)) for token in added):
+            self._letters = set()
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of any word; one that is not plain goes through ``encode``."""
+        stem = word.rstrip(self._signs)
+        if not stem or not self._letters.issuperset(stem):
+            return self._encode(word)
+        ids = [token.id for token in self._model.tokenize(stem.translate(self._spellings))]
+        return ids if stem == word else ids + self._encode_signs(word[len(stem) :])
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [one for one, _ in splitter.pre_tokenize_str(text)]
+
+
 class WordEncoder(TextEncoder):
     """Tokenizes each distinct word once and remembers it, which is several times as fast.
 
@@ -43,32 +81,36 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         if self._ids(_PROBE) != [token for word in _PROBE.split() for token in self._ids(word)]:
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word.")
+        self._plain = PlainWords(self._tokenizer, self._ids)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        n_known = len(self._words)
-        # Numbered by first appearance, the known words keep their places and the new ones follow.
-        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, *self._learn(numbered.dictionary[n_known:])])
-        ids = word_ids.take(numbered.indices[n_known:])
-
-        # Frequent words come early, so it is the later half that makes room.
-        n_kept = len(word_ids) if len(word_ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
-        self._words, self._word_ids = numbered.dictionary[:n_kept], word_ids[:n_kept]
+        numbered = split.values.dictionary_encode()
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
         pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words; those that are new are learned."""
+        # The known words are sought among the given ones, whose hash table is much the smaller.
+        found = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        words = pa.concat_arrays([self._words, new])
+        word_ids = pa.concat_arrays([self._word_ids, *self._learn(new)])
+
+        # Frequent words come early, so it is the later half that makes room.
+        n_kept = len(words) if len(words) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
+        self._words, self._word_ids = words[:n_kept], word_ids[:n_kept]
+        return word_ids.take(places)
+
     def _learn(self, words: pa.Array) -> list[pa.Array]:
-        learned = []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids = pa.array(encoded.ids, pa.uint32())
-            learned.append(pa.LargeListArray.from_arrays(bounds_of(counts), ids))
-        return learned
+        groups = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
+        return [pa.array([*map(self._plain.ids, some.to_pylist())], _IDS) for some in groups]
 
 
 @lru_cache(maxsize=1)
