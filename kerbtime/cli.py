@@ -16,12 +16,12 @@ from kerbtime.plans.dashboard import tiles
 from kerbtime.plans.ingest import feeds, timetable
 from kerbtime.plans.quality.findings import split_incomplete
 from kerbtime.plans.warehouse import publish as publishing
-from kerbtime.plans.warehouse.build import build_warehouse, mapping_path, mart_path
+from kerbtime.plans.warehouse.build import build_warehouse, mart_path
 from kerbtime.plans.warehouse.mart import OtpMart, mart_table
 from kerbtime.plans.warehouse.models import SOURCE_NAMES
+from kerbtime.plans.warehouse.route_names import RouteNames
 from kerbtime.session import start_session
 from kerbtime.sinks.catalog import register_external
-from kerbtime.sinks.drafts import replace_table
 from kerbtime.sinks.scratch import write_table
 from kerbtime.sources.schemas import FEED_TABLES
 from kerbtime.sources.snapshots import FILES_PER_BATCH, stream_feed, stream_landing
@@ -107,16 +107,18 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the mart days that late-filed snapshots belong to, and show what changed."""
     lake = Tables(spark, options.lake)
+    RouteNames(spark, options.warehouse).adopt(lake["route_id_mapping"])
     corrections = _mart(lake, options).repair(lake.history("trip_updates"), options.since)
     _deliver(corrections.orderBy("dt", "route_id"), options)
 
 
 def restate(spark: SparkSession, options: Namespace) -> None:
-    """Apply a newly loaded route mapping to the stored days; run it before the next build."""
-    lake, stored = Tables(spark, options.lake), mapping_path(options.warehouse)
-    mart = OtpMart(mart_path(options.warehouse), lake["stop_times"], spark.read.parquet(stored))
-    corrections = mart.restate(lake.history("trip_updates"), lake["route_id_mapping"])
-    replace_table(lake["route_id_mapping"], stored)
+    """Apply the current route mapping to the stored days that earlier ones were used for."""
+    lake, route_names = Tables(spark, options.lake), RouteNames(spark, options.warehouse)
+    route_names.adopt(lake["route_id_mapping"])
+    mart = _mart(lake, options)
+    corrections = mart.recount_routes(lake.history("trip_updates"), route_names.outdated())
+    route_names.settle()
     _deliver(corrections.orderBy("dt", "route_id"), options)
 
 

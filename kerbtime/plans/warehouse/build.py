@@ -13,8 +13,8 @@ from kerbtime.outcomes import FAILED, PASSED, SKIPPED
 from kerbtime.plans.warehouse.mart import OtpMart
 from kerbtime.plans.warehouse.models import LATEST_TRIP_UPDATES, LAYERS, OTP_MART, Model
 from kerbtime.plans.warehouse.observations import routed_observations
+from kerbtime.plans.warehouse.route_names import RouteNames
 from kerbtime.session import in_parallel, literal_frame
-from kerbtime.sinks.drafts import replace_table
 from kerbtime.sinks.scratch import Scratch, write_table
 from kerbtime.sources.tables import filed_since, no_route_mapping, taken_since
 
@@ -34,11 +34,6 @@ def mart_path(warehouse: str) -> str:
     return f"{warehouse}/{OTP_MART.name}"
 
 
-def mapping_path(warehouse: str) -> str:
-    """Where a warehouse folder keeps the route mapping of its last build."""
-    return f"{warehouse}/route_id_mapping"
-
-
 def build_warehouse(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -58,8 +53,8 @@ def build_warehouse(
     the feeds' checks and row counts cover only what was filed from that day on, and besides every
     trip update that this build counts into the mart. Forecasts are reduced once, for both purposes.
     """
-    route_mapping = sources.get("route_id_mapping", no_route_mapping(spark))
-    route_mapping = replace_table(route_mapping, mapping_path(warehouse))
+    route_names = RouteNames(spark, warehouse)
+    route_mapping = route_names.adopt(sources.get("route_id_mapping", no_route_mapping(spark)))
     tables = {**sources, "route_id_mapping": route_mapping}
     mart = OtpMart(mart_path(warehouse), tables["stop_times"], route_mapping)
     first_day = None if full_refresh else mart.first_open_day(redo_days)
@@ -77,6 +72,8 @@ def build_warehouse(
             return ModelOutcome(model.name, SKIPPED, None)
         if model is OTP_MART:
             mart.store(observed(), first_day)
+            if first_day is None:
+                route_names.settle()
             view = rows = mart.table.read()
         else:
             view = model.rows(tables)

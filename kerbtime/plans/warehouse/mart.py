@@ -10,6 +10,7 @@ from kerbtime.functions.percentages import round_half_up
 from kerbtime.functions.punctuality import on_time_pct, on_time_tally
 from kerbtime.functions.times import local_date, utc_date
 from kerbtime.plans.warehouse.observations import routed_observations, weigh_by_timetable
+from kerbtime.plans.warehouse.route_names import superseded_routes
 from kerbtime.sinks.partitioned import PartitionedTable
 from kerbtime.sinks.scratch import Scratch, new_folder, write_table
 from kerbtime.sources.tables import filed_since, no_route_mapping, taken_on, taken_since
@@ -123,18 +124,17 @@ class OtpMart:
 
         Only the days that hold a route under a name which no longer applies are computed anew.
         """
-        old, new = (
-            mapping.toDF("alias", name)
-            for mapping, name in ((self._route_mapping, "old"), (route_mapping, "new"))
-        )
-        old_name, new_name = F.coalesce("old", "alias"), F.coalesce("new", "alias")
-        outdated = old.join(new, "alias", "full").where(old_name != new_name)
-        stale = self.table.read().join(outdated, F.col("route_id") == old_name, "left_semi")
+        outdated = superseded_routes(self._route_mapping, route_mapping)
         restated = OtpMart(self.table.path, self._stop_times, route_mapping)
-        corrections = restated._corrected(trip_updates, self.table.partitions_of(stale))
+        corrections = restated.recount_routes(trip_updates, outdated)
         self._route_mapping = route_mapping
         return corrections
 
+    def recount_routes(self, trip_updates: DataFrame, routes: DataFrame) -> DataFrame:
+        """Rewrite the days that hold any of these ``route_id``, and return the changed counts."""
+        stale = self.table.read().join(routes, "route_id", "left_semi")
+        return self._corrected(trip_updates, self.table.partitions_of(stale))
+
     def drift(self, trip_updates: DataFrame) -> DataFrame:
         """The counts that a full refresh would change; the stored mart is only read."""
         return _corrections(self.table.read(), self._rows_for(trip_updates))

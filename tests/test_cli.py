@@ -103,6 +103,24 @@ def test_audit_and_repair_deliver_every_one_of_many_corrections(spark, kerbtime,
     assert spark.read.parquet(f"{tmp_path}/corrections").count() == 450
 
 
+def test_restating_after_later_builds_leaves_no_earlier_name(spark, kerbtime, tmp_path):
+    folders, lake, feed = "--lake ~/lake --warehouse ~/warehouse", tmp_path / "lake", []
+    for day, name in enumerate(["first", "second", "third"]):
+        feed.append(forecast(route_id="alias", feed_timestamp=MORNING + day * DAY))
+        names = [{"route_id_rt": "alias", "route_id_static": name}]
+        write_lake(lake, trip_updates=feed, stop_times=[call()], route_id_mapping=names)
+        assert kerbtime(f"build {folders}")[0] == 0
+
+    def stored_names():
+        mart = spark.read.parquet(f"{tmp_path}/warehouse/mart_otp_summary")
+        return [row.route_id for row in mart.orderBy("dt").collect()]
+
+    assert stored_names() == ["first", "second", "third"]
+    kerbtime(f"restate {folders}")
+    assert stored_names() == ["third"] * 3
+    assert spark.read.parquet(f"{tmp_path}/warehouse/outdated_routes").isEmpty()
+
+
 def test_every_query_is_listed_with_its_purpose(kerbtime):
     lines = kerbtime("list")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
