@@ -1,16 +1,21 @@
 """Removing passages that repeat, exactly or nearly, what a document with a lesser id has.
 
 Under each of several hash functions, compact windows give every run of ``min_words`` words its
-min-hash. A compact window collides with the first holder of its signature and with no other, so a
+min-hash. At first a compact window collides only with the first holder of its signature, so a
 passage that a third of the corpus shares costs one row per copy. An interval join finds the runs
 that collide with one holder under enough hashes, and the two texts are then compared.
 
 A run may collide often yet with several holders, as when it is put together from stock phrases.
 Such runs are compared by a hash of all their words. So no verbatim repeat is ever missed: its first
 copy is either the first holder under enough hashes, or collides under the others.
+
+A run that collides often and still has words left may nearly repeat any earlier run that agrees with
+it under enough hashes. It is compared with all of them, save those that its rare shingles rule out.
+They are tried in growing batches, until the run is wholly removed or none of them is left.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,15 +35,20 @@ from kerbtime.llm.compact_windows import (
     similar_stretches,
 )
 from kerbtime.llm.corpus import texts_by_id
+from kerbtime.llm.probes import choose_probes
 from kerbtime.llm.spans import deep_overlaps, merge_spans
 from kerbtime.llm.tasks import Columns, lean_execution, map_portions
 from kerbtime.llm.words import Words, run_hashes
-from kerbtime.operators.joins import splittable_join
+from kerbtime.operators.joins import splittable_join, union_all
 from kerbtime.operators.sizes import broadcast_if_small
 from kerbtime.sinks.scratch import Scratch, materialize
 
 PIECE = ["doc_id", "piece"]
 _PASSAGES = "array<struct<start: long, stop: long, source_id: long>>"
+_SPANS = "array<struct<start: long, stop: long>>"
+# An open run first meets about this many holders of a probe, and so many times more in each batch.
+FIRST_BATCH = 4
+BATCH_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -67,6 +77,11 @@ class PassageSearch:
         """The shingles in a run of ``min_words`` words."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def needed(self) -> int:
+        """The shingles of a run that a source must have to reach the threshold."""
+        return math.ceil(matches_needed(2 * self.width, self.threshold))
+
 
 def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:
     """``doc_id``, ``source_id``, and ``start`` and ``stop`` in words of each repeated passage.
@@ -79,12 +94,18 @@ def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFr
     spark, search = docs.sparkSession, search or PassageSearch()
     texts = texts_by_id(docs)
     with lean_execution(spark), Scratch(spark, "passages") as scratch:
-        collisions = scratch.save(_collisions(texts, search)).rows
-        candidates = scratch.save(_candidates(collisions, search)).rows
+        windows = scratch.save(_shared_windows(texts, search)).rows
+        candidates = scratch.save(_candidates(windows, search)).rows
         compared = scratch.save(_compared(candidates, texts, search, scratch)).rows
         repeats = compared.select("doc_id", F.inline("passages")).unionByName(
             _verbatim_repeats(compared.select("doc_id", F.inline("unsettled")), search)
         )
+        repeats = scratch.save(merge_spans(repeats, ["doc_id", "source_id"])).rows
+        open_runs = scratch.save(_open_runs(compared, repeats, search))
+        if open_runs.row_count:
+            pieces = _holding_pieces(open_runs.rows, windows, texts, search, scratch)
+            remaining = _remaining_repeats(open_runs.rows, pieces, search, scratch)
+            repeats = union_all([repeats, *remaining])
         return materialize(merge_spans(repeats, ["doc_id", "source_id"]), "passages")
 
 
@@ -146,8 +167,8 @@ def _signed_windows(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     }
 
 
-def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The compact windows whose signature an earlier piece has, with the first such ``source``.
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The compact windows whose signature recurs, with the first piece that has it as ``source``.
 
     The windows are computed twice, which is cheaper than storing them.
     """
@@ -163,23 +184,21 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(F.min(holder).alias("source"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return (
-        splittable_join(windows, firsts, ["signature"])
-        .where(F.col("source") != holder)
-        .select("doc_id", piece, "start", F.expr("start + n_runs").alias("stop"), "source")
+    return splittable_join(windows, firsts, ["signature"]).select(
+        "signature", "doc_id", piece, "start", F.expr("start + n_runs").alias("stop"), "source"
     )
 
 
-def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
+def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Per piece: the ``sources`` to compare it with, and ``suspect`` runs that collide often."""
-    collisions = collisions.repartition(*PIECE)
+    collisions = windows.where(F.col("source") != F.struct(*PIECE)).repartition(*PIECE)
     sources = (
         deep_overlaps(collisions.where("source.doc_id < doc_id"), [*PIECE, "source"], search.enough)
         .groupBy(*PIECE)
         .agg(F.collect_set("source").alias("sources"))
     )
     suspects = (
-        deep_overlaps(collisions, PIECE, search.hashes - search.enough + 1)
+        deep_overlaps(collisions, PIECE, min(search.enough, search.hashes - search.enough + 1))
         .groupBy(*PIECE)
         .agg(F.collect_list(F.struct("start", "stop")).alias("suspect"))
     )
@@ -193,19 +212,21 @@ def _piece_texts(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     return {**pieces, "text": [words.data[start:stop] for start, stop in spans]}
 
 
+def _pieces_of(ids: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    return map_portions(
+        texts.join(broadcast_if_small(ids), "doc_id", "left_semi"),
+        partial(_piece_texts, search),
+        "doc_id long, piece long, text string",
+    )
+
+
 def _compared(
     candidates: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
     """Per piece: the ``passages`` that its sources have, and suspect runs left ``unsettled``."""
     pairs = candidates.select(F.struct(*PIECE).alias("own"), F.inline("sources"))
     involved = scratch.save(candidates.select("doc_id").union(pairs.select("doc_id")).distinct())
-    pieces = scratch.save(
-        map_portions(
-            texts.join(broadcast_if_small(involved.rows), "doc_id"),
-            partial(_piece_texts, search),
-            "doc_id long, piece long, text string",
-        )
-    ).rows
+    pieces = scratch.save(_pieces_of(involved.rows, texts, search)).rows
     sources = (
         splittable_join(pairs, pieces, PIECE)
         .groupBy(*(F.col("own")[key].alias(key) for key in PIECE))
@@ -214,13 +235,13 @@ def _compared(
     return map_portions(
         candidates.drop("sources").join(pieces, PIECE).join(sources, PIECE, "left"),
         partial(_compare, search),
-        f"doc_id long, passages {_PASSAGES}, unsettled array<struct<start: long, content: long>>",
+        f"doc_id long, piece long, passages {_PASSAGES},"
+        " unsettled array<struct<start: long, content: long>>",
     )
 
 
 def _compare(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
-    width, overhang = search.width, search.shingle_words - 1
-    needed = math.ceil(matches_needed(2 * width, search.threshold))
+    width, needed, overhang = search.width, search.needed, search.shingle_words - 1
     sources = portion["sources"].flatten()
     source_ids = sources.field("doc_id").to_pylist()
     source_shingles = Words.of(sources.field("text")).shingles(search.shingle_words)
@@ -253,6 +274,7 @@ def _compare(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     )
     return {
         "doc_id": portion["doc_id"],
+        "piece": portion["piece"],
         "passages": passages,
         "unsettled": pa.ListArray.from_arrays(bounds_of([*map(len, run_starts)]), left_over),
     }
@@ -282,6 +304,187 @@ def _verbatim_repeats(runs: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _open_runs(compared: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per piece: the unsettled ``runs`` that still have words left, and the ``removed`` spans."""
+    size, step = search.min_words, search.piece_runs
+    touched = f"sequence(greatest(start - {size - 1:d}, 0) div {step:d}, (stop - 1) div {step:d})"
+    removed = (
+        merge_spans(repeats, ["doc_id"])
+        .withColumn("piece", F.explode(F.expr(touched)))
+        .groupBy(*PIECE)
+        .agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
+    )
+    gone = f"exists(removed, span -> span.start <= run AND run + {size:d} <= span.stop)"
+    return (
+        compared.where("size(unsettled) > 0")
+        .select(*PIECE, F.col("unsettled.start").alias("runs"))
+        .join(removed, PIECE, "left")
+        .withColumn("removed", F.coalesce("removed", F.array()))
+        .withColumn("runs", F.expr(f"filter(runs, run -> NOT {gone})"))
+        .where("size(runs) > 0")
+    )
+
+
+def _holding_pieces(
+    open_runs: DataFrame,
+    windows: DataFrame,
+    texts: DataFrame,
+    search: PassageSearch,
+    scratch: Scratch,
+) -> DataFrame:
+    """The pieces with ``agreeing`` runs, which have enough signatures that open runs have too."""
+    signatures = (
+        windows.join(open_runs, PIECE)
+        .where("exists(runs, run -> start <= run AND run < stop)")
+        .select("signature")
+        .distinct()
+    )
+    holding = splittable_join(windows, signatures, ["signature"], "left_semi")
+    holding = scratch.save(
+        deep_overlaps(holding, PIECE, search.enough)
+        .groupBy(*PIECE)
+        .agg(F.collect_list(F.struct("start", "stop")).alias("agreeing"))
+    ).rows
+    pieces = _pieces_of(holding.select("doc_id"), texts, search)
+    return scratch.save(pieces.join(broadcast_if_small(holding), PIECE)).rows
+
+
+def _remaining_repeats(
+    open_runs: DataFrame, pieces: DataFrame, search: PassageSearch, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """What the open runs repeat of any earlier of the pieces, batch by batch."""
+    index = scratch.save(_shared_shingles(pieces, search)).rows
+    pieces = pieces.drop("agreeing")
+    known = (
+        index.where("seen_before")
+        .join(broadcast_if_small(open_runs.select(*PIECE)), PIECE, "left_semi")
+        .groupBy(*PIECE)
+        .agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("known"))
+    )
+    waiting, batch = open_runs.join(known, PIECE).join(pieces, PIECE), FIRST_BATCH
+    schema = (
+        f"doc_id long, piece long, text string, runs array<long>, removed {_SPANS},"
+        " known array<struct<shingle: long, holders: long>>, probes array<long>"
+    )
+    while True:
+        probing = scratch.save(
+            map_portions(waiting, partial(_probe, search, batch), schema).where("size(probes) > 0"),
+            unfinished=F.count_if(F.size("runs") > 0),
+        )
+        if not probing.row_count:
+            return
+        met = index.where(F.col("turn") < batch)
+        found = scratch.save(_probed_repeats(probing.rows, met, pieces, search)).rows
+        yield found.drop("piece")
+        if not probing.metrics["unfinished"]:
+            return
+        spans = found.groupBy(*PIECE).agg(F.collect_set(F.struct("start", "stop")).alias("found"))
+        waiting = (
+            probing.rows.where("size(runs) > 0")
+            .join(spans, PIECE, "left")
+            .withColumn("removed", F.array_union("removed", F.coalesce("found", F.array())))
+            .drop("found", "probes")
+        )
+        batch *= BATCH_GROWTH
+
+
+def _shared_shingles(pieces: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shingles around agreeing runs that several documents have, and how many ``holders``.
+
+    A holder's ``turn`` is less than that number: zero for the first, and drawn for the others.
+    """
+    held = map_portions(
+        pieces, partial(_held_shingles, search), "shingle long, doc_id long, piece long"
+    )
+    counts = (
+        held.groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+        )
+        .where("first_id < last_id")
+    )
+    seen_before = F.col("doc_id") > F.col("first_id")
+    drawn = F.floor(F.pmod(F.xxhash64(*PIECE), F.lit(1 << 32)) / (1 << 32) * F.col("holders"))
+    return splittable_join(held, counts, ["shingle"]).select(
+        *("shingle", *PIECE, "holders"),
+        seen_before.alias("seen_before"),
+        F.when(seen_before, drawn).otherwise(0).alias("turn"),
+    )
+
+
+def _held_shingles(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
+    # Two runs may agree though they barely overlap, and a probe may lie a little outside its run.
+    margin = search.width + 4 * (search.width - search.needed)
+    starts, stops = (end.to_pylist() for end in portion["agreeing"].flatten().flatten())
+    bounds, shingles = _list_bounds(portion["agreeing"]), []
+    for row, own in enumerate(Words.of(portion["text"]).shingles(search.shingle_words)):
+        origin, near = portion["piece"][row].as_py() * search.piece_runs, np.zeros(len(own), bool)
+        for span in range(bounds[row], bounds[row + 1]):
+            start, stop = starts[span] - origin, stops[span] - origin + search.width - 1
+            near[max(start - margin, 0) : stop + margin] = True
+        shingles.append(np.unique(own[near]))
+    owners = {key: np.repeat(portion[key].to_numpy(), [*map(len, shingles)]) for key in PIECE}
+    return {"shingle": np.concatenate(shingles).view(np.int64), **owners}
+
+
+def _probe(search: PassageSearch, batch: int, portion: pa.RecordBatch) -> Columns:
+    """The pieces with their ``probes``, and with those ``runs`` that this batch cannot finish."""
+    known, counts = (field.to_numpy() for field in portion["known"].flatten().flatten())
+    known_bounds = _list_bounds(portion["known"])
+    probes, unfinished = [], []
+    for row, own in enumerate(Words.of(portion["text"]).shingles(search.shingle_words)):
+        own, origin = own.view(np.int64), portion["piece"][row].as_py() * search.piece_runs
+        first, stop = known_bounds[row : row + 2]
+        at = np.minimum(first + known[first:stop].searchsorted(own), stop - 1)
+        holders = np.where(known[at] == own, counts[at], 0)
+        kept = np.ones(len(own) + search.shingle_words - 1, bool)
+        for span in portion["removed"][row].as_py():
+            kept[max(span["start"] - origin, 0) : span["stop"] - origin] = False
+        runs = portion["runs"][row].values.to_numpy()
+        places, most = choose_probes(holders, kept, runs - origin, search.width, search.needed)
+        probes.append(own[places])
+        unfinished.append(runs[most > batch])
+    carried = {name: portion[name] for name in (*PIECE, "text", "removed", "known")}
+    return {**carried, "runs": unfinished, "probes": probes}
+
+
+def _probed_repeats(
+    probing: DataFrame, index: DataFrame, pieces: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages that pieces share with the earlier holders of their probes."""
+    as_source = {"doc_id": "source_id", "piece": "source_piece", "text": "source_text"}
+    source = ["source_id", "source_piece"]
+    pairs = splittable_join(
+        probing.select(*PIECE, F.explode("probes").alias("shingle")),
+        index.withColumnsRenamed(as_source),
+        ["shingle"],
+        condition=F.expr("source_id < doc_id"),
+    )
+    pairs = splittable_join(pairs.select(*PIECE, *source).distinct(), pieces, PIECE)
+    return map_portions(
+        splittable_join(pairs, pieces.withColumnsRenamed(as_source), source),
+        partial(_compare_pairs, search),
+        f"doc_id long, piece long, passages {_PASSAGES}",
+    ).select(*PIECE, F.inline("passages"))
+
+
+def _compare_pairs(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
+    width, overhang = search.width, search.shingle_words - 1
+    owns, sources = (
+        Words.of(portion[name]).shingles(search.shingle_words) for name in ("text", "source_text")
+    )
+    origins = portion["piece"].to_numpy() * search.piece_runs
+    source_ids, passages = portion["source_id"].to_pylist(), []
+    for own, source, origin, source_id in zip(owns, sources, origins, source_ids, strict=True):
+        verbatim = contained(run_hashes(own, width), run_hashes(source, width))
+        starts, stops = similar_stretches(own, source, verbatim, width, search.needed)
+        spans = zip(origin + starts, origin + stops + overhang, strict=True)
+        passages.append([(start, stop, source_id) for start, stop in spans])
+    return {"doc_id": portion["doc_id"], "piece": portion["piece"], "passages": passages}
+
+
 def _cut(portion: pa.RecordBatch) -> Columns:
     """A passage goes from its first word up to the next word, so with its closing punctuation."""
     words = Words.of(portion["text"])

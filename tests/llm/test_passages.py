@@ -1,17 +1,30 @@
 """Every verbatim repeat is removed, near repeats too, and nothing that is not repeated."""
 
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbtime.llm import queries
-from kerbtime.llm.compact_windows import compact_windows
+from kerbtime.llm.compact_windows import compact_windows, contained, similar_stretches
 from kerbtime.llm.corpus import read_table
 from kerbtime.llm.passages import PassageSearch, find_repeats, remove_repeats
-from tests.llm.support import by_id, cluttered, documents, invented, prose, runs_of, words_of
+from kerbtime.llm.probes import choose_probes
+from kerbtime.llm.words import Words, run_hashes
+from tests.llm.support import (
+    by_id,
+    cluttered,
+    documents,
+    edited,
+    invented,
+    prose,
+    runs_of,
+    words_of,
+)
 from tests.support.sessions import failing_once
 
 
@@ -25,6 +38,27 @@ def verbatim_words(texts, size):
     return repeated
 
 
+def repeated_words(texts, search):
+    """Each document and word that goes when every text is compared with every earlier one."""
+    ids, texts = zip(*sorted(texts), strict=True)
+    shingles, repeated = Words.of(pa.array(texts)).shingles(search.shingle_words), set()
+    hashed = zip(ids, shingles, (run_hashes(own, search.width) for own in shingles), strict=True)
+    for (_, source, source_runs), (doc_id, own, runs) in combinations(hashed, 2):
+        if contained(own, source).sum() < search.needed:
+            continue
+        verbatim = contained(runs, source_runs)
+        starts, stops = similar_stretches(own, source, verbatim, search.width, search.needed)
+        for start, stop in zip(starts, stops + search.shingle_words - 1, strict=True):
+            repeated.update((doc_id, place) for place in range(start, stop))
+    return repeated
+
+
+def partial_quotes(words):
+    """Texts that between them hold every shingle of the words several times, but no passage."""
+    quotes = (" ".join(words[max(at, 0) : at + 20]) for at in range(-15, len(words) - 4, 2))
+    return [f"{prose(50, quote)} {quote} {prose(50, [quote])}" for quote in quotes]
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.lists(st.integers(0, 9), min_size=4, max_size=40), max_size=4), st.integers(1, 4)
@@ -90,6 +124,30 @@ def test_a_passage_in_every_text_is_traced_to_the_first(spark):
     assert sorted(map(tuple, spans)) == [(number, 1, 20, 80) for number in range(2, 1001)]
 
 
+def test_earlier_partial_quotes_do_not_hide_the_source_of_a_near_repeat(spark):
+    words = invented(80, "quoted")
+    texts = [(100, " ".join(words)), (200, " ".join([*words[:40], "changed", *words[41:]]))]
+    spans = find_repeats(documents(spark, [*enumerate(partial_quotes(words)), *texts])).collect()
+    assert [tuple(span) for span in spans] == [(200, 100, 0, 80)]
+
+
+def test_versions_of_a_much_quoted_text_lose_what_comparing_all_pairs_removes(spark):
+    words = invented(120, "versions")
+    versions = [" ".join(edited(words, 5, seed)) for seed in range(150)]
+    texts = list(enumerate(partial_quotes(words) + versions))
+    spans = find_repeats(documents(spark, texts)).collect()
+    found = {(row.doc_id, place) for row in spans for place in range(row.start, row.stop)}
+    assert found == repeated_words(texts, PassageSearch()) > verbatim_words(texts, 50)
+
+
+@pytest.mark.parametrize(("n_words", "removed"), [(45, False), (49, False), (60, True)])
+def test_boilerplate_between_new_words_needs_no_probes(n_words, removed):
+    holders, kept = np.zeros(146, np.int64), np.ones(150, bool)
+    holders[40 : 40 + n_words - 4], kept[40 : 40 + n_words] = 1_000_000, not removed
+    places, most = choose_probes(holders, kept, np.arange(101), 46, 41)
+    assert not len(places) and not most.any()
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
