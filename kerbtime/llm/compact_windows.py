@@ -7,15 +7,19 @@ min-hash. Only nodes whose range is as wide as the shortest subsequence of inter
 about two for each such width of text.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from kerbtime.llm.alignment import matches_in_band
 from kerbtime.llm.arrays import bounds_of, ranges, true_runs
 
 # The low bits of a key hold its token's place, scattered so that equal tokens make a balanced tree.
 MAX_TOKENS = 1 << 16
 _SCATTER = 40503
 _GATHER = pow(_SCATTER, -1, MAX_TOKENS)
+WINDOWS_AT_ONCE = 128
 
 
 def compact_windows(
@@ -66,7 +70,7 @@ def similar_stretches(
     """
     if verbatim.all():
         return np.array([0]), np.array([len(own)])
-    distinct, first_place = np.unique(source, return_index=True)
+    distinct, first_place, n_places = np.unique(source, return_index=True, return_counts=True)
     at = np.minimum(distinct.searchsorted(own), len(distinct) - 1)
     found = distinct[at] == own
     doubtful = np.flatnonzero(full_windows(found, width, needed) & ~verbatim)
@@ -81,5 +85,42 @@ def similar_stretches(
     opened = np.concatenate([exact, near + matched.argmax(axis=1)])
     closed = np.concatenate([exact, near - matched[:, ::-1].argmax(axis=1)]) + width
     steps = np.subtract(*(np.bincount(ends, minlength=len(own) + 1) for ends in (opened, closed)))
-    starts, stops = true_runs(np.cumsum(steps) > 0)
+    covered = np.cumsum(steps)[:-1] > 0
+
+    # A token's first place may be the wrong one if the source has it in several.
+    ambiguous = full_windows(found & (n_places[at] > 1), width, 1)
+    retried = doubtful[(ambiguous & full_windows(~covered, width, 1))[doubtful]]
+    for group in set((retried // WINDOWS_AT_ONCE).tolist()):
+        firsts = retried[retried // WINDOWS_AT_ONCE == group]
+        for start, stop in _at_any_place(own, source, firsts, width, needed):
+            covered[start:stop] = True
+    starts, stops = true_runs(covered)
     return starts[stops - starts >= width], stops[stops - starts >= width]
+
+
+def _at_any_place(
+    own: np.ndarray, source: np.ndarray, firsts: np.ndarray, width: int, needed: int
+) -> Iterator[tuple[int, int]]:
+    """The start and stop of each of some nearby windows that is similar at any offset.
+
+    An alignment confirms the offset, so that no token of the source stands for several.
+    """
+    slack, left = width - needed, firsts[0]
+    tokens = own[left : firsts[-1] + width]
+    here, there = np.nonzero(tokens[:, None] == source)
+    offsets, row = np.unique(there - here, return_inverse=True)
+    hits = np.zeros((len(offsets) + 1, len(tokens)), np.int32)
+    hits[row + 1, here] = 1
+    hits = hits.cumsum(axis=0, dtype=np.int32)
+    low, high = offsets.searchsorted([offsets - slack, offsets + slack + 1])
+    matched = hits[high] > hits[low]
+    for first in (firsts - left).tolist():
+        window, inside = tokens[first : first + width].tolist(), matched[:, first : first + width]
+        counts = inside.sum(axis=1)
+        for best in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts >= needed)]:
+            facing = first + offsets[best]
+            stretch = source[max(facing - slack, 0) : facing + width + slack].tolist()
+            if matches_in_band(window, stretch, width, len(stretch)) >= needed:
+                places = left + first + np.flatnonzero(inside[best])
+                yield places[0], places[-1] + 1
+                break

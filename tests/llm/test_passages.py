@@ -148,6 +148,23 @@ def test_boilerplate_between_new_words_needs_no_probes(n_words, removed):
     assert not len(places) and not most.any()
 
 
+def stretches_of(own, source):
+    own, source = Words.of(pa.array([own, source])).shingles(5)
+    verbatim = contained(run_hashes(own, 46), run_hashes(source, 46))
+    return list(zip(*similar_stretches(own, source, verbatim, 46, 41), strict=True))
+
+
+@pytest.mark.parametrize("phrase_at", [31, 35, 41, 44])
+def test_a_phrase_that_the_source_has_twice_does_not_hide_a_near_repeat(phrase_at):
+    words = invented(80, "twice")
+    source = " ".join([*words[phrase_at : phrase_at + 5], prose(30, "between"), *words])
+    assert stretches_of(" ".join([*words[:40], "changed", *words[41:]]), source) == [(0, 76)]
+
+
+def test_a_short_refrain_does_not_stand_for_a_long_one():
+    assert stretches_of("la " * 60, f"{prose(30, 1)} {'la ' * 40} {prose(30, 2)}") == []
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
