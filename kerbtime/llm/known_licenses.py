@@ -1,5 +1,6 @@
-"""A starting catalogue for licence scans: short licences in full, and the usual notices."""
+"""A starting catalogue for licence scans: licences in full, and the usual notices."""
 
+from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,6 +160,8 @@ TEXTS = {
     "GPL-3.0-or-later": _GPL_NOTICE,
     "LicenseRef-Reserved": "All rights reserved.",
 }
+# What follows this line in a licence is advice on applying it, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -167,7 +170,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         (license_id, kind, text)
         for kind, licenses in NAMES.items()
         for license_id, names in licenses.items()
-        for text in _wordings(license_id, names)
+        for text in _wordings(license_id, names) + _whole_texts(license_id)
     ]
     return literal_frame(spark, rows, "license string, kind string, text string")
 
@@ -175,7 +178,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The known wordings and those of a folder of whole texts, each named ``<id>.txt`` or ``<id>``.
 
-    This is how long licences get into a catalogue. One that ``NAMES`` lacks has no kind.
+    This is how further licences get into a catalogue. One that ``NAMES`` lacks has no kind.
     """
     known = known_licenses(spark)
     files = spark.read.text(folder, wholetext=True).select(
@@ -193,3 +196,13 @@ def _wordings(license_id: str, names: list[str]) -> list[str]:
         titles = (title.format(name=name, id=license_id) for name, title in product(names, TITLES))
         wordings += [text, *(f"{title}\n{text}" for title in titles)]
     return wordings
+
+
+def _whole_texts(license_id: str) -> list[str]:
+    """The published text in ``license_texts``, if any, with and without its closing advice."""
+    file = resources.files(__package__) / "license_texts" / f"{license_id}.txt"
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8")
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return [text, terms + end, terms] if end else [text]

@@ -3,6 +3,7 @@
 import re
 import textwrap
 from hashlib import sha256
+from importlib import resources
 
 import pytest
 
@@ -73,6 +74,23 @@ def test_the_strictest_kind_and_the_digest_are_reported(findings):
     assert findings["null"].digest == sha256(b"").hexdigest()
 
 
+def test_long_licences_are_recognised_as_entire_texts(spark):
+    ids = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "MPL-2.0", "Unlicense"]
+    ids += ["GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only"]
+    folder, cases = resources.files("kerbtime.llm") / "license_texts", []
+    for license_id in ids:
+        text = (folder / f"{license_id}.txt").read_text(encoding="utf-8")
+        # The added condition is made up for the test.
+        cases += [
+            (textwrap.indent(text.upper(), "# "), license_id),
+            (text.partition("END OF TERMS AND CONDITIONS")[0], license_id),
+            (f"{text}\nNot for resale.", None),
+        ]
+    texts, expected = zip(*cases, strict=True)
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert tuple(found[number].license for number in range(len(cases))) == expected
+
+
 def test_an_own_catalogue_with_ties_and_blanks(spark):
     rows = [("B", "copyleft", "Ours."), ("A", None, "ours"), ("C", None, ""), (None, None, "ours")]
     catalogue = literal_frame(spark, rows, "license string, kind string, text string")
