@@ -7,8 +7,6 @@ min-hash. Only nodes whose range is as wide as the shortest subsequence of inter
 about two for each such width of text.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -70,57 +68,111 @@ def similar_stretches(
     """
     if verbatim.all():
         return np.array([0]), np.array([len(own)])
+    found, exact = contained(own, source), np.flatnonzero(verbatim)
+    covered = _union(exact, exact + width, len(own))
+    doubtful = np.flatnonzero(full_windows(found, width, needed) & ~verbatim)
+    if len(doubtful := _gainful(doubtful, found, covered, width)):
+        _cover_near_windows(covered, own, source, doubtful, width, needed)
+    starts, stops = true_runs(covered)
+    return starts[stops - starts >= width], stops[stops - starts >= width]
+
+
+def _union(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    steps = np.subtract(*(np.bincount(ends, minlength=size + 1) for ends in (starts, stops)))
+    return steps.cumsum()[:-1] > 0
+
+
+def _gainful(firsts: np.ndarray, found: np.ndarray, covered: np.ndarray, width: int) -> np.ndarray:
+    """The windows that are not yet covered all the way from their first found token to the last."""
+    places, gaps = np.flatnonzero(found), bounds_of(~covered)
+    first, stop = places.searchsorted(firsts), places.searchsorted(firsts + width)
+    return firsts[gaps[places[stop - 1] + 1] > gaps[places[first]]]
+
+
+def _cover_near_windows(
+    covered: np.ndarray,
+    own: np.ndarray,
+    source: np.ndarray,
+    firsts: np.ndarray,
+    width: int,
+    needed: int,
+) -> None:
     distinct, first_place, n_places = np.unique(source, return_index=True, return_counts=True)
     at = np.minimum(distinct.searchsorted(own), len(distinct) - 1)
     found = distinct[at] == own
-    doubtful = np.flatnonzero(full_windows(found, width, needed) & ~verbatim)
 
     offsets = np.where(found, first_place[at] - np.arange(len(own)), 2 * MAX_TOKENS)
-    offsets = sliding_window_view(offsets.astype(np.int32), width)[doubtful]
+    offsets = sliding_window_view(offsets.astype(np.int32), width)[firsts]
     usual = np.partition(offsets, width // 2, axis=1)[:, [width // 2]]
     matched = np.abs(offsets - usual) <= width - needed
     similar = matched.sum(axis=1) >= needed
-    near, matched, exact = doubtful[similar], matched[similar], np.flatnonzero(verbatim)
-
-    opened = np.concatenate([exact, near + matched.argmax(axis=1)])
-    closed = np.concatenate([exact, near - matched[:, ::-1].argmax(axis=1)]) + width
-    steps = np.subtract(*(np.bincount(ends, minlength=len(own) + 1) for ends in (opened, closed)))
-    covered = np.cumsum(steps)[:-1] > 0
+    near, matched = firsts[similar], matched[similar]
+    stops = near + width - matched[:, ::-1].argmax(axis=1)
+    covered |= _union(near + matched.argmax(axis=1), stops, len(own))
 
     # A token's first place may be the wrong one if the source has it in several.
     ambiguous = full_windows(found & (n_places[at] > 1), width, 1)
-    retried = doubtful[(ambiguous & full_windows(~covered, width, 1))[doubtful]]
+    retried = _gainful(firsts[ambiguous[firsts]], found, covered, width)
     for group in set((retried // WINDOWS_AT_ONCE).tolist()):
-        firsts = retried[retried // WINDOWS_AT_ONCE == group]
-        for start, stop in _at_any_place(own, source, firsts, width, needed):
-            covered[start:stop] = True
-    starts, stops = true_runs(covered)
-    return starts[stops - starts >= width], stops[stops - starts >= width]
-
-
-def _at_any_place(
-    own: np.ndarray, source: np.ndarray, firsts: np.ndarray, width: int, needed: int
-) -> Iterator[tuple[int, int]]:
-    """The start and stop of each of some nearby windows that is similar at any offset.
-
-    An alignment confirms the offset, so that no token of the source stands for several.
+        nearby = retried[retried // WINDOWS_AT_ONCE == group]
+        _cover_at_any_place(covered, own, source, nearby, width, needed)
+
+
+def _cover_at_any_place(
+    covered: np.ndarray,
+    own: np.ndarray,
+    source: np.ndarray,
+    firsts: np.ndarray,
+    width: int,
+    needed: int,
+) -> None:
+    """Cover each of some nearby windows that is similar at any offset.
+
+    An alignment confirms the offset, so that no token of the source stands for several. It is
+    spared where a window could add nothing, or has its tokens more often than the whole source.
     """
     slack, left = width - needed, firsts[0]
-    tokens = own[left : firsts[-1] + width]
-    here, there = np.nonzero(tokens[:, None] == source)
-    offsets, row = np.unique(there - here, return_inverse=True)
+    tokens, covered = own[left : firsts[-1] + width], covered[left : firsts[-1] + width]
+    shared = np.flatnonzero(contained(source, tokens))
+    distinct, kind = np.unique(tokens, return_inverse=True)
+    supply = np.bincount(distinct.searchsorted(source[shared]), minlength=len(distinct))
+    demand = _window_sums(kind == np.arange(len(distinct))[:, None], firsts - left, width)
+    firsts = firsts[np.minimum(demand, supply[:, None]).sum(axis=0) >= needed] - left
+    if not len(firsts):
+        return
+
+    here, there = np.nonzero(tokens[:, None] == source[shared])
+    shifts = shared[there] - here + len(tokens)
+    occurs = np.bincount(shifts) > 0
+    offsets = np.flatnonzero(occurs) - len(tokens)
     hits = np.zeros((len(offsets) + 1, len(tokens)), np.int32)
-    hits[row + 1, here] = 1
+    hits[occurs.cumsum()[shifts], here] = 1
     hits = hits.cumsum(axis=0, dtype=np.int32)
     low, high = offsets.searchsorted([offsets - slack, offsets + slack + 1])
     matched = hits[high] > hits[low]
-    for first in (firsts - left).tolist():
-        window, inside = tokens[first : first + width].tolist(), matched[:, first : first + width]
-        counts = inside.sum(axis=1)
-        for best in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts >= needed)]:
-            facing = first + offsets[best]
+    counts = _window_sums(matched, firsts, width)
+    likely = np.flatnonzero(counts.max(axis=0) >= needed).tolist()
+    # Windows far apart come first, since they may cover all that lie between them.
+    for column in dict.fromkeys(likely[::needed] + likely[::-1]):
+        first = firsts[column]
+        if covered[first : first + width].all():
+            continue
+        rows = np.flatnonzero(counts[:, column] >= needed)
+        inside = matched[rows, first : first + width]
+        reach = first + np.flatnonzero(inside.any(axis=0))
+        if covered[reach[0] : reach[-1] + 1].all():
+            continue
+        window = tokens[first : first + width].tolist()
+        for best in np.argsort(-counts[rows, column], kind="stable"):
+            facing = first + offsets[rows[best]]
             stretch = source[max(facing - slack, 0) : facing + width + slack].tolist()
             if matches_in_band(window, stretch, width, len(stretch)) >= needed:
-                places = left + first + np.flatnonzero(inside[best])
-                yield places[0], places[-1] + 1
+                places = first + np.flatnonzero(inside[best])
+                covered[places[0] : places[-1] + 1] = True
                 break
+
+
+def _window_sums(flags: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    passed = np.zeros((len(flags), flags.shape[1] + 1), np.int32)
+    flags.cumsum(axis=1, dtype=np.int32, out=passed[:, 1:])
+    return passed[:, firsts + width] - passed[:, firsts]

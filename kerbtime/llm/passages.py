@@ -2,7 +2,7 @@
 
 Under each of several hash functions, compact windows give every run of ``min_words`` words its
 min-hash. At first a compact window collides only with the first holder of its signature, so a
-passage that a third of the corpus shares costs one row per copy. An interval join finds the runs
+passage that a third of the corpus shares costs one record per copy. An interval join finds the runs
 that collide with one holder under enough hashes, and the two texts are then compared.
 
 A run may collide often yet with several holders, as when it is put together from stock phrases.
@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.alignment import matches_needed
@@ -35,20 +35,28 @@ from kerbtime.llm.compact_windows import (
     similar_stretches,
 )
 from kerbtime.llm.corpus import texts_by_id
-from kerbtime.llm.probes import choose_probes
+from kerbtime.llm.holders import PIECE, Block, map_with_holders, pack, records, unpack
+from kerbtime.llm.probes import choose_probes, hopeful_runs, probe_reach
 from kerbtime.llm.spans import deep_overlaps, merge_spans
 from kerbtime.llm.tasks import Columns, lean_execution, map_portions
 from kerbtime.llm.words import Words, run_hashes
 from kerbtime.operators.joins import splittable_join, union_all
 from kerbtime.operators.sizes import broadcast_if_small
-from kerbtime.sinks.scratch import Scratch, materialize
+from kerbtime.sinks.scratch import Scratch, Written, materialize
 
-PIECE = ["doc_id", "piece"]
 _PASSAGES = "array<struct<start: long, stop: long, source_id: long>>"
 _SPANS = "array<struct<start: long, stop: long>>"
+_PACKED = "doc_id long, piece long, entries binary"
 # An open run first meets about this many holders of a probe, and so many times more in each batch.
 FIRST_BATCH = 4
 BATCH_GROWTH = 32
+# About what a word takes up with its blank; this only decides how the work is divided.
+WORD_BYTES = 6
+
+# The packed entries of a piece; starts and stops count from the piece's first word.
+_WINDOW = np.dtype([("key", "<i8"), ("weight", "?"), ("start", "<u2"), ("stop", "<u2")])
+_RUN = np.dtype([("key", "<i8"), ("weight", "?"), ("start", "<u2")])
+_SHINGLE = np.dtype([("key", "<i8"), ("weight", "?"), ("seen_before", "?"), ("holders", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -94,14 +102,14 @@ def find_repeats(docs: DataFrame, search: PassageSearch | None = None) -> DataFr
     spark, search = docs.sparkSession, search or PassageSearch()
     texts = texts_by_id(docs)
     with lean_execution(spark), Scratch(spark, "passages") as scratch:
-        windows = scratch.save(_shared_windows(texts, search)).rows
-        candidates = scratch.save(_candidates(windows, search)).rows
-        compared = scratch.save(_compared(candidates, texts, search, scratch)).rows
-        repeats = compared.select("doc_id", F.inline("passages")).unionByName(
-            _verbatim_repeats(compared.select("doc_id", F.inline("unsettled")), search)
-        )
-        repeats = scratch.save(merge_spans(repeats, ["doc_id", "source_id"])).rows
-        open_runs = scratch.save(_open_runs(compared, repeats, search))
+        windows = scratch.save(_shared_windows(texts, search), entries=_count(_WINDOW))
+        with Scratch(spark, "comparison") as comparison:
+            compared = _compared(windows.rows.drop("entries"), texts, search, comparison)
+            compared = comparison.save(compared, entries=_count(_RUN))
+            repeats = compared.rows.select("doc_id", F.inline("passages"))
+            repeats = repeats.unionByName(_verbatim_repeats(compared, search))
+            repeats = scratch.save(merge_spans(repeats, ["doc_id", "source_id"])).rows
+            open_runs = scratch.save(_open_runs(compared.rows, repeats, search))
         if open_runs.row_count:
             pieces = _holding_pieces(open_runs.rows, windows, texts, search, scratch)
             remaining = _remaining_repeats(open_runs.rows, pieces, search, scratch)
@@ -157,52 +165,66 @@ def _signed_windows(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
         roots, starts, stops = compact_windows(hashes, lengths, search.width)
         found.append([hashes[roots].view(np.int64), starts, stops])
     signatures, starts, stops = np.hstack(found)
-    bounds = bounds_of(lengths)
-    owner = bounds.searchsorted(starts, "right") - 1
-    return {
-        "signature": signatures,
-        "doc_id": pieces["doc_id"][owner],
-        "start": starts - bounds[owner] + pieces["piece"][owner] * search.piece_runs,
-        "n_runs": stops - starts,
-    }
+    order, bounds = starts.argsort(), bounds_of(lengths)
+    signatures, starts, stops = signatures[order], starts[order], stops[order]
+    cuts = starts.searchsorted(bounds)
+    first = np.repeat(bounds[:-1], np.diff(cuts))
+    windows = records(_WINDOW, key=signatures, weight=1, start=starts - first, stop=stops - first)
+    return {"doc_id": pieces["doc_id"], "piece": pieces["piece"], "entries": pack(windows, cuts)}
+
+
+def _count(layout: np.dtype) -> Column:
+    """Aggregate: the number of packed ``entries``."""
+    return F.expr(f"zeroifnull(sum(length(entries))) div {layout.itemsize:d}")
+
+
+def _word_estimate() -> Column:
+    """Aggregate: about how many words the texts have."""
+    return F.expr(f"zeroifnull(sum(octet_length(text))) div {WORD_BYTES:d}")
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The compact windows whose signature recurs, with the first piece that has it as ``source``.
+    """The ``_candidates`` of the pieces that have compact windows whose signature recurs."""
+    windows = map_portions(texts, partial(_signed_windows, search), _PACKED)
+    n_windows = texts.agg(_word_estimate()).first()[0] * 2 * search.hashes // (search.width + 1)
+    schema = f"{_PACKED}, sources array<struct<doc_id: long, piece: long>>, suspect {_SPANS}"
+    shared = map_with_holders(windows, _WINDOW, n_windows, partial(_candidates, search), schema)
+    return shared.where("length(entries) > 0")
 
-    The windows are computed twice, which is cheaper than storing them.
+
+def _candidates(search: PassageSearch, block: Block) -> Columns:
+    """Per piece: the ``sources`` to compare it with, and ``suspect`` runs that collide often.
+
+    Its ``entries`` are cut down to the windows whose signature recurs.
     """
-    windows = map_portions(
-        texts,
-        partial(_signed_windows, search),
-        "signature long, doc_id long, start long, n_runs long",
-    )
-    piece = F.expr(f"start div {search.piece_runs:d}").alias("piece")
-    holder = F.struct("doc_id", piece)
-    firsts = (
-        windows.groupBy("signature")
-        .agg(F.min(holder).alias("source"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    return splittable_join(windows, firsts, ["signature"]).select(
-        "signature", "doc_id", piece, "start", F.expr("start + n_runs").alias("stop"), "source"
+    shared = np.flatnonzero(block.totals["weight"] > 1)
+    windows, owner, first = (own.take(shared) for own in (block.entries, block.owner, block.totals))
+    earlier = first["doc_id"] < block.doc_id[owner]
+    collides = earlier | (first["piece"] < block.piece[owner])
+    depth = min(search.enough, search.hashes - search.enough + 1)
+
+    pairs = np.array([owner, first["doc_id"], first["piece"]])
+    order = np.flatnonzero(earlier)[np.lexsort(pairs[::-1, earlier])]
+    pair = np.diff(pairs[:, order], prepend=-1).any(axis=0).cumsum()
+    deep, _, _ = deep_overlaps(pair, windows.take(order), search.enough)
+    rows, doc_id, piece = pairs[:, order[pair.searchsorted(np.unique(deep))]]
+    return block.columns(
+        entries=pack(windows, block.bounds(owner)),
+        sources=_lists(block.bounds(rows), doc_id=doc_id, piece=piece),
+        suspect=_deep_runs(search, block, shared[collides], depth),
     )
 
 
-def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per piece: the ``sources`` to compare it with, and ``suspect`` runs that collide often."""
-    collisions = windows.where(F.col("source") != F.struct(*PIECE)).repartition(*PIECE)
-    sources = (
-        deep_overlaps(collisions.where("source.doc_id < doc_id"), [*PIECE, "source"], search.enough)
-        .groupBy(*PIECE)
-        .agg(F.collect_set("source").alias("sources"))
-    )
-    suspects = (
-        deep_overlaps(collisions, PIECE, min(search.enough, search.hashes - search.enough + 1))
-        .groupBy(*PIECE)
-        .agg(F.collect_list(F.struct("start", "stop")).alias("suspect"))
-    )
-    return sources.join(suspects, PIECE, "full")
+def _deep_runs(search: PassageSearch, block: Block, chosen: np.ndarray, depth: int) -> pa.Array:
+    """Per piece, the spans of the runs that lie in ``depth`` of the chosen windows."""
+    rows, starts, stops = deep_overlaps(block.owner[chosen], block.entries.take(chosen), depth)
+    origins = block.piece[rows] * search.piece_runs
+    return _lists(block.bounds(rows), start=origins + starts, stop=origins + stops)
+
+
+def _lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    members = pa.StructArray.from_arrays([*fields.values()], [*fields])
+    return pa.ListArray.from_arrays(bounds, members)
 
 
 def _piece_texts(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
@@ -223,7 +245,8 @@ def _pieces_of(ids: DataFrame, texts: DataFrame, search: PassageSearch) -> DataF
 def _compared(
     candidates: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
-    """Per piece: the ``passages`` that its sources have, and suspect runs left ``unsettled``."""
+    """Per piece: the ``passages`` that its sources have, and the suspect runs left unsettled."""
+    candidates = candidates.where("size(suspect) > 0")
     pairs = candidates.select(F.struct(*PIECE).alias("own"), F.inline("sources"))
     involved = scratch.save(candidates.select("doc_id").union(pairs.select("doc_id")).distinct())
     pieces = scratch.save(_pieces_of(involved.rows, texts, search)).rows
@@ -235,8 +258,7 @@ def _compared(
     return map_portions(
         candidates.drop("sources").join(pieces, PIECE).join(sources, PIECE, "left"),
         partial(_compare, search),
-        f"doc_id long, piece long, passages {_PASSAGES},"
-        " unsettled array<struct<start: long, content: long>>",
+        f"{_PACKED}, passages {_PASSAGES}",
     )
 
 
@@ -244,42 +266,52 @@ def _compare(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     width, needed, overhang = search.width, search.needed, search.shingle_words - 1
     sources = portion["sources"].flatten()
     source_ids = sources.field("doc_id").to_pylist()
-    source_shingles = Words.of(sources.field("text")).shingles(search.shingle_words)
+    hashed_sources = _hashed(sources.field("text"), search)
     source_bounds = _list_bounds(portion["sources"])
     starts, stops = (end.to_numpy() for end in portion["suspect"].flatten().flatten())
     cuts = bounds_of(stops - starts)[_list_bounds(portion["suspect"])[1:]]
     suspect_runs = np.split(ranges(starts, stops - starts), cuts)
 
     passages, run_starts, run_contents = [], [], []
-    for row, own in enumerate(Words.of(portion["text"]).shingles(search.shingle_words)):
+    for row, (own, runs) in enumerate(_hashed(portion["text"], search)):
         origin = portion["piece"][row].as_py() * search.piece_runs
-        runs = run_hashes(own, width)
         unsettled = np.zeros(len(runs), bool)
         unsettled[suspect_runs[row] - origin] = True
         passages.append([])
-        for source in range(source_bounds[row], source_bounds[row + 1]):
-            if not _may_repeat(own, source_shingles[source], width, needed):
+        for number in range(source_bounds[row], source_bounds[row + 1]):
+            source, source_runs = hashed_sources[number]
+            if not _may_repeat(own, source, width, needed):
                 continue
-            verbatim = contained(runs, run_hashes(source_shingles[source], width))
+            verbatim = contained(runs, source_runs)
             unsettled &= ~verbatim
-            stretches = similar_stretches(own, source_shingles[source], verbatim, width, needed)
+            stretches = similar_stretches(own, source, verbatim, width, needed)
             passages[-1] += [
-                (origin + start, origin + stop + overhang, source_ids[source])
+                (origin + start, origin + stop + overhang, source_ids[number])
                 for start, stop in zip(*stretches, strict=True)
             ]
-        run_starts.append(origin + np.flatnonzero(unsettled))
+        run_starts.append(np.flatnonzero(unsettled))
         run_contents.append(runs[unsettled].view(np.int64))
-    left_over = pa.StructArray.from_arrays(
-        [np.concatenate(run_starts), np.concatenate(run_contents)], ["start", "content"]
-    )
+    left_over = records(_RUN, key=np.concatenate(run_contents), start=np.concatenate(run_starts))
     return {
         "doc_id": portion["doc_id"],
         "piece": portion["piece"],
+        "entries": pack(left_over, bounds_of([*map(len, run_starts)])),
         "passages": passages,
-        "unsettled": pa.ListArray.from_arrays(bounds_of([*map(len, run_starts)]), left_over),
     }
 
 
+def _hashed(pieces: pa.Array, search: PassageSearch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text of a piece, the hashes of its shingles and those of its runs."""
+    words = Words.of(pieces)
+    shingles = run_hashes(words.hashes, search.shingle_words)
+    runs = run_hashes(shingles, search.width)
+    ends = zip(words.bounds[:-1].tolist(), (words.bounds[1:] + 1).tolist(), strict=True)
+    return [
+        (shingles[first : end - search.shingle_words], runs[first : end - search.min_words])
+        for first, end in ends
+    ]
+
+
 def _list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
@@ -291,17 +323,20 @@ def _may_repeat(own: np.ndarray, source: np.ndarray, width: int, needed: int) ->
     return full_windows(present[(own >> 50).view(np.int64)], width, needed).any()
 
 
-def _verbatim_repeats(runs: DataFrame, search: PassageSearch) -> DataFrame:
-    firsts = (
-        runs.groupBy("content")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
-    )
-    return (
-        splittable_join(runs, firsts, ["content"])
-        .where("doc_id > source_id")
-        .select("doc_id", "start", (F.col("start") + search.min_words).alias("stop"), "source_id")
-    )
+def _verbatim_repeats(compared: Written, search: PassageSearch) -> DataFrame:
+    def later_copies(block: Block) -> Columns:
+        later = np.flatnonzero(block.totals["doc_id"] < block.doc_id[block.owner])
+        owner = block.owner[later]
+        starts = block.piece[owner] * search.piece_runs + block.entries["start"][later]
+        return {
+            "doc_id": block.doc_id[owner],
+            "start": starts,
+            "stop": starts + search.min_words,
+            "source_id": block.totals["doc_id"][later],
+        }
+
+    schema = "doc_id long, start long, stop long, source_id long"
+    return map_with_holders(compared.rows, _RUN, compared.metrics["entries"], later_copies, schema)
 
 
 def _open_runs(compared: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
@@ -314,107 +349,106 @@ def _open_runs(compared: DataFrame, repeats: DataFrame, search: PassageSearch) -
         .groupBy(*PIECE)
         .agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
     )
-    gone = f"exists(removed, span -> span.start <= run AND run + {size:d} <= span.stop)"
-    return (
-        compared.where("size(unsettled) > 0")
-        .select(*PIECE, F.col("unsettled.start").alias("runs"))
-        .join(removed, PIECE, "left")
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("runs", F.expr(f"filter(runs, run -> NOT {gone})"))
-        .where("size(runs) > 0")
-    )
+    unsettled = compared.where("length(entries) > 0").drop("passages").join(removed, PIECE, "left")
+    return map_portions(
+        unsettled.withColumn("removed", F.coalesce("removed", F.array())),
+        partial(_runs_with_words, search),
+        f"doc_id long, piece long, runs binary, removed {_SPANS}",
+    ).where("length(runs) > 0")
+
+
+def _runs_with_words(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
+    left = []
+    for row in portion.to_pylist():
+        runs = np.frombuffer(row["entries"], _RUN)["start"]
+        origin = row["piece"] * search.piece_runs
+        for span in row["removed"]:
+            first, last = span["start"] - origin, span["stop"] - origin - search.min_words
+            runs = runs[(runs < first) | (runs > last)]
+        left.append(runs.tobytes())
+    return {**{name: portion[name] for name in (*PIECE, "removed")}, "runs": left}
 
 
 def _holding_pieces(
     open_runs: DataFrame,
-    windows: DataFrame,
+    windows: Written,
     texts: DataFrame,
     search: PassageSearch,
     scratch: Scratch,
-) -> DataFrame:
+) -> Written:
     """The pieces with ``agreeing`` runs, which have enough signatures that open runs have too."""
-    signatures = (
-        windows.join(open_runs, PIECE)
-        .where("exists(runs, run -> start <= run AND run < stop)")
-        .select("signature")
-        .distinct()
+
+    def agreeing_runs(block: Block) -> Columns:
+        wanted = np.flatnonzero(block.totals["weight"])
+        return block.columns(agreeing=_deep_runs(search, block, wanted, search.enough))
+
+    with_runs = windows.rows.select(*PIECE, "entries").join(
+        broadcast_if_small(open_runs.drop("removed")), PIECE, "left"
     )
-    holding = splittable_join(windows, signatures, ["signature"], "left_semi")
-    holding = scratch.save(
-        deep_overlaps(holding, PIECE, search.enough)
-        .groupBy(*PIECE)
-        .agg(F.collect_list(F.struct("start", "stop")).alias("agreeing"))
-    ).rows
+    holding = map_with_holders(
+        map_portions(with_runs, _weigh_open_windows, _PACKED),
+        _WINDOW,
+        windows.metrics["entries"],
+        agreeing_runs,
+        f"doc_id long, piece long, agreeing {_SPANS}",
+    )
+    holding = scratch.save(holding.where("size(agreeing) > 0")).rows
     pieces = _pieces_of(holding.select("doc_id"), texts, search)
-    return scratch.save(pieces.join(broadcast_if_small(holding), PIECE)).rows
+    return scratch.save(pieces.join(broadcast_if_small(holding), PIECE), words=_word_estimate())
+
+
+def _weigh_open_windows(portion: pa.RecordBatch) -> Columns:
+    """Only the windows in which an open run begins keep their weight."""
+    windows, owner = unpack(portion["entries"], _WINDOW)
+    runs, row = unpack(portion["runs"].fill_null(b""), _RUN["start"])
+    places, windows = row * MAX_TOKENS + runs, windows.copy()
+    before = [places.searchsorted(owner * MAX_TOKENS + windows[end]) for end in ("start", "stop")]
+    windows["weight"] = np.less(*before)
+    entries = pack(windows, bounds_of(np.bincount(owner, minlength=portion.num_rows)))
+    return {"doc_id": portion["doc_id"], "piece": portion["piece"], "entries": entries}
 
 
 def _remaining_repeats(
-    open_runs: DataFrame, pieces: DataFrame, search: PassageSearch, scratch: Scratch
+    open_runs: DataFrame, holding: Written, search: PassageSearch, scratch: Scratch
 ) -> Iterator[DataFrame]:
     """What the open runs repeat of any earlier of the pieces, batch by batch."""
-    index = scratch.save(_shared_shingles(pieces, search)).rows
-    pieces = pieces.drop("agreeing")
-    known = (
-        index.where("seen_before")
-        .join(broadcast_if_small(open_runs.select(*PIECE)), PIECE, "left_semi")
-        .groupBy(*PIECE)
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("known"))
-    )
-    waiting, batch = open_runs.join(known, PIECE).join(pieces, PIECE), FIRST_BATCH
-    schema = (
-        f"doc_id long, piece long, text string, runs array<long>, removed {_SPANS},"
-        " known array<struct<shingle: long, holders: long>>, probes array<long>"
-    )
-    while True:
-        probing = scratch.save(
+    schema = f"{_PACKED}, text string, runs binary, removed {_SPANS}, probes array<long>"
+
+    def probe(waiting: DataFrame, batch: int) -> Written:
+        return scratch.save(
             map_portions(waiting, partial(_probe, search, batch), schema).where("size(probes) > 0"),
-            unfinished=F.count_if(F.size("runs") > 0),
+            unfinished=F.count_if(F.length("runs") > 0),
         )
-        if not probing.row_count:
-            return
-        met = index.where(F.col("turn") < batch)
-        found = scratch.save(_probed_repeats(probing.rows, met, pieces, search)).rows
+
+    held = map_portions(holding.rows, partial(_held_shingles, search), _PACKED)
+    shared = map_with_holders(held, _SHINGLE, holding.metrics["words"], _shared_shingles, _PACKED)
+    shared = scratch.save(shared.where("length(entries) > 0"), entries=_count(_SHINGLE))
+    pieces, batch = holding.rows.drop("agreeing"), FIRST_BATCH
+    probing = probe(open_runs.join(shared.rows, PIECE).join(pieces, PIECE), batch)
+    if not probing.row_count:
+        return
+    index = scratch.save(_probed_shingles(shared, probing.rows)).rows
+    holders = broadcast_if_small(index.select(*PIECE))
+    sources = scratch.save(pieces.join(holders, PIECE, "left_semi")).rows
+    while probing.row_count:
+        met = _holders_in_batch(index, batch)
+        found = scratch.save(_probed_repeats(probing.rows, met, sources, search)).rows
         yield found.drop("piece")
         if not probing.metrics["unfinished"]:
             return
         spans = found.groupBy(*PIECE).agg(F.collect_set(F.struct("start", "stop")).alias("found"))
         waiting = (
-            probing.rows.where("size(runs) > 0")
+            probing.rows.where("length(runs) > 0")
             .join(spans, PIECE, "left")
             .withColumn("removed", F.array_union("removed", F.coalesce("found", F.array())))
             .drop("found", "probes")
         )
         batch *= BATCH_GROWTH
-
-
-def _shared_shingles(pieces: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shingles around agreeing runs that several documents have, and how many ``holders``.
-
-    A holder's ``turn`` is less than that number: zero for the first, and drawn for the others.
-    """
-    held = map_portions(
-        pieces, partial(_held_shingles, search), "shingle long, doc_id long, piece long"
-    )
-    counts = (
-        held.groupBy("shingle")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min("doc_id").alias("first_id"),
-            F.max("doc_id").alias("last_id"),
-        )
-        .where("first_id < last_id")
-    )
-    seen_before = F.col("doc_id") > F.col("first_id")
-    drawn = F.floor(F.pmod(F.xxhash64(*PIECE), F.lit(1 << 32)) / (1 << 32) * F.col("holders"))
-    return splittable_join(held, counts, ["shingle"]).select(
-        *("shingle", *PIECE, "holders"),
-        seen_before.alias("seen_before"),
-        F.when(seen_before, drawn).otherwise(0).alias("turn"),
-    )
+        probing = probe(waiting, batch)
 
 
 def _held_shingles(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
+    """Per piece, the distinct shingles around its agreeing runs, in ascending order."""
     # Two runs may agree though they barely overlap, and a probe may lie a little outside its run.
     margin = search.width + 4 * (search.width - search.needed)
     starts, stops = (end.to_pylist() for end in portion["agreeing"].flatten().flatten())
@@ -424,30 +458,91 @@ def _held_shingles(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
         for span in range(bounds[row], bounds[row + 1]):
             start, stop = starts[span] - origin, stops[span] - origin + search.width - 1
             near[max(start - margin, 0) : stop + margin] = True
-        shingles.append(np.unique(own[near]))
-    owners = {key: np.repeat(portion[key].to_numpy(), [*map(len, shingles)]) for key in PIECE}
-    return {"shingle": np.concatenate(shingles).view(np.int64), **owners}
+        ordered = np.sort(own[near].view(np.int64))
+        shingles.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+    held = records(_SHINGLE, key=np.concatenate(shingles), weight=1)
+    entries = pack(held, bounds_of([*map(len, shingles)]))
+    return {"doc_id": portion["doc_id"], "piece": portion["piece"], "entries": entries}
+
+
+def _shared_shingles(block: Block) -> Columns:
+    """Per piece, its shingles that several pieces have, with how many ``holders``."""
+    shared = np.flatnonzero(block.totals["weight"] > 1)
+    known, owner, totals = (own.take(shared) for own in (block.entries, block.owner, block.totals))
+    seen_before = totals["doc_id"] < block.doc_id[owner]
+    known = records(_SHINGLE, key=known["key"], seen_before=seen_before, holders=totals["weight"])
+    return block.columns(entries=pack(known, block.bounds(owner)))
+
+
+def _probed_shingles(shared: Written, probing: DataFrame) -> DataFrame:
+    """Per piece, those of its ``shingles`` that this batch or a later one may take as probes."""
+
+    def asked_for(block: Block) -> Columns:
+        chosen = np.flatnonzero((block.totals["weight"] > 0) & ~block.entries["weight"])
+        fields = {name: block.entries[name][chosen] for name in ("key", "seen_before", "holders")}
+        return block.columns(shingles=_lists(block.bounds(block.owner[chosen]), **fields))
+
+    return map_with_holders(
+        shared.rows.unionByName(probing.select(*PIECE, "entries")),
+        _SHINGLE,
+        shared.metrics["entries"],
+        asked_for,
+        "doc_id long, piece long,"
+        " shingles array<struct<key: long, seen_before: boolean, holders: long>>",
+    ).where("size(shingles) > 0")
+
+
+def _holders_in_batch(index: DataFrame, batch: int) -> DataFrame:
+    """A holder's turn is less than their number: zero for the first, and drawn for the others."""
+    drawn = F.floor(F.pmod(F.xxhash64(*PIECE), F.lit(1 << 32)) / (1 << 32) * F.col("holders"))
+    return (
+        index.select(*PIECE, F.inline("shingles"))
+        .where(F.when(F.col("seen_before"), drawn).otherwise(0) < batch)
+        .select(F.col("key").alias("shingle"), *PIECE)
+    )
 
 
 def _probe(search: PassageSearch, batch: int, portion: pa.RecordBatch) -> Columns:
-    """The pieces with their ``probes``, and with those ``runs`` that this batch cannot finish."""
-    known, counts = (field.to_numpy() for field in portion["known"].flatten().flatten())
-    known_bounds = _list_bounds(portion["known"])
-    probes, unfinished = [], []
+    """The pieces with their ``probes``, and with those ``runs`` that this batch cannot finish.
+
+    Of their ``entries`` only the probes and the shingles near those runs stay, with a weight.
+    """
+    width, needed = search.width, search.needed
+    reach = probe_reach(width, needed)
+    shared, owner = unpack(portion["entries"], _SHINGLE)
+    seen = np.flatnonzero(shared["seen_before"])
+    known, counts = shared["key"][seen], shared["holders"][seen]
+    known_bounds = owner[seen].searchsorted(np.arange(portion.num_rows + 1))
+    wanted = np.zeros(len(known), bool)
+    probes, unfinished = [[]] * portion.num_rows, [b""] * portion.num_rows
+    details = portion.select(["piece", "runs", "removed"]).to_pylist()
     for row, own in enumerate(Words.of(portion["text"]).shingles(search.shingle_words)):
-        own, origin = own.view(np.int64), portion["piece"][row].as_py() * search.piece_runs
         first, stop = known_bounds[row : row + 2]
+        if first == stop:
+            continue
+        own, origin = own.view(np.int64), details[row]["piece"] * search.piece_runs
         at = np.minimum(first + known[first:stop].searchsorted(own), stop - 1)
         holders = np.where(known[at] == own, counts[at], 0)
         kept = np.ones(len(own) + search.shingle_words - 1, bool)
-        for span in portion["removed"][row].as_py():
+        for span in details[row]["removed"]:
             kept[max(span["start"] - origin, 0) : span["stop"] - origin] = False
-        runs = portion["runs"][row].values.to_numpy()
-        places, most = choose_probes(holders, kept, runs - origin, search.width, search.needed)
-        probes.append(own[places])
-        unfinished.append(runs[most > batch])
-    carried = {name: portion[name] for name in (*PIECE, "text", "removed", "known")}
-    return {**carried, "runs": unfinished, "probes": probes}
+        runs = np.frombuffer(details[row]["runs"], _RUN["start"]).astype(np.int64)
+        if not len(runs := hopeful_runs(holders, kept, runs, width, needed)):
+            continue
+        places, most = choose_probes(holders, kept, runs, width, needed)
+        runs, near = runs[most > batch], np.zeros(len(own), bool)
+        near[places] = True
+        for run in runs.tolist():
+            near[max(run - reach, 0) : run + width + reach] = True
+        wanted[at[near & (holders > 0)]] = True
+        probes[row], unfinished[row] = np.unique(own[places]), runs.astype(_RUN["start"]).tobytes()
+    entries = records(_SHINGLE, key=known[wanted], weight=1, seen_before=1, holders=counts[wanted])
+    return {
+        **{name: portion[name] for name in (*PIECE, "text", "removed")},
+        "entries": pack(entries, bounds_of(wanted)[known_bounds]),
+        "runs": unfinished,
+        "probes": probes,
+    }
 
 
 def _probed_repeats(
@@ -462,7 +557,8 @@ def _probed_repeats(
         ["shingle"],
         condition=F.expr("source_id < doc_id"),
     )
-    pairs = splittable_join(pairs.select(*PIECE, *source).distinct(), pieces, PIECE)
+    pairs = pairs.select(*PIECE, *source).distinct()
+    pairs = splittable_join(pairs, probing.select(*PIECE, "text"), PIECE)
     return map_portions(
         splittable_join(pairs, pieces.withColumnsRenamed(as_source), source),
         partial(_compare_pairs, search),
@@ -472,13 +568,12 @@ def _probed_repeats(
 
 def _compare_pairs(search: PassageSearch, portion: pa.RecordBatch) -> Columns:
     width, overhang = search.width, search.shingle_words - 1
-    owns, sources = (
-        Words.of(portion[name]).shingles(search.shingle_words) for name in ("text", "source_text")
-    )
+    owns, sources = (_hashed(portion[name], search) for name in ("text", "source_text"))
     origins = portion["piece"].to_numpy() * search.piece_runs
     source_ids, passages = portion["source_id"].to_pylist(), []
-    for own, source, origin, source_id in zip(owns, sources, origins, source_ids, strict=True):
-        verbatim = contained(run_hashes(own, width), run_hashes(source, width))
+    pairs = zip(owns, sources, origins, source_ids, strict=True)
+    for (own, runs), (source, source_runs), origin, source_id in pairs:
+        verbatim = contained(runs, source_runs)
         starts, stops = similar_stretches(own, source, verbatim, width, search.needed)
         spans = zip(origin + starts, origin + stops + overhang, strict=True)
         passages.append([(start, stop, source_id) for start, stop in spans])

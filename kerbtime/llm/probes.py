@@ -3,6 +3,25 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from kerbtime.llm.arrays import bounds_of
+
+
+def probe_reach(width: int, needed: int) -> int:
+    """How many shingles outside its run a probe may lie."""
+    return 2 * (width - needed) + 1
+
+
+def hopeful_runs(
+    holders: np.ndarray, kept: np.ndarray, runs: np.ndarray, width: int, needed: int
+) -> np.ndarray:
+    """A quick test that leaves out only runs to which ``choose_probes`` would give no probe."""
+    held, overhang = bounds_of(holders > 0), len(kept) - len(holders)
+    runs = runs[held[runs + width] - held[runs] >= needed]
+    words = np.concatenate([[-1], np.flatnonzero(kept), [len(kept)]])
+    head_stop = np.minimum(words[words.searchsorted(runs + width + overhang) - 1] + 1, runs + width)
+    tail_start = np.maximum(words[words.searchsorted(runs)] - overhang, runs)
+    return runs[(held[head_stop] > held[runs]) & (held[runs + width] > held[tail_start])]
+
 
 def choose_probes(
     holders: np.ndarray, kept: np.ndarray, runs: np.ndarray, width: int, needed: int
@@ -17,7 +36,7 @@ def choose_probes(
     - those on both sides of a stretch that is just too short to be a passage.
     """
     slack, overhang = width - needed, len(kept) - len(holders)
-    margin = 2 * slack + 1
+    margin = probe_reach(width, needed)
     place = np.arange(-margin, width + margin)
     counts = sliding_window_view(np.pad(holders, margin), len(place))[runs]
     inside = (place >= 0) & (place < width)

@@ -1,7 +1,8 @@
-"""Ranges of words, as rows with ``start`` and ``stop``; no group is larger than one document."""
+"""Ranges of words, each with ``start`` and ``stop``; no group is larger than one document."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +20,18 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     )
 
 
-def deep_overlaps(spans: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """The stretches that at least ``depth`` spans of a group cover, by a sweep over their ends."""
-    ends = F.array(
-        F.struct(F.col("start"), F.lit(1).alias("step")),
-        F.struct(F.col("stop").alias("start"), F.lit(-1).alias("step")),
-    )
-    along = Window.partitionBy(*keys).orderBy("start")
-    return (
-        spans.select(*keys, F.inline(ends))
-        .withColumns({"open": F.sum("step").over(along), "stop": F.lead("start").over(along)})
-        .where((F.col("open") >= depth) & (F.col("stop") > F.col("start")))
-        .select(*keys, "start", "stop")
-    )
+def deep_overlaps(
+    groups: np.ndarray, spans: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group, start and stop of the stretches that at least ``depth`` spans of a group cover.
+
+    With both ends sorted, they run from a start to the stop ``depth - 1`` places before its own.
+    """
+    starts, stops = (np.sort(groups << 32 | spans[end]) for end in ("start", "stop"))
+    starts = starts[depth - 1 :]
+    deep = np.flatnonzero(starts < stops[: len(starts)])
+    starts, stops = starts[deep], stops[deep]
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > stops[:-1]
+    starts, stops = starts[apart[:-1]], stops[apart[1:]]
+    return starts >> 32, starts & (2**32 - 1), stops & (2**32 - 1)

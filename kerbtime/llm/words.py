@@ -1,6 +1,7 @@
 """Splitting a batch of texts into words and hashing runs of them, without a loop over words."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from string import ascii_letters, digits
 from typing import Self
 
@@ -29,7 +30,6 @@ class Words:
     text_starts: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
-    hashes: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -40,8 +40,12 @@ class Words:
         data = b" ".join([*encoded, b" " * 8]).translate(alphabet)
         text_starts = bounds_of(np.array([len(text) + 1 for text in encoded]))
         starts, stops = true_runs(np.frombuffer(data, np.uint8) != 0x20)
-        hashes = _hash_spans(data, starts, stops)
-        return cls(data, text_starts, starts, stops, hashes, np.searchsorted(starts, text_starts))
+        return cls(data, text_starts, starts, stops, np.searchsorted(starts, text_starts))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word."""
+        return _hash_spans(self.data, self.starts, self.stops)
 
     @property
     def counts(self) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbtime.llm import queries
+from kerbtime.llm.alignment import matches_in_band
 from kerbtime.llm.compact_windows import compact_windows, contained, similar_stretches
 from kerbtime.llm.corpus import read_table
 from kerbtime.llm.passages import PassageSearch, find_repeats, remove_repeats
-from kerbtime.llm.probes import choose_probes
+from kerbtime.llm.probes import choose_probes, hopeful_runs
+from kerbtime.llm.spans import deep_overlaps
 from kerbtime.llm.words import Words, run_hashes
 from tests.llm.support import (
     by_id,
@@ -25,6 +28,7 @@ from tests.llm.support import (
     runs_of,
     words_of,
 )
+from tests.support.executions import recorded
 from tests.support.sessions import failing_once
 
 
@@ -165,6 +169,44 @@ def test_a_short_refrain_does_not_stand_for_a_long_one():
     assert stretches_of("la " * 60, f"{prose(30, 1)} {'la ' * 40} {prose(30, 2)}") == []
 
 
+def test_a_long_refrain_is_not_aligned_window_by_window():
+    with patch("kerbtime.llm.compact_windows.matches_in_band", wraps=matches_in_band) as aligned:
+        assert stretches_of("la " * 500, f"{prose(30, 1)} {'la ' * 47}") == [(0, 496)]
+        assert stretches_of("la " * 500, f"{prose(30, 1)} {'la ' * 40}") == []
+    assert aligned.call_count < 50
+
+
+def test_the_search_shuffles_rows_by_the_piece_and_not_by_the_word(spark):
+    texts = [(n, f"{prose(800, n)} {n} {prose(100, 'common')}") for n in range(200)]
+    with recorded(spark) as executions:
+        assert find_repeats(documents(spark, texts)).count() == 199
+    assert executions.shuffled_rows < 30 * len(texts)
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.integers(0, 4), min_size=30, max_size=30),
+    st.lists(st.integers(0, 31), max_size=4),
+)
+def test_only_runs_without_probes_are_given_up(holders, kept_words):
+    holders, kept, runs = np.array(holders), np.isin(np.arange(32), kept_words), np.arange(23)
+    _, most = choose_probes(holders, kept, runs, 8, 6)
+    assert set(runs[most > 0]) <= set(hopeful_runs(holders, kept, runs, 8, 6))
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 9), st.integers(1, 5))), st.integers(1, 3)
+)
+def test_deep_overlaps_are_the_places_that_enough_spans_cover(drawn, depth):
+    groups = np.array([group for group, _, _ in drawn], np.int64)
+    spans = np.array([(at, at + size) for _, at, size in drawn], [("start", int), ("stop", int)])
+    covered = [(group, at + step) for group, at, size in drawn for step in range(size)]
+    stretches = zip(*deep_overlaps(groups, spans, depth), strict=True)
+    found = [(group, place) for group, start, stop in stretches for place in range(start, stop)]
+    assert found == sorted({place for place in covered if covered.count(place) >= depth})
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
