@@ -82,6 +82,19 @@ def test_files_are_flattened_once_and_broken_ones_set_aside(spark, tmp_path):
     assert_same_rows(from_archive, job.result().collect())
 
 
+def test_a_backlog_of_files_takes_far_fewer_tasks_than_files(spark, tmp_path):
+    landing, n_files = tmp_path / "landing", 60 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        land(landing, "trip_updates", "2025-10-02", str(number), trip_snapshot(1))
+    (landing / "trip_updates/dt=2025-10-02/hour=07/notes.txt").write_text("no snapshot")
+    job = SnapshotIngest(spark, str(tmp_path / "job"))
+    as_on_a_cluster = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}
+    with settings(spark, as_on_a_cluster), recorded(spark) as executions:
+        job.catch_up(stream_landing(spark, str(landing), files_per_batch=n_files))
+    assert [row[2:] for row in job.result().collect()] == [("loaded", 1)] * n_files
+    assert len(executions.task_rows) < n_files / 3
+
+
 def test_archived_files_count_once_after_a_crash(spark, tmp_path):
     file = {"file_path": "a", "feed": "trip_updates", "dt": october(1), "body": trip_snapshot(1)}
     found = deliver_with_crash(SnapshotIngest(spark, str(tmp_path)), feed_files=[file])

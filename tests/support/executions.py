@@ -15,9 +15,10 @@ from kerbtime.session import settings
 
 @dataclass
 class Executions:
-    """The plan of each query as text, and what all of them wrote to shuffles."""
+    """The plan of each query as text, the rows that each task read, and what was shuffled."""
 
     plans: list[str] = field(default_factory=list)
+    task_rows: list[int] = field(default_factory=list)
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
 
@@ -43,6 +44,9 @@ def recorded(spark: SparkSession) -> Iterator[Executions]:
         elif written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
             executions.shuffled_rows += written["Shuffle Records Written"]
             executions.shuffled_bytes += written["Shuffle Bytes Written"]
+            scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
+            fetched = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            executions.task_rows.append(scanned + fetched)
 
 
 @contextmanager
