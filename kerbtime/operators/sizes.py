@@ -14,6 +14,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables from which the rows derive, whatever is done with them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(one.stats().sizeInBytes() for one in sources if one.nodeName() == "LogicalRelation")
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a small lookup table, even where automatic broadcasts are turned off.
 

@@ -9,6 +9,7 @@ from kerbtime.functions.punctuality import is_plausible
 from kerbtime.functions.times import service_date
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.percentiles import percentile, with_places
+from kerbtime.operators.task_sizes import in_small_tasks
 from kerbtime.operators.time_joins import asof_join
 from kerbtime.plans.punctuality.breakdowns import STOP_SKIPPED
 from kerbtime.plans.timetable.entities import trip_details
@@ -123,7 +124,7 @@ def transfers(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     )
 
 
-@keeping_only_result
+@in_small_tasks
 def ride_times(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """Per route and pair of stops, the usual ride and the buffer that covers 19 rides in 20.
 
