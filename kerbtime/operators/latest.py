@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.operators.task_sizes import stored_if_large
+
 
 def greatest_per_key(
     rows: DataFrame,
@@ -20,7 +22,8 @@ def greatest_per_key(
     ``count_as`` names an extra column for the number of the key's rows.
 
     This is an aggregate, not a window: each task reduces its rows before the shuffle, and a hot
-    key costs one row per task.
+    key costs one row per task. A task sorts its rows to do so, which is why a large table is
+    reduced at once, in small tasks, into a working table.
     """
     compared = [name for name in rows.columns if name not in keys]
     wanted = compared if columns is None else list(columns)
@@ -30,4 +33,5 @@ def greatest_per_key(
         F.expr(f"max(struct({', '.join(compared)})) AS greatest"),
         *(F.count("*").alias(name) for name in counts),
     )
-    return greatest.selectExpr(*keys, *(f"greatest.{name}" for name in wanted), *counts)
+    chosen = greatest.selectExpr(*keys, *(f"greatest.{name}" for name in wanted), *counts)
+    return stored_if_large(chosen, "greatest")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from kerbtime.operators.sizes import scanned_bytes
 from kerbtime.session import settings
-from kerbtime.sinks.scratch import keeping_only_result
+from kerbtime.sinks.scratch import keeping_only_result, materialize
 
 FILE_BYTES_PER_TASK = 16 << 20
 SHUFFLED_BYTES_PER_TASK = 8 << 20
@@ -40,6 +40,15 @@ def in_small_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return bounded
 
 
+def stored_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows now in small tasks, if the session would read their files in large ones."""
+    share = scanned_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or min(share, _byte_setting(rows, _SPLIT)) <= FILE_BYTES_PER_TASK:
+        return rows
+    with _small_tasks(rows):
+        return materialize(rows, label)
+
+
 @contextmanager
 def _small_tasks(rows: DataFrame) -> Iterator[None]:
     spark, needed = rows.sparkSession, scanned_bytes(rows) // FILE_BYTES_PER_PARTITION

@@ -5,6 +5,7 @@ import pytest
 
 from kerbtime.operators import task_sizes
 from kerbtime.plans.operations import queries as operations
+from kerbtime.plans.warehouse import queries as warehouse
 from kerbtime.session import settings
 from tests.support.comparison import assert_same_rows
 from tests.support.executions import recorded
@@ -50,5 +51,9 @@ def largest_task(spark, tmp_path, monkeypatch):
     return measure
 
 
+def test_latest_forecasts_are_chosen_in_small_tasks(largest_task):
+    assert largest_task(warehouse.int_trip_updates) < 1 / 3
+
+
 def test_rides_are_paired_in_small_tasks(largest_task):
     assert largest_task(operations.ride_time_reliability) < 1 / 3
