@@ -48,6 +48,7 @@ def headways(trip_updates: DataFrame, trips: DataFrame, bunched_seconds: int = 1
     )
 
 
+@in_small_tasks
 def excess_waits(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route and direction, how much longer people wait than if every bus were on time.
 

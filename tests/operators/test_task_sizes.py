@@ -57,3 +57,7 @@ def test_latest_forecasts_are_chosen_in_small_tasks(largest_task):
 
 def test_rides_are_paired_in_small_tasks(largest_task):
     assert largest_task(operations.ride_time_reliability) < 1 / 3
+
+
+def test_waits_are_measured_in_small_tasks(largest_task):
+    assert largest_task(operations.excess_wait_time) < 1 / 3
