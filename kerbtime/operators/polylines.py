@@ -6,6 +6,7 @@ point ever meeting all pieces of a long line. The boxes decide only the work, ne
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ BOX_CAPACITY = 16
 PART_LENGTH = 500
 MAX_PARTS = 64
 
+Join = Callable[..., DataFrame]
+
 
 class Polylines:
     """The lines through ordered vertices that have ``x`` and ``y`` and are grouped by ``line``."""
@@ -31,20 +34,27 @@ class Polylines:
         self._parts = stored.rows
         self._boxes = [self._boxes_of(level) for level in range(_levels(stored), 0, -1)]
 
+    @property
+    def are_short(self) -> bool:
+        """Whether every line has so few parts that one task can take all of them."""
+        return len(self._boxes) <= 3
+
     def lengths(self) -> DataFrame:
         """Each line with its ``line_length``."""
         pieces = self._parts.where(F.col("part") == 0)
         return pieces.groupBy(self._line).agg(F.sum("length").alias("line_length"))
 
-    def project(self, points: DataFrame, slack: float, within: float) -> DataFrame:
+    def project(
+        self, points: DataFrame, slack: float, within: float, join: Join = splittable_join
+    ) -> DataFrame:
         """Add ``offset`` from, and ``progress`` along, each point's line: a row per near piece.
 
         Among them is every piece ``within`` that distance which is at most ``slack`` farther away
-        than the nearest.
+        than the nearest. ``join`` brings the points together with the boxes and pieces.
         """
         reach = F.least(F.col("_reach") + slack, F.lit(within))
-        bounded = self._bounded(points).withColumn("_reach", reach)
-        near = self._tried(bounded, slack).where(F.col("offset") <= within)
+        bounded = self._bounded(points, join).withColumn("_reach", reach)
+        near = self._tried(bounded, slack, join).where(F.col("offset") <= within)
         return near.select(*points.columns, "offset", "progress")
 
     def strays(self, points: DataFrame, beyond: float) -> DataFrame:
@@ -56,7 +66,7 @@ class Polylines:
         least = self._tried(doubtful).groupBy(*points.columns).agg(F.min("offset").alias("offset"))
         return least.where(F.col("offset") > beyond)
 
-    def _bounded(self, points: DataFrame) -> DataFrame:
+    def _bounded(self, points: DataFrame, join: Join = splittable_join) -> DataFrame:
         """Add ``_reach``, a distance within which the line is sure to be found.
 
         One dive into the nearest box of each level gives a tight one. On short lines there is
@@ -69,13 +79,13 @@ class Polylines:
             ranked = F.transform("_inside", lambda box: F.struct(_to_vertex(box), box.number))
             nearest = F.inline(F.array(F.array_min(ranked))).alias("_distance", "_box")
             rows = (
-                splittable_join(rows, boxes, [self._line, "_box"])
+                join(rows, boxes, [self._line, "_box"])
                 .select(*points.columns, "_reach", nearest)
                 .withColumn("_reach", F.least("_reach", "_distance"))
             )
         return rows.drop("_distance").withColumn("_box", F.lit(0).cast("long"))
 
-    def _tried(self, rows: DataFrame, slack: float = 0) -> DataFrame:
+    def _tried(self, rows: DataFrame, slack: float = 0, join: Join = splittable_join) -> DataFrame:
         """Each point beside the pieces of all boxes within its reach, measured against them."""
         key = [self._line, "_box"]
         carried = rows.drop("_box").columns
@@ -83,7 +93,7 @@ class Polylines:
             nearest_vertex = F.array_min(F.transform("_inside", _to_vertex))
             in_reach = F.filter("_inside", lambda box: _to_box(box) <= F.col("_reach"))
             rows = (
-                splittable_join(rows, boxes, key)
+                join(rows, boxes, key)
                 .withColumn("_reach", F.least("_reach", nearest_vertex + slack))
                 .select(*carried, F.explode(in_reach.number).alias("_box"))
             )
@@ -95,7 +105,7 @@ class Polylines:
         along = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
         # A point is measured against the whole piece, by the one part on which its foot falls.
         holds_foot = F.least(F.floor(along * F.col("parts")), F.col("parts") - 1) == F.col("part")
-        return splittable_join(rows, parts, key, condition=holds_foot).withColumns(
+        return join(rows, parts, key, condition=holds_foot).withColumns(
             {
                 "offset": _norm(to_x - along * run_x, to_y - along * run_y),
                 "progress": F.col("before") + along * F.col("length"),

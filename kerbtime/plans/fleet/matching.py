@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import map_position
 from kerbtime.functions.times import nearest_scheduled, service_date, utc_timestamp
+from kerbtime.operators.colocation import REUSED_SHUFFLES, SHARE, Colocation
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.ordered import OrderedGroups
 from kerbtime.operators.polylines import Polylines
+from kerbtime.operators.task_sizes import in_small_tasks
 from kerbtime.plans.fleet.trails import FIX_KEY, MAX_SILENCE_SECONDS, fixes, trails
 from kerbtime.plans.timetable.entities import ordered_shape_points, stop_places, trip_details
 from kerbtime.plans.timetable.schedule import interpolate_arrivals
 from kerbtime.policy import PLAUSIBLE_SPEED_KMH
-from kerbtime.sinks.scratch import keeping_only_result, materialize
+from kerbtime.session import settings
+from kerbtime.sinks.scratch import materialize
 
 ON_ROUTE_METRES = 100
 # A bus has reached a stop once it is this close, which is beyond the jitter of a standing bus.
@@ -33,7 +36,8 @@ def route_paths(shapes: DataFrame) -> Polylines:
 
 def off_route(positions: DataFrame, trips: DataFrame, paths: Polylines) -> DataFrame:
     """The fixes that lie far from every part of their trip's path."""
-    points = _shaped_fixes(positions, trips).select(*FIX_KEY, "trip_id", "shape_id", "x", "y")
+    shaped = _with_shapes(_mapped_fixes(positions), trips)
+    points = shaped.select(*FIX_KEY, "trip_id", "shape_id", "x", "y")
     strays = paths.strays(points, beyond=ON_ROUTE_METRES)
     return strays.drop("x", "y").withColumnRenamed("offset", "offset_metres")
 
@@ -56,13 +60,14 @@ def place_calls(
     share = F.try_divide(F.col("stop_sequence") - F.col("first"), F.col("last") - F.col("first"))
     return _best_matches(
         paths,
+        Colocation.of(_with_shapes(stop_times, trips), "shape_id", ["trip_id", "stop_sequence"]),
         calls.withColumns(map_position("stop_lat", "stop_lon")),
         ["trip_id", "stop_sequence", "stop_id", "arrival_seconds"],
         expected=share * F.col("line_length"),
     )
 
 
-@keeping_only_result
+@in_small_tasks
 def stop_passings(
     positions: DataFrame, trips: DataFrame, placed_calls: DataFrame, paths: Polylines
 ) -> DataFrame:
@@ -72,11 +77,14 @@ def stop_passings(
     stop; ``uncertainty_seconds`` is the length of that leg. Legs that run backwards, impossibly
     fast or over a silence prove nothing. A trip's first stop is left, not reached, so has no row.
     """
-    calls = materialize(placed_calls.withColumnRenamed("progress", "stop_progress"), "placed-calls")
+    calls = placed_calls.withColumnRenamed("progress", "stop_progress")
+    with settings(positions.sparkSession, REUSED_SHUFFLES):
+        calls = materialize(calls, "placed-calls")
+        matched = materialize(_matched_fixes(positions, trips, calls, paths), "matched-fixes")
     threshold = F.col("stop_progress") - ARRIVAL_METRES
     start, end = F.col("start.progress"), F.col("progress")
     stretches = F.sequence(F.floor(start / STRETCH_METRES), F.floor(end / STRETCH_METRES))
-    legs = _forward_legs(_matched_fixes(positions, trips, calls, paths))
+    legs = _forward_legs(matched)
     crossings = splittable_join(
         legs.withColumn("stretch", F.explode(stretches)),
         calls.withColumn("stretch", F.floor(threshold / STRETCH_METRES)),
@@ -103,10 +111,13 @@ def stop_passings(
     )
 
 
-def _shaped_fixes(positions: DataFrame, trips: DataFrame, *columns: str) -> DataFrame:
+def _mapped_fixes(positions: DataFrame, *columns: str) -> DataFrame:
     located = fixes(positions, "trip_id", "latitude", "longitude", *columns)
-    on_map = located.withColumns(map_position("latitude", "longitude"))
-    return splittable_join(on_map, trip_details(trips, "shape_id"), ["trip_id"])
+    return located.withColumns(map_position("latitude", "longitude"))
+
+
+def _with_shapes(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    return splittable_join(rows, trip_details(trips, "shape_id"), ["trip_id"])
 
 
 def _matched_fixes(
@@ -118,35 +129,44 @@ def _matched_fixes(
     before up to that one. That tells the two sides of a street apart even where the path turns.
     """
     end = F.col("stop_progress")
+    in_order = OrderedGroups.of(calls, ["trip_id"], ["stop_sequence"])
+    approach = ["trip_id", "current_stop_sequence"]
     approaches = (
-        OrderedGroups.of(calls, ["trip_id"], ["stop_sequence"])
-        .lag(left_at=(end, 1))
+        in_order.lag(left_at=(end, 1))
         .rows.withColumn("current_stop_sequence", F.col("stop_sequence").cast("long"))
+        .select(*approach, "left_at", end)
     )
-    approach = ["trip_id", "current_stop_sequence"]
-    points = splittable_join(
-        _shaped_fixes(positions, trips, "current_stop_sequence"),
-        approaches.select(*approach, "left_at", end),
-        approach,
-        "left",
-    )
+    on_map = _mapped_fixes(positions, "current_stop_sequence")
+    shaped, bus_day = _with_shapes(on_map, trips), ["vehicle_id", service_date("feed_timestamp")]
+    if in_order.is_split:
+        points = splittable_join(shaped, approaches, approach, "left").withColumn(SHARE, F.lit(0))
+    else:
+        by_trip = Colocation.of(on_map, "trip_id", FIX_KEY)
+        points = by_trip.deal(on_map, *bus_day)
+        points = by_trip.join(points, trip_details(trips, "shape_id"), ["trip_id"])
+        points = by_trip.join(points, approaches, approach, "left")
     # A bus has one fix per second at most, so a day of them is small.
-    same_approach = Window.partitionBy("vehicle_id", service_date("feed_timestamp"), *approach)
+    same_approach = Window.partitionBy(*bus_day, *approach, SHARE)
     first, last = (edge("feed_timestamp").over(same_approach) for edge in (F.min, F.max))
     to_go = F.ifnull(F.try_divide(last - F.col("feed_timestamp"), last - first), F.lit(0.5))
     expected = end - to_go * F.zeroifnull(end - F.col("left_at"))
-    matched = _best_matches(paths, points, [*FIX_KEY, "trip_id"], expected)
-    return materialize(matched, "matched-fixes")
+    by_shape = Colocation.of(shaped, "shape_id", FIX_KEY)
+    return _best_matches(paths, by_shape, points, [*FIX_KEY, "trip_id"], expected)
 
 
 def _best_matches(
-    paths: Polylines, points: DataFrame, keys: list[str], expected: Column
+    paths: Polylines, by_shape: Colocation, points: DataFrame, keys: list[str], expected: Column
 ) -> DataFrame:
+    """Unless a path is very long, each point is shuffled once, to a task that has all its path."""
     located = points.select(*keys, "shape_id", "x", "y", expected.alias("expected"))
-    tried = paths.project(located, slack=AMBIGUITY_METRES, within=ON_ROUTE_METRES)
+    join, place = splittable_join, []
+    if paths.are_short:
+        located, join, place = by_shape.deal(located, *keys), by_shape.join, ["shape_id", SHARE]
+    tried = paths.project(located, slack=AMBIGUITY_METRES, within=ON_ROUTE_METRES, join=join)
     surprise = F.zeroifnull(EXPECTATION_WEIGHT * F.abs(F.col("progress") - F.col("expected")))
     cost = F.col("offset") + AMBIGUITY_METRES * surprise / (AMBIGUITY_METRES + surprise)
-    return tried.groupBy(*keys).agg(F.min(F.struct(cost, "progress"))["progress"].alias("progress"))
+    best = F.min(F.struct(cost, "progress"))["progress"].alias("progress")
+    return tried.groupBy(*keys, *place).agg(best).drop(*place)
 
 
 def _forward_legs(matched: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbtime.functions.times import service_date
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.latest import greatest_per_key
 from kerbtime.operators.ordered import OrderedGroups
+from kerbtime.operators.task_sizes import in_small_tasks
 from kerbtime.plans.fleet.trails import FIX_KEY
 from kerbtime.plans.warehouse.observations import CALL_KEY
 from kerbtime.plans.warehouse.staging import align_route_ids
@@ -51,6 +52,7 @@ def tracker_faults(positions: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def delay_agreement(
     passings: DataFrame, trip_updates: DataFrame, route_mapping: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 
 from kerbtime.functions.geo import MAP_SCALE_X, MAP_SCALE_Y
 from kerbtime.plans.fleet import matching
+from kerbtime.session import settings
+from tests.support.executions import recorded
 from tests.support.rows import MORNING, call, position, table, utc
+from tests.support.sessions import NO_BROADCASTS
 
 # The bus drives 2 km east and back along the same street, at a steady 10 m/s.
 HALF_WAY, METRES_PER_SECOND, LATE_SECONDS = 2000, 10, 120
@@ -78,3 +81,11 @@ def test_both_directions_of_a_street_are_told_apart_despite_noise_and_bad_fixes(
 
 def test_nothing_is_inferred_over_a_long_silence(spark):
     assert sorted(passings(spark, [fix(500), fix(750), fix(3900), fix(4000)])) == [1, 5]
+
+
+def test_a_fix_is_shuffled_five_times_when_no_lookup_can_be_broadcast(spark):
+    buses = [f"V{number}" for number in range(10)]
+    trails = [fix(metres, vehicle_id=bus) for bus in buses for metres in range(0, 4001, 10)]
+    with settings(spark, NO_BROADCASTS), recorded(spark) as executions:
+        assert sorted(passings(spark, trails)) == [1, 2, 3, 4, 5]
+    assert executions.shuffled_rows < 6 * len(trails)
