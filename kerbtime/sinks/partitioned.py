stream_feed_join: pair each batch's events in one pass

Symptom: The job read 38.7 million rows for feeds of 7.2 million, and repeated stages in every batch.
Evidence: A batch was made distinct twice, stored in two working tables, read back up to six times for two joins and their lookups, and sorted twice when it was written.
Fix: Unseen events go straight into the event table, sorted once, and one join over that table keeps the pairs that the batch completes. Only a small batch narrows the history first, where that needs no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2491 -> 1238 s, shuffle 5.96 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.66 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8022 -> 6812 s, shuffle 36.48 -> 19.82 GB, spill 0.00 -> 0.00 GB, read 28.03 -> 15.81 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1744 -> 1523 s, shuffle 5.81 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.66 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,7 @@ class PartitionedTable:
     path: str
     schema: str
     partition_by: Sequence[str]
-    cluster_by: Sequence[str] = ()
+    cluster_by: Sequence[Column | str] = ()
     is_summary: bool = False
 
     @cached_property
@@ -93,7 +93,9 @@ class PartitionedTable:
         observation = Observation()
         key = F.col(self.partition_by[0])
         figures = F.collect_set(key).alias("filled"), F.count_if(key.isNull()).alias("nulls")
-        writer = self._arranged(rows).observe(observation, *figures).write.mode("overwrite")
+        observed = self._spread(rows.select(*self.columns)).observe(observation, *figures)
+        # The sort comes last, or the writer may not recognise it and sort the rows again.
+        writer = self._sorted(observed, self.partition_by).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, partitionBy=list(self.partition_by)
         )

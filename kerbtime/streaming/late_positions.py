@@ -1,13 +1,14 @@
 """Joining the two live feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import in_service_area
 from kerbtime.functions.punctuality import is_late
 from kerbtime.functions.times import utc_date
-from kerbtime.operators.sizes import broadcast_if_small
+from kerbtime.operators.sizes import broadcast_if_small, is_small
 from kerbtime.operators.time_joins import band_join
+from kerbtime.sinks.scratch import materialize
 from kerbtime.streaming.job import Arrivals, BatchTable, StreamJob
 
 _POSITION = ("vehicle_id", "latitude", "longitude")
@@ -28,6 +29,7 @@ class LatePositions(StreamJob):
             "trip_id string, feed_timestamp bigint, trip_delay bigint, "
             f"{_POSITION_SCHEMA}, dt date",
             "feed_timestamp",
+            kind=~_is_report(),
         )
         self._pairs = BatchTable(
             spark,
@@ -46,25 +48,35 @@ class LatePositions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that this batch completes, so that each is found exactly once."""
-        if not (arrivals := Arrivals.of(batch.distinct())):
+        arrivals, reach = Arrivals.of(batch.distinct()), self._max_apart_seconds
+        if not arrivals or not self._events.append_unseen(arrivals, batch_id):
             return
-        new, reach = self._events.append_unseen(arrivals, batch_id), self._max_apart_seconds
-        nearby = self._events.earlier(batch_id, arrivals.first - reach, arrivals.last + reach)
-        old = nearby.join(broadcast_if_small(new), "trip_id", "left_semi")
-        pairs = self._paired(new, old.unionByName(new)).union(self._paired(old, new))
-        self._pairs.append(pairs, batch_id)
+        nearby = self._events.during(arrivals.first - reach, arrivals.last + reach)
+        # Picking out a large batch's trips would take the very shuffle that it is meant to save.
+        if is_small(arrivals.rows):
+            own_trips = nearby.join(broadcast_if_small(arrivals.rows), "trip_id", "left_semi")
+            nearby = materialize(own_trips, "nearby")
+        completed = F.greatest("report_batch", "position_batch") == batch_id
+        self._pairs.append(self._paired(nearby).where(completed), batch_id)
 
     def result(self) -> DataFrame:
         """Every late report beside each position of its trip from about the same time."""
         return self._pairs.read().drop("dt", "batch")
 
-    def _paired(self, reports_in: DataFrame, positions_in: DataFrame) -> DataFrame:
-        is_report = F.col("trip_delay").isNotNull()
-        reports = reports_in.where(is_report).selectExpr(
-            "trip_id", "feed_timestamp AS report_timestamp", "trip_delay", "dt"
+    def _paired(self, events: DataFrame) -> DataFrame:
+        reports = events.where(_is_report()).selectExpr(
+            "trip_id",
+            "feed_timestamp AS report_timestamp",
+            "trip_delay",
+            "dt",
+            "batch AS report_batch",
         )
-        positions = positions_in.where(~is_report).selectExpr(
-            "trip_id", "feed_timestamp AS position_timestamp", *_POSITION
+        positions = events.where(~_is_report()).selectExpr(
+            "trip_id", "feed_timestamp AS position_timestamp", "batch AS position_batch", *_POSITION
         )
         times = F.col("report_timestamp"), F.col("position_timestamp")
         return band_join(reports, positions, ["trip_id"], times, self._max_apart_seconds)
+
+
+def _is_report() -> Column:
+    return F.col("trip_delay").isNotNull()

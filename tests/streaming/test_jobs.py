@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbtime.operators import sizes
 from kerbtime.session import settings
 from kerbtime.sinks.folders import child_names
 from kerbtime.sinks.scratch import shared_root
@@ -196,6 +197,43 @@ def test_either_feed_may_come_first(spark, tmp_path):
     assert_same_rows(pairs, [(MORNING, MORNING - 45), (MIDNIGHT - 5, MIDNIGHT + 40)])
 
 
+def test_a_large_batch_is_paired_in_one_pass(spark, tmp_path, monkeypatch):
+    def rows(when):
+        moments = [{"trip_id": f"T{trip}", "feed_timestamp": when + trip} for trip in range(200)]
+        return {
+            "trip_updates": [forecast(**moment, trip_delay=9) for moment in moments],
+            "vehicle_position": [position(**moment) for moment in moments],
+        }
+
+    monkeypatch.setattr(sizes, "SMALL_BYTES", 0)
+    job, n_events = LatePositions(spark, str(tmp_path)), 400
+    feed_in(job, **rows(MORNING))
+    with settings(spark, NO_BROADCASTS), recorded(spark) as executions:
+        feed_in(job, **rows(MORNING + 3600))
+    assert job.result().count() == n_events
+    assert executions.scanned_rows <= 4 * n_events
+    assert max(plan.count("Sort [dt#") for plan in executions.plans) == 1
+
+
+@pytest.mark.parametrize("small_bytes", [0, sizes.SMALL_BYTES], ids=["large", "small"])
+def test_repeated_and_incomplete_events_pair_once(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(sizes, "SMALL_BYTES", small_bytes)
+    job = LatePositions(spark, str(tmp_path))
+    odd = [{}, {}, {"trip_id": ""}, {"trip_id": None}, {"feed_timestamp": None}]
+    reports = [forecast(**values, trip_delay=6) for values in odd] + [forecast(trip_delay=None)]
+    places = [position(**values, vehicle_id=None) for values in odd] + [position(latitude=None)]
+    first = [(trip, MORNING, 6, MORNING, None, 41.1, 16.8) for trip in ("T", "")]
+    for _ in range(2):
+        assert_same_rows(deliver(job, trip_updates=reports, vehicle_position=places), first)
+
+    found = deliver_with_crash(
+        job, trip_updates=[*reports, forecast(trip_delay=7)], vehicle_position=[*places, position()]
+    )
+    added = [(6, "V"), (7, "V"), (7, None)]
+    later = [("T", MORNING, delay, MORNING, bus, 41.1, 16.8) for delay, bus in added]
+    assert_same_rows(found, first + later)
+
+
 @pytest.mark.parametrize(
     "kind", [LiveMart, UniqueReadings, LatePositions, DutySessions, DelayAlerts]
 )

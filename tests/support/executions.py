@@ -19,6 +19,7 @@ class Executions:
 
     plans: list[str] = field(default_factory=list)
     task_rows: list[int] = field(default_factory=list)
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
 
@@ -46,6 +47,7 @@ def recorded(spark: SparkSession) -> Iterator[Executions]:
             executions.shuffled_bytes += written["Shuffle Bytes Written"]
             scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
             fetched = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            executions.scanned_rows += scanned
             executions.task_rows.append(scanned + fetched)
 
 
