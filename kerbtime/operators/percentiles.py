ride_time_reliability: shuffle each ride once

Symptom: The job shuffled 399 MB for 0.06 GB of trip updates.
Evidence: Rides were shuffled to be counted by duration (121 MB) and again by link for the percentiles (144 MB), though counting only made 5.5 million rows of 5.9 million.
Fix: Rides are paired from flat columns and go straight to the shuffle by link. Only rides from a stop busy enough to overfill a task are still counted first, so a hot link stays small. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1413 s, shuffle 4.61 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5553 -> 5443 s, shuffle 29.35 -> 19.77 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 7.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 231 -> 155 MB; with hot keys, at 1 GB of input CPU 1570 -> 1108 s, shuffle 4.62 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def with_places(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
-    """Prepare a histogram, one row per group and value, for ``percentile``.
+    """Prepare a histogram for ``percentile``; a value's count may be spread over several rows.
 
-    Only a group's distinct values are sorted, never its rows. A null value takes no place.
+    One task sorts a group, so a large one should have a row per value. A null takes no place.
     """
     group = Window.partitionBy(*keys).orderBy(value)
     places = F.sum(F.when(F.col(value).isNotNull(), F.col(count)))

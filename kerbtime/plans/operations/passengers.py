@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.punctuality import is_plausible
 from kerbtime.functions.times import service_date
+from kerbtime.operators.colocation import Colocation
 from kerbtime.operators.joins import splittable_join
 from kerbtime.operators.percentiles import percentile, with_places
 from kerbtime.operators.task_sizes import in_small_tasks
@@ -129,31 +130,26 @@ def transfers(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
 def ride_times(trip_updates: DataFrame, route_mapping: DataFrame) -> DataFrame:
     """Per route and pair of stops, the usual ride and the buffer that covers 19 rides in 20.
 
-    Any two stops of a run make a ride, so a run costs the square of its stops. The rides are
-    counted by their duration before they are shuffled, and a long run's join is split over tasks.
+    Any two stops of a run make a ride, so a run costs the square of its stops; a long run's join
+    is split over tasks. Few rides of a link last equally long, so they are shuffled just once, as
+    they are. Only those from a stop that would overfill a task are first counted by duration.
     """
     details = ["feed_timestamp", "route_id", "arrival_time", "schedule_relationship"]
     served = (F.col("arrival_time") > 0) & ~F.col("schedule_relationship").eqNullSafe(STOP_SKIPPED)
     stops = materialize(
         align_route_ids(observations(trip_updates, details).where(served), route_mapping).select(
             *("trip_id", service_date("feed_timestamp").alias("day"), "route_id"),
-            F.struct("stop_id", "stop_sequence", "arrival_time").alias("origin"),
+            *("stop_id", "stop_sequence", "arrival_time"),
         ),
         "served-stops",
     )
-    ends = stops.select("trip_id", "day", F.col("origin").alias("end"))
-    seconds = F.col("end.arrival_time") - F.col("origin.arrival_time")
-    onward = F.expr("end.stop_sequence > origin.stop_sequence AND end.stop_id != origin.stop_id")
     link = ["route_id", "from_stop_id", "to_stop_id"]
-    histogram = (
-        splittable_join(stops, ends, ["trip_id", "day"], condition=onward & (seconds > 0))
-        .withColumns({"from_stop_id": F.col("origin.stop_id"), "to_stop_id": F.col("end.stop_id")})
-        .groupBy(*link, seconds.alias("seconds"))
-        .count()
-    )
+    busy = F.col("stop_id").isin([*Colocation.of(stops, "stop_id", stops.columns).shares])
+    counted = _rides(stops.where(busy), stops).groupBy(*link, "seconds").count()
+    rides = _rides(stops.where(~busy), stops).withColumn("count", F.lit(1)).unionByName(counted)
     spread = [percentile("seconds", percent).alias(f"p{percent}_seconds") for percent in (50, 95)]
     return (
-        with_places(histogram, link, "seconds", "count")
+        with_places(rides, link, "seconds", "count")
         .groupBy(*link)
         .agg(F.sum("count").alias("rides"), *spread)
         .withColumn("buffer_seconds", F.col("p95_seconds") - F.col("p50_seconds"))
@@ -196,6 +192,19 @@ def forecast_errors(
     )
 
 
+def _rides(origins: DataFrame, stops: DataFrame) -> DataFrame:
+    """One row for each origin and onward stop of its run, with the ``seconds`` between them."""
+    run = ["trip_id", "day"]
+    ends = stops.selectExpr(
+        *run, "stop_id AS to_stop_id", "stop_sequence AS to_sequence", "arrival_time AS to_time"
+    )
+    seconds = F.col("to_time") - F.col("arrival_time")
+    onward = F.expr("to_sequence > stop_sequence AND to_stop_id != stop_id")
+    return splittable_join(origins, ends, run, condition=onward & (seconds > 0)).select(
+        "route_id", F.col("stop_id").alias("from_stop_id"), "to_stop_id", seconds.alias("seconds")
+    )
+
+
 def _line_arrivals(observed: DataFrame, trips: DataFrame) -> DataFrame:
     arrivals = observed.where(F.col("arrival_time") > 0).withColumn("buses", F.lit(1))
     return splittable_join(arrivals, trip_details(trips, *_LINE), ["trip_id"])
