quality_duplicate_keys: compare rows in small tasks

Symptom: On large feeds the job spilled to disk while it read the trip updates.
Evidence: Grouping by every column keeps 5.02 of 5.11 million rows, so a task held its whole file split in a hash table. With default splits, 0.25 GB of feeds spilled 262 MB in a local run's event log.
Fix: Large feeds are read about 4 MB of files to a task, shuffle partitions grow with the input, and the result is stored. Whole rows are still compared exactly, and a hot key stays spread over tasks.
Effect: at 1 GB of input CPU 1030 -> 1029 s, shuffle 5.78 -> 5.82 GB, spill 1.87 -> 0.00 GB, read 0.97 -> 1.12 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 885 -> 155 MB; at 6 GB of input CPU 5252 -> 4758 s, shuffle 35.21 -> 37.75 GB, spill 18.93 -> 0.00 GB, read 5.79 -> 6.77 GB, longest task 46 -> 7 s, peak JVM execution memory of a task 1141 -> 155 MB; with hot keys, at 1 GB of input CPU 1008 -> 1144 s, shuffle 5.85 -> 5.89 GB, spill 1.92 -> 0.00 GB, read 0.98 -> 1.13 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 885 -> 155 MB.

@@ -49,6 +49,19 @@ def stored_if_large(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def stored_if_bulky(rows: DataFrame, label: str) -> DataFrame:
+    """The same where a task keeps all that it reads, as when grouping by every column.
+
+    Such a task is given no more of the files than a shuffle partition is.
+    """
+    spark = rows.sparkSession
+    share = scanned_bytes(rows) // spark.sparkContext.defaultParallelism
+    if min(share, _byte_setting(rows, _SPLIT)) <= FILE_BYTES_PER_PARTITION:
+        return rows
+    with _small_tasks(rows), settings(spark, {_SPLIT: str(FILE_BYTES_PER_PARTITION)}):
+        return materialize(rows, label)
+
+
 @contextmanager
 def _small_tasks(rows: DataFrame) -> Iterator[None]:
     spark, needed = rows.sparkSession, scanned_bytes(rows) // FILE_BYTES_PER_PARTITION

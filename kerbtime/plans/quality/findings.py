@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.operators import checks
 from kerbtime.operators.joins import union_all
+from kerbtime.operators.task_sizes import stored_if_bulky
 from kerbtime.plans.warehouse import models
 from kerbtime.plans.warehouse.mart import summarize_days
 from kerbtime.plans.warehouse.observations import routed_observations
@@ -40,13 +41,17 @@ def check_models(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that staging wants unique but finds repeated; one distinct row means copies."""
+    """The keys that staging wants unique but finds repeated; one distinct row means copies.
+
+    Whole rows are compared and nearly all differ, so large feeds are worked through in small tasks.
+    """
     no_time = F.lit(None).cast("long")
     keyed = {name: tables[name].withColumnRenamed("entity_id", "id") for name in FEED_MODELS}
     for name, key in (("routes", "route_id"), ("stops", "stop_id")):
         identified = tables[name].withColumnRenamed(key, "id").where(F.col("id").isNotNull())
         keyed[name] = identified.withColumn("feed_timestamp", no_time)
-    return union_all(_repeated_keys(name, rows) for name, rows in keyed.items())
+    repeated = union_all(_repeated_keys(name, rows) for name, rows in keyed.items())
+    return stored_if_bulky(repeated, "duplicate-keys")
 
 
 def range_violations(feed: str, rows: DataFrame) -> DataFrame:

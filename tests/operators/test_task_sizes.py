@@ -5,11 +5,12 @@ import pytest
 
 from kerbtime.operators import task_sizes
 from kerbtime.plans.operations import queries as operations
+from kerbtime.plans.quality import queries as quality
 from kerbtime.plans.warehouse import queries as warehouse
 from kerbtime.session import settings
 from tests.support.comparison import assert_same_rows
 from tests.support.executions import recorded
-from tests.support.rows import MORNING, forecast, write_lake
+from tests.support.rows import MORNING, forecast, position, write_lake
 
 N_TRIPS, N_STOPS = 2000, 4
 ONE_TASK = {
@@ -61,3 +62,26 @@ def test_rides_are_paired_in_small_tasks(largest_task):
 
 def test_waits_are_measured_in_small_tasks(largest_task):
     assert largest_task(operations.excess_wait_time) < 1 / 3
+
+
+def test_duplicates_are_compared_in_small_tasks_even_under_one_key(largest_task):
+    assert largest_task(quality.quality_duplicate_keys) < 1 / 3
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_null_keys_and_copies_count_alike_at_any_size(spark, tmp_path, monkeypatch, is_large):
+    unnamed = {"entity_id": None, "feed_timestamp": None}
+    lake = write_lake(
+        tmp_path,
+        trip_updates=[forecast(**unnamed, stop_id=stop) for stop in (None, None, "", "S")],
+        vehicle_position=[position(), position(hour="11"), position(entity_id="")],
+        stops=[{"stop_id": stop} for stop in (None, None, "", "")],
+    )
+    if is_large:
+        monkeypatch.setattr(task_sizes, "FILE_BYTES_PER_PARTITION", 64)
+    expected = [
+        ("trip_updates", None, None, 4, 3),
+        ("vehicle_position", "e1", MORNING, 2, 1),
+        ("stops", "", None, 2, 1),
+    ]
+    assert_same_rows(quality.quality_duplicate_keys(spark, lake).collect(), expected)
